@@ -103,6 +103,14 @@ def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def student_name_surplus(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count how many more student rows there are than different names, which shows how far names are from a key."""
+    counts = read_table(spark, input_dir, STUDENTS).agg(
+        F.count("*").alias("student_rows"), F.count_distinct("name").alias("distinct_names")
+    )
+    return counts.withColumn("surplus", F.col("student_rows") - F.col("distinct_names"))
+
+
 def orphan_reference_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the referenced values that have no parent row, with the number of rows that hold each.
 

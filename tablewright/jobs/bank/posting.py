@@ -1,12 +1,13 @@
 """Handling all transfers in one go."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.operators.joins import union_all
+from tablewright.operators.serial_ledger import execute_serially
 from tablewright.plans.lineage import materialize
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_table
@@ -19,8 +20,7 @@ def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     accounts, transfers = _read_screened(spark, input_dir)
     posted = materialize(ledger.post(accounts, transfers.where("is_valid")))
-    with Output(spark, output_dir).drafting() as edition:
-        write_balanced(edition, accounts, posted, transfers_invalid=invalid_transfers(transfers))
+    _publish(Output(spark, output_dir), accounts, posted, transfers)
     return posted.selectExpr("iban", "debited", "credited", "balance AS closing_balance")
 
 
@@ -32,14 +32,8 @@ def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     accounts, transfers = _read_screened(spark, input_dir)
     decided = materialize(ledger.authorize(transfers.where("is_valid")))
-    with Output(spark, output_dir).drafting() as edition:
-        write_balanced(
-            edition,
-            accounts,
-            ledger.post(accounts, decided.where("accepted")),
-            transfers_refused=refused_transfers(decided),
-            transfers_invalid=invalid_transfers(transfers),
-        )
+    posted = ledger.post(accounts, decided.where("accepted"))
+    _publish(Output(spark, output_dir), accounts, posted, transfers, transfers_refused=refused_transfers(decided))
     status = first_label({"invalid": ~F.col("is_valid"), "accepted": F.col("accepted")}, "refused")
     outcomes = union_all([decided, transfers.where("NOT is_valid")])
     return outcomes.select("transfer_id", status.alias("status"), "available_after")
@@ -52,10 +46,9 @@ def bank_serial_transfers(spark: SparkSession, input_dir: str, output_dir: str |
     Returns each account's closing balance and how many of its transfers were accepted and refused.
     """
     accounts, transfers = _read_screened(spark, input_dir)
-    decided = ledger.execute_serially(accounts, transfers.where("is_valid").select(*ledger.TRANSFER_COLUMNS))
+    decided = execute_serially(accounts, transfers.where("is_valid").select(*ledger.TRANSFER_COLUMNS))
     posted = materialize(ledger.post(accounts, decided, accepted=F.col("accepted")))
-    with Output(spark, output_dir).drafting() as edition:
-        write_balanced(edition, accounts, posted, transfer_outcomes=decided, transfers_invalid=invalid_transfers(transfers))
+    _publish(Output(spark, output_dir), accounts, posted, transfers, transfer_outcomes=decided)
     return posted.selectExpr("iban", "balance AS closing_balance", "sent AS accepted", "refused")
 
 
@@ -69,10 +62,17 @@ def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def write_balanced(edition: Draft, opening: DataFrame, closing: DataFrame, **other_tables: DataFrame) -> None:
-    """Write the closing ``accounts`` and other tables, and fail the edition if the total of balances has changed."""
-    edition.write(accounts=closing.select(*ACCOUNTS.columns), **other_tables)
-    edition.report["total_balance"] = ledger.check_total(opening, edition.read("accounts"))
+def total_of(accounts: DataFrame) -> int:
+    return int(accounts.agg(ledger.total_balance()).first()[0])
+
+
+def write_balanced(edition: Draft, opening_total: int, accounts: DataFrame, **other_tables: DataFrame) -> None:
+    """Write ``accounts`` and other tables, and fail the edition if the balances written do not keep their total."""
+    written = Observation()
+    edition.write(accounts=accounts.observe(written, ledger.total_balance()), **other_tables)
+    if (closing_total := written.get["total_balance"]) != opening_total:
+        raise ledger.LedgerError(f"The balances total {closing_total} after posting, but {opening_total} before")
+    edition.report["total_balance"] = opening_total
 
 
 def invalid_transfers(screened: DataFrame) -> DataFrame:
@@ -86,3 +86,9 @@ def refused_transfers(decided: DataFrame) -> DataFrame:
 def _read_screened(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     accounts = read_table(spark, input_dir, ACCOUNTS)
     return accounts, materialize(ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS)))
+
+
+def _publish(output: Output, accounts: DataFrame, posted: DataFrame, screened: DataFrame, **tables: DataFrame) -> None:
+    closing = posted.select(*ACCOUNTS.columns)
+    with output.drafting() as edition:
+        write_balanced(edition, total_of(accounts), closing, transfers_invalid=invalid_transfers(screened), **tables)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.bank.posting import invalid_transfers, refused_transfers, write_balanced
+from tablewright.jobs.bank.posting import invalid_transfers, refused_transfers, total_of, write_balanced
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.plans.lineage import Snapshot, materialize
@@ -28,9 +28,9 @@ def bank_daily_settlement(
     """Settle each calendar day's transfers as one guarded batch, up to the day ``through`` if it is given.
 
     A day opens with the closing balances of the one before, so money received can be spent from the next day on.
-    Each day is published as its own edition, labelled with the date: ``accounts``, ``settlements``,
-    ``transfers_refused`` and ``transfers_invalid``. A later run with the same output folder resumes at the first
-    day that is not settled. Returns the settlements of all days, one row per day and account involved.
+    Each day is published as its own edition, labelled with the date: all ``accounts`` with their closing balance and
+    the day's turnover, ``transfers_refused`` and ``transfers_invalid``. A later run with the same output folder
+    resumes at the first day that is not settled. Returns one row per settled day and account involved.
     """
     output = Output(spark, output_dir)
     accounts = read_table(spark, input_dir, ACCOUNTS)
@@ -39,17 +39,26 @@ def bank_daily_settlement(
     by_day = Snapshot(ledger.screen(accounts, due).drop("source_balance").hint("rebalance", "day"), partition_by="day")
     day_sizes = dict(by_day.rows.groupBy("day").count().collect())
 
-    if latest := output.latest():
-        accounts = latest.read("accounts")
+    total = total_of(accounts)
+    closed = output.latest()
     for day in _unsettled_days(output, day_sizes):
-        with output.drafting(day.isoformat()) as edition:
-            _settle(edition, day, accounts, by_day.rows.where(F.col("day") == day))
-            edition.report["transfers"] = day_sizes[day]
-        accounts = edition.read("accounts")
+        opening = closed.read("accounts").select(*ACCOUNTS.columns) if closed else accounts
+        transfers = by_day.rows.where(F.col("day") == day)
+        decided, closing = _settle(opening, transfers, day_sizes[day])
+        with output.drafting(day.isoformat()) as closed:
+            closed.report["transfers"] = day_sizes[day]
+            write_balanced(
+                closed,
+                total,
+                closing.withColumn("settlement_day", F.lit(day)),
+                transfers_refused=refused_transfers(decided),
+                transfers_invalid=invalid_transfers(transfers),
+            )
     by_day.discard()
 
-    settlements = output.read_across("settlements")
-    return literal_table(spark, SETTLEMENT_COLUMNS, []) if settlements is None else settlements
+    if (all_days := output.read_across("accounts")) is None:
+        return literal_table(spark, SETTLEMENT_COLUMNS, [])
+    return all_days.where("is_involved").withColumnRenamed("balance", "closing_balance").select(*SETTLEMENT_COLUMNS)
 
 
 def _unsettled_days(output: Output, day_sizes: dict[date, int]) -> list[date]:
@@ -61,16 +70,10 @@ def _unsettled_days(output: Output, day_sizes: dict[date, int]) -> list[date]:
     return sorted(day_sizes.keys() - passed)
 
 
-def _settle(edition: Draft, day: date, accounts: DataFrame, transfers: DataFrame) -> None:
-    sources = accounts.selectExpr("iban AS from_iban", "balance AS source_balance")
-    decided = materialize(ledger.authorize(transfers.where("is_valid").join(sources, "from_iban")))
-    posted = materialize(ledger.post(accounts, decided, accepted=F.col("accepted")))
-    involved = posted.where("is_involved").withColumns({"settlement_day": F.lit(day), "closing_balance": F.col("balance")})
-    write_balanced(
-        edition,
-        accounts,
-        posted,
-        settlements=involved.select(*SETTLEMENT_COLUMNS),
-        transfers_refused=refused_transfers(decided),
-        transfers_invalid=invalid_transfers(transfers),
-    )
+def _settle(opening: DataFrame, transfers: DataFrame, transfer_count: int) -> tuple[DataFrame, DataFrame]:
+    """One day's decided transfers, and the accounts after them."""
+    sources = opening.selectExpr("iban AS from_iban", "balance AS source_balance")
+    funded = transfers.where("is_valid").join(sources, "from_iban")
+    decided = materialize(ledger.authorize(funded, at_most=transfer_count))
+    closing = ledger.post(opening, decided, accepted=F.col("accepted"))
+    return decided, closing.select(*ACCOUNTS.columns, "is_involved", "debited", "credited", "refused")

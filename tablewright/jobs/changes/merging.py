@@ -18,7 +18,8 @@ def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     edits = read_changes(spark, input_dir, MERGE).select("change_id", *ENTITY)
     latest = merges.latest_per_key(edits, EMPLOYEES.key, "change_id")
-    merged = materialize(merges.upsert(read_editable_employees(spark, input_dir), latest, EMPLOYEES.key, action="action"))
+    employees = read_editable_employees(spark, input_dir)
+    merged = materialize(merges.upsert(employees, latest, EMPLOYEES.key, EMPLOYEES.defaults, action="action"))
     Output(spark, output_dir).publish({"employees": merged.drop("action")})
     return merged.select(*ENTITY, "department_id", "action")
 
@@ -85,4 +86,5 @@ def employee_copy_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:
     rows = changes.select(*ENTITY, "op", F.col("change_id").alias("last_change_id"))
-    return merges.apply_changes(employees, rows, EMPLOYEES.key, "last_change_id", removal=F.col("op") == REMOVE)
+    is_removal = F.col("op") == REMOVE
+    return merges.apply_changes(employees, rows, EMPLOYEES.key, "last_change_id", is_removal, EMPLOYEES.defaults)

@@ -7,7 +7,7 @@ from tablewright.jobs.social.links import read_friendships, read_likes
 from tablewright.model.school import STUDENTS
 from tablewright.operators import graph
 from tablewright.operators.bags import count_copies, repeat_rows
-from tablewright.operators.joins import count_matching, join_on_any, matching, not_matching
+from tablewright.operators.joins import count_matching, left_join_on_any, matching, not_matching
 from tablewright.sources.tables import read_table
 
 
@@ -28,7 +28,8 @@ def students_without_likes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def likes_on_either_side(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every student with each like that they gave or received, and once with nulls if there is none."""
-    return join_on_any(read_table(spark, input_dir, STUDENTS), "student_id", read_likes(spark, input_dir), graph.ENDS)
+    students = read_table(spark, input_dir, STUDENTS)
+    return left_join_on_any(students, "student_id", read_likes(spark, input_dir), graph.ENDS)
 
 
 def students_liked_repeatedly(spark: SparkSession, input_dir: str, *, more_than: int = 1) -> DataFrame:

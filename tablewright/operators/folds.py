@@ -8,8 +8,8 @@ Both add ``accepted`` and ``total_after`` to the rows. A group whose opening tot
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
 from tablewright.plans.lineage import Snapshot, materialize
-from tablewright.plans.skew import SLICE
+from tablewright.plans.skew import SLICE, join_slices, one_task_per_slice
 
 LOWEST_TOTAL = -(2**63)
 HIGHEST_TOTAL = 2**63 - 1
@@ -60,9 +60,8 @@ def _replay_groups(groups: OrderedGroups, openings: DataFrame | None, accept_bet
 
 
 def _replay_slices(groups: OrderedGroups, openings: DataFrame, accept_between: bool) -> DataFrame:
-    # One row per slice, so at most two per shuffle partition.
-    opened = groups.hot.drop("_opening").join(F.broadcast(openings.select(SLICE, "_opening")), SLICE)
-    return _replay(opened, [SLICE], groups.order, accept_between)
+    opened = join_slices(groups.hot.drop("_opening"), openings.select(SLICE, "_opening"))
+    return _replay(one_task_per_slice(opened), [SLICE], groups.order, accept_between)
 
 
 def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], accept_between: bool) -> DataFrame:
@@ -72,9 +71,9 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
         total = 0
         for batch in batches:
             decisions, totals = [], []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_first", *OPERANDS[1:]))
-            for opening, first, delta, low, high in zip(batch["_opening"].fill_null(0).to_numpy().tolist(), *columns):
-                if first:
+            columns = (batch[name].fill_null(0).to_numpy().tolist() for name in ("_turn", *OPERANDS))
+            for turn, opening, delta, low, high in zip(*columns, strict=True):
+                if turn == 1:
                     total = opening
                 accepted = (low <= total <= high) == accept_between
                 if accepted:
@@ -84,10 +83,10 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
             decided = batch.append_column("accepted", pa.array(decisions, pa.bool_()))
             yield decided.append_column("total_after", pa.array(totals, pa.int64()))
 
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
-    ordered = rows.withColumn("_first", is_first).sortWithinPartitions(*keys, *order)
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    ordered = rows.withColumn("_turn", turn).sortWithinPartitions(*keys, *order)
     schema = StructType(list(ordered.schema)).add("accepted", "boolean").add("total_after", "long")
-    decided = ordered.mapInArrow(decide, schema).drop("_first")
+    decided = ordered.mapInArrow(decide, schema).drop("_turn")
     return decided.withColumn("total_after", F.when(F.isnotnull("_opening"), F.col("total_after")))
 
 
@@ -98,6 +97,7 @@ def _openings_by_iteration(groups: OrderedGroups) -> DataFrame:
     least one more slice of each group, and a handful of passes usually settles all, because an opening that is
     somewhat off changes few decisions.
     """
+    groups = replace(groups, hot=groups.hot.select(SLICE, *groups.keys, *groups.order, *OPERANDS))
     slices = _slices(groups).withColumns({"_opening": F.col("_stored"), "_moved": F.lit(0), "_stale": F.lit(True)})
     state = Snapshot(slices, stale=F.count_if("_stale"))
     while state.measures["stale"]:
@@ -117,26 +117,21 @@ def _openings_by_transitions(groups: OrderedGroups) -> DataFrame:
     Guessing would settle only one slice per pass here, as a version that is off by one changes every decision.
     """
 
-    def transitions(rows: pd.DataFrame) -> pd.DataFrame:
+    def tabulate(rows: pa.Table) -> pa.Table:
         closing: dict[int, int] = {}
-        for version in rows.sort_values(order, ascending=False, na_position="last")["_low"].tolist():
+        for version in reversed(rows.sort_by("_turn")["_low"].to_numpy().tolist()):
             closing[version] = closing.get(version + 1, version + 1)
-        steps = [last - first for first, last in closing.items()]
-        return pd.DataFrame({"_slice_id": rows["_slice_id"].iloc[0], "_low": list(closing), "_delta": steps})
-
-    order = list(groups.order)
-    slices = materialize(_slices(groups).withColumn("_slice_id", F.monotonically_increasing_id()))
-    # slices has one row per slice, so at most two per shuffle partition.
-    candidates = groups.hot.where("_low = _high AND _low >= _opening").join(F.broadcast(slices), SLICE)
-    tables = (
-        candidates.select("_slice_id", "_low", *order)
-        .groupBy("_slice_id")
-        .applyInPandas(transitions, "_slice_id long, _low long, _delta long")
-        .join(F.broadcast(slices), "_slice_id")
-        .withColumns({"_opening": F.col("_stored"), "_high": F.col("_low")})
-    )
+        rises = [last - first for first, last in closing.items()]
+        return pa.table({SLICE: pa.repeat(rows[SLICE][0], len(rises)), "_low": list(closing), "_delta": rises})
+
+    candidates = one_task_per_slice(groups.hot.where("_low = _high AND _low >= _opening"))
+    turn = F.row_number().over(Window.partitionBy(SLICE).orderBy(*groups.order))
+    by_slice = candidates.select(SLICE, "_low", turn.alias("_turn")).groupBy(SLICE)
+    slices = materialize(_slices(groups))
+    transitions = join_slices(by_slice.applyInArrow(tabulate, f"{SLICE} int, _low long, _delta long"), slices)
+    steps = transitions.withColumns({"_opening": F.col("_stored"), "_high": F.col("_low")})
     # Versions only rise, so taking a slice's transitions from the highest down lets at most one of them apply.
-    chained = _replay(tables, groups.keys, [SLICE, F.desc("_low")], accept_between=True)
+    chained = _replay(steps, groups.keys, [SLICE, F.desc("_low")], accept_between=True)
     slices = slices.join(_moved_by_slice(chained, "_moved"), SLICE, "left")
     return materialize(slices.withColumn("_opening", _opening_after_earlier_slices(groups)))
 
@@ -146,7 +141,7 @@ def _slices(groups: OrderedGroups) -> DataFrame:
 
 
 def _moved_by_slice(decided: DataFrame, name: str) -> DataFrame:
-    return decided.groupBy(SLICE).agg(F.sum(F.when(F.col("accepted"), F.col("_delta")).otherwise(0)).alias(name))
+    return decided.groupBy(SLICE).agg(F.expr("sum(IF(accepted, _delta, 0))").alias(name))
 
 
 def _opening_after_earlier_slices(groups: OrderedGroups) -> Column:

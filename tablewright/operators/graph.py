@@ -36,10 +36,10 @@ def lower_id_first(edges: DataFrame) -> DataFrame:
 
 def simple_pairs(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Each linked pair of different ids once, lower id first, if both are in the one-column table ``vertices``."""
-    ordered = lower_id_first(edges)
+    pairs = lower_id_first(edges).distinct()
     for end in ENDS:
-        ordered = matching(ordered, vertices, {end: vertices.columns[0]})
-    return ordered.distinct()
+        pairs = matching(pairs, vertices, {end: vertices.columns[0]})
+    return pairs
 
 
 def returned(edges: DataFrame) -> DataFrame:

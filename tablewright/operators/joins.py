@@ -89,13 +89,15 @@ def natural_full_chain(tables: Sequence[DataFrame], nesting: Literal["left", "ri
     return reduce(lambda joined, table: natural_join(table, joined, "full"), reversed(tables))
 
 
-def join_on_any(rows: DataFrame, key: str, other: DataFrame, other_keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Inner or left join where ``key`` equals any of ``other_keys``. A pair that matches in two ways appears once.
+def left_join_on_any(rows: DataFrame, key: str, other: DataFrame, other_keys: Sequence[str]) -> DataFrame:
+    """A left join where ``key`` equals any of ``other_keys``. A pair that matches in two ways appears once.
 
-    Written with ``OR``, this would compare every row with every other.
+    Written with ``OR``, this would compare every row with every other. Matched and unmatched rows are found apart,
+    because Spark cannot split a key that is hot on the right side of a left join.
     """
-    by_each_key = other.withColumn("_key", F.explode(F.array_distinct(F.array(*other_keys))))
-    return rows.join(by_each_key, F.col(key) == F.col("_key"), how).drop("_key")
+    by_each_key = other.withColumn("_any", F.explode(F.array_distinct(F.array(*other_keys))))
+    matched = rows.join(by_each_key, F.col(key) == F.col("_any")).drop("_any")
+    return union_all([matched, not_matching(rows, by_each_key, {key: "_any"})])
 
 
 def _keys(other: DataFrame, on: On) -> tuple[DataFrame, Column]:

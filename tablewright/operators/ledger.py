@@ -3,25 +3,15 @@
 Accounts have ``iban`` and ``balance``. Transfers have at least ``TRANSFER_COLUMNS``, and are taken by time, then id.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
-from tablewright.operators.joins import union_all
-from tablewright.operators.ordering import OrderedGroups, earlier_rows
-from tablewright.plans.lineage import Snapshot
-from tablewright.plans.skew import task_rows
+from tablewright.operators.ordering import OrderedGroups
 
 TRANSFER_COLUMNS = ("transfer_id", "from_iban", "to_iban", "amount", "requested_at")
 TRANSFER_ORDER = ("requested_at", "transfer_id")
-# A serial run holds one period of transfers in a task's memory. This is how far a period may outgrow a plain task.
-MAX_TASKS_PER_PERIOD = 20
 
 
 class LedgerError(RuntimeError):
@@ -76,14 +66,9 @@ def post(accounts: DataFrame, transfers: DataFrame, accepted: Column | None = No
     return counted.withColumn("balance", F.expr("balance - debited + credited"))
 
 
-def check_total(before: DataFrame, after: DataFrame) -> int:
-    """The total of all balances, which must be the same in both account tables."""
-    both = union_all([before.selectExpr("balance AS before"), after.selectExpr("balance AS after")])
-    totals = both.agg(*(F.zeroifnull(F.sum(F.col(name).cast("decimal(28,0)"))) for name in both.columns))
-    total_before, total_after = totals.first()
-    if total_before != total_after:
-        raise LedgerError(f"The balances total {total_after} after posting, but totalled {total_before} before")
-    return int(total_after)
+def total_balance() -> Column:
+    """The aggregate that no posting may change."""
+    return F.zeroifnull(F.sum(F.col("balance").cast("decimal(28,0)"))).alias("total_balance")
 
 
 def running_balances(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -96,80 +81,13 @@ def running_balances(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return opened.withColumn("balance_after", balance_after).drop("_is_credit", "_moved", "_opening")
 
 
-def authorize(transfers: DataFrame) -> DataFrame:
+def authorize(transfers: DataFrame, at_most: int | None = None) -> DataFrame:
     """Accept each source's valid transfers in order, whenever what is left of its ``source_balance`` covers them.
 
     Money received is not available. Adds ``accepted`` and the money ``available_after`` the decision.
+    ``at_most`` is an upper bound on the number of transfers, if one is known.
     """
-    groups = OrderedGroups.of(transfers, ["from_iban"], TRANSFER_ORDER)
+    groups = OrderedGroups.of(transfers, ["from_iban"], TRANSFER_ORDER, at_most)
     amount = F.col("amount").cast("bigint")
     decided = guarded_totals(groups, F.col("source_balance"), -amount, refuse=(F.lit(LOWEST_TOTAL), amount - 1))
     return decided.withColumnRenamed("total_after", "available_after")
-
-
-def execute_serially(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Decide valid transfers as if one at a time, so that money received can be spent at once. Adds ``accepted``.
-
-    The order is cut into periods of equal size, so busy accounts are spread like all others. Starting from the guess
-    that everything is accepted, each pass derives the periods' opening balances from the current decisions and then
-    replays the periods in parallel. All periods up to the first in which a decision changed are then exact, and
-    all of them are once none changes. There are never more passes than periods, and with many periods far fewer.
-    """
-    periods = _period_count(transfers)
-    ranged = transfers.repartitionByRange(periods, *TRANSFER_ORDER)
-    state = Snapshot(ranged.withColumns({"_period": F.spark_partition_id(), "accepted": F.lit(True)}))
-    first_open = 0
-    while first_open < periods:
-        decided = state.rows.drop("_changed")
-        is_open = F.col("_period") >= first_open
-        replayed = _replay_periods(decided.where(is_open), _period_openings(accounts, decided).where(is_open))
-        first_changed = F.min(F.when(F.col("_changed"), F.col("_period")))
-        previous, state = state, Snapshot(union_all([decided.where(~is_open), replayed]), first_changed=first_changed)
-        previous.discard()
-        first_open = periods if state.measures["first_changed"] is None else state.measures["first_changed"] + 1
-    return state.rows.drop("_period", "_changed")
-
-
-def _period_count(transfers: DataFrame) -> int:
-    """As few periods as keep all cores busy and each period within a task's memory."""
-    spark = transfers.sparkSession
-    tasks = transfers.count() / task_rows(spark)
-    return max(1, min(math.ceil(tasks), spark.sparkContext.defaultParallelism), math.ceil(tasks / MAX_TASKS_PER_PERIOD))
-
-
-def _period_openings(accounts: DataFrame, decided: DataFrame) -> DataFrame:
-    """The ``balance`` with which each account starts each period in which it sends, given the current decisions."""
-    per_period = (
-        legs(decided)
-        .groupBy("iban", "_period")
-        .agg(F.expr("sum(IF(accepted, signed_amount, 0)) AS net"), F.expr("bool_or(side = 'debit') AS sends"))
-    )
-    moved_before = F.zeroifnull(F.sum("net").over(earlier_rows(["iban"], ["_period"])))
-    senders = per_period.withColumn("moved_before", moved_before).where("sends")
-    return senders.join(accounts, "iban").selectExpr("_period", "iban", "balance + moved_before AS balance")
-
-
-def _replay_periods(transfers: DataFrame, openings: DataFrame) -> DataFrame:
-    """Decide each period's transfers in order from its opening balances, marking the decisions that ``_changed``."""
-    order = [(name, "ascending") for name in TRANSFER_ORDER]
-
-    def replay(period: pa.Table, senders: pa.Table) -> pa.Table:
-        period = period.sort_by(order)
-        # The last balance takes the money of all accounts that only receive.
-        balances = [*senders["balance"].to_numpy().tolist(), 0]
-        sources, destinations = (
-            pc.index_in(period[name], senders["iban"]).fill_null(-1).to_numpy().tolist()
-            for name in ("from_iban", "to_iban")
-        )
-        accepted = np.zeros(period.num_rows, dtype=bool)
-        for index, amount in enumerate(period["amount"].to_numpy().tolist()):
-            if balances[sources[index]] >= amount:
-                balances[sources[index]] -= amount
-                balances[destinations[index]] += amount
-                accepted[index] = True
-        changed = accepted != period["accepted"].to_numpy()
-        return period.drop_columns("accepted").append_column("accepted", [accepted]).append_column("_changed", [changed])
-
-    schema = transfers.withColumn("_changed", F.lit(None).cast("boolean")).schema
-    renamed = openings.toDF("_opening_period", "iban", "balance")
-    return transfers.groupBy("_period").cogroup(renamed.groupBy("_opening_period")).applyInArrow(replay, schema)

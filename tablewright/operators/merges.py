@@ -1,6 +1,6 @@
 """Merging rows and change logs into a table with a unique key, and comparing two states of such a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from tablewright.operators.dml import update
 from tablewright.operators.joins import flag_matching
 
 
-def latest_per_key(changes: DataFrame, key: Sequence[str], sequence: Column | str) -> DataFrame:
-    """Each key's change with the highest ``sequence``. Changes with a null key are left out.
+def latest_per_key(changes: DataFrame, key: Sequence[str], sequence: Column | str, **aggregates: Column) -> DataFrame:
+    """Each key's change with the highest ``sequence``, and any aggregates of all its changes. Null keys are left out.
 
     Every task reduces its own rows before the shuffle, so a key with very many changes costs no more than another.
     """
-    others = [name for name in changes.columns if name not in key]
-    latest = changes.dropna(subset=list(key)).groupBy(*key).agg(F.max_by(F.struct(*others), sequence).alias("_latest"))
-    return latest.select(*key, "_latest.*")
+    latest = F.max_by(F.struct(*(name for name in changes.columns if name not in key)), sequence)
+    figures = [aggregate.alias(name) for name, aggregate in {"_latest": latest, **aggregates}.items()]
+    return changes.dropna(subset=list(key)).groupBy(*key).agg(*figures).select(*key, "_latest.*", *aggregates)
 
 
 def nested(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -30,38 +30,45 @@ def same_values(one: str, other: str, columns: Sequence[str]) -> Column:
     return all_of(F.col(one)[name].eqNullSafe(F.col(other)[name]) for name in columns)
 
 
-def upsert(table: DataFrame, source: DataFrame, key: Sequence[str], action: str | None = None) -> DataFrame:
+def upsert(
+    table: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    defaults: Mapping[str, str] | None = None,
+    action: str | None = None,
+) -> DataFrame:
     """Insert the source's new keys, and overwrite the rows of its known ones.
 
-    A source row sets all the columns that the source has, nulls included; the table's other columns keep their
-    values. A key that the source holds twice is an error. ``action`` names a column to add, which says whether a
-    row was 'inserted', 'updated' or 'kept'.
+    A source row sets all the columns that the source has, nulls included. The table's other columns keep their
+    values, or get their ``defaults`` in a new row. A key that the source holds twice is an error. ``action`` names
+    a column to add, which says whether a row was 'inserted', 'updated' or 'kept'.
     """
     joined = nested(table, key, "_stored").join(_once_per_key(source, key, "_source"), list(key), "full")
-    from_source = F.isnotnull("_source")
-
-    def value(name: str) -> Column:
-        if name in key:
-            return F.col(name)
-        stored = F.col("_stored")[name]
-        if name not in source.columns:
-            return stored
-        return F.when(from_source, F.col("_source")[name].cast(table.schema[name].dataType)).otherwise(stored)
-
-    columns = [value(name).alias(name) for name in table.columns]
+    columns = _merged_columns(table, source, key, defaults or {})
     if action:
-        columns.append(first_label({"inserted": F.isnull("_stored"), "updated": from_source}, "kept").alias(action))
+        taken = first_label({"inserted": F.isnull("_stored"), "updated": F.isnotnull("_source")}, "kept")
+        columns.append(taken.alias(action))
     return joined.select(*columns)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str, removal: Column) -> DataFrame:
+def apply_changes(
+    table: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    sequence: str,
+    removal: Column,
+    defaults: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Apply a change log: each key's latest change either removes its row or is upserted.
 
-    So adding a key again cancels its removal, and applying a log in consecutive parts equals applying it at once.
+    A key that is removed and added again gets a new row, which inherits nothing from the old one. So applying a log
+    in consecutive parts equals applying it at once.
     """
-    latest = latest_per_key(changes.withColumn("_removed", removal), key, sequence)
-    merged = upsert(table.withColumn("_removed", F.lit(False)), latest, key)
-    return merged.where("_removed IS NOT TRUE").drop("_removed")
+    latest = latest_per_key(changes.withColumn("_removes", removal), key, sequence, _was_removed=F.bool_or("_removes"))
+    joined = nested(table, key, "_stored").join(nested(latest, key, "_source"), list(key), "full")
+    present = joined.where("_source._removes IS NOT TRUE")
+    present = present.withColumn("_stored", F.expr("IF(_source._was_removed, NULL, _stored)"))
+    return present.select(*_merged_columns(table, changes, key, defaults or {}))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -125,6 +132,19 @@ def add_deltas(
     return update(joined, {column: F.col(column) + total}, wanted, flag="applied")
 
 
+def _merged_columns(table: DataFrame, source: DataFrame, key: Sequence[str], defaults: Mapping[str, str]) -> list[Column]:
+    """The table's columns, taken from the nested ``_source`` and ``_stored`` rows."""
+
+    def value(name: str) -> str:
+        if name in key:
+            return f"`{name}`"
+        if name in source.columns:
+            return f"IF(_source IS NULL, _stored.`{name}`, _source.`{name}`)"
+        return f"IF(_stored IS NULL, {defaults.get(name, 'NULL')}, _stored.`{name}`)"
+
+    return [F.expr(f"CAST({value(name)} AS {sql_type}) AS `{name}`") for name, sql_type in table.dtypes]
+
+
 def _once_per_key(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Nest rows, failing at run time on a repeated key. The check shares the shuffle and sort of the join after it."""
     is_first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.plans.lineage import materialize
-from tablewright.plans.skew import SLICE, find_hot_groups, slice_in_order
+from tablewright.plans.skew import SLICE, find_hot_groups, join_slices, one_task_per_slice, slice_in_order, task_rows
 
 # monotonically_increasing_id() counts a partition's rows in its lower bits and names the partition in the others.
 ROW_BITS = 33
@@ -59,9 +59,14 @@ class OrderedGroups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find and slice the hot groups. This reads ``rows`` once more, so materialize them if they are costly."""
-        is_hot, hot_rows = find_hot_groups(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> OrderedGroups:
+        """Find and slice the hot groups.
+
+        This reads ``rows`` once more, so materialize them if they are costly. It does not if they are known to be
+        ``at_most`` so many that no group can be hot.
+        """
+        all_fit_one_task = at_most is not None and at_most <= task_rows(rows.sparkSession)
+        is_hot, hot_rows = (None, 0) if all_fit_one_task else find_hot_groups(rows, keys)
         if not hot_rows:
             return cls(tuple(keys), tuple(order), rows, None)
         hot = slice_in_order(rows.where(is_hot), keys, order, hot_rows)
@@ -106,10 +111,9 @@ class OrderedGroups:
         slice_totals = {carry[name]: carry[name] for name in totals}
         slice_nearest = {carry[name]: carry[name] for name in nearest}
         carried_in = per_slice.withColumns(figures(slice_totals, slice_nearest, self.keys, [SLICE])).drop(*self.keys)
+        within_slice = one_task_per_slice(self.hot).withColumns(figures(totals, nearest, [SLICE], self.order))
         hot = (
-            self.hot.withColumns(figures(totals, nearest, [SLICE], self.order))
-            # One row per slice, so at most two per shuffle partition.
-            .join(F.broadcast(carried_in), SLICE)
+            join_slices(within_slice, carried_in)
             .withColumns({name: F.col(name) + F.col(carry[name]) for name in totals})
             .withColumns({name: F.coalesce(name, carry[name]) for name in nearest})
             .drop(*carry.values())

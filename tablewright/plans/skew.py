@@ -51,13 +51,26 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
 
 
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
-    """Add ``SLICE``, which cuts each group into runs of consecutive rows and ascends with ``order``.
+    """Cut the groups that ``find_hot_groups`` picked into runs of consecutive rows, numbered in order by ``SLICE``.
 
-    There are no more slices than groups plus shuffle partitions. Rows that tie in ``order`` are spread too.
+    A slice belongs to one group, and there are at most two per shuffle partition. Tied rows are spread too.
     """
     spark = rows.sparkSession
     ranges = min(shuffle_partitions(spark), math.ceil(row_count / task_rows(spark)))
     # Tie breakers and range bounds differ from one evaluation to the next, so each is stored before it is used.
-    distinct_rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    ranged = distinct_rows.repartitionByRange(ranges, *keys, *order, "_tie").drop("_tie")
-    return materialize(ranged.withColumn(SLICE, F.struct(F.spark_partition_id().alias("_range"), *keys)))
+    distinct_rows = materialize(rows.withColumns({"_group": F.struct(*keys), "_tie": F.monotonically_increasing_id()}))
+    ranged = distinct_rows.repartitionByRange(ranges, "_group", *order, "_tie").drop("_tie")
+    # With the groups in sorted order, a group's place plus a range's number is different for every slice.
+    groups = distinct_rows.agg(F.sort_array(F.collect_set("_group"))).scalar()
+    slice_number = F.array_position(groups, F.col("_group")) + F.spark_partition_id()
+    return materialize(ranged.withColumn(SLICE, slice_number.cast("int")).drop("_group"))
+
+
+def one_task_per_slice(rows: DataFrame) -> DataFrame:
+    """Deal slices out to the partitions in turn. There are so few that hashing would often pile several on one."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
+def join_slices(rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+    """Join a table of one row per slice, whose size is thus bounded by the number of shuffle partitions."""
+    return rows.join(F.broadcast(per_slice), SLICE)
