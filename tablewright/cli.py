@@ -59,7 +59,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is bool:
             command.add_argument(option, action="store_true")
         else:
-            command.add_argument(option, type=TEXT_TO_VALUE[kind], default=parameter.default, help="default: %(default)s")
+            command.add_argument(option, type=TEXT_TO_VALUE[kind], default=parameter.default, help="[%(default)s]")
 
 
 def _plain_type(annotation) -> type:

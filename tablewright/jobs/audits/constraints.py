@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.changes.log import MERGE, PERSIST, read_changes
 from tablewright.jobs.loading.staff import read_staff_tables
-from tablewright.model.bank import ACCOUNTS, TRANSFERS
-from tablewright.model.rules import Action, Check, ForeignKey, PrimaryKey, Unique, max_length, required, unsigned
+from tablewright.model.bank import ACCOUNTS, TRANSFER_DESTINATION, TRANSFER_SOURCE, TRANSFERS
+from tablewright.model.rules import Action, Check, PrimaryKey, Unique, max_length, required, unsigned
 from tablewright.model.school import MOVIES, RATING_MOVIE, RATING_STUDENT, RATINGS, STUDENT_LINKS, STUDENTS
 from tablewright.model.staff import (
+    DEPARTMENT_HEAD,
     DEPARTMENTS,
     EMAIL_UNIQUE,
     EMPLOYEE_DEPARTMENT,
@@ -48,12 +49,10 @@ PROPOSED_KEYS = (
 CHECKED_REFERENCES = {
     "rating_movie": RATING_MOVIE,
     "rating_reviewer": RATING_STUDENT,
-    "transfer_from": ForeignKey("transfers", ("from_iban",), "accounts", ("iban",)),
-    "transfer_to": ForeignKey("transfers", ("to_iban",), "accounts", ("iban",)),
+    "transfer_from": TRANSFER_SOURCE,
+    "transfer_to": TRANSFER_DESTINATION,
     "employee_manager": EMPLOYEE_MANAGER,
-    "department_head": ForeignKey(
-        "departments", ("manager_id", "department_id"), "employees", ("employee_id", "department_id")
-    ),
+    "department_head": DEPARTMENT_HEAD,
 }
 
 PROPOSED_REQUIRED = (

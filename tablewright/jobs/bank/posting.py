@@ -58,7 +58,13 @@ def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     screened = ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS).select(*ledger.TRANSFER_COLUMNS))
     valid = materialize(screened.where("is_valid").select(*ledger.TRANSFER_COLUMNS))
     return ledger.running_balances(accounts, valid).selectExpr(
-        "transfer_id", "side", "iban", "requested_at", "signed_amount", "balance_after", "balance_after < 0 AS overdrawn"
+        "transfer_id",
+        "side",
+        "iban",
+        "requested_at",
+        "signed_amount",
+        "balance_after",
+        "balance_after < 0 AS overdrawn",
     )
 
 

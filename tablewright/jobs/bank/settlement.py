@@ -9,7 +9,7 @@ from tablewright.jobs.bank.posting import invalid_transfers, refused_transfers,
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.plans.lineage import Snapshot, materialize
-from tablewright.sources.output import Draft, Output
+from tablewright.sources.output import Output
 from tablewright.sources.tables import literal_table, read_table
 
 SETTLEMENT_COLUMNS = {
@@ -36,7 +36,7 @@ def bank_daily_settlement(
     accounts = read_table(spark, input_dir, ACCOUNTS)
     dated = read_table(spark, input_dir, TRANSFERS).withColumn("day", F.to_date("requested_at"))
     due = dated if through is None else dated.where(F.col("day") <= through)
-    by_day = Snapshot(ledger.screen(accounts, due).drop("source_balance").hint("rebalance", "day"), partition_by="day")
+    by_day = Snapshot(ledger.screen(accounts, due).drop("source_balance"), partition_by="day")
     day_sizes = dict(by_day.rows.groupBy("day").count().collect())
 
     total = total_of(accounts)

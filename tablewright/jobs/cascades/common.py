@@ -33,7 +33,9 @@ def publish_effect(effect: Effect, output: Output, tables: Iterable[str] | None
     return edition
 
 
-def count_blockers(requested: DataFrame, edition: Edition, references: Mapping[str, ForeignKey], flag: str) -> DataFrame:
+def count_blockers(
+    requested: DataFrame, edition: Edition, references: Mapping[str, ForeignKey], flag: str
+) -> DataFrame:
     """Add to each requested key its number of blocking rows per reference, and a flag for having any."""
     for count, key in references.items():
         on = dict(zip(key.parent_columns, key.columns, strict=True))

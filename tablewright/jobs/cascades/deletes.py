@@ -9,7 +9,7 @@ from tablewright.functions.logic import first_label
 from tablewright.jobs.cascades.common import count_blockers, departments_in_region, publish_effect
 from tablewright.jobs.changes.log import read_removals
 from tablewright.model import staff
-from tablewright.model.rules import Action, ForeignKey
+from tablewright.model.rules import Action
 from tablewright.model.school import MOVIES, RATING_MOVIE, RATINGS
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEES, JOB_HISTORY, LOCATIONS
 from tablewright.operators.deletes import DEPTH, delete_rows
@@ -18,11 +18,6 @@ from tablewright.operators.referential import CLEARED
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_tables
 
-STAFF_KEYS = {spec.name: spec.key for spec in staff.STAFF_TABLES if spec.key}
-
-# An employee's manager, if that manager is in the same department.
-TEAM_LEAD = ForeignKey("employees", ("manager_id", "department_id"), "employees", ("employee_id", "department_id"))
-
 
 def employee_delete_restrict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the employees whom the change log removes, unless any of them is still referred to.
@@ -35,7 +30,7 @@ def employee_delete_restrict(spark: SparkSession, input_dir: str, output_dir: st
         "history_rows": staff.HISTORY_EMPLOYEE,
     }
     tables = read_tables(spark, input_dir, EMPLOYEES, DEPARTMENTS, JOB_HISTORY)
-    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), list(references.values()), STAFF_KEYS)
+    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), list(references.values()))
     edition = publish_effect(effect, Output(spark, output_dir), ["employees"])
     requested = effect.marked["employees"].where(F.isnotnull(DEPTH)).select("employee_id")
     return count_blockers(requested, edition, references, "blocked")
@@ -69,7 +64,7 @@ def location_delete_cascade_multilevel(
     references = [key.when_deleted(Action.CASCADE) for key in cascading]
     references += [key.when_deleted(Action.SET_NULL) for key in (staff.EMPLOYEE_MANAGER, staff.DEPARTMENT_MANAGER)]
     tables = read_tables(spark, input_dir, LOCATIONS, DEPARTMENTS, EMPLOYEES, JOB_HISTORY)
-    effect = delete_rows(tables, "locations", F.col("region_name") == region, references, STAFF_KEYS)
+    effect = delete_rows(tables, "locations", F.col("region_name") == region, references)
     publish_effect(effect, Output(spark, output_dir))
 
     action = first_label({"deleted": F.isnotnull(DEPTH), "manager_cleared": F.col(CLEARED)})
@@ -82,8 +77,8 @@ def team_delete_cascade_recursive(spark: SparkSession, input_dir: str, output_di
     Publishes the remaining ``employees``. Returns the deleted ones with their depth below someone who was named.
     """
     tables = read_tables(spark, input_dir, EMPLOYEES)
-    references = [TEAM_LEAD.when_deleted(Action.CASCADE)]
-    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), references, STAFF_KEYS)
+    references = [staff.TEAM_LEAD.when_deleted(Action.CASCADE)]
+    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), references)
     publish_effect(effect, Output(spark, output_dir))
     return effect.marked["employees"].select("employee_id", F.col(DEPTH).alias("depth")).where("depth IS NOT NULL")
 
@@ -97,9 +92,10 @@ def hr_delete_cascade_cyclic(spark: SparkSession, input_dir: str, output_dir: st
     circle = [staff.EMPLOYEE_MANAGER, staff.DEPARTMENT_MANAGER, staff.EMPLOYEE_DEPARTMENT]
     references = [key.when_deleted(Action.CASCADE) for key in circle]
     tables = read_tables(spark, input_dir, EMPLOYEES, DEPARTMENTS)
-    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), references, STAFF_KEYS)
+    effect = delete_rows(tables, "employees", read_removals(spark, input_dir), references)
     publish_effect(effect, Output(spark, output_dir))
-    return _row_marks(effect.marked).select("table_name", "row_id", F.col(DEPTH).alias("depth")).where("depth IS NOT NULL")
+    deleted = _row_marks(effect.marked).where(F.isnotnull(DEPTH))
+    return deleted.select("table_name", "row_id", F.col(DEPTH).alias("depth"))
 
 
 def department_delete_set_null(
@@ -111,7 +107,7 @@ def department_delete_set_null(
     """
     tables = read_tables(spark, input_dir, DEPARTMENTS, EMPLOYEES)
     references = [staff.EMPLOYEE_DEPARTMENT.when_deleted(Action.SET_NULL)]
-    effect = delete_rows(tables, "departments", departments_in_region(spark, input_dir, region), references, STAFF_KEYS)
+    effect = delete_rows(tables, "departments", departments_in_region(spark, input_dir, region), references)
     publish_effect(effect, Output(spark, output_dir))
     return effect.marked["employees"].select("employee_id", "department_id", F.col(CLEARED).alias("cleared"))
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tablewright.jobs.changes.log import ENTITY, PERSIST, read_changes, read_editable_employees, read_removals
 from tablewright.model.staff import EMPLOYEES
 from tablewright.operators import dml
-from tablewright.operators.conflicts import apply_batches, touched_keys
-from tablewright.operators.joins import not_matching, union_all
+from tablewright.operators.conflicts import Policy, resolve_batches
+from tablewright.operators.joins import not_matching
 from tablewright.operators.merges import latest_per_key
-from tablewright.plans.lineage import materialize
 from tablewright.sources.output import Edition, Output
 from tablewright.sources.tables import read_table
 
@@ -58,12 +57,13 @@ def change_script_row_counts(spark: SparkSession, input_dir: str, output_dir: st
     Publishes the final ``employees`` and the ``row_counts``, which are returned.
     """
     salary, job = F.col("salary"), F.col("job_id")
-    new_rows = latest_per_key(read_changes(spark, input_dir, PERSIST).select("change_id", *ENTITY), EMPLOYEES.key, "change_id")
+    persisted = read_changes(spark, input_dir, PERSIST).select("change_id", *ENTITY)
+    new_rows = latest_per_key(persisted, EMPLOYEES.key, "change_id").select(*ENTITY)
 
     script = dml.Script.on(read_editable_employees(spark, input_dir, salary_type="decimal(18,2)"))
     script = script.update({"salary": salary + 1000}, job == "SW_DEV")
     script = script.delete(salary > 9000)
-    script = script.insert(not_matching(new_rows, script.table, EMPLOYEES.key).select(*ENTITY), EMPLOYEES.defaults)
+    script = script.insert(not_matching(new_rows, script.table, EMPLOYEES.key, unique=True), EMPLOYEES.defaults)
     script = script.update({"salary": salary * Decimal("1.5")}, job == "TX_OPER")
     script = script.update({"salary": F.lit(2000)})
     script = script.delete((salary == 2000) & (job == "BK_AUDIT"))
@@ -78,16 +78,17 @@ def concurrent_update_conflicts(
     The first batch adds 1000 to the salaries of one job, and the second prefixes the emails of long-serving staff.
     An employee in both is a conflict, although the columns differ.
     """
-    employees = read_editable_employees(spark, input_dir).select("employee_id", "salary", "email", "job_id", "hire_date")
-    first = employees.where(F.col("job_id") == job_id).selectExpr("employee_id", "salary + 1000 AS salary")
-    second = employees.where(F.col("hire_date") < hired_before).selectExpr("employee_id", "concat_ws('', 'x', email) AS email")
-    touched = materialize(employees.join(touched_keys(first, second, EMPLOYEES.key), "employee_id"))
-    return union_all(
-        apply_batches(touched, first, second, EMPLOYEES.key, policy).select(
-            F.lit(policy).alias("policy"), "employee_id", "conflict", "salary", "email"
-        )
-        for policy in ("apply_both", "reject_second")
+    employees = read_editable_employees(spark, input_dir)
+    in_job = employees.where(F.col("job_id") == job_id)
+    long_serving = employees.where(F.col("hire_date") < hired_before)
+    resolved = resolve_batches(
+        employees.select("employee_id", "salary", "email"),
+        first=in_job.selectExpr("employee_id", "salary + 1000 AS salary"),
+        second=long_serving.selectExpr("employee_id", "concat_ws('', 'x', email) AS email"),
+        key=EMPLOYEES.key,
+        policies=list(Policy),
     )
+    return resolved.select("policy", "employee_id", "conflict", "salary", "email")
 
 
 def _publish(script: dml.Script, output: Output) -> Edition:

@@ -12,4 +12,4 @@ UNION ALL SELECT 2, count(*) FILTER (salary > 9000), (SELECT count(*) FROM trimm
 UNION ALL SELECT 3, (SELECT count(*) FROM added), count(*) FROM grown
 UNION ALL SELECT 4, count(*) FILTER (job_id = 'TX_OPER'), count(*) FROM grown
 UNION ALL SELECT 5, count(*), count(*) FROM grown
-UNION ALL SELECT 6, count(*) FILTER (job_id = 'BK_AUDIT'), count(*) FILTER (job_id IS DISTINCT FROM 'BK_AUDIT') FROM grown
+UNION ALL SELECT 6, count(*) FILTER (job_id = 'BK_AUDIT') AS auditors, count(*) - auditors FROM grown

@@ -1,5 +1,6 @@
 WITH saves AS (
-    SELECT DISTINCT change_id, unit_id, employee_id, changed_at, min(changed_at) OVER (PARTITION BY unit_id) AS opened_at
+    SELECT DISTINCT change_id, unit_id, employee_id, changed_at,
+           min(changed_at) OVER (PARTITION BY unit_id) AS opened_at
     FROM employee_changes
     QUALIFY op = 'merge'
 )

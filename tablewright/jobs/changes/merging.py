@@ -81,7 +81,8 @@ def employee_snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 def employee_copy_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discard unsaved edits: reload each edited copy from the stored table, and say if it differed or is gone."""
     copies = read_changes(spark, input_dir, MERGE).where("employee_id IS NOT NULL").select("change_id", *ENTITY)
-    return merges.refresh_copies(copies.distinct(), read_table(spark, input_dir, EMPLOYEES), EMPLOYEES.key, ENTITY_FIELDS)
+    stored = read_table(spark, input_dir, EMPLOYEES)
+    return merges.refresh_copies(copies.distinct(), stored, EMPLOYEES.key, ENTITY_FIELDS)
 
 
 def _apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:

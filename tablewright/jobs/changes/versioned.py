@@ -33,7 +33,8 @@ def employee_versioned_merge(spark: SparkSession, input_dir: str, output_dir: st
     Publishes ``employees`` and ``changes_rejected``. Returns each edit's status and its row's values after it.
     """
     employees = read_editable_employees(spark, input_dir)
-    judged = materialize(judge_versions(employees, _read_edits(spark, input_dir), EMPLOYEES.key, "change_id", "version"))
+    edits = _read_edits(spark, input_dir)
+    judged = materialize(judge_versions(employees, edits, EMPLOYEES.key, "change_id", "version"))
     applied = judged.where("status = 'applied'")
     final_rows = merges.latest_per_key(_as_saved(applied), EMPLOYEES.key, "version")
     Output(spark, output_dir).publish(

@@ -43,9 +43,10 @@ def social_graph_load(
 
     Publishes ``students``, ``friends`` and ``likes`` and registers them under ``schema``. Returns the friends.
     """
+    students = read_table(spark, input_dir, STUDENTS)
     friends = read_friendships(spark, input_dir)
     with Output(spark, output_dir).drafting() as edition:
-        edition.write(students=read_table(spark, input_dir, STUDENTS), friends=friends, likes=read_likes(spark, input_dir))
+        edition.write(students=students, friends=friends, likes=read_likes(spark, input_dir))
         edition.write(friends=graph.reverse(edition.read("friends")))
     recreate_schema(spark, schema, edition, edition.table_names)
     return edition.read("friends")

@@ -1,6 +1,6 @@
 """Loading the staff database from raw rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import materialize
 from tablewright.sources.catalog import recreate_schema
 from tablewright.sources.output import Edition, Output
-from tablewright.sources.tables import literal_table, read_tables
+from tablewright.sources.tables import read_tables
 
 HISTORY_ROW_RULES = {name: JOB_HISTORY.rules[name] for name in ("required", "date_format", "date_order")}
 
@@ -54,7 +54,7 @@ def hr_database_load(
         edition.write(**tables)
         edition.write(broken_references=_broken_references(edition))
     recreate_schema(spark, schema, edition, raw)
-    return _load_counts(raw, edition)
+    return union_all(_load_counts(table, rows, edition) for table, rows in raw.items())
 
 
 def job_history_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,12 +121,10 @@ def _broken_references(edition: Edition) -> DataFrame:
     )
 
 
-def _load_counts(raw: Mapping[str, DataFrame], edition: Edition) -> DataFrame:
-    marks = []
-    for name, rows in raw.items():
-        parts = {"read": rows, "loaded": edition.read(name), "rejected": edition.read(f"{name}_rejected")}
-        marks += [part.selectExpr(f"'{name}' AS table_name", f"'{kind}' AS kind") for kind, part in parts.items()]
-    counts = [F.count_if(F.col("kind") == kind).alias(f"rows_{kind}") for kind in ("read", "loaded", "rejected")]
-    # A table without rows is reported too.
-    names = literal_table(marks[0].sparkSession, {"table_name": "string"}, [(name,) for name in raw])
-    return union_all([*marks, names]).groupBy("table_name").agg(*counts)
+def _load_counts(table: str, raw: DataFrame, edition: Edition) -> DataFrame:
+    return raw.selectExpr(
+        f"'{table}' AS table_name",
+        "count(*) AS rows_read",
+        f"{edition.row_count(table)}L AS rows_loaded",
+        f"{edition.row_count(f'{table}_rejected')}L AS rows_rejected",
+    )

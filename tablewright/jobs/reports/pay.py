@@ -37,8 +37,8 @@ def department_salary_range(spark: SparkSession, input_dir: str) -> DataFrame:
 def departments_below_average_pay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the departments whose best salary is below the average of all employees, in a department or not."""
     is_low = below_mean(F.col("max_salary"), read_table(spark, input_dir, EMPLOYEES), "salary")
-    low = read_table(spark, input_dir, DEPARTMENTS).join(_salary_ranges(spark, input_dir).where(is_low), "department_id")
-    return low.select("department_id", "department_name", "max_salary")
+    ranges = read_table(spark, input_dir, DEPARTMENTS).join(_salary_ranges(spark, input_dir), "department_id")
+    return ranges.where(is_low).select("department_id", "department_name", "max_salary")
 
 
 def sole_lowest_paid_employee(spark: SparkSession, input_dir: str) -> DataFrame:

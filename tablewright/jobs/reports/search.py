@@ -22,7 +22,8 @@ def employees_by_name(
     spark: SparkSession, input_dir: str, *, first_name: str = "Orlena", last_name: str = "Vespawick"
 ) -> DataFrame:
     """Find the employees with exactly this first and last name, through a saved search."""
-    return STAFF_SEARCHES.run("by_full_name", read_tables(spark, input_dir, EMPLOYEES), first=first_name, last=last_name)
+    tables = read_tables(spark, input_dir, EMPLOYEES)
+    return STAFF_SEARCHES.run("by_full_name", tables, first=first_name, last=last_name)
 
 
 def employees_by_first_name_and_pay(

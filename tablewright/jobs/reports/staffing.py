@@ -62,7 +62,8 @@ def employees_under_department_head(spark: SparkSession, input_dir: str) -> Data
 
 def employee_work_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the address at which each employee works, leaving out those whose department or location is unknown."""
-    departments = located_departments(read_table(spark, input_dir, DEPARTMENTS), read_table(spark, input_dir, LOCATIONS))
+    locations = read_table(spark, input_dir, LOCATIONS)
+    departments = located_departments(read_table(spark, input_dir, DEPARTMENTS), locations)
     person = ["employee_id", "first_name", "last_name"]
     address = ["location_id", "street_address", "postal_code", "city", "country_id"]
     joined = read_table(spark, input_dir, EMPLOYEES).join(departments, "department_id")
@@ -89,8 +90,7 @@ def staffing_full_outer_chain(spark: SparkSession, input_dir: str) -> DataFrame:
         read_table(spark, input_dir, LOCATIONS).select("location_id", "city"),
     ]
     # Both nestings agree here. This one joins the two smaller tables first.
-    chain = natural_full_chain(tables, "right")
-    return chain.select("employee_id", "last_name", "department_id", "department_name", "location_id", "city")
+    return natural_full_chain(tables, "right")
 
 
 def full_join_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ def departments_without_staff(spark: SparkSession, input_dir: str) -> DataFrame:
         "manager_unknown": not_in(departments, "manager_id", employees, "employee_id"),
     }
     return union_all(
-        rows.select(F.lit(test).alias("test_name"), "department_id", "department_name") for test, rows in passing.items()
+        rows.select(F.lit(test).alias("test_name"), "department_id", "department_name")
+        for test, rows in passing.items()
     )
 
 

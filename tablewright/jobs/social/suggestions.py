@@ -1,15 +1,17 @@
 """Suggesting new friends."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.social.links import read_friend_pairs, read_likes
-from tablewright.learning.friend_model import FriendModel, Network
+from tablewright.learning.friend_model import FriendModel, Network, find_contenders
 from tablewright.model.school import STUDENTS
 from tablewright.operators import graph
 from tablewright.operators.bags import count_copies
+from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import Snapshot
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
@@ -24,11 +26,13 @@ def learned_friend_suggestions(
     """
     likes = count_copies(graph.lower_id_first(read_likes(spark, input_dir).distinct()), "likes")
     grades = read_table(spark, input_dir, STUDENTS).groupBy("student_id").agg(F.max("grade").alias("grade"))
-    inputs = [Snapshot(rows) for rows in (read_friend_pairs(spark, input_dir), likes, grades)]
+    friends = read_friend_pairs(spark, input_dir)
+    inputs = concurrently(spark, [partial(Snapshot, rows) for rows in (friends, likes, grades)])
     network = Network(*(each.rows for each in inputs))
 
-    model = FriendModel.fit(network)
-    edition = Output(spark, output_dir).publish({"suggestions": model.suggest(network, per_student)}, **asdict(model))
+    steps = [partial(FriendModel.fit, network), partial(find_contenders, network, per_student)]
+    model, contenders = concurrently(spark, steps)
     for each in inputs:
         each.discard()
-    return edition.read("suggestions")
+    suggestions = model.suggest(contenders, per_student)
+    return Output(spark, output_dir).publish({"suggestions": suggestions}, **asdict(model)).read("suggestions")

@@ -4,8 +4,8 @@ A logistic regression learns to recognise friendships that were hidden from it,
 share, their grades and the likes between them.
 
 A hub, a student with very many friends, makes two others friends of friends but says next to nothing about them, so
-it adds nothing to their score. That is what lets ``suggest`` find the exact top of each list without pairing up all
-of a hub's friends.
+it adds nothing to their score. That is what makes it possible to find the exact top of each list without pairing
+up all of a hub's friends.
 """
 
 from __future__ import annotations
@@ -77,16 +77,21 @@ class FriendModel:
         log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
-    def suggest(self, network: Network, per_student: int) -> DataFrame:
-        """Each student's best friends of friends with their ``rank`` and ``score``. Of equals, the lower id leads."""
-        evidence = union_all([_paths_avoiding_hubs(network), _contenders_around_hubs(network, per_student)])
-        scored = graph.both_ways(_features(network, evidence).select(*ENDS, self.score().alias("score")))
+    def suggest(self, contenders: DataFrame, per_student: int) -> DataFrame:
+        """Each student's best contenders with their ``rank`` and ``score``. Of equals, the lower id leads."""
+        scored = graph.both_ways(contenders.select(*ENDS, self.score().alias("score")))
         rank = F.row_number().over(Window.partitionBy("from_id").orderBy(F.desc("score"), "to_id"))
         # Spark applies this limit in every task before the shuffle, so no task receives a student's whole list.
         best = scored.withColumn("rank", rank).where(F.col("rank") <= per_student)
         return best.selectExpr("from_id AS student_id", "rank", "to_id AS suggested_id", "score")
 
 
+def find_contenders(network: Network, per_student: int) -> DataFrame:
+    """The features of all friends of friends who could, under any model, be among a student's best few."""
+    evidence = union_all([_paths_avoiding_hubs(network), _contenders_around_hubs(network, per_student)])
+    return materialize(_features(network, evidence).select(*ENDS, *FEATURES))
+
+
 def _examples(network: Network) -> DataFrame:
     """The friends of friends in the network without some friendships, labelled 1 if they are one of those."""
     is_hidden = F.pmod(F.xxhash64(F.lit("hide"), *ENDS), HOLD_OUT_ONE_IN) == 0
@@ -130,7 +135,8 @@ def _contenders_around_hubs(network: Network, per_student: int) -> DataFrame:
     graded = spokes.toDF("hub", "student_id", "hub_degree").join(network.grades, "student_id")
     listed = graded.withColumn("list", F.explode(F.array_compact(F.array(F.lit("all"), F.col("grade").cast("string")))))
     places = OrderedGroups.of(listed, ["hub", "list"], ["student_id"]).with_earlier(totals={"place": F.lit(1)}).rows()
-    offers = places.selectExpr("hub", "list", f"place div {PLACES_PER_BLOCK} AS block", "place", "student_id AS other_id")
+    block = F.floor(F.col("place") / PLACES_PER_BLOCK)
+    offers = places.select("hub", "list", block.alias("block"), "place", F.col("student_id").alias("other_id"))
 
     own_degrees = graph.degrees(graph.both_ways(network.friends)).toDF("student_id", "own_degree")
     last_place = F.least(F.col("own_degree") + per_student, "hub_degree")

@@ -1,14 +1,15 @@
 """Predicting stars as the overall mean, plus how well a movie is liked, plus how generous a student is.
 
-The two effects are fitted by ridge regression, one side at a time. Each step is a join and a sum that tasks
-pre-aggregate, so a movie with a large share of all ratings needs no special care.
+Movie effects are fitted first, and student effects on what those leave unexplained (the baseline predictors of
+Koren, "Factor in the Neighbors", 2010). Both are sums that tasks pre-aggregate, so a movie with a large share of all
+ratings needs no special care.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.plans.lineage import Snapshot
@@ -17,7 +18,6 @@ from tablewright.sources.output import Draft, Edition
 MIN_STARS, MAX_STARS = 1, 5
 # Every effect is pulled toward 0 as if by this many average ratings.
 PRIOR_RATINGS = 3
-FITTING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,8 @@ class StarModel:
         by_pair = ratings.groupBy("reviewer_id", "movie_id")
         opinions = Snapshot(by_pair.agg(F.avg("stars").alias("stars")), mean=F.avg("stars"))
         mean = opinions.measures["mean"] or (MIN_STARS + MAX_STARS) / 2
-        centred = opinions.rows.withColumn("stars", F.col("stars") - mean)
-
-        movies = students = None
-        for _ in range(FITTING_PASSES):
-            movies = _effects(centred, "movie_id", given=students)
-            students = _effects(centred, "reviewer_id", given=movies)
+        movies = _effects(opinions.rows, "movie_id", F.col("stars") - mean)
+        students = _effects(opinions.rows.join(movies, "movie_id"), "reviewer_id", F.expr("stars - effect") - mean)
         opinions.discard()
         return cls(mean, movies, students)
 
@@ -58,8 +54,6 @@ class StarModel:
         return with_both.select(*pairs.columns, bounded.alias("predicted_stars"))
 
 
-def _effects(opinions: DataFrame, side: str, given: DataFrame | None) -> DataFrame:
-    """Each id's shrunken mean of the stars that the other side's effects leave unexplained."""
-    if given is not None:
-        opinions = opinions.join(given, given.columns[0]).withColumn("stars", F.col("stars") - F.col("effect"))
-    return Snapshot(opinions.groupBy(side).agg((F.sum("stars") / (F.count("*") + PRIOR_RATINGS)).alias("effect"))).rows
+def _effects(opinions: DataFrame, side: str, unexplained: Column) -> DataFrame:
+    shrunken_mean = F.sum(unexplained) / (F.count("*") + PRIOR_RATINGS)
+    return Snapshot(opinions.groupBy(side).agg(shrunken_mean.alias("effect"))).rows

@@ -52,12 +52,16 @@ class Action(Enum):
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Columns of ``table`` that must name a row of ``parent``. A value with a null in it is exempt."""
+    """Columns of ``table`` that must name a row of ``parent``. A value with a null in it is exempt.
+
+    ``to_key`` says that no two parent rows can agree in ``parent_columns``, which spares grouping them.
+    """
 
     table: str
     columns: tuple[str, ...]
     parent: str
     parent_columns: tuple[str, ...]
+    to_key: bool = False
     on_delete: Action = Action.RESTRICT
     on_update: Action = Action.RESTRICT
 

@@ -1,16 +1,24 @@
 """The staff database, and the log of changes requested to its employees."""
 
+from dataclasses import replace
+
 from tablewright.model.rules import Check, ForeignKey, Unique, required
 from tablewright.model.table import TableSpec
 
-DEPARTMENT_MANAGER = ForeignKey("departments", ("manager_id",), "employees", ("employee_id",))
-DEPARTMENT_LOCATION = ForeignKey("departments", ("location_id",), "locations", ("location_id",))
-EMPLOYEE_JOB = ForeignKey("employees", ("job_id",), "jobs", ("job_id",))
-EMPLOYEE_MANAGER = ForeignKey("employees", ("manager_id",), "employees", ("employee_id",))
-EMPLOYEE_DEPARTMENT = ForeignKey("employees", ("department_id",), "departments", ("department_id",))
-HISTORY_EMPLOYEE = ForeignKey("job_history", ("employee_id",), "employees", ("employee_id",))
-HISTORY_JOB = ForeignKey("job_history", ("job_id",), "jobs", ("job_id",))
-HISTORY_DEPARTMENT = ForeignKey("job_history", ("department_id",), "departments", ("department_id",))
+DEPARTMENT_MANAGER = ForeignKey("departments", ("manager_id",), "employees", ("employee_id",), to_key=True)
+DEPARTMENT_LOCATION = ForeignKey("departments", ("location_id",), "locations", ("location_id",), to_key=True)
+EMPLOYEE_JOB = ForeignKey("employees", ("job_id",), "jobs", ("job_id",), to_key=True)
+EMPLOYEE_MANAGER = ForeignKey("employees", ("manager_id",), "employees", ("employee_id",), to_key=True)
+EMPLOYEE_DEPARTMENT = ForeignKey("employees", ("department_id",), "departments", ("department_id",), to_key=True)
+HISTORY_EMPLOYEE = ForeignKey("job_history", ("employee_id",), "employees", ("employee_id",), to_key=True)
+HISTORY_JOB = ForeignKey("job_history", ("job_id",), "jobs", ("job_id",), to_key=True)
+HISTORY_DEPARTMENT = ForeignKey("job_history", ("department_id",), "departments", ("department_id",), to_key=True)
+
+# Stricter references, to a manager who is in the same department.
+TEAM_LEAD = ForeignKey(
+    "employees", ("manager_id", "department_id"), "employees", ("employee_id", "department_id"), to_key=True
+)
+DEPARTMENT_HEAD = replace(TEAM_LEAD, table="departments")
 
 SALARY_POSITIVE = Check("salary > 0")
 EMAIL_UNIQUE = Unique(("email",))

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.graph import ENDS, both_ways
+from tablewright.operators.graph import ENDS, both_ways, lower_id_first, with_both_ends
 from tablewright.plans.lineage import Snapshot, materialize
 from tablewright.plans.skew import splittable, task_rows
 
@@ -27,7 +27,8 @@ def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
     for merger in reversed(mergers):
         groups = _compose(merger.rows, groups)
     name = vertices.columns[0]
-    members = materialize(_compose(vertices.dropna().distinct().selectExpr(f"{name} AS id", f"{name} AS group"), groups))
+    singletons = vertices.dropna().distinct().toDF("id").withColumn("group", F.col("id"))
+    members = materialize(_compose(singletons, groups))
     for snapshot in (graph, *mergers):
         snapshot.discard()
 
@@ -45,9 +46,8 @@ def _choose_groups(pairs: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = pairs.join(groups.toDF("from_id", "one"), "from_id").join(groups.toDF("to_id", "other"), "to_id")
-    between = joined.where("one != other")
-    return between.select(F.least("one", "other"), F.greatest("one", "other")).toDF(*ENDS).distinct()
+    between_groups = with_both_ends(pairs, groups, "one", "other").select("one", "other")
+    return lower_id_first(between_groups.toDF(*ENDS)).distinct()
 
 
 def _compose(first: DataFrame, then: DataFrame) -> DataFrame:

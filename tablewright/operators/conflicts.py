@@ -1,20 +1,26 @@
 """Optimistic concurrency for whole batches: version checks, units of work and writers that overlap."""
 
 from collections.abc import Sequence
-from typing import Literal
+from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label
+from tablewright.operators.dml import update
 from tablewright.operators.folds import version_chain
-from tablewright.operators.joins import flag_matching, matching, union_all
-from tablewright.operators.merges import upsert
+from tablewright.operators.joins import flag_matching
+from tablewright.operators.merges import nested
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import splittable
 
-Policy = Literal["apply_both", "reject_second"]
+
+class Policy(Enum):
+    """What becomes of the second of two update batches if they touch a common row."""
+
+    APPLY_BOTH = "apply_both"
+    REJECT_SECOND = "reject_second"
 
 
 def judge_versions(table: DataFrame, edits: DataFrame, key: Sequence[str], sequence: str, version: str) -> DataFrame:
@@ -27,7 +33,8 @@ def judge_versions(table: DataFrame, edits: DataFrame, key: Sequence[str], seque
     paired = materialize(edits.join(stored, list(key), "left"))
     decided = version_chain(OrderedGroups.of(paired, key, [sequence]), F.col("_stored_version"), F.col(version))
     status = first_label({"missing": F.isnull("_is_stored"), "applied": F.col("accepted")}, "stale")
-    return decided.select(*edits.columns, status.alias("status"), F.col("total_after").cast("int").alias("version_after"))
+    version_after = F.col("total_after").cast("int")
+    return decided.select(*edits.columns, status.alias("status"), version_after.alias("version_after"))
 
 
 def judge_units(
@@ -48,19 +55,24 @@ def judge_units(
     return judged.select(*edits.columns, status.alias("status"), version_after.alias("version_after"))
 
 
-def touched_keys(first: DataFrame, second: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that either batch touches, and whether they are in ``conflict``: touched by both, in any columns."""
-    touches = union_all(batch.select(*key, F.lit(index).alias("_batch")) for index, batch in enumerate([first, second]))
-    return touches.groupBy(*key).agg((F.min("_batch") < F.max("_batch")).alias("conflict"))
+def resolve_batches(
+    table: DataFrame, first: DataFrame, second: DataFrame, key: Sequence[str], policies: Sequence[Policy]
+) -> DataFrame:
+    """The stored rows that either of two update batches touches, as they end up under each ``policy``.
 
+    A batch holds keys, once each, and the columns that it sets. A row in both is a ``conflict``, even if their
+    columns differ. Upsert one policy's rows into the table to carry it out.
+    """
+    joined = table.join(nested(first, key, "_first"), list(key), "left")
+    joined = joined.join(nested(second, key, "_second"), list(key), "left")
+    in_first, in_second = F.isnotnull("_first"), F.isnotnull("_second")
+    touched = materialize(joined.where(in_first | in_second).withColumn("conflict", in_first & in_second))
 
-def apply_batches(table: DataFrame, first: DataFrame, second: DataFrame, key: Sequence[str], policy: Policy) -> DataFrame:
-    """Upsert two batches in order. Under 'reject_second', a single conflict drops all of the second."""
-    if policy not in ("apply_both", "reject_second"):
-        raise ValueError(f"Unknown policy {policy!r}")
-    if policy == "reject_second":
-        second = second.where(matching(first, second, key).agg(F.count("*")).scalar() == 0)
-    return upsert(upsert(table, first, key), second, key)
+    rows = touched.withColumn("policy", F.explode(F.lit([policy.value for policy in policies])))
+    second_stands = (F.col("policy") == Policy.APPLY_BOTH.value) | ~touched.agg(F.bool_or("conflict")).scalar()
+    for name, batch, applies in (("_first", first, in_first), ("_second", second, in_second & second_stands)):
+        rows = update(rows, {column: F.col(name)[column] for column in batch.columns if column not in key}, applies)
+    return rows.select("policy", "conflict", *table.columns)
 
 
 def lost_updates(saves: DataFrame, openings: DataFrame, key: Sequence[str], unit: str, time: str) -> DataFrame:
@@ -72,46 +84,31 @@ def lost_updates(saves: DataFrame, openings: DataFrame, key: Sequence[str], unit
     Saves are never paired. Each count is a difference of running counts: the row's saves before this one, less
     those before the opening, less the unit's own.
     """
-    moments = materialize(saves.groupBy(*key, unit, time).agg(F.count("*").alias("_saves")))
-    own = OrderedGroups.of(moments, [*key, unit], [time]).with_earlier(totals={"_own_before": F.col("_saves")}).rows()
-    opened = splittable(openings.select(unit, F.col(time).alias("_opened")), [unit])
-    spans = materialize(own.join(opened, unit))
-
-    timeline = materialize(_save_timeline(spans, key, unit, time))
-    at_opening = timeline.select(*key, F.col(time).alias("_opened"), F.col("_before").alias("_before_opening"))
-    last_other = F.when(F.col("_previous_unit") == F.col(unit), F.col("_before_streak")).otherwise(F.col("_previous"))
-    findings = (
-        spans.join(timeline, [*key, time])
-        .join(at_opening, [*key, "_opened"])
-        .select(
-            *key,
-            unit,
-            time,
-            F.expr("_before - _before_opening - _own_before").alias("overwritten"),
-            last_other.alias("last_overwritten_at"),
-        )
+    opened = saves.join(splittable(openings.select(unit, F.col(time).alias("_opened")), [unit]), unit)
+    events = opened.selectExpr("*", f"stack(2, `{time}`, true, _opened, false) AS (_at, _is_save)")
+    order = ["_at", "_is_save"]
+    count = {"_count": F.col("_is_save").cast("int")}
+    last_save = {"_last": F.expr(f"IF(_is_save, struct(_at AS at, `{unit}` AS unit), NULL)")}
+
+    by_row = OrderedGroups.of(materialize(events), key, order).with_earlier(count, last_save)
+    before_handover = F.expr(f"IF(_is_save AND _last.unit != `{unit}`, _last.at, NULL)")
+    by_row = by_row.with_earlier(nearest={"_before_handover": before_handover})
+    by_row = _before_this_time(by_row, "_row", F.struct("_count", "_last", "_before_handover"))
+
+    by_unit = OrderedGroups.of(materialize(by_row.rows().select(*events.columns, "_row")), [*key, unit], order)
+    by_unit = by_unit.with_earlier(count, last_save | {"_before_opening": F.expr("IF(_is_save, NULL, _row._count)")})
+    counted = _before_this_time(by_unit, "_own", F.col("_count")).rows()
+
+    findings = counted.where("_is_save").select(
+        *saves.columns,
+        F.expr("_row._count - _before_opening - _own").alias("overwritten"),
+        F.expr(f"IF(_row._last.unit = `{unit}`, _row._before_handover, _row._last.at)").alias("last_overwritten_at"),
     )
-    found = saves.join(findings.where("overwritten > 0"), [*key, unit, time])
-    return found.select(*saves.columns, "overwritten", "last_overwritten_at")
+    return findings.where("overwritten > 0")
 
 
-def _save_timeline(spans: DataFrame, key: Sequence[str], unit: str, time: str) -> DataFrame:
-    """What came before each moment at which a row was saved, or at which a unit that saved it opened.
-
-    ``_before`` counts the earlier saves and ``_previous`` is the latest's time. If one unit made all saves of that
-    time, it is ``_previous_unit``, and ``_before_streak`` is the time of the latest save by anyone else.
-    """
-    marks = spans.select(*key, F.col("_opened").alias(time))
-    events = union_all([spans.select(*key, time, unit, "_saves"), marks])
-    instants = events.groupBy(*key, time).agg(
-        F.sum("_saves").alias("_saves"), F.when(F.min(unit) == F.max(unit), F.min(unit)).alias("_sole_unit")
-    )
-    is_save = F.isnotnull("_saves")
-    last_save = F.when(is_save, F.struct(F.col(time).alias("_previous"), F.col("_sole_unit").alias("_previous_unit")))
-    starts_streak = is_save & F.expr("(_sole_unit = _last._previous_unit) IS NOT TRUE")
-    timeline = (
-        OrderedGroups.of(materialize(instants), key, [time])
-        .with_earlier(totals={"_before": F.col("_saves")}, nearest={"_last": last_save})
-        .with_earlier(nearest={"_before_streak": F.when(starts_streak, F.col("_last._previous"))})
-    )
-    return timeline.rows().select(*key, time, "_before", "_last.*", "_before_streak")
+def _before_this_time(events: OrderedGroups, name: str, figure: Column) -> OrderedGroups:
+    """Add a running figure as the first save of each time sees it, since saves at one time do not count each other."""
+    if_first = F.when(F.expr("(_last.at = _at) IS NOT TRUE"), figure)
+    carried = events.with_earlier(nearest={name: if_first})
+    return carried.transform(lambda rows: rows.withColumn(name, F.coalesce(if_first, name)))

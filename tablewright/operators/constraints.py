@@ -30,7 +30,7 @@ def flag_violations(
     for index, (name, rule) in enumerate(rules.items()):
         found = f"_found_{index}"
         if isinstance(rule, ForeignKey):
-            flagged = flag_matching(flagged, parents[rule.parent], rule.column_pairs, found)
+            flagged = flag_matching(flagged, parents[rule.parent], rule.column_pairs, found, unique=rule.to_key)
             broken[name] = ~(any_null(rule.columns) | F.col(found))
         elif isinstance(rule, Unique):
             values = rows.select(*rule.columns)
@@ -73,7 +73,7 @@ def offending_keys(rows: DataFrame, rule: Unique) -> DataFrame:
 def orphans(tables: Mapping[str, DataFrame], foreign_key: ForeignKey) -> DataFrame:
     """The referring rows whose parent does not exist."""
     referring = tables[foreign_key.table].where(~any_null(foreign_key.columns))
-    return not_matching(referring, tables[foreign_key.parent], foreign_key.column_pairs)
+    return not_matching(referring, tables[foreign_key.parent], foreign_key.column_pairs, unique=foreign_key.to_key)
 
 
 def judge_required(rows: DataFrame, columns: Sequence[str], foreign_keys: Iterable[ForeignKey] = ()) -> DataFrame:
@@ -81,7 +81,8 @@ def judge_required(rows: DataFrame, columns: Sequence[str], foreign_keys: Iterab
 
     That is 'set_null_target' if one of the table's foreign keys would clear the column, else 'has_nulls' or 'allowed'.
     """
-    targets = [name for key in foreign_keys if Action.SET_NULL in (key.on_delete, key.on_update) for name in key.columns]
+    clearing = [key for key in foreign_keys if Action.SET_NULL in (key.on_delete, key.on_update)]
+    targets = [name for key in clearing for name in key.columns]
     counts = [
         F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_rows")) for name in columns
     ]

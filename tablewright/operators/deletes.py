@@ -1,6 +1,6 @@
 """Deletes that follow foreign keys: restrict, cascade to any depth, and set null."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +16,14 @@ from tablewright.plans.lineage import Snapshot
 # On a deleted row, the fewest cascades that lead to it from a selected row. Null on a row that stays.
 DEPTH = "_depth"
 
-Keys = Mapping[str, Sequence[str]]
 
-
-def delete_rows(
-    tables: Tables, table: str, where: Selection, foreign_keys: Sequence[ForeignKey], keys: Keys | None = None
-) -> Effect:
+def delete_rows(tables: Tables, table: str, where: Selection, foreign_keys: Sequence[ForeignKey]) -> Effect:
     """Delete the selected rows of ``table`` and take each foreign key's ``on_delete`` action.
 
     Rows are marked with ``DEPTH`` and ``CLEARED``. A value is gone once no remaining parent row holds it, and a row
-    that is itself deleted blocks nothing. ``keys`` names the tables' unique keys, where they have one; tables whose
-    cascades lead back to themselves need it.
+    that is itself deleted blocks nothing. Cascades that lead back to their own table must refer to keys.
     """
-    deletion = _Deletion(tables, table, where, keys or {})
+    deletion = _Deletion(tables, table, where)
     affected = deletion.cascade(table, [key for key in foreign_keys if key.on_delete is Action.CASCADE])
 
     marked = {name: rows.withColumn(CLEARED, F.lit(False)) for name, rows in deletion.marked.items()}
@@ -48,8 +43,7 @@ def delete_rows(
 class _Deletion:
     """The tables with their ``DEPTH`` marks, as a delete spreads from parents to children."""
 
-    def __init__(self, tables: Tables, table: str, where: Selection, keys: Keys):
-        self._keys = keys
+    def __init__(self, tables: Tables, table: str, where: Selection):
         self._gone: dict[tuple, DataFrame] = {}
         self.marked = {name: rows.withColumn(DEPTH, F.lit(None).cast("int")) for name, rows in tables.items()}
         self.marked[table] = flag_selected(tables[table], where, DEPTH).withColumn(DEPTH, F.when(F.col(DEPTH), 0))
@@ -64,7 +58,7 @@ class _Deletion:
                 depth = F.least(DEPTH, F.col("_parent_depth") + 1)
                 self.marked[key.table] = rows.withColumn(DEPTH, depth).drop("_parent_depth")
             if circular := [key for key in incoming if key.parent in group]:
-                self._cascade_in_circle(sorted(group), circular)
+                self.marked |= _Circle(self.marked, circular).spread()
             settled |= group
         return settled
 
@@ -72,57 +66,58 @@ class _Deletion:
         """Join ``_parent_depth`` to the rows whose parent is gone. The parent table's marks must be final."""
         parent = (key.parent, key.parent_columns)
         if parent not in self._gone:
-            self._gone[parent] = Snapshot(self._gone_values(*parent)).rows
+            self._gone[parent] = Snapshot(self._gone_values(key)).rows
         refers = all_of(F.col(ours) == F.col("_gone")[theirs] for ours, theirs in key.column_pairs.items())
         return rows.join(self._gone[parent], refers, how).drop("_gone")
 
-    def _gone_values(self, table: str, columns: Sequence[str]) -> DataFrame:
-        rows = self.marked[table]
-        if not self._is_unique(table, columns):
-            rows = rows.groupBy(*columns).agg(F.when(F.bool_and(F.isnotnull(DEPTH)), F.max(DEPTH)).alias(DEPTH))
+    def _gone_values(self, key: ForeignKey) -> DataFrame:
+        rows = self.marked[key.parent]
+        if not key.to_key:
+            all_deleted = F.bool_and(F.isnotnull(DEPTH))
+            rows = rows.groupBy(*key.parent_columns).agg(F.when(all_deleted, F.max(DEPTH)).alias(DEPTH))
         gone = rows.where(F.isnotnull(DEPTH))
-        return gone.select(F.struct(*columns).alias("_gone"), F.col(DEPTH).alias("_parent_depth"))
-
-    def _cascade_in_circle(self, circle: Sequence[str], cascades: Sequence[ForeignKey]) -> None:
-        """Treat the rows of tables that refer to each other as one graph, and search it from the marked rows."""
-        links = []
-        for name in circle:
-            for lane, key in enumerate(key for key in cascades if key.table == name):
-                links.append(self._links(circle, key).withColumn("lane", F.lit(lane)))
-        seeds = union_all(
-            self.marked[name].select(self._node(circle, name).alias("node"), F.col(DEPTH).alias("depth"))
-            for name in circle
-        )
-        reached = depths(union_all(links), seeds.where("depth IS NOT NULL")).toDF("_node", DEPTH)
-        for name in circle:
-            is_row = self._node(circle, name) == F.col("_node")
-            self.marked[name] = self.marked[name].drop(DEPTH).join(reached, is_row, "left").drop("_node")
-
-    def _links(self, circle: Sequence[str], key: ForeignKey) -> DataFrame:
-        if not self._is_unique(key.parent, key.parent_columns):
-            raise ValueError(f"{key.name} cascades in a circle, so it must refer to a unique key of {key.parent}")
-        rows = self.marked[key.table].where(~any_null(key.columns))
-        children = rows.select(
-            self._node(circle, key.table).alias("_node"),
-            *(F.col(ours).alias(theirs) for ours, theirs in key.column_pairs.items()),
-        )
-        if set(key.parent_columns) != set(self._keys[key.parent]):
-            parents = self.marked[key.parent].select(*key.parent_columns)
-            children = children.join(parents, list(key.parent_columns), "left_semi")
-        return children.select(self._node(circle, key.parent).alias("parent"), F.col("_node").alias("node"))
+        return gone.select(F.struct(*key.parent_columns).alias("_gone"), F.col(DEPTH).alias("_parent_depth"))
+
 
-    def _node(self, circle: Sequence[str], table: str) -> Column:
-        """A row's identity in a type common to the circle: the key columns of all its tables, null but for its own."""
+class _Circle:
+    """Tables whose cascades lead back to themselves, with their rows seen as the nodes of one graph."""
+
+    def __init__(self, marked: Tables, cascades: Sequence[ForeignKey]):
+        if loose := [key.name for key in cascades if not key.to_key]:
+            raise ValueError(f"Cascades in a circle must refer to keys, unlike {', '.join(loose)}")
+        self._marked = marked
+        self._cascades = cascades
+        self._identity = {key.parent: key.parent_columns for key in cascades}
+
+    def spread(self) -> dict[str, DataFrame]:
+        """The circle's tables, with every row marked that can be reached from one that is marked already."""
+        links = union_all(
+            self._links(key).withColumn("lane", F.lit(lane))
+            for table in self._identity
+            for lane, key in enumerate(key for key in self._cascades if key.table == table)
+        )
+        nodes = {table: self._marked[table].withColumn("_node", self._node(table)) for table in self._identity}
+        seeds = union_all(rows.select("_node", DEPTH) for rows in nodes.values()).where(F.isnotnull(DEPTH))
+        reached = depths(links, seeds.toDF("node", "depth")).toDF("_node", DEPTH)
+        return {table: rows.drop(DEPTH).join(reached, "_node", "left").drop("_node") for table, rows in nodes.items()}
+
+    def _links(self, key: ForeignKey) -> DataFrame:
+        referring = self._marked[key.table].where(~any_null(key.columns))
+        named_parent = [F.col(ours).alias(theirs) for ours, theirs in key.column_pairs.items()]
+        links = referring.select(self._node(key.table).alias("_node"), *named_parent)
+        if key.parent_columns != self._identity[key.parent]:
+            links = links.join(self._marked[key.parent], list(key.parent_columns))
+        return links.select(self._node(key.parent).alias("parent"), F.col("_node").alias("node"))
+
+    def _node(self, table: str) -> Column:
+        """A row's identity in a type common to the circle: the keys of all its tables, null but for its own."""
         fields = [
-            F.col(column) if name == table else F.lit(None).cast(self.marked[name].schema[column].dataType)
-            for name in circle
-            for column in self._keys[name]
+            F.col(column) if name == table else F.lit(None).cast(self._marked[name].schema[column].dataType)
+            for name, columns in self._identity.items()
+            for column in columns
         ]
         return F.struct(*(field.alias(f"key_{index}") for index, field in enumerate(fields)))
 
-    def _is_unique(self, table: str, columns: Sequence[str]) -> bool:
-        return bool(self._keys.get(table)) and set(self._keys[table]) <= set(columns)
-
 
 def _parents_first(start: str, cascades: Sequence[ForeignKey]) -> list[frozenset[str]]:
     """The tables that a delete can reach, in groups that refer to each other, each group after its parents."""

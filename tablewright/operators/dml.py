@@ -71,13 +71,13 @@ def assign_ids(rows: DataFrame, id_column: str, order: Sequence[str], table: Dat
 def unused_ids(ids: DataFrame, new_column: str, taken: Sequence[DataFrame]) -> DataFrame:
     """Pair each distinct non-null id with a new one that is in none of the one-column ``taken`` tables.
 
-    New ids follow the highest taken one, or precede the lowest if there is no room above.
+    The old ids must be among those taken. New ids follow the highest, or precede the lowest if there is no room above.
     """
-    numbered = number_rows(ids.dropna().distinct(), ids.columns, new_column)
     in_use = union_all(each.toDF("id") for each in taken)
-    lowest, highest = in_use.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
-    room_above = highest + numbered.count() in ID_RANGE
-    return numbered.withColumn(new_column, highest + F.col(new_column) if room_above else lowest - F.col(new_column))
+    lowest, highest, at_most = in_use.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id")), F.count("id")).first()
+    number = F.col(new_column)
+    new_id = highest + number if highest + at_most in ID_RANGE else lowest - number
+    return number_rows(ids.dropna().distinct(), ids.columns, new_column).withColumn(new_column, new_id)
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,8 @@ class Script:
 
     def insert(self, rows: DataFrame, defaults: Mapping[str, str] | None = None) -> Script:
         flags = {"_present": "true", "_selected": "true"}
-        return self._then(insert(self._tracked.withColumn("_selected", F.lit(False)), rows, {**(defaults or {}), **flags}))
+        existing = self._tracked.withColumn("_selected", F.lit(False))
+        return self._then(insert(existing, rows, {**(defaults or {}), **flags}))
 
     def update(self, assignments: Mapping[str, Column], where: Selection = None) -> Script:
         return self._then(_assign(self._select(where), assignments, "_selected"))
@@ -112,7 +113,7 @@ class Script:
         return self._then(self._select(where).withColumn("_present", F.expr("_present AND NOT _selected")))
 
     def row_counts(self) -> DataFrame:
-        """Per ``statement_no``, the ``affected_rows`` that it matched or inserted, and the table's ``rows_after`` it."""
+        """Per ``statement_no``, the ``affected_rows`` that it matched or inserted, and the ``rows_after`` it."""
         counts = [
             F.struct(
                 F.lit(number).alias("statement_no"),
@@ -129,7 +130,7 @@ class Script:
 
     def _then(self, tracked: DataFrame) -> Script:
         number = self._statements + 1
-        logged = tracked.withColumns({f"_selected_{number}": F.col("_selected"), f"_present_{number}": F.col("_present")})
+        logged = tracked.withColumns({f"{flag}_{number}": F.col(flag) for flag in ("_selected", "_present")})
         return Script(logged.drop("_selected"), self._columns, number)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
 from tablewright.plans.lineage import Snapshot, materialize
-from tablewright.plans.skew import SLICE, join_slices, one_task_per_slice
+from tablewright.plans.skew import SLICE, TIE_BREAKER, join_slices, one_task_per_slice
 
 LOWEST_TOTAL = -(2**63)
 HIGHEST_TOTAL = 2**63 - 1
@@ -55,13 +55,13 @@ def _with_operands(groups: OrderedGroups, *values: Column) -> OrderedGroups:
 def _replay_groups(groups: OrderedGroups, openings: DataFrame | None, accept_between: bool) -> DataFrame:
     decided = _replay(groups.ordinary, groups.keys, groups.order, accept_between)
     if openings is not None:
-        decided = decided.unionByName(_replay_slices(groups, openings, accept_between).drop(SLICE))
+        decided = decided.unionByName(_replay_slices(groups, openings, accept_between).drop(SLICE, TIE_BREAKER))
     return decided.drop(*OPERANDS)
 
 
 def _replay_slices(groups: OrderedGroups, openings: DataFrame, accept_between: bool) -> DataFrame:
     opened = join_slices(groups.hot.drop("_opening"), openings.select(SLICE, "_opening"))
-    return _replay(one_task_per_slice(opened), [SLICE], groups.order, accept_between)
+    return _replay(one_task_per_slice(opened), [SLICE], groups.hot_order, accept_between)
 
 
 def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], accept_between: bool) -> DataFrame:
@@ -97,7 +97,7 @@ def _openings_by_iteration(groups: OrderedGroups) -> DataFrame:
     least one more slice of each group, and a handful of passes usually settles all, because an opening that is
     somewhat off changes few decisions.
     """
-    groups = replace(groups, hot=groups.hot.select(SLICE, *groups.keys, *groups.order, *OPERANDS))
+    groups = replace(groups, hot=groups.hot.select(SLICE, *groups.keys, *groups.hot_order, *OPERANDS))
     slices = _slices(groups).withColumns({"_opening": F.col("_stored"), "_moved": F.lit(0), "_stale": F.lit(True)})
     state = Snapshot(slices, stale=F.count_if("_stale"))
     while state.measures["stale"]:
@@ -125,7 +125,7 @@ def _openings_by_transitions(groups: OrderedGroups) -> DataFrame:
         return pa.table({SLICE: pa.repeat(rows[SLICE][0], len(rises)), "_low": list(closing), "_delta": rises})
 
     candidates = one_task_per_slice(groups.hot.where("_low = _high AND _low >= _opening"))
-    turn = F.row_number().over(Window.partitionBy(SLICE).orderBy(*groups.order))
+    turn = F.row_number().over(Window.partitionBy(SLICE).orderBy(*groups.hot_order))
     by_slice = candidates.select(SLICE, "_low", turn.alias("_turn")).groupBy(SLICE)
     slices = materialize(_slices(groups))
     transitions = join_slices(by_slice.applyInArrow(tabulate, f"{SLICE} int, _low long, _delta long"), slices)

@@ -61,11 +61,16 @@ def with_degree(edges: DataFrame) -> DataFrame:
     return edges.join(degrees(edges), "from_id")
 
 
+def with_both_ends(edges: DataFrame, values: DataFrame, from_name: str, to_name: str) -> DataFrame:
+    """Look up both ends of each edge in a table of ids and one value. Edges with an end that is not there drop out."""
+    return edges.join(values.toDF("from_id", from_name), "from_id").join(values.toDF("to_id", to_name), "to_id")
+
+
 def mixed_edges(edges: DataFrame, vertices: DataFrame, vertex_id: str, attribute: str) -> DataFrame:
     """The edges for which some vertex row of one end and some of the other have different known attributes."""
     bounds = F.struct(F.min(attribute).alias("low"), F.max(attribute).alias("high"))
     ranges = splittable(vertices.groupBy(vertex_id).agg(bounds), [vertex_id])
-    joined = edges.join(ranges.toDF("from_id", "_from"), "from_id").join(ranges.toDF("to_id", "_to"), "to_id")
+    joined = with_both_ends(edges, ranges, "_from", "_to")
     return joined.where("_from.low != _to.high OR _from.high != _to.low").select(*edges.columns)
 
 
@@ -76,8 +81,7 @@ def common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     up for the other, so a pair with a hub costs no more than its other end's edges.
     """
     counted = materialize(count_copies(edges.select(*ENDS).dropna(), "_copies"))
-    degree = degrees(counted)
-    sized = pairs.join(degree.toDF("from_id", "_from_degree"), "from_id").join(degree.toDF("to_id", "_to_degree"), "to_id")
+    sized = with_both_ends(pairs, degrees(counted), "_from_degree", "_to_degree")
     oriented = sized.selectExpr(
         "*",
         "IF(_from_degree <= _to_degree, from_id, to_id) AS _small",

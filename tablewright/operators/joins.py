@@ -1,6 +1,7 @@
 """Joins that Spark lacks, or would run in a way that does not survive a hot key or a large input.
 
-In all of them a null key matches nothing.
+In all of them a null key matches nothing. Where only the existence of a partner matters, the other side is first
+reduced to its distinct keys; ``unique=True`` skips that for keys which are known not to repeat.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import all_of
+from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import splittable
 
 # One shared column name, several, or a mapping from the left side's names to the right side's.
@@ -22,19 +24,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def matching(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
+def matching(rows: DataFrame, other: DataFrame, on: On, unique: bool = False) -> DataFrame:
     """The rows that have a partner in ``other``, as with ``EXISTS``."""
-    return rows.join(*_distinct_keys(other, on), "left_semi")
+    return rows.join(*_distinct_keys(other, on, unique), "left_semi")
 
 
-def not_matching(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
+def not_matching(rows: DataFrame, other: DataFrame, on: On, unique: bool = False) -> DataFrame:
     """The rows that have no partner in ``other``, as with ``NOT EXISTS``."""
-    return rows.join(*_distinct_keys(other, on), "left_anti")
+    return rows.join(*_distinct_keys(other, on, unique), "left_anti")
 
 
-def flag_matching(rows: DataFrame, other: DataFrame, on: On, flag: str) -> DataFrame:
+def flag_matching(rows: DataFrame, other: DataFrame, on: On, flag: str, unique: bool = False) -> DataFrame:
     """All rows, once each, with a boolean column that tells whether they have a partner in ``other``."""
-    keys, condition = _distinct_keys(other, on)
+    keys, condition = _distinct_keys(other, on, unique)
     return rows.join(keys, condition, "left").withColumn(flag, F.isnotnull(keys.columns[0])).drop(*keys.columns)
 
 
@@ -58,11 +60,12 @@ def not_in(rows: DataFrame, column: str, other: DataFrame, other_column: str) ->
 
 
 def lookup(rows: DataFrame, wanted: DataFrame, key: Sequence[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The rows with the wanted keys, and the distinct keys that were not found. In strict mode those are an error."""
-    missing = not_matching(wanted.select(*key).dropna().distinct(), rows, key)
+    """The rows with the wanted unique keys, and the distinct keys not found. In strict mode those are an error."""
+    keys = materialize(wanted.select(*key).dropna().distinct())
+    missing = not_matching(keys, rows, key, unique=True)
     if strict and (example := missing.first()) is not None:
         raise KeyError(f"Not every key was found, for example {example.asDict()}")
-    return matching(rows, wanted, key), missing
+    return matching(rows, keys, key, unique=True), missing
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -84,9 +87,11 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def natural_full_chain(tables: Sequence[DataFrame], nesting: Literal["left", "right"] = "left") -> DataFrame:
     """Natural full outer joins of all tables, as ``(a, b), c`` or as ``a, (b, c)``. The two results can differ."""
-    if nesting == "left":
-        return reduce(lambda joined, table: natural_join(joined, table, "full"), tables)
-    return reduce(lambda joined, table: natural_join(table, joined, "full"), reversed(tables))
+    first, second, *others = {"left": tables, "right": tables[::-1]}[nesting]
+    joined = natural_join(first, second, "full")
+    for table in others:
+        joined = natural_join(materialize(joined), table, "full")
+    return joined.select(*dict.fromkeys(name for table in tables for name in table.columns))
 
 
 def left_join_on_any(rows: DataFrame, key: str, other: DataFrame, other_keys: Sequence[str]) -> DataFrame:
@@ -107,6 +112,6 @@ def _keys(other: DataFrame, on: On) -> tuple[DataFrame, Column]:
     return keys, all_of(F.expr(f"`{ours}` = `_key_{ours}`") for ours in pairs)
 
 
-def _distinct_keys(other: DataFrame, on: On) -> tuple[DataFrame, Column]:
+def _distinct_keys(other: DataFrame, on: On, unique: bool) -> tuple[DataFrame, Column]:
     keys, condition = _keys(other, on)
-    return splittable(keys.distinct(), keys.columns), condition
+    return (keys if unique else splittable(keys.distinct(), keys.columns)), condition

@@ -132,7 +132,9 @@ def add_deltas(
     return update(joined, {column: F.col(column) + total}, wanted, flag="applied")
 
 
-def _merged_columns(table: DataFrame, source: DataFrame, key: Sequence[str], defaults: Mapping[str, str]) -> list[Column]:
+def _merged_columns(
+    table: DataFrame, source: DataFrame, key: Sequence[str], defaults: Mapping[str, str]
+) -> list[Column]:
     """The table's columns, taken from the nested ``_source`` and ``_stored`` rows."""
 
     def value(name: str) -> str:

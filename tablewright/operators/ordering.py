@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.plans.lineage import materialize
-from tablewright.plans.skew import SLICE, find_hot_groups, join_slices, one_task_per_slice, slice_in_order, task_rows
+from tablewright.plans.skew import (
+    SLICE,
+    TIE_BREAKER,
+    find_hot_groups,
+    join_slices,
+    one_task_per_slice,
+    slice_in_order,
+    task_rows,
+)
 
 # monotonically_increasing_id() counts a partition's rows in its lower bits and names the partition in the others.
 ROW_BITS = 33
@@ -59,7 +67,9 @@ class OrderedGroups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> OrderedGroups:
         """Find and slice the hot groups.
 
         This reads ``rows`` once more, so materialize them if they are costly. It does not if they are known to be
@@ -72,8 +82,12 @@ class OrderedGroups:
         hot = slice_in_order(rows.where(is_hot), keys, order, hot_rows)
         return cls(tuple(keys), tuple(order), rows.where(~is_hot), hot)
 
+    @property
+    def hot_order(self) -> tuple[str, ...]:
+        return (*self.order, TIE_BREAKER)
+
     def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE))
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(SLICE, TIE_BREAKER))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter rows or add columns to them."""
@@ -102,7 +116,7 @@ class OrderedGroups:
         if self.hot is None:
             return replace(self, ordinary=ordinary)
 
-        place = F.struct(*self.order)
+        place = F.struct(*self.hot_order)
         carry = {name: f"_carry_{name}" for name in (*totals, *nearest)}
         per_slice = self.hot.groupBy(*self.keys, SLICE).agg(
             *(F.sum(value).alias(carry[name]) for name, value in totals.items()),
@@ -111,7 +125,7 @@ class OrderedGroups:
         slice_totals = {carry[name]: carry[name] for name in totals}
         slice_nearest = {carry[name]: carry[name] for name in nearest}
         carried_in = per_slice.withColumns(figures(slice_totals, slice_nearest, self.keys, [SLICE])).drop(*self.keys)
-        within_slice = one_task_per_slice(self.hot).withColumns(figures(totals, nearest, [SLICE], self.order))
+        within_slice = one_task_per_slice(self.hot).withColumns(figures(totals, nearest, [SLICE], self.hot_order))
         hot = (
             join_slices(within_slice, carried_in)
             .withColumns({name: F.col(name) + F.col(carry[name]) for name in totals})

@@ -1,11 +1,13 @@
 """Everything that can be reached from some nodes, in a graph where each node has only a few parents."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import union_all
+from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import Snapshot
 
 HOPS_PER_PASS = 4
@@ -22,9 +24,10 @@ def depths(links: DataFrame, seeds: DataFrame) -> DataFrame:
     Each pass expands the nodes that the previous one found, by several hops. If that goes on for long, shortcuts
     that double in length with every pass are added, so that a chain of n links needs about log n passes.
     """
-    stored_links = Snapshot(links.withColumn("hops", F.lit(1).cast("bigint")), last_lane=F.max("lane"))
+    store_links = partial(Snapshot, links.withColumn("hops", F.lit(1).cast("bigint")), last_lane=F.max("lane"))
+    store_seeds = partial(Snapshot, seeds.withColumn("fresh", F.lit(True)))
+    stored_links, state = concurrently(links.sparkSession, [store_links, store_seeds])
     shortcuts: list[Snapshot] = []
-    state = Snapshot(seeds.withColumn("fresh", F.lit(True)))
     for passes in count(1):
         first_hops = union_all([stored_links.rows, *(each.rows for each in shortcuts)])
         expanded = _expand(state.rows, first_hops, stored_links.rows)
@@ -50,7 +53,8 @@ def _expand(reached: DataFrame, first_hops: DataFrame, links: DataFrame) -> Data
         offers.append(frontier)
     # Of offers with the least depth the earliest hop wins, so a node is fresh only if its depth really improved.
     preference = F.col("depth") * (HOPS_PER_PASS + 1) + F.col("hop")
-    best = union_all(offers).groupBy("node").agg(F.min("depth").alias("depth"), F.min_by("hop", preference).alias("hop"))
+    by_node = union_all(offers).groupBy("node")
+    best = by_node.agg(F.min("depth").alias("depth"), F.min_by("hop", preference).alias("hop"))
     return best.selectExpr("node", "depth", "hop > 0 AS fresh", f"hop = {HOPS_PER_PASS} AS at_edge")
 
 
@@ -64,7 +68,8 @@ def _routes(links: Snapshot) -> DataFrame:
 
 def _doubled(routes: DataFrame) -> DataFrame:
     onward = routes.selectExpr("lane", "node AS parent", "parent AS grandparent")
-    return routes.join(onward, ["lane", "parent"]).selectExpr("lane", "node", "grandparent AS parent", "hops * 2 AS hops")
+    joined = routes.join(onward, ["lane", "parent"])
+    return joined.selectExpr("lane", "node", "grandparent AS parent", "hops * 2 AS hops")
 
 
 def _worth_doubling(shortcuts: list[Snapshot]) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.plans.lineage import materialize
 
 SLICE = "_slice"
+TIE_BREAKER = "_tie_breaker"
 
 TASK_ROWS_SETTING = "spark.tablewright.taskRows"
 DEFAULT_TASK_ROWS = 100_000
@@ -53,15 +54,17 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
     """Cut the groups that ``find_hot_groups`` picked into runs of consecutive rows, numbered in order by ``SLICE``.
 
-    A slice belongs to one group, and there are at most two per shuffle partition. Tied rows are spread too.
+    A slice belongs to one group, and there are at most two per shuffle partition. ``TIE_BREAKER`` completes the
+    order, so that tied rows are spread too and keep their places from one step to the next.
     """
     spark = rows.sparkSession
     ranges = min(shuffle_partitions(spark), math.ceil(row_count / task_rows(spark)))
     # Tie breakers and range bounds differ from one evaluation to the next, so each is stored before it is used.
-    distinct_rows = materialize(rows.withColumns({"_group": F.struct(*keys), "_tie": F.monotonically_increasing_id()}))
-    ranged = distinct_rows.repartitionByRange(ranges, "_group", *order, "_tie").drop("_tie")
+    stored = materialize(rows.withColumns({"_group": F.struct(*keys), TIE_BREAKER: F.monotonically_increasing_id()}))
+    ranged = stored.repartitionByRange(ranges, "_group", *order, TIE_BREAKER)
+
     # With the groups in sorted order, a group's place plus a range's number is different for every slice.
-    groups = distinct_rows.agg(F.sort_array(F.collect_set("_group"))).scalar()
+    groups = stored.agg(F.sort_array(F.collect_set("_group"))).scalar()
     slice_number = F.array_position(groups, F.col("_group")) + F.spark_partition_id()
     return materialize(ranged.withColumn(SLICE, slice_number.cast("int")).drop("_group"))
 

@@ -30,6 +30,6 @@ def stream_employee_changes(
     employees = LiveTable(output, "employees", stored, latest)
 
     changes = stream_table(spark, input_dir, EMPLOYEE_CHANGES, files_per_batch).where(F.col("op").isin(*ROW_OPS))
-    updates = changes.select(*ENTITY, F.col("change_id").alias("last_change_id"), (F.col("op") == REMOVE).alias("removed"))
+    updates = changes.selectExpr(*ENTITY, "change_id AS last_change_id", f"op = '{REMOVE}' AS removed")
     run_available(updates, output, lambda batch, edition: employees.update(edition, batch))
     return employees.read().where("NOT removed").drop("removed")

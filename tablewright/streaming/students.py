@@ -3,11 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.jobs.ratings.movies import movie_figures
 from tablewright.model.school import RATINGS, STUDENT_LINKS
-from tablewright.operators.graph import ENDS
+from tablewright.operators.graph import ENDS, lower_id_first
 from tablewright.operators.merges import latest_per_key
 from tablewright.sources.output import Output
 from tablewright.sources.tables import literal_table, stream_table
@@ -41,9 +40,9 @@ def stream_mutual_likes(
     Each batch publishes its ``announcements``. Returns all announcements so far.
     """
     output = Output(spark, output_dir)
-    likes = stream_table(spark, input_dir, STUDENT_LINKS, files_per_batch).where("kind = 'like' AND from_id != to_id")
+    likes = stream_table(spark, input_dir, STUDENT_LINKS, files_per_batch).where("kind = 'like'")
     # With repeats gone, a pair's count is updated at most twice, and reaches 2 exactly once.
-    directions = likes.dropDuplicates(list(ENDS)).groupBy(F.least(*ENDS).alias("low_id"), F.greatest(*ENDS).alias("high_id"))
+    directions = lower_id_first(likes.dropDuplicates(list(ENDS))).toDF("low_id", "high_id").groupBy("low_id", "high_id")
     mutual = directions.count().where("count = 2").drop("count")
     run_available(mutual, output, lambda batch, edition: edition.write(announcements=batch), mode="update")
 

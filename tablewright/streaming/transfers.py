@@ -34,7 +34,11 @@ def stream_account_balances(
     output = Output(spark, output_dir)
     accounts = read_table(spark, input_dir, ACCOUNTS)
     opening = accounts.selectExpr(
-        "iban", "CAST(balance AS bigint)", "0L AS sent", "0L AS received", "CAST(NULL AS timestamp_ntz) AS last_activity"
+        "iban",
+        "CAST(balance AS bigint)",
+        "0L AS sent",
+        "0L AS received",
+        "CAST(NULL AS timestamp_ntz) AS last_activity",
     )
     balances = LiveTable(output, "balances", opening, _sum_movements)
 
@@ -66,7 +70,8 @@ def stream_transfer_authorization(
         arrived = edition.read("transfers").select(*ledger.TRANSFER_COLUMNS)
         screened = materialize(ledger.validate(splittable(available.read(), ["iban"]), arrived))
         invalid = screened.where("NOT is_valid").withColumn("accepted", F.lit(False))
-        edition.write(decisions=union_all([ledger.authorize(screened.where("is_valid")), invalid]).select(*DECISION_COLUMNS))
+        decided = ledger.authorize(screened.where("is_valid"), at_most=edition.row_count("transfers"))
+        edition.write(decisions=union_all([decided, invalid]).select(*DECISION_COLUMNS))
         accepted = edition.read("decisions").where("accepted")
         available.update(edition, accepted.selectExpr("from_iban AS iban", "-CAST(amount AS bigint) AS balance"))
 

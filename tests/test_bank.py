@@ -60,7 +60,8 @@ def test_serial_run_finishes_by_period_when_money_is_passed_along_a_chain(spark,
 
 
 def test_money_received_in_a_guarded_batch_cannot_be_spent_in_it(spark, deliver, output_dir):
-    transfers = [transfer(1, "A", "B", 10), transfer(2, "A", "B", 10), transfer(3, "B", "A", 1), transfer(4, "A", "b", 1)]
+    requests = [(1, "A", "B", 10), (2, "A", "B", 10), (3, "B", "A", 1), (4, "A", "b", 1)]
+    transfers = [transfer(*request) for request in requests]
     input_dir = deliver(accounts=[("A", "Doe", 10), ("B", "Roe", 0)], transfers=transfers)
     result = posting.bank_guarded_batch(spark, input_dir, output_dir)
     assert bag(result) == bag([(1, "accepted", 0), (2, "refused", 0), (3, "refused", 0), (4, "invalid", None)])

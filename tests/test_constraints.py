@@ -38,7 +38,8 @@ def test_every_broken_rule_of_every_row_is_reported(frame):
         (-5, None, "Di  ", "year", 100): "id_unsigned,tenant_short,yearly_fee",
         (6, None, "Ed", "day", 10_000): "fee_fits",
     }
-    flagged = constraints.flag_violations(frame(LEASES, expected), RULES, {"desks": frame("number int", zip([1, 2, 2]))})
+    desks = frame("number int", [(1,), (2,), (2,)])
+    flagged = constraints.flag_violations(frame(LEASES, expected), RULES, {"desks": desks})
     assert {row[:-1]: ",".join(row[-1]) for row in flagged.collect()} == expected
 
 

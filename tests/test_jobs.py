@@ -237,5 +237,6 @@ def test_row_counts_are_reported(run):
 def test_lookup_publishes_the_keys_it_did_not_find(run):
     job = run("employee_lookup_by_key")
     assert job.rows("FROM new.missing_keys") == job.rows(
-        "SELECT employee_id FROM employee_changes WHERE employee_id IS NOT NULL EXCEPT SELECT employee_id FROM employees"
+        "SELECT DISTINCT employee_id FROM employee_changes ANTI JOIN employees USING (employee_id)"
+        " WHERE employee_id IS NOT NULL"
     )

@@ -9,7 +9,7 @@ import pytest
 
 from tablewright.jobs.ratings.prediction import predict_ratings
 from tablewright.jobs.social.suggestions import learned_friend_suggestions
-from tablewright.learning.friend_model import FriendModel, Network
+from tablewright.learning.friend_model import FriendModel, Network, find_contenders
 from tablewright.learning.star_model import StarModel
 from tablewright.sources.output import Output
 from tests.support import bag, friend_sets, random_school
@@ -18,9 +18,9 @@ EARLIER, LATER = date(2023, 12, 31), date(2024, 1, 1)
 
 
 def test_stars_are_predicted_better_than_by_movie_means_and_without_peeking(spark, deliver, output_dir, monkeypatch):
-    rng = random.Random(11)
+    rng, days = random.Random(11), [EARLIER] * 4 + [LATER]
     ratings = [
-        (student, movie, min(5, 1 + student % 3 + movie % 3 + (rng.random() < 0.2)), rng.choice([EARLIER] * 4 + [LATER]))
+        (student, movie, min(5, 1 + student % 3 + movie % 3 + (rng.random() < 0.2)), rng.choice(days))
         for student in range(30)
         for movie in range(20)
     ]
@@ -74,7 +74,8 @@ def test_the_top_of_each_list_equals_scoring_every_friend_of_a_friend(frame):
         degrees = [len(friends[via]) for via in friends[one] & friends[other] if len(friends[via]) <= hub_degree]
         closeness = sum(1000 // degree for degree in degrees) / 1000
         same_grade = grades[one] is not None and grades[one] == grades[other]
-        return 0.3 * math.log1p(len(degrees)) + 0.2 * closeness + same_grade + 0.6 * likes[min(one, other), max(one, other)]
+        likes_between = likes[min(one, other), max(one, other)]
+        return 0.3 * math.log1p(len(degrees)) + 0.2 * closeness + same_grade + 0.6 * likes_between
 
     expected = []
     for one, near in friends.items():
@@ -82,10 +83,11 @@ def test_the_top_of_each_list_equals_scoring_every_friend_of_a_friend(frame):
         best = sorted((-log_odds(one, other), other) for other in candidates)[:3]
         expected += [(one, rank, other) for rank, (_, other) in enumerate(best, start=1)]
 
+    friend_pairs = [(one, other) for one in friends for other in friends[one] if one < other]
     network = Network(
-        frame("from_id bigint, to_id bigint", [(one, other) for one in friends for other in friends[one] if one < other]),
+        frame("from_id bigint, to_id bigint", friend_pairs),
         frame("from_id bigint, to_id bigint, likes bigint", [(*pair, count) for pair, count in likes.items()]),
         frame("student_id bigint, grade int", grades.items()),
         hub_degree,
     )
-    assert bag(model.suggest(network, per_student=3).drop("score")) == bag(expected)
+    assert bag(model.suggest(find_contenders(network, 3), per_student=3).drop("score")) == bag(expected)

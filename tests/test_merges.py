@@ -62,7 +62,8 @@ def test_one_conflict_rolls_back_its_unit_without_freeing_the_rows(frame, table)
 )
 def test_batches_conflict_even_in_different_columns(frame, table, policy, first_id, names):
     first, second = frame("id int, version int", [(first_id, 99)]), frame("id int, name string", [(1, "x"), (2, "y")])
-    rows = {row.id: row for row in conflicts.apply_batches(table, first, second, ["id"], policy).collect()}
+    resolved = conflicts.resolve_batches(table, first, second, ["id"], [conflicts.Policy(policy)])
+    rows = {row.id: row for row in resolved.collect()}
     assert (rows[first_id].version, [rows[1].name, rows[2].name]) == (99, names)
 
 
@@ -70,10 +71,14 @@ def test_lost_updates_equal_comparing_every_pair_of_saves(frame, any_task_size):
     rng = random.Random(7)
     openings = {unit: rng.randrange(100) for unit in range(12)}
     units = rng.choices(list(openings), weights=[20, *[1] * 11], k=150)
-    saves = [(number, rng.choice([1, 1, 1, 2, 3]), unit, openings[unit] + rng.randrange(60)) for number, unit in enumerate(units)]
+    saves = [
+        (number, rng.choice([1, 1, 1, 2, 3]), unit, openings[unit] + rng.randrange(60))
+        for number, unit in enumerate(units)
+    ]
     expected = []
     for number, row, unit, at in saves:
-        overwritten = [save[3] for save in saves if save[1] == row and save[2] != unit and openings[unit] <= save[3] < at]
+        by_others = [save[3] for save in saves if save[1] == row and save[2] != unit]
+        overwritten = [saved_at for saved_at in by_others if openings[unit] <= saved_at < at]
         if overwritten:
             expected.append((number, row, unit, at, len(overwritten), max(overwritten)))
 
@@ -83,7 +88,10 @@ def test_lost_updates_equal_comparing_every_pair_of_saves(frame, any_task_size):
 
 def test_periods_merge_repeats_skip_absences_and_may_have_no_length(frame, any_task_size):
     pay = [5] * 30 + [None, None, "gone", "gone", 5, 6, 7]
-    events = [(1, min(step, 35) or None, step, value == "gone", None if value == "gone" else value) for step, value in enumerate(pay)]
+    events = [
+        (1, min(step, 35) or None, step, value == "gone", None if value == "gone" else value)
+        for step, value in enumerate(pay)
+    ]
     log = frame("id int, at int, step int, gone boolean, pay int", [*events, (2, 1, 1, True, None)])
     periods = state_periods(log, ["id"], F.when(~F.col("gone"), F.struct("pay")), "at", "step")
     expected = [(1, 5, None, 30), (2, None, 30, 32), (3, 5, 34, 35), (4, 6, 35, 35), (5, 7, 35, None)]

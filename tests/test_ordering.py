@@ -35,7 +35,7 @@ def test_running_figures_do_not_depend_on_slicing(frame, any_task_size):
     rows = [(rng.choice([1, 1, 1, None, None, 2, 100 + at]), at, rng.choice([at, *[None] * 12])) for at in range(250)]
     value = F.col("value")
     groups = OrderedGroups.of(frame("key int, at int, value int", rows), ["key"], ["at"])
-    figures = groups.with_earlier(totals={"sum": value}, nearest={"previous": value}).with_later(nearest={"next": value})
+    figures = groups.with_earlier({"sum": value}, nearest={"previous": value}).with_later(nearest={"next": value})
 
     expected = []
     for key, at, own in rows:

@@ -51,8 +51,8 @@ def test_children_stay_while_another_parent_row_holds_their_value(frame, library
 
 def test_a_composite_self_reference_cascades_from_a_row_that_refers_to_itself(frame):
     rows = [(step, max(step - 1, 0), max(step - 2, 0)) for step in range(7)] + [(50, 3, None), (60, 3, 9)]
-    key = ForeignKey("t", ("b", "c"), "t", ("a", "b"), on_delete=CASCADE)
-    effect = delete_rows({"t": frame("a int, b int, c int", rows)}, "t", F.col("a") == 0, [key], {"t": ("a", "b")})
+    key = ForeignKey("t", ("b", "c"), "t", ("a", "b"), to_key=True, on_delete=CASCADE)
+    effect = delete_rows({"t": frame("a int, b int, c int", rows)}, "t", F.col("a") == 0, [key])
     expected = [(step, step) for step in range(7)] + [(50, None), (60, None)]
     assert bag(effect.marked["t"].select("a", DEPTH)) == bag(expected)
 
@@ -70,11 +70,11 @@ def test_tables_that_refer_to_each_other_cascade_by_the_shortest_way(frame):
 
     tables = {"people": frame("id int, boss int, team string", people), "teams": frame("team string, head int", teams)}
     keys = [
-        ForeignKey("people", ("boss",), "people", ("id",), on_delete=CASCADE),
-        ForeignKey("people", ("team",), "teams", ("team",), on_delete=CASCADE),
-        ForeignKey("teams", ("head",), "people", ("id",), on_delete=CASCADE),
+        ForeignKey("people", ("boss",), "people", ("id",), to_key=True, on_delete=CASCADE),
+        ForeignKey("people", ("team",), "teams", ("team",), to_key=True, on_delete=CASCADE),
+        ForeignKey("teams", ("head",), "people", ("id",), to_key=True, on_delete=CASCADE),
     ]
-    effect = delete_rows(tables, "people", F.col("id") < 4, keys, {"people": ("id",), "teams": ("team",)})
+    effect = delete_rows(tables, "people", F.col("id") < 4, keys)
     found = {row[0]: row[DEPTH] for rows in effect.marked.values() for row in rows.dropna(subset=DEPTH).collect()}
     assert found == expected
 

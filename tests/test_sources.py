@@ -100,9 +100,10 @@ def test_exporting_twice_leaves_each_account_once_and_unchanged(spark, deliver,
 
 
 def test_import_reads_the_given_database_and_sets_unknown_job_codes_aside(spark, frame, deliver, output_dir, database):
-    stored = [employee(2**62, last_name=" Åse ", salary="0.01", hire_date=date(1986, 2, 28)), employee(2, job_id="sw_dev")]
+    hired = date(1986, 2, 28)
+    stored = [employee(2**62, last_name=" Åse ", salary="0.01", hire_date=hired), employee(2, job_id="sw_dev")]
     database.replace_rows(frame(EMPLOYEES.schema, stored), EMPLOYEES.name)
     input_dir = deliver(jobs=[("SW_DEV", "Developer", None, None)])
     (row,) = database_import_employees(spark, input_dir, output_dir, url=database.url).collect()
-    assert (row.id, row.last_name, row.phone, str(row.salary), row.hire_date) == (2**62, " Åse ", None, "0.01", date(1986, 2, 28))
+    assert (row.id, row.last_name, row.phone, str(row.salary), row.hire_date) == (2**62, " Åse ", None, "0.01", hired)
     assert bag(Output(spark, output_dir).latest().read("employees_rejected").select("id")) == bag([(2,)])
