@@ -52,22 +52,6 @@ def bank_serial_transfers(spark: SparkSession, input_dir: str, output_dir: str |
     return posted.selectExpr("iban", "balance AS closing_balance", "sent AS accepted", "refused")
 
 
-def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each account's debits and credits with a running balance, showing where unchecked transfers overdraw it."""
-    accounts = read_table(spark, input_dir, ACCOUNTS)
-    screened = ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS).select(*ledger.TRANSFER_COLUMNS))
-    valid = materialize(screened.where("is_valid").select(*ledger.TRANSFER_COLUMNS))
-    return ledger.running_balances(accounts, valid).selectExpr(
-        "transfer_id",
-        "side",
-        "iban",
-        "requested_at",
-        "signed_amount",
-        "balance_after",
-        "balance_after < 0 AS overdrawn",
-    )
-
-
 def total_of(accounts: DataFrame) -> int:
     return int(accounts.agg(ledger.total_balance()).first()[0])
 

@@ -1,0 +1,22 @@
+WITH valid AS (
+    SELECT DISTINCT *
+    FROM transfers
+    WHERE amount > 0 AND from_iban IN (SELECT iban FROM accounts) AND to_iban IN (SELECT iban FROM accounts)
+      AND from_iban != to_iban
+),
+bursts AS (
+    SELECT from_iban AS iban, requested_at, count(*) AS requests, sum(amount) AS requested, max(amount) AS largest
+    FROM valid
+    GROUP BY ALL
+    HAVING requests > 1
+),
+funded AS (
+    SELECT *, balance
+        + (SELECT coalesce(sum(amount), 0) FROM valid v WHERE to_iban = iban AND v.requested_at < b.requested_at)
+        - (SELECT coalesce(sum(amount), 0) FROM valid v WHERE from_iban = iban AND v.requested_at < b.requested_at)
+        AS balance_before
+    FROM bursts b JOIN accounts USING (iban)
+)
+SELECT iban, requested_at, balance_before::BIGINT AS balance_before, requests, requested::BIGINT AS requested
+FROM funded
+WHERE largest <= balance_before AND balance_before < requested

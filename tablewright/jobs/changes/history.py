@@ -7,7 +7,8 @@ from tablewright.jobs.changes.log import MERGE, PERSIST, REMOVE, ROW_OPS, read_c
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.conflicts import lost_updates
 from tablewright.operators.joins import union_all
-from tablewright.operators.periods import state_periods
+from tablewright.operators.periods import daily_totals, state_periods
+from tablewright.plans.skew import splittable
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
@@ -37,3 +38,26 @@ def lost_update_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     edits = read_changes(spark, input_dir, MERGE).where("employee_id IS NOT NULL")
     saves = edits.select("change_id", "unit_id", "employee_id", "changed_at").distinct()
     return lost_updates(saves, openings, EMPLOYEES.key, "unit_id", "changed_at").drop("changed_at")
+
+
+def dirty_read_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the head count and average salary that a report would read at the end of each day, by isolation level.
+
+    Under 'read_uncommitted' a change is seen as soon as it is made. Under 'read_committed' it is seen once its unit
+    has made its last change. Each level has a row for the days on which it sees any change.
+    """
+    log = read_table(spark, input_dir, EMPLOYEE_CHANGES)
+    commits = splittable(log.groupBy("unit_id").agg(F.max("changed_at").alias("committed_at")), ["unit_id"])
+    changes = read_changes(spark, input_dir, *ROW_OPS).where("employee_id IS NOT NULL").join(commits, "unit_id")
+    stored = read_editable_employees(spark, input_dir).select("employee_id", "salary", F.lit(PERSIST).alias("op"))
+    states = union_all([stored, changes]).selectExpr(
+        "stack(2, 'read_uncommitted', changed_at, 'read_committed', committed_at) AS (isolation, seen_at)",
+        "employee_id",
+        "change_id",
+        f"IF(op = '{REMOVE}', 0, 1) AS headcount",
+        f"IF(op = '{REMOVE}' OR salary IS NULL, 0, 1) AS earners",
+        f"IF(op = '{REMOVE}', NULL, salary) AS payroll",
+    )
+    measures = ["headcount", "earners", "payroll"]
+    totals = daily_totals(states, ["isolation"], EMPLOYEES.key, "seen_at", "change_id", measures)
+    return totals.selectExpr("isolation", "day", "headcount", "try_divide(double(payroll), earners) AS avg_salary")

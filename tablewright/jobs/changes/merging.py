@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.changes.log import ENTITY, MERGE, REMOVE, ROW_OPS, read_changes, read_editable_employees
-from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS
+from tablewright.model.rules import fits, required
+from tablewright.model.staff import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS, JOBS
 from tablewright.operators import merges
+from tablewright.operators.constraints import checked_write
 from tablewright.plans.lineage import materialize
 from tablewright.sources.output import Output
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import conform, read_table, read_tables
+
+STORAGE_RULES = {
+    "required": required(*EMPLOYEES.required),
+    **EMPLOYEES.length_rules,
+    "salary_fits": fits("salary", EMPLOYEES.columns["salary"]),
+    **EMPLOYEES.rules,
+}
 
 
 def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +61,20 @@ def employee_change_flush(
     return edition.read("employees").select(*ENTITY, "last_change_id")
 
 
+def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the whole log as one transaction, which is rolled back if any employee would newly break a rule.
+
+    The rules are the table's own: required values, lengths, the salary's type and sign, unique emails and references.
+    Publishes the resulting ``employees`` and the ``violations``, which are returned, and reports if it ``committed``.
+    """
+    tables = read_tables(spark, input_dir, EMPLOYEES, JOBS, DEPARTMENTS)
+    flushed = _apply_log(read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS))
+    employees, violations = checked_write(tables, EMPLOYEES, flushed, STORAGE_RULES)
+    results = {"employees": conform(employees, EMPLOYEES.columns), "violations": violations}
+    Output(spark, output_dir).publish(results, committed=violations.isEmpty())
+    return violations
+
+
 def employee_protected_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each stored employee's latest edit, skipping the edits of units in which that employee is read-only.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import all_labels, any_null, first_label
 from tablewright.model.rules import Action, ForeignKey, PrimaryKey, Rule, Unique
+from tablewright.model.table import TableSpec
 from tablewright.operators import dml
 from tablewright.operators.joins import flag_matching, not_matching
 from tablewright.plans.lineage import materialize
@@ -115,8 +116,18 @@ def checked_insert(
 
 
 def checked_write(
-    current: DataFrame, changed: DataFrame, rules: Mapping[str, Rule], parents: Mapping[str, DataFrame] | None = None
+    tables: Mapping[str, DataFrame], spec: TableSpec, changed: DataFrame, rules: Mapping[str, Rule]
 ) -> tuple[DataFrame, DataFrame]:
-    """The changed table if all of it keeps the rules and the current one if not, with the rows that break them."""
-    offending = materialize(flag_violations(changed, rules, parents).where(breaks_rules()))
-    return (changed if offending.isEmpty() else current), offending
+    """Commit or roll back a change to one keyed table: the changed table if it adds no violation, else the old one.
+
+    Also returns the added violations, as the key and a ``rule_name``. A row may go on breaking a rule that it
+    broke before.
+    """
+
+    def violations(rows: DataFrame) -> DataFrame:
+        flagged = flag_violations(rows, rules, {**tables, spec.name: rows})
+        return flagged.select(*spec.key, F.explode(BROKEN_RULES).alias("rule_name"))
+
+    current, changed = tables[spec.name], materialize(changed)
+    added = materialize(violations(changed).join(violations(current), [*spec.key, "rule_name"], "left_anti"))
+    return (changed if added.isEmpty() else current), added

@@ -3,12 +3,15 @@
 Accounts have ``iban`` and ``balance``. Transfers have at least ``TRANSFER_COLUMNS``, and are taken by time, then id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
 from tablewright.operators.ordering import OrderedGroups
+from tablewright.plans.lineage import materialize
 
 TRANSFER_COLUMNS = ("transfer_id", "from_iban", "to_iban", "amount", "requested_at")
 TRANSFER_ORDER = ("requested_at", "transfer_id")
@@ -74,11 +77,27 @@ def total_balance() -> Column:
 def running_balances(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Both legs of each valid transfer, with the account's ``balance_after`` it. A debit precedes its own credit."""
     sides = legs(transfers).drop("from_iban", "to_iban").withColumn("_is_credit", F.col("side") == "credit")
-    groups = OrderedGroups.of(sides, ["iban"], [*TRANSFER_ORDER, "_is_credit"])
-    moved = groups.with_earlier(totals={"_moved": F.col("signed_amount")}).rows()
-    opened = moved.join(accounts.selectExpr("iban", "balance AS _opening"), "iban")
-    balance_after = F.expr("_opening + _moved + signed_amount")
-    return opened.withColumn("balance_after", balance_after).drop("_is_credit", "_moved", "_opening")
+    opened = _with_balance_before(accounts, sides, [*TRANSFER_ORDER, "_is_credit"], F.col("signed_amount"))
+    closed = opened.withColumn("balance_after", F.col("balance_before") + F.col("signed_amount"))
+    return closed.drop("_is_credit", "balance_before")
+
+
+def racing_debits(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The moments at which an account can cover each of its valid transfers alone, but not all of them together.
+
+    ``balance_before`` counts all earlier transfers as posted. Transfers to the same account play no part.
+    """
+    debit = F.expr("IF(side = 'debit', amount, NULL)")
+    moments = legs(transfers.where("from_iban != to_iban")).groupBy("iban", "requested_at")
+    figures = moments.agg(
+        F.sum("signed_amount").alias("_net"),
+        F.max(debit).alias("_largest"),
+        F.count(debit).alias("requests"),
+        F.sum(debit).alias("requested"),
+    )
+    opened = _with_balance_before(accounts, materialize(figures), ["requested_at"], F.col("_net"))
+    races = opened.where("_largest <= balance_before AND balance_before < requested")
+    return races.select("iban", "requested_at", "balance_before", "requests", "requested")
 
 
 def authorize(transfers: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -91,3 +110,10 @@ def authorize(transfers: DataFrame, at_most: int | None = None) -> DataFrame:
     amount = F.col("amount").cast("bigint")
     decided = guarded_totals(groups, F.col("source_balance"), -amount, refuse=(F.lit(LOWEST_TOTAL), amount - 1))
     return decided.withColumnRenamed("total_after", "available_after")
+
+
+def _with_balance_before(accounts: DataFrame, entries: DataFrame, order: Sequence[str], moves: Column) -> DataFrame:
+    groups = OrderedGroups.of(entries, ["iban"], order).with_earlier(totals={"_moved": moves})
+    # Joined before the hot rows are put back, the ordinary ones reuse the shuffle of their window.
+    opened = groups.transform(lambda rows: rows.join(accounts.selectExpr("iban", "balance AS _opening"), "iban"))
+    return opened.rows().withColumn("balance_before", F.expr("_opening + _moved")).drop("_opening", "_moved")

@@ -1,8 +1,8 @@
-"""Turning a log of states into the periods for which each state held."""
+"""Turning a log of states into the periods for which each state held, or into totals over time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import OrderedGroups
@@ -31,3 +31,20 @@ def state_periods(events: DataFrame, key: Sequence[str], state: Column, time: st
         F.col(time).alias("valid_from"),
         "valid_to",
     )
+
+
+def daily_totals(
+    states: DataFrame, by: Sequence[str], key: Sequence[str], time: str, tie_breaker: str, measures: Sequence[str]
+) -> DataFrame:
+    """Per ``by`` and ``day`` with events, the sums of ``measures`` over each key's latest state at the end of that day.
+
+    A state with a null time is the one before the log. Each key is first reduced to its last state of each day, and
+    only the differences between those are summed, so no window holds more rows than there are days.
+    """
+    last_state = F.max_by(F.struct(*measures), F.struct(time, tie_breaker))
+    closing = states.groupBy(*by, *key, F.to_date(time).alias("day")).agg(last_state.alias("_state"))
+    stepped = closing.withColumn("_previous", F.lag("_state").over(Window.partitionBy(*by, *key).orderBy("day")))
+    steps = {name: F.zeroifnull(f"_state.{name}") - F.zeroifnull(f"_previous.{name}") for name in measures}
+    per_day = stepped.groupBy(*by, "day").agg(*(F.sum(step).alias(name) for name, step in steps.items()))
+    so_far = Window.partitionBy(*by).orderBy("day")
+    return per_day.withColumns({name: F.sum(name).over(so_far) for name in measures}).where("day IS NOT NULL")

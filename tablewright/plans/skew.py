@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.lineage import materialize
+from tablewright.session import runs_in_one_process
 
 SLICE = "_slice"
 TIE_BREAKER = "_tie_breaker"
@@ -24,6 +25,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The size of a shuffle that adaptive execution may not shrink. One machine gains nothing beyond its cores."""
+    configured = shuffle_partitions(spark)
+    return min(configured, spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else configured
+
+
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare rows that were just grouped by ``keys`` for a join on them, so that the join's hot keys can be split.
 
@@ -36,7 +43,7 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Share out rows that are about to be multiplied. Adaptive execution would pack them, as they are still small."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 
 from tablewright.jobs.audits import constraints
-from tablewright.jobs.bank import posting, settlement
+from tablewright.jobs.bank import posting, settlement, statements
 from tablewright.jobs.cascades import deletes, rekeys
 from tablewright.jobs.changes import bulk, hiring, history, merging, payroll, versioned
 from tablewright.jobs.loading import databases, school, staff
@@ -18,7 +18,7 @@ JOB_MODULES = (
     *(staffing, pay, search),
     *(bulk, hiring, payroll, merging, versioned, history),
     *(deletes, rekeys),
-    *(posting, settlement),
+    *(posting, settlement, statements),
     *(movies, repeats, prediction),
     *(likes, friends, suggestions),
     *(employees, transfers, students),

@@ -1,14 +1,15 @@
 """Running a stream so that each micro-batch is published exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans.skew import fixed_partitions
 from tablewright.sources.output import Draft, Output, numbered_label
 
 # State without a watermark grows with the stream, so it is kept on disk rather than on the executors' heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +36,7 @@ def run_available(
             write_batch(batch, edition)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(availableNow=True)
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{output.folder}/progress").start()
     try:
         query.awaitTermination()
@@ -44,13 +45,18 @@ def run_available(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the session has left open."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream to copy as it starts. The session's own choice of state store is respected."""
+    settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(spark))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_names:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

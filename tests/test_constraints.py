@@ -10,6 +10,7 @@ from tablewright.model.rules import (
     required,
     unsigned,
 )
+from tablewright.model.table import TableSpec
 from tablewright.operators import constraints, dml
 from tests.support import bag
 
@@ -49,11 +50,15 @@ def test_a_composite_reference_with_a_null_part_is_exempt(frame):
     assert bag(constraints.orphans({"t": rows}, key)) == bag([(4, 2, 2)])
 
 
-def test_a_change_that_breaks_a_rule_leaves_the_table_as_it_was(frame):
-    current, rules = frame("id int", [(1,)]), {"key": PrimaryKey(("id",))}
-    kept, offending = constraints.checked_write(current, dml.insert(current, frame("id int", [(1,), (2,)])), rules)
-    changed, _ = constraints.checked_write(current, dml.insert(current, frame("id int", [(2,)])), rules)
-    assert (bag(kept), offending.count(), bag(changed)) == (bag([(1,)]), 2, bag([(1,), (2,)]))
+def test_a_change_is_rolled_back_only_if_it_adds_a_violation(frame):
+    spec, rules = TableSpec("t", {"id": "int", "desk": "int"}, key=("id",)), {"desk_once": Unique(("desk",))}
+    current = frame(spec.schema, [(1, 7), (2, 7), (3, 8)])
+    harmful, harmless = (dml.insert(current, frame(spec.schema, [(4, desk)])) for desk in (8, 9))
+
+    table, violations = constraints.checked_write({"t": current}, spec, harmful, rules)
+    assert (bag(table), bag(violations)) == (bag(current), bag([(3, "desk_once"), (4, "desk_once")]))
+    table, violations = constraints.checked_write({"t": current}, spec, harmless, rules)
+    assert (bag(table), bag(violations)) == (bag(harmless), bag([]))
 
 
 def test_one_bad_row_keeps_its_whole_unit_out(frame):
