@@ -11,6 +11,7 @@ from datetime import date
 from decimal import Decimal
 from types import UnionType
 
+from tablewright.plans.lineage import temporary_snapshots
 from tablewright.registry import JOBS
 from tablewright.session import build_session
 
@@ -26,12 +27,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tablewright").setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = JOBS[job](spark, **options)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    if show:
-        result.show(show, truncate=40)
+    with temporary_snapshots():
+        result = JOBS[job](spark, **options)
+        if save:
+            result.write.parquet(save)
+            result = spark.read.parquet(save)
+        if show:
+            result.show(show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,15 +51,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """One option for each of the job's parameters that has a default."""
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is inspect.Parameter.empty:
-            continue
-        option, kind = f"--{name.replace('_', '-')}", _plain_type(parameter.annotation)
-        if name == "password":
+    """One option for each of the job's parameters after the session and the input folder."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        option, kind = f"--{parameter.name.replace('_', '-')}", _plain_type(parameter.annotation)
+        if parameter.name == "password":
             command.add_argument(option, default=os.environ.get(PASSWORD_VARIABLE), help=f"or set {PASSWORD_VARIABLE}")
         elif kind is bool:
             command.add_argument(option, action="store_true")
+        elif parameter.default is inspect.Parameter.empty:
+            command.add_argument(option, type=TEXT_TO_VALUE[kind], required=True)
         else:
             command.add_argument(option, type=TEXT_TO_VALUE[kind], default=parameter.default, help="[%(default)s]")
 

@@ -8,7 +8,7 @@ from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.operators.joins import union_all
 from tablewright.operators.serial_ledger import execute_serially
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import materialize, store
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | No
     ``transfers_invalid``. Returns each transfer's status and the money that its source has left.
     """
     accounts, transfers = _read_screened(spark, input_dir)
-    decided = materialize(ledger.authorize(transfers.where("is_valid")))
+    decided = store(ledger.authorize(transfers.where("is_valid")))
     posted = ledger.post(accounts, decided.where("accepted"))
     _publish(Output(spark, output_dir), accounts, posted, transfers, transfers_refused=refused_transfers(decided))
     status = first_label({"invalid": ~F.col("is_valid"), "accepted": F.col("accepted")}, "refused")
@@ -75,7 +75,7 @@ def refused_transfers(decided: DataFrame) -> DataFrame:
 
 def _read_screened(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     accounts = read_table(spark, input_dir, ACCOUNTS)
-    return accounts, materialize(ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS)))
+    return accounts, store(ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS)))
 
 
 def _publish(output: Output, accounts: DataFrame, posted: DataFrame, screened: DataFrame, **tables: DataFrame) -> None:

@@ -1,6 +1,5 @@
 """Statements that update or delete many employees at once. No constraint is checked."""
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewright.jobs.changes.log import ENTITY, PERSIST, read_changes, read_editable_employees, read_removals
 from tablewright.model.staff import EMPLOYEES
 from tablewright.operators import dml
-from tablewright.operators.conflicts import Policy, resolve_batches
 from tablewright.operators.joins import not_matching
 from tablewright.operators.merges import latest_per_key
 from tablewright.sources.output import Edition, Output
@@ -70,26 +68,5 @@ def change_script_row_counts(spark: SparkSession, input_dir: str, output_dir: st
     return _publish(script, Output(spark, output_dir)).read("row_counts")
 
 
-def concurrent_update_conflicts(
-    spark: SparkSession, input_dir: str, *, job_id: str = "SW_DEV", hired_before: date = date(2010, 1, 1)
-) -> DataFrame:
-    """Show the employees that either of two update batches touches, as they end up under each conflict policy.
-
-    The first batch adds 1000 to the salaries of one job, and the second prefixes the emails of long-serving staff.
-    An employee in both is a conflict, although the columns differ.
-    """
-    employees = read_editable_employees(spark, input_dir)
-    in_job = employees.where(F.col("job_id") == job_id)
-    long_serving = employees.where(F.col("hire_date") < hired_before)
-    resolved = resolve_batches(
-        employees.select("employee_id", "salary", "email"),
-        first=in_job.selectExpr("employee_id", "salary + 1000 AS salary"),
-        second=long_serving.selectExpr("employee_id", "concat_ws('', 'x', email) AS email"),
-        key=EMPLOYEES.key,
-        policies=list(Policy),
-    )
-    return resolved.select("policy", "employee_id", "conflict", "salary", "email")
-
-
 def _publish(script: dml.Script, output: Output) -> Edition:
     return output.publish({"employees": script.table, "row_counts": script.row_counts()})

@@ -57,7 +57,7 @@ def employee_change_flush(
         pending = pending.where(F.col("change_id") <= cutoff)
 
     reached = pending.agg(F.coalesce(F.max("change_id"), F.lit(applied_through))).first()[0]
-    edition = output.publish({"employees": _apply_log(employees, pending)}, applied_through=reached)
+    edition = output.publish({"employees": apply_log(employees, pending)}, applied_through=reached)
     return edition.read("employees").select(*ENTITY, "last_change_id")
 
 
@@ -68,7 +68,7 @@ def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str
     Publishes the resulting ``employees`` and the ``violations``, which are returned, and reports if it ``committed``.
     """
     tables = read_tables(spark, input_dir, EMPLOYEES, JOBS, DEPARTMENTS)
-    flushed = _apply_log(read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS))
+    flushed = apply_log(read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS))
     employees, violations = checked_write(tables, EMPLOYEES, flushed, STORAGE_RULES)
     results = {"employees": conform(employees, EMPLOYEES.columns), "violations": violations}
     Output(spark, output_dir).publish(results, committed=violations.isEmpty())
@@ -88,17 +88,9 @@ def employee_protected_merge(spark: SparkSession, input_dir: str, output_dir: st
     return merged.select(*ENTITY, "skipped")
 
 
-def employee_snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how applying the change log would alter the employees: which rows, and in which entity fields."""
-    before = read_editable_employees(spark, input_dir).select(*ENTITY)
-    after = _apply_log(before, read_changes(spark, input_dir, *ROW_OPS))
-    return merges.snapshot_diff(before, after, EMPLOYEES.key, ENTITY_FIELDS).selectExpr(
-        "employee_id",
-        "change_type",
-        "array_join(changed_columns, ',') AS changed_columns",
-        "old.salary AS old_salary",
-        "new.salary AS new_salary",
-    )
+def compare_employee_snapshots(spark: SparkSession, input_dir: str, *, newer_dir: str) -> DataFrame:
+    """List the employees who were inserted, updated or deleted between the input folder and a newer one."""
+    return employee_differences(read_table(spark, input_dir, EMPLOYEES), read_table(spark, newer_dir, EMPLOYEES))
 
 
 def employee_copy_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -108,7 +100,19 @@ def employee_copy_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     return merges.refresh_copies(copies.distinct(), stored, EMPLOYEES.key, ENTITY_FIELDS)
 
 
-def _apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:
+def employee_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per employee who differs between two snapshots, with the changed entity fields and both salaries."""
+    return merges.snapshot_diff(old, new, EMPLOYEES.key, ENTITY_FIELDS).selectExpr(
+        "employee_id",
+        "change_type",
+        "array_join(changed_columns, ',') AS changed_columns",
+        "old.salary AS old_salary",
+        "new.salary AS new_salary",
+    )
+
+
+def apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """The employees after some inserts, edits and removals. A ``last_change_id`` column, if there is one, is set."""
     rows = changes.select(*ENTITY, "op", F.col("change_id").alias("last_change_id"))
     is_removal = F.col("op") == REMOVE
     return merges.apply_changes(employees, rows, EMPLOYEES.key, "last_change_id", is_removal, EMPLOYEES.defaults)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.plans.lineage import Snapshot
+from tablewright.plans.lineage import Snapshot, store
 from tablewright.sources.output import Draft, Edition
 
 MIN_STARS, MAX_STARS = 1, 5
@@ -56,4 +56,4 @@ class StarModel:
 
 def _effects(opinions: DataFrame, side: str, unexplained: Column) -> DataFrame:
     shrunken_mean = F.sum(unexplained) / (F.count("*") + PRIOR_RATINGS)
-    return Snapshot(opinions.groupBy(side).agg(shrunken_mean.alias("effect"))).rows
+    return store(opinions.groupBy(side).agg(shrunken_mean.alias("effect")))

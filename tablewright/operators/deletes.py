@@ -11,7 +11,7 @@ from tablewright.operators.dml import Selection, flag_selected
 from tablewright.operators.joins import union_all
 from tablewright.operators.reachability import depths
 from tablewright.operators.referential import CLEARED, Effect, Tables, clear_reference
-from tablewright.plans.lineage import Snapshot
+from tablewright.plans.lineage import store
 
 # On a deleted row, the fewest cascades that lead to it from a selected row. Null on a row that stays.
 DEPTH = "_depth"
@@ -66,7 +66,7 @@ class _Deletion:
         """Join ``_parent_depth`` to the rows whose parent is gone. The parent table's marks must be final."""
         parent = (key.parent, key.parent_columns)
         if parent not in self._gone:
-            self._gone[parent] = Snapshot(self._gone_values(key)).rows
+            self._gone[parent] = store(self._gone_values(key))
         refers = all_of(F.col(ours) == F.col("_gone")[theirs] for ours, theirs in key.column_pairs.items())
         return rows.join(self._gone[parent], refers, how).drop("_gone")
 

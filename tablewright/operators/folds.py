@@ -7,8 +7,8 @@ slice opens is known; the two public functions differ in how they find those ope
 Both add ``accepted`` and ``total_after`` to the rows. A group whose opening total is null accepts nothing.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
-from tablewright.plans.lineage import Snapshot, materialize
+from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import SLICE, TIE_BREAKER, join_slices, one_task_per_slice
 
 LOWEST_TOTAL = -(2**63)
@@ -90,25 +90,80 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return decided.withColumn("total_after", F.when(F.isnotnull("_opening"), F.col("total_after")))
 
 
+@dataclass(frozen=True)
+class _Trial:
+    """A slice replayed from one opening. It decides alike from any opening between ``lowest`` and ``highest``.
+
+    ``spent`` and ``withheld`` are the sizes of its accepted and refused decreases.
+    """
+
+    lowest: int
+    highest: int
+    moved: int
+    spent: int
+    withheld: int
+
+    def holds_for(self, opening: int) -> bool:
+        return self.lowest <= opening <= self.highest
+
+    def closing(self, opening: int) -> int:
+        """Exact where the trial holds. Elsewhere, less is expected to be spent, or more of what was withheld."""
+        if opening < self.lowest:
+            return min(opening + self.spent, self.lowest) + self.moved
+        if opening > self.highest:
+            return max(opening - self.withheld, self.highest) + self.moved
+        return opening + self.moved
+
+
 def _openings_by_iteration(groups: OrderedGroups) -> DataFrame:
-    """Guess each slice's opening, replay the slices, correct the guesses from what they moved, and repeat.
+    """Guess each slice's opening, replay the slices, correct the guesses from their closings, and repeat.
 
-    Only slices whose opening changed are replayed again. When none changes, all are exact. Every pass settles at
-    least one more slice of each group, and a handful of passes usually settles all, because an opening that is
-    somewhat off changes few decisions.
+    A slice is replayed again only if its new opening could change one of its decisions. When none could, all
+    openings are exact. Every pass settles at least one more slice of each group, and a few usually settle all.
+    Only figures per slice are collected, and there are at most two slices per shuffle partition.
     """
     groups = replace(groups, hot=groups.hot.select(SLICE, *groups.keys, *groups.hot_order, *OPERANDS))
-    slices = _slices(groups).withColumns({"_opening": F.col("_stored"), "_moved": F.lit(0), "_stale": F.lit(True)})
-    state = Snapshot(slices, stale=F.count_if("_stale"))
-    while state.measures["stale"]:
-        replayed = _replay_slices(groups, state.rows.where("_stale"), accept_between=False)
-        slices = state.rows.join(_moved_by_slice(replayed, "_moved_now"), SLICE, "left")
-        slices = slices.withColumn("_moved", F.coalesce("_moved_now", "_moved")).drop("_moved_now")
-        opening = _opening_after_earlier_slices(groups)
-        slices = slices.withColumns({"_opening": opening, "_stale": ~opening.eqNullSafe(F.col("_opening"))})
-        previous, state = state, Snapshot(slices, stale=F.count_if("_stale"))
-        previous.discard()
-    return state.rows
+    by_group = _slices(groups).groupBy(*groups.keys, "_stored").agg(F.sort_array(F.collect_list(SLICE)))
+    chains = by_group.drop(*groups.keys).collect()
+
+    trials: dict[int, _Trial] = {}
+    openings = {number: stored for stored, numbers in chains for number in numbers}
+    untried = dict(openings)
+    while untried:
+        trials |= _try_openings(groups, untried)
+        untried = {}
+        for total, numbers in (chain for chain in chains if chain["_stored"] is not None):
+            for number in numbers:
+                openings[number] = total
+                if not trials[number].holds_for(total):
+                    untried[number] = total
+                total = trials[number].closing(total)
+    return _as_table(groups, openings)
+
+
+def _try_openings(groups: OrderedGroups, openings: Mapping[int, int]) -> dict[int, _Trial]:
+    replayed = _replay_slices(groups, _as_table(groups, openings), accept_between=False)
+    # Each row's bounds, restated as bounds on the opening. One that overflows is no bound.
+    bounded = replayed.selectExpr(
+        "*",
+        "total_after - IF(accepted, _delta, 0) - _opening AS _before",
+        "try_subtract(_low, _before) AS _from",
+        "try_subtract(_high, _before) AS _to",
+    )
+    figures = [
+        f"coalesce(max(CASE WHEN NOT accepted THEN _from WHEN _to < _opening THEN _to + 1 END), {LOWEST_TOTAL})",
+        f"coalesce(min(CASE WHEN NOT accepted THEN _to WHEN _from > _opening THEN _from - 1 END), {HIGHEST_TOTAL})",
+        "sum(IF(accepted, _delta, 0))",
+        "sum(IF(accepted, greatest(-_delta, 0), 0))",
+        "sum(IF(accepted, 0, greatest(-_delta, 0)))",
+    ]
+    per_slice = bounded.groupBy(SLICE).agg(*map(F.expr, figures)).collect()
+    return {number: _Trial(*values) for number, *values in per_slice}
+
+
+def _as_table(groups: OrderedGroups, openings: Mapping[int, int]) -> DataFrame:
+    columns = {SLICE: pa.array(openings.keys(), pa.int32()), "_opening": pa.array(openings.values(), pa.int64())}
+    return groups.hot.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _openings_by_transitions(groups: OrderedGroups) -> DataFrame:

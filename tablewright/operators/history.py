@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import count_copies, repeat_rows
-from tablewright.plans.lineage import Snapshot, materialize
+from tablewright.plans.lineage import materialize, store
 from tablewright.plans.skew import spread
 
 
 def latest_at_peak(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
     """In groups of several rows, those that have both the group's highest value and its latest day."""
     peaks = _repeated_groups(rows, key, value, day).select(*key, "_highest", "_last").toDF(*key, value, day)
-    return rows.join(Snapshot(peaks).rows, peaks.columns, "left_semi")
+    return rows.join(store(peaks), peaks.columns, "left_semi")
 
 
 def later_and_higher(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -25,7 +25,7 @@ def later_and_higher(rows: DataFrame, key: Sequence[str], value: str, day: str)
     A pair has the key, ``first_value``, ``first_day``, ``second_value`` and ``second_day``.
     """
     varied = _repeated_groups(rows, key, value, day).where("_lowest < _highest AND _first < _last")
-    candidates = rows.join(Snapshot(varied.select(*key)).rows, list(key), "left_semi")
+    candidates = rows.join(store(varied.select(*key)), list(key), "left_semi")
     blocks = materialize(_yearly_blocks(candidates.select(*key, value, day), value, day))
     return _pairs_in_time(blocks, blocks, key, F.expr("first_value < second_value"))
 
@@ -37,7 +37,7 @@ def trough_then_peak(rows: DataFrame, key: Sequence[str], value: str, day: str)
     """
     extremes = _repeated_groups(rows, key, value, day).where("_first < _last").select(*key, "_lowest", "_highest")
     is_trough, is_peak = F.col(value) == F.col("_lowest"), F.col(value) == F.col("_highest")
-    candidates = rows.join(Snapshot(extremes).rows, list(key)).where(is_trough | is_peak)
+    candidates = rows.join(store(extremes), list(key)).where(is_trough | is_peak)
     flagged = candidates.select(*key, value, day, is_trough.alias("_trough"), is_peak.alias("_peak"))
     blocks = materialize(_yearly_blocks(flagged, value, day))
     return _pairs_in_time(blocks.where("_trough"), blocks.where("_peak"), key, F.lit(True))

@@ -77,6 +77,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str], columns: S
     ``change_type`` is 'inserted', 'deleted' or 'updated'. ``changed_columns`` lists the columns in which an updated
     row differs, and ``old`` and ``new`` hold the two rows.
     """
+    old, new = old.select(*key, *columns), new.select(*key, *columns)
     joined = nested(old, key, "old").join(nested(new, key, "new"), list(key), "full")
     differing = all_labels({name: ~same_values("old", "new", [name]) for name in columns})
     compared = joined.withColumn("changed_columns", F.when(F.isnotnull("old") & F.isnotnull("new"), differing))

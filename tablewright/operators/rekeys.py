@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import all_of, any_null
 from tablewright.model.rules import Action, ForeignKey
 from tablewright.operators.referential import CLEARED, Effect, Tables, clear_reference
-from tablewright.plans.lineage import Snapshot
+from tablewright.plans.lineage import store
 
 # A struct that holds the row as it was before the change.
 BEFORE = "_before"
@@ -42,7 +42,7 @@ def change_keys(
         parent, changed = pending.popleft()
         referring = [each for each in foreign_keys if each.parent == parent and changed & set(each.parent_columns)]
         moves = {
-            columns: Snapshot(_moves(marked[parent], columns, keep_unchanged=clear_orphans)).rows
+            columns: store(_moves(marked[parent], columns, keep_unchanged=clear_orphans))
             for columns in {each.parent_columns for each in referring}
         }
         for each in referring:

@@ -1,6 +1,8 @@
 """Storing intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +11,8 @@ from tablewright.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list[OwnFolder]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode may leave it unset."""
@@ -33,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Materialize rows as a table.
+
+    That takes longer, but later steps read only the columns they need, and Spark chooses joins by the true size.
+    """
+    return Snapshot(rows).rows
+
+
 class Snapshot:
     """One state of a loop, written as a table, with aggregates that are measured during the write.
 
@@ -43,6 +55,8 @@ class Snapshot:
     def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "snapshot")
+        for made in _open_scopes:
+            made.append(self._folder)
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
@@ -52,3 +66,14 @@ class Snapshot:
 
     def discard(self) -> None:
         self._folder.discard()
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Discard all snapshots that any thread makes within the block. Use or save job results before it ends."""
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.discard()

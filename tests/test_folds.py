@@ -37,6 +37,21 @@ def test_guarded_totals_equal_deciding_one_row_at_a_time(frame, any_task_size):
     assert bag(debit(frame(SCHEMA, rows))) == bag(expected)
 
 
+def test_a_hot_group_that_hovers_around_zero_is_exact(frame, tiny_tasks):
+    rng = random.Random(13)
+    rows = [(1, at, 50, rng.choice([-40, -15, 2**31, *range(5, 60, 9)])) for at in range(600)]
+    expected = one_at_a_time(rows, lambda total, amount: total >= amount, lambda total, amount: total - amount)
+    assert bag(debit(frame(SCHEMA, rows))) == bag(expected)
+
+
+def test_a_total_can_be_accepted_on_either_side_of_the_refused_range(frame, tiny_tasks):
+    rng = random.Random(14)
+    rows = [(at % 2, at, [-400, 30][at % 2], rng.choice([0, 1, 2, 5, 9, 60])) for at in range(300)]
+    expected = one_at_a_time(rows, lambda total, rise: not 0 <= total <= 10 * rise, lambda total, rise: total + rise)
+    groups, rise = OrderedGroups.of(frame(SCHEMA, rows), ["key"], ["at"]), F.col("value")
+    assert bag(guarded_totals(groups, F.col("opening"), rise, refuse=(F.lit(0), rise * 10))) == bag(expected)
+
+
 def test_version_chain_equals_deciding_one_row_at_a_time(frame, any_task_size):
     rng = random.Random(5)
     openings = {1: 0, 2: 30, 3: None, 4: -1}

@@ -10,11 +10,12 @@ from tablewright.jobs.audits.constraints import make_columns_required
 from tablewright.jobs.cascades.deletes import employee_delete_restrict
 from tablewright.jobs.cascades.rekeys import job_code_rename_cascade
 from tablewright.jobs.changes.hiring import hire_employees
-from tablewright.jobs.changes.merging import employee_change_flush
+from tablewright.jobs.changes.merging import compare_employee_snapshots, employee_change_flush
 from tablewright.jobs.changes.payroll import payroll_planned_raises
 from tablewright.jobs.changes.versioned import employee_versioned_merge
 from tablewright.jobs.loading.school import rating_database_refresh, social_graph_load
 from tablewright.jobs.reports.search import employees_by_first_name_and_pay, employees_by_name
+from tablewright.model.staff import EMPLOYEES
 from tablewright.registry import JOBS
 from tablewright.sources.output import Output
 from tests.support import bag, change, employee
@@ -36,6 +37,15 @@ def test_flushing_in_parts_equals_flushing_at_once(spark, deliver, output_dir):
         employee_change_flush(spark, input_dir, output_dir, cutoff=3)
 
 
+def test_two_folders_of_employees_are_compared(spark, frame, deliver, tmp_path):
+    newer = [employee(1, first_name="Al", salary=1200), employee(2), employee(4)]
+    frame(EMPLOYEES.schema, newer).write.parquet(f"{tmp_path}/newer/employees.parquet")
+    input_dir = deliver(employees=[employee(1), employee(2, manager_id=1), employee(3)])
+    expected = [(1, "updated", "first_name,salary", 1000, 1200), (3, "deleted", None, 1000, None)]
+    expected += [(4, "inserted", None, None, 1000)]
+    assert bag(compare_employee_snapshots(spark, input_dir, newer_dir=f"{tmp_path}/newer")) == bag(expected)
+
+
 def test_a_rerun_adds_no_raise_twice(spark, deliver, output_dir):
     input_dir = deliver(employees=[employee(1)], employee_changes=[change(1, "raise", 1, salary_delta=50)] * 2)
     for _ in range(2):
@@ -109,4 +119,7 @@ def test_the_command_line_passes_typed_options_to_the_job(spark, deliver, output
 
 def test_every_job_can_be_named_on_the_command_line():
     parser = cli.build_parser()
-    assert all(parser.parse_args([name, "tables"]).job == name for name in JOBS)
+    needed = {"import_employees": ["--url", "jdbc:none"], "compare_employee_snapshots": ["--newer-dir", "newer"]}
+    assert all(parser.parse_args([name, "tables", *needed.get(name, [])]).job == name for name in JOBS)
+    with pytest.raises(SystemExit):
+        parser.parse_args(["import_employees", "tables"])

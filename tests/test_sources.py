@@ -1,11 +1,12 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tablewright.jobs.loading.databases import database_export_accounts, database_import_employees
+from tablewright.jobs.loading.databases import database_export_accounts, import_employees
 from tablewright.model.staff import EMPLOYEES
 from tablewright.model.table import TableSpec
 from tablewright.plans import lineage
@@ -44,10 +45,19 @@ def test_an_edition_is_never_replaced(spark, frame, output_dir):
     assert output.latest().read("numbers").count() == 0
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, frame):
-    snapshot = lineage.Snapshot(frame("n int", [(1,), (2,)]), total=F.sum("n"))
-    assert snapshot.measures == {"total": 3}
-    assert lineage.shared_folder(spark).removeprefix("file:") in snapshot.rows.inputFiles()[0]
+def test_snapshots_go_to_the_shared_folder_and_can_be_cleared_away(spark, frame):
+    with lineage.temporary_snapshots():
+        snapshot = lineage.Snapshot(frame("n int", [(1,), (2,)]), total=F.sum("n"))
+        stored = Path(snapshot.rows.inputFiles()[0].removeprefix("file://"))
+        assert snapshot.measures == {"total": 3}
+        assert stored.exists() and stored.is_relative_to(lineage.shared_folder(spark).removeprefix("file:"))
+    assert not stored.parent.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        lineage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_literal_rows_are_typed_and_may_hold_nulls(spark):
@@ -104,6 +114,6 @@ def test_import_reads_the_given_database_and_sets_unknown_job_codes_aside(spark,
     stored = [employee(2**62, last_name=" Åse ", salary="0.01", hire_date=hired), employee(2, job_id="sw_dev")]
     database.replace_rows(frame(EMPLOYEES.schema, stored), EMPLOYEES.name)
     input_dir = deliver(jobs=[("SW_DEV", "Developer", None, None)])
-    (row,) = database_import_employees(spark, input_dir, output_dir, url=database.url).collect()
+    (row,) = import_employees(spark, input_dir, output_dir, url=database.url).collect()
     assert (row.id, row.last_name, row.phone, str(row.salary), row.hire_date) == (2**62, " Åse ", None, "0.01", hired)
     assert bag(Output(spark, output_dir).latest().read("employees_rejected").select("id")) == bag([(2,)])
