@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="the folder that holds the <table>.parquet inputs")
         _add_job_options(command, job)
@@ -61,7 +61,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.default is inspect.Parameter.empty:
             command.add_argument(option, type=TEXT_TO_VALUE[kind], required=True)
         else:
-            command.add_argument(option, type=TEXT_TO_VALUE[kind], default=parameter.default, help="[%(default)s]")
+            hint = None if parameter.default is None else "default: %(default)s"
+            command.add_argument(option, type=TEXT_TO_VALUE[kind], default=parameter.default, help=hint)
 
 
 def _plain_type(annotation) -> type:

@@ -12,7 +12,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def equivalent_sql(job: Callable) -> str | None:
-    """The SQL that gives the same rows as the job with its default parameters, if there is any."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def job(function: Callable) -> Callable:
+    """Mark a function as a job, which also makes it a command of the command line."""
+    function.is_job = True
+    return function
+
+
+def equivalent_sql(function: Callable) -> str | None:
+    """The SQL that gives the same rows as a job with its default parameters, if there is any."""
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import MERGE, PERSIST, read_changes
 from tablewright.jobs.loading.staff import read_staff_tables
 from tablewright.model.bank import ACCOUNTS, TRANSFER_DESTINATION, TRANSFER_SOURCE, TRANSFERS
@@ -63,6 +64,7 @@ PROPOSED_REQUIRED = (
 CLEARED_ON_DELETE = (EMPLOYEE_JOB.when_deleted(Action.SET_NULL), EMPLOYEE_DEPARTMENT.when_deleted(Action.SET_NULL))
 
 
+@job
 def hr_constraint_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that break each rule of the staff database, zeros included.
 
@@ -82,6 +84,7 @@ def hr_constraint_audit(spark: SparkSession, input_dir: str, output_dir: str | N
     )
 
 
+@job
 def change_row_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every rule that each new or edited employee row in the change log breaks, with the offending column."""
     incoming = read_changes(spark, input_dir, PERSIST, MERGE)
@@ -92,6 +95,7 @@ def change_row_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the values that would break proposed primary keys and unique columns, with the number of their rows."""
     return union_all(
@@ -102,6 +106,7 @@ def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def student_name_surplus(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how many more student rows there are than different names, which shows how far names are from a key."""
     counts = read_table(spark, input_dir, STUDENTS).agg(
@@ -110,6 +115,7 @@ def student_name_surplus(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.withColumn("surplus", F.col("student_rows") - F.col("distinct_names"))
 
 
+@job
 def orphan_reference_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the referenced values that have no parent row, with the number of rows that hold each.
 
@@ -125,6 +131,7 @@ def orphan_reference_report(spark: SparkSession, input_dir: str, output_dir: str
     return missing.groupBy("reference_name", "missing_key").agg(F.count("*").alias("child_rows"))
 
 
+@job
 def make_columns_required(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide which proposed columns can become required: not those with nulls, nor those that a delete sets to null.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label
+from tablewright.jobs import job
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.operators.joins import union_all
@@ -13,6 +14,7 @@ from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post every valid transfer, whether or not its source can cover it.
 
@@ -24,6 +26,7 @@ def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | N
     return posted.selectExpr("iban", "debited", "credited", "balance AS closing_balance")
 
 
+@job
 def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept each transfer, in order, if what is left of its source's opening balance covers it.
 
@@ -39,6 +42,7 @@ def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | No
     return outcomes.select("transfer_id", status.alias("status"), "available_after")
 
 
+@job
 def bank_serial_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Execute the transfers as if one at a time, each only if its source can cover it at that moment.
 

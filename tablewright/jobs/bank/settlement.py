@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.bank.posting import invalid_transfers, refused_transfers, total_of, write_balanced
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
@@ -22,6 +23,7 @@ SETTLEMENT_COLUMNS = {
 }
 
 
+@job
 def bank_daily_settlement(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, through: date | None = None
 ) -> DataFrame:

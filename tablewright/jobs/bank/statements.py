@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.plans.lineage import materialize
 from tablewright.sources.tables import read_table
 
 
+@job
 def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each account's debits and credits with a running balance, showing where they overdraw it."""
     entries = ledger.running_balances(*_read_valid(spark, input_dir))
@@ -16,6 +18,7 @@ def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     return statement.withColumn("overdrawn", F.col("balance_after") < 0)
 
 
+@job
 def transfer_race_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find simultaneous transfers from one account that would each pass a check of cover but overdraw it together."""
     return ledger.racing_debits(*_read_valid(spark, input_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label
+from tablewright.jobs import job
 from tablewright.jobs.cascades.common import count_blockers, departments_in_region, publish_effect
 from tablewright.jobs.changes.log import read_removals
 from tablewright.model import staff
@@ -19,6 +20,7 @@ from tablewright.sources.output import Output
 from tablewright.sources.tables import read_tables
 
 
+@job
 def employee_delete_restrict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the employees whom the change log removes, unless any of them is still referred to.
 
@@ -36,6 +38,7 @@ def employee_delete_restrict(spark: SparkSession, input_dir: str, output_dir: st
     return count_blockers(requested, edition, references, "blocked")
 
 
+@job
 def movie_delete_cascade(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, released_before: int = 1970
 ) -> DataFrame:
@@ -52,6 +55,7 @@ def movie_delete_cascade(
     return edition.read("ratings")
 
 
+@job
 def location_delete_cascade_multilevel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, region: str = "Sudmarch"
 ) -> DataFrame:
@@ -71,6 +75,7 @@ def location_delete_cascade_multilevel(
     return _row_marks(effect.marked).select("table_name", "row_id", action.alias("action")).where("action IS NOT NULL")
 
 
+@job
 def team_delete_cascade_recursive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the employees whom the change log removes, and everyone below them within the same department.
 
@@ -83,6 +88,7 @@ def team_delete_cascade_recursive(spark: SparkSession, input_dir: str, output_di
     return effect.marked["employees"].select("employee_id", F.col(DEPTH).alias("depth")).where("depth IS NOT NULL")
 
 
+@job
 def hr_delete_cascade_cyclic(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the employees whom the change log removes; managers take their reports and departments, these their staff.
 
@@ -98,6 +104,7 @@ def hr_delete_cascade_cyclic(spark: SparkSession, input_dir: str, output_dir: st
     return deleted.select("table_name", "row_id", F.col(DEPTH).alias("depth"))
 
 
+@job
 def department_delete_set_null(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, region: str = "Ostrellia"
 ) -> DataFrame:

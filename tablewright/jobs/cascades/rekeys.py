@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.cascades.common import count_blockers, departments_in_region, publish_effect
 from tablewright.model import staff
 from tablewright.model.rules import Action
@@ -27,6 +28,7 @@ JOB_CODE_RENAMES = {
 }
 
 
+@job
 def department_rekey_restrict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, region: str = "Sudmarch"
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def department_rekey_restrict(
     return count_blockers(requested, edition, references, "refused")
 
 
+@job
 def job_code_rename_cascade(
     spark: SparkSession,
     input_dir: str,
@@ -74,6 +77,7 @@ def job_code_rename_cascade(
     return changed.select("table_name", "employee_id", "old_job_id", "new_job_id")
 
 
+@job
 def employee_renumber_cascade(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the employees 1, 2, 3... by hire date, and carry the new ids into every reference to an employee.
 
@@ -100,6 +104,7 @@ def employee_renumber_cascade(spark: SparkSession, input_dir: str, output_dir: s
     )
 
 
+@job
 def student_rekey_set_null(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, grade: int = 12
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import ENTITY, PERSIST, read_changes, read_editable_employees, read_removals
 from tablewright.model.staff import EMPLOYEES
 from tablewright.operators import dml
@@ -14,6 +15,7 @@ from tablewright.sources.output import Edition, Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def job_salary_uplift(
     spark: SparkSession,
     input_dir: str,
@@ -33,6 +35,7 @@ def job_salary_uplift(
     return employees.select("employee_id", "job_id", "salary", "updated")
 
 
+@job
 def employee_bulk_delete(
     spark: SparkSession,
     input_dir: str,
@@ -49,22 +52,23 @@ def employee_bulk_delete(
     return _publish(script, Output(spark, output_dir)).read("employees")
 
 
+@job
 def change_script_row_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run six statements in order on a copy of the employees, and report how many rows each affects.
 
     Publishes the final ``employees`` and the ``row_counts``, which are returned.
     """
-    salary, job = F.col("salary"), F.col("job_id")
+    salary, job_id = F.col("salary"), F.col("job_id")
     persisted = read_changes(spark, input_dir, PERSIST).select("change_id", *ENTITY)
     new_rows = latest_per_key(persisted, EMPLOYEES.key, "change_id").select(*ENTITY)
 
     script = dml.Script.on(read_editable_employees(spark, input_dir, salary_type="decimal(18,2)"))
-    script = script.update({"salary": salary + 1000}, job == "SW_DEV")
+    script = script.update({"salary": salary + 1000}, job_id == "SW_DEV")
     script = script.delete(salary > 9000)
     script = script.insert(not_matching(new_rows, script.table, EMPLOYEES.key, unique=True), EMPLOYEES.defaults)
-    script = script.update({"salary": salary * Decimal("1.5")}, job == "TX_OPER")
+    script = script.update({"salary": salary * Decimal("1.5")}, job_id == "TX_OPER")
     script = script.update({"salary": F.lit(2000)})
-    script = script.delete((salary == 2000) & (job == "BK_AUDIT"))
+    script = script.delete((salary == 2000) & (job_id == "BK_AUDIT"))
     return _publish(script, Output(spark, output_dir)).read("row_counts")
 
 

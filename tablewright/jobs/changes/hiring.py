@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import today
 from tablewright.functions.logic import all_labels
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import ENTITY, PERSIST, read_changes, read_editable_employees
 from tablewright.model.rules import Unique, required
 from tablewright.model.staff import (
@@ -37,11 +38,13 @@ INSERT_RULES = {
 }
 
 
+@job
 def hire_new_employees(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run ``hire_employees`` for the April 2024 intake, so that the result does not depend on the day of the run."""
     return hire_employees(spark, input_dir, output_dir, run_date=APRIL_INTAKE)
 
 
+@job
 def hire_employees(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def hire_employees(
     return hires.select("employee_id", "change_id", *ENTITY_FIELDS, "version")
 
 
+@job
 def employee_checked_insert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert each unit's new employees, who bring their own ids, only if all of them keep the table's constraints.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import MERGE, PERSIST, REMOVE, ROW_OPS, read_changes, read_editable_employees
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.conflicts import lost_updates
@@ -13,6 +14,7 @@ from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def employee_state_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stored table and the change log into each employee's periods of one job and salary.
 
@@ -28,6 +30,7 @@ def employee_state_history(spark: SparkSession, input_dir: str, output_dir: str
     return Output(spark, output_dir).publish({"employee_history": history}).read("employee_history")
 
 
+@job
 def lost_update_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the saves that overwrite what another unit saved to the same employee while their own unit was open.
 
@@ -40,6 +43,7 @@ def lost_update_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return lost_updates(saves, openings, EMPLOYEES.key, "unit_id", "changed_at").drop("changed_at")
 
 
+@job
 def dirty_read_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the head count and average salary that a report would read at the end of each day, by isolation level.
 

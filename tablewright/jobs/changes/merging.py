@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import ENTITY, MERGE, REMOVE, ROW_OPS, read_changes, read_editable_employees
 from tablewright.model.rules import fits, required
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS, JOBS
@@ -20,6 +21,7 @@ STORAGE_RULES = {
 }
 
 
+@job
 def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each id's latest edit: insert it if the id is new, and overwrite all entity fields if not.
 
@@ -33,6 +35,7 @@ def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     return merged.select(*ENTITY, "department_id", "action")
 
 
+@job
 def employee_change_flush(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff: int | None = None
 ) -> DataFrame:
@@ -61,6 +64,7 @@ def employee_change_flush(
     return edition.read("employees").select(*ENTITY, "last_change_id")
 
 
+@job
 def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the whole log as one transaction, which is rolled back if any employee would newly break a rule.
 
@@ -75,6 +79,7 @@ def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str
     return violations
 
 
+@job
 def employee_protected_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each stored employee's latest edit, skipping the edits of units in which that employee is read-only.
 
@@ -88,11 +93,13 @@ def employee_protected_merge(spark: SparkSession, input_dir: str, output_dir: st
     return merged.select(*ENTITY, "skipped")
 
 
+@job
 def compare_employee_snapshots(spark: SparkSession, input_dir: str, *, newer_dir: str) -> DataFrame:
     """List the employees who were inserted, updated or deleted between the input folder and a newer one."""
     return employee_differences(read_table(spark, input_dir, EMPLOYEES), read_table(spark, newer_dir, EMPLOYEES))
 
 
+@job
 def employee_copy_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discard unsaved edits: reload each edited copy from the stored table, and say if it differed or is gone."""
     copies = read_changes(spark, input_dir, MERGE).where("employee_id IS NOT NULL").select("change_id", *ENTITY)

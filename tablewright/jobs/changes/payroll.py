@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label
 from tablewright.functions.money import from_cents, raise_allowed, raise_refusal_band, to_cents
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import RAISE, read_changes, read_editable_employees
 from tablewright.model.staff import EMPLOYEES
 from tablewright.operators.folds import guarded_totals
@@ -16,6 +17,7 @@ from tablewright.sources.output import Output
 MONEY = "decimal(18,2)"
 
 
+@job
 def payroll_planned_raises(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add every planned change, cuts included, to its employee's salary. Publishes ``employees``."""
     employees, raises = _read_payroll(spark, input_dir)
@@ -29,6 +31,7 @@ def payroll_planned_raises(spark: SparkSession, input_dir: str, output_dir: str
     )
 
 
+@job
 def payroll_guarded_raises(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grant the sum of each employee's raises only if that sum is no cut and under ten percent of the salary.
 
@@ -48,6 +51,7 @@ def payroll_guarded_raises(spark: SparkSession, input_dir: str, output_dir: str
     return verdicts
 
 
+@job
 def payroll_raises_in_order(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge raises one at a time, in the order of the log, each against the salary that the earlier ones left.
 

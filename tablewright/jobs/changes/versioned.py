@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_label, is_true
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import ENTITY, MERGE, REMOVE, read_changes, read_editable_employees
 from tablewright.model.rules import required
 from tablewright.model.staff import (
@@ -27,6 +28,7 @@ from tablewright.sources.tables import read_table, read_tables
 EDIT_RULES = {"required": required(*REQUIRED_FIELDS), "job": EMPLOYEE_JOB, "salary": SALARY_POSITIVE}
 
 
+@job
 def employee_versioned_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply edits in the order of the log, each only if it carries its row's current version, which then rises.
 
@@ -52,6 +54,7 @@ def employee_versioned_merge(spark: SparkSession, input_dir: str, output_dir: st
     return joined.select("change_id", "edit.employee_id", "status", "edit.version_after", "salary_after")
 
 
+@job
 def employee_unit_commit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each unit of versioned edits entirely or not at all: one conflict rolls back the unit's other edits.
 
@@ -68,6 +71,7 @@ def employee_unit_commit(spark: SparkSession, input_dir: str, output_dir: str |
     return judged.select("change_id", "unit_id", "employee_id", "status", "version_after")
 
 
+@job
 def employee_edit_commit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole save cycle on each stored employee's latest edit or removal.
 

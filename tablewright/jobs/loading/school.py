@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.social.links import read_friendships, read_likes
 from tablewright.model.school import MOVIES, RATINGS, STUDENTS
 from tablewright.operators import dml, graph
@@ -12,6 +13,7 @@ from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def rating_database_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -36,6 +38,7 @@ def rating_database_refresh(
     return movies
 
 
+@job
 def social_graph_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, schema: str = "social_graph"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_day
 from tablewright.functions.logic import first_label
+from tablewright.jobs import job
 from tablewright.model.rules import required
 from tablewright.model.staff import EMPLOYEES, JOB_HISTORY, STAFF_TABLES
 from tablewright.model.table import TableSpec
@@ -30,6 +31,7 @@ def read_staff_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFram
     return tables | {JOB_HISTORY.name: tables[JOB_HISTORY.name].withColumns(days)}
 
 
+@job
 def hr_database_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, schema: str = "staff"
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def hr_database_load(
     return union_all(_load_counts(table, rows, edition) for table, rows in raw.items())
 
 
+@job
 def job_history_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw job history into a typed table keyed by employee and start day, and give every raw row a status.
 

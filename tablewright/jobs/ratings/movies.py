@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.model.school import MOVIES, RATINGS
 from tablewright.operators.aggregates import cohort_gap
 from tablewright.plans.skew import splittable
@@ -12,18 +13,21 @@ from tablewright.sources.tables import read_table
 AUDIENCE_SKETCH_BITS = 13
 
 
+@job
 def movie_average_stars(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each distinct rated movie with its number of ratings and its average stars."""
     movies = read_table(spark, input_dir, MOVIES).distinct()
     return movies.join(_stored_figures(spark, input_dir), "movie_id").drop("last_rating_date")
 
 
+@job
 def rating_era_gap(spark: SparkSession, input_dir: str, *, year: int = 1980) -> DataFrame:
     """Compare the average stars of the movies released after a year with those before, each movie weighing the same."""
     movies = read_table(spark, input_dir, MOVIES).select("movie_id", "release_year").distinct()
     return cohort_gap(movies.join(_stored_figures(spark, input_dir), "movie_id"), "avg_stars", "release_year", year)
 
 
+@job
 def approx_reviewers_per_movie(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many different students rated each movie, beside its exact number of ratings."""
     audience = F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", AUDIENCE_SKETCH_BITS))

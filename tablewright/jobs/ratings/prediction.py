@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.learning.star_model import MAX_STARS, MIN_STARS, StarModel
 from tablewright.model.school import RATINGS
 from tablewright.plans.skew import splittable
@@ -12,6 +13,7 @@ from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def predict_ratings(
     spark: SparkSession,
     input_dir: str,

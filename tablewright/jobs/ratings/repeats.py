@@ -6,6 +6,7 @@ Names and titles come from plain joins: an unknown student or movie gives no row
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.model.school import MOVIES, RATINGS, STUDENTS
 from tablewright.operators import history
 from tablewright.operators.ordering import number_rows
@@ -15,6 +16,7 @@ RATED_PAIR = ("reviewer_id", "movie_id")
 NAMED_PAIR = (*RATED_PAIR, "name", "title")
 
 
+@job
 def rating_listing_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all ratings by name, title, date and stars, nulls first, each with its position in that order."""
     # Taken straight from the scan, the tie breaker is the same on every retry. It spreads identical ratings.
@@ -24,6 +26,7 @@ def rating_listing_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
     return listing.select("position", "name", "title", "stars", "rating_date")
 
 
+@job
 def later_higher_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every pair of one student's ratings of one movie in which the later rating is also the higher."""
     pairs = history.later_and_higher(read_table(spark, input_dir, RATINGS), RATED_PAIR, "stars", "rating_date")
@@ -36,12 +39,14 @@ def later_higher_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def latest_rating_is_peak(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where a student rated a movie repeatedly, find the ratings that are both the latest and the highest."""
     peaks = history.latest_at_peak(read_table(spark, input_dir, RATINGS), RATED_PAIR, "stars", "rating_date")
     return _with_names(spark, input_dir, peaks).select(*NAMED_PAIR, "stars", "rating_date")
 
 
+@job
 def trough_before_peak(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every time that a student's lowest rating of a movie came before their highest."""
     pairs = history.trough_then_peak(read_table(spark, input_dir, RATINGS), RATED_PAIR, "stars", "rating_date")

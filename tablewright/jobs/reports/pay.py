@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import exact_mean
+from tablewright.jobs import job
 from tablewright.jobs.reports.staffing import located_departments
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEES, JOBS, LOCATIONS
 from tablewright.operators.aggregates import below_mean, sole_extreme_row, sole_extremes
@@ -15,6 +16,7 @@ from tablewright.sources.tables import read_table
 QUANTILE_ACCURACY = 2000
 
 
+@job
 def salary_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the company's head count, its average and highest salary, and the highest id in use."""
     return read_table(spark, input_dir, EMPLOYEES).agg(
@@ -26,6 +28,7 @@ def salary_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def department_salary_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the lowest and highest salary per department name, pooling the departments that share a name."""
     ranges = read_table(spark, input_dir, DEPARTMENTS).join(_salary_ranges(spark, input_dir), "department_id")
@@ -34,6 +37,7 @@ def department_salary_range(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def departments_below_average_pay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the departments whose best salary is below the average of all employees, in a department or not."""
     is_low = below_mean(F.col("max_salary"), read_table(spark, input_dir, EMPLOYEES), "salary")
@@ -41,22 +45,26 @@ def departments_below_average_pay(spark: SparkSession, input_dir: str) -> DataFr
     return ranges.where(is_low).select("department_id", "department_name", "max_salary")
 
 
+@job
 def sole_lowest_paid_employee(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the employee who earns strictly less than everyone else with a salary. A tie gives no row."""
     return sole_extreme_row(read_table(spark, input_dir, EMPLOYEES).where("salary IS NOT NULL"), "salary", "lowest")
 
 
+@job
 def department_top_salary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all departments by their highest salary. Those without one share the last rank."""
     return _rank_departments(spark, input_dir, _salary_ranges(spark, input_dir), "max_salary")
 
 
+@job
 def department_sole_top_salary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all departments by the salary that is known to be strictly above all their others, where there is one."""
     tops = sole_extremes(read_table(spark, input_dir, EMPLOYEES), "salary", "highest", by=["department_id"])
     return _rank_departments(spark, input_dir, tops.withColumnRenamed("salary", "top_salary"), "top_salary")
 
 
+@job
 def regional_pay_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report head count and pay per region and job, with the number of salaries outside the job's band."""
     locations = read_table(spark, input_dir, LOCATIONS).where("region_name IS NOT NULL")
@@ -74,6 +82,7 @@ def regional_pay_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_salary_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each job's 10th, 50th and 90th percentile salary, for reviewing pay bands."""
     paid = read_table(spark, input_dir, EMPLOYEES).where("salary IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.jobs import job
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.joins import lookup
 from tablewright.operators.searches import SavedSearches, as_number, run_search
@@ -18,6 +19,7 @@ BY_FIRST_NAME_AND_PAY = """
 """
 
 
+@job
 def employees_by_name(
     spark: SparkSession, input_dir: str, *, first_name: str = "Orlena", last_name: str = "Vespawick"
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def employees_by_name(
     return STAFF_SEARCHES.run("by_full_name", tables, first=first_name, last=last_name)
 
 
+@job
 def employees_by_first_name_and_pay(
     spark: SparkSession, input_dir: str, first_name: str = "Roskan", job_id: str = "WH_PICK", salary: str = "4000"
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def employees_by_first_name_and_pay(
     return run_search(BY_FIRST_NAME_AND_PAY, read_tables(spark, input_dir, EMPLOYEES), parameters)
 
 
+@job
 def employee_lookup_by_key(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

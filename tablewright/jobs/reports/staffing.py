@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import any_of
 from tablewright.functions.text import fold_spelling
+from tablewright.jobs import job
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEES, JOBS, LOCATIONS
 from tablewright.operators.hierarchy import chains
 from tablewright.operators.joins import natural_full_chain, natural_join, not_in, not_matching, union_all
@@ -32,6 +33,7 @@ DETAIL_COLUMNS = (
 )
 
 
+@job
 def employee_details_view(spark: SparkSession, input_dir: str, *, view: str = "employee_details") -> DataFrame:
     """Publish a view of employees with their job, department, location, country and region.
 
@@ -47,6 +49,7 @@ def employee_details_view(spark: SparkSession, input_dir: str, *, view: str = "e
     return spark.table(view)
 
 
+@job
 def employees_with_departments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employees of known departments, each with the department's name, manager and location."""
     departments = read_table(spark, input_dir, DEPARTMENTS).withColumnRenamed("manager_id", "department_manager_id")
@@ -54,12 +57,14 @@ def employees_with_departments(spark: SparkSession, input_dir: str) -> DataFrame
     return joined.select(*EMPLOYEES.columns, "department_name", "department_manager_id", "location_id")
 
 
+@job
 def employees_under_department_head(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employees who report directly to their department's manager: the natural join of the two tables."""
     joined = natural_join(read_table(spark, input_dir, EMPLOYEES), read_table(spark, input_dir, DEPARTMENTS))
     return joined.select(*EMPLOYEES.columns, "department_name", "location_id")
 
 
+@job
 def employee_work_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the address at which each employee works, leaving out those whose department or location is unknown."""
     locations = read_table(spark, input_dir, LOCATIONS)
@@ -70,6 +75,7 @@ def employee_work_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     return joined.select(*person, "department_id", "department_name", *address)
 
 
+@job
 def department_managers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every department with its manager's name, which is null if the manager is null or unknown."""
     names = read_table(spark, input_dir, EMPLOYEES).selectExpr("employee_id AS manager_id", "first_name", "last_name")
@@ -77,11 +83,13 @@ def department_managers(spark: SparkSession, input_dir: str) -> DataFrame:
     return joined.select("department_id", "department_name", "first_name", "last_name")
 
 
+@job
 def department_manager_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the distinct combinations of a department's name and its manager's, nulls included."""
     return department_managers(spark, input_dir).drop("department_id").distinct()
 
 
+@job
 def staffing_full_outer_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     """List employees, departments and locations side by side, keeping each one that has no partner."""
     tables = [
@@ -93,6 +101,7 @@ def staffing_full_outer_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     return natural_full_chain(tables, "right")
 
 
+@job
 def full_join_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine three overlapping relations by natural full outer joins, nested left and right, to compare the two.
 
@@ -111,6 +120,7 @@ def full_join_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def departments_without_staff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find departments that nobody works in, or whose manager is no employee.
 
@@ -130,6 +140,7 @@ def departments_without_staff(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def large_departments(spark: SparkSession, input_dir: str, *, more_than: int = 20) -> DataFrame:
     """Find the departments with more than a given number of employees."""
     sizes = read_table(spark, input_dir, EMPLOYEES).groupBy("department_id").agg(F.count("*").alias("headcount"))
@@ -137,6 +148,7 @@ def large_departments(spark: SparkSession, input_dir: str, *, more_than: int = 2
     return large.select("department_id", "department_name", "headcount")
 
 
+@job
 def management_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow every employee's chain of managers to its end, and count everyone below each.
 
@@ -146,6 +158,7 @@ def management_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     return followed.withColumnsRenamed({"top": "top_id", "descendants": "subordinates"})
 
 
+@job
 def hires_of_two_years(spark: SparkSession, input_dir: str, *, one: int = 1996, other: int = 1997) -> DataFrame:
     """List the distinct names and hire dates of the people hired in either of two years."""
     # Date ranges, unlike year(hire_date), reach the Parquet reader.
@@ -154,6 +167,7 @@ def hires_of_two_years(spark: SparkSession, input_dir: str, *, one: int = 1996,
     return hires.select("first_name", "last_name", "hire_date").distinct()
 
 
+@job
 def last_name_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group last names that differ only in case, accents or trailing spaces, and count their spellings.
 

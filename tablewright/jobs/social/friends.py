@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.jobs import job
 from tablewright.jobs.social.links import read_friend_pairs, read_friendships, read_members
 from tablewright.model.school import STUDENTS
 from tablewright.operators import graph
@@ -11,6 +12,7 @@ from tablewright.plans.lineage import materialize
 from tablewright.sources.tables import read_table
 
 
+@job
 def same_grade_friends_only(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the students who have no friend in another grade, including those who have no friend at all.
 
@@ -21,17 +23,20 @@ def same_grade_friends_only(spark: SparkSession, input_dir: str) -> DataFrame:
     return not_in(students, "student_id", graph.endpoints(materialize(mixed), "mixer_id"), "mixer_id")
 
 
+@job
 def friends_of_friends(spark: SparkSession, input_dir: str) -> DataFrame:
     """List, in both orders, all pairs of students who share a friend but are not friends themselves."""
     return graph.at_distance_two(read_friend_pairs(spark, input_dir)).toDF("student_id", "other_id")
 
 
+@job
 def friend_circles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the students into circles that are connected by chains of friends. A circle is named by its lowest id."""
     circles = connected_components(read_members(spark, input_dir), read_friend_pairs(spark, input_dir))
     return circles.toDF("student_id", "circle_id", "circle_size")
 
 
+@job
 def approx_friend_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many others each student reaches through friends and their friends, without listing the pairs."""
     reach = graph.approx_reach(read_friend_pairs(spark, input_dir)).toDF("student_id", "friends", "approx_reach")

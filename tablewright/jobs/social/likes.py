@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.social.links import read_friendships, read_likes
 from tablewright.model.school import STUDENTS
 from tablewright.operators import graph
@@ -11,6 +12,7 @@ from tablewright.operators.joins import count_matching, left_join_on_any, matchi
 from tablewright.sources.tables import read_table
 
 
+@job
 def mutual_likes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the students who like each other, with the name that sorts first on the left.
 
@@ -20,18 +22,21 @@ def mutual_likes(spark: SparkSession, input_dir: str) -> DataFrame:
     return _with_students(spark, input_dir, returned, a="from_id", b="to_id").where("a_name < b_name")
 
 
+@job
 def students_without_likes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the students who like nobody and whom nobody likes."""
     involved = graph.endpoints(read_likes(spark, input_dir), "student_id")
     return not_matching(read_table(spark, input_dir, STUDENTS), involved, "student_id")
 
 
+@job
 def likes_on_either_side(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every student with each like that they gave or received, and once with nulls if there is none."""
     students = read_table(spark, input_dir, STUDENTS)
     return left_join_on_any(students, "student_id", read_likes(spark, input_dir), graph.ENDS)
 
 
+@job
 def students_liked_repeatedly(spark: SparkSession, input_dir: str, *, more_than: int = 1) -> DataFrame:
     """Find the distinct students who received more than a given number of likes."""
     students = read_table(spark, input_dir, STUDENTS).distinct()
@@ -39,12 +44,14 @@ def students_liked_repeatedly(spark: SparkSession, input_dir: str, *, more_than:
     return counted.where(F.col("likes_received") > more_than)
 
 
+@job
 def unreturned_likes_between_friends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the likes between friends that are not returned."""
     friends = graph.both_ways(read_friendships(spark, input_dir))
     return matching(graph.unreturned(read_likes(spark, input_dir)), friends, graph.ENDS)
 
 
+@job
 def like_introducers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where student A likes B but is not B's friend, find each friend C of both who could introduce them."""
     friends = graph.both_ways(read_friendships(spark, input_dir))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.social.links import read_friend_pairs, read_likes
 from tablewright.learning.friend_model import FriendModel, Network, find_contenders
 from tablewright.model.school import STUDENTS
@@ -17,6 +18,7 @@ from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
 
+@job
 def learned_friend_suggestions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, per_student: int = 10
 ) -> DataFrame:

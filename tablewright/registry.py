@@ -1,37 +1,19 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from types import ModuleType
 
-from tablewright.jobs.audits import constraints
-from tablewright.jobs.bank import posting, settlement, statements
-from tablewright.jobs.cascades import deletes, rekeys
-from tablewright.jobs.changes import bulk, hiring, history, merging, payroll, versioned
-from tablewright.jobs.loading import databases, school, staff
-from tablewright.jobs.ratings import movies, prediction, repeats
-from tablewright.jobs.reports import pay, search, staffing
-from tablewright.jobs.social import friends, likes, suggestions
-from tablewright.streaming import employees, students, transfers
+from tablewright import jobs, streaming
 
-JOB_MODULES = (
-    *(staff, school, databases, constraints),
-    *(staffing, pay, search),
-    *(bulk, hiring, payroll, merging, versioned, history),
-    *(deletes, rekeys),
-    *(posting, settlement, statements),
-    *(movies, repeats, prediction),
-    *(likes, friends, suggestions),
-    *(employees, transfers, students),
-)
 
+def _jobs_in(package: ModuleType) -> Iterator[Callable]:
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+        for member in vars(import_module(module.name)).values():
+            if inspect.isfunction(member) and getattr(member, "is_job", False):
+                yield member
 
-def _is_job(function: Callable) -> bool:
-    return not function.__name__.startswith(("_", "read_")) and "input_dir" in inspect.signature(function).parameters
 
-
-JOBS = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and inspect.getmodule(function) is module and _is_job(function)
-}
+JOBS = {job.__name__: job for package in (jobs, streaming) for job in _jobs_in(package)}

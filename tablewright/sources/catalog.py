@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from tablewright.plans.lineage import scratch_folder
 from tablewright.sources.output import Edition
 
 OWNER_MARK = "Published by tablewright"
@@ -12,10 +13,13 @@ OWNER_MARK = "Published by tablewright"
 def recreate_schema(spark: SparkSession, schema: str, edition: Edition, tables: Iterable[str]) -> None:
     """Drop ``schema`` if it exists and create it again, with typed tables that point at the edition's files."""
     drop_schema(spark, schema)
+    # A schema needs a folder, and dropping it deletes that folder. This one is gone at once, so no drop finds files.
+    placeholder = scratch_folder(spark, "schema")
     spark.sql(
         "CREATE SCHEMA IDENTIFIER(:schema) COMMENT :mark LOCATION :location",
-        args={"schema": schema, "mark": OWNER_MARK, "location": edition.path("_schema")},
+        args={"schema": schema, "mark": OWNER_MARK, "location": placeholder.path},
     )
+    placeholder.discard()
     for table in tables:
         spark.catalog.createTable(f"{schema}.{table}", edition.path(table), "parquet", edition.schema(table))
 

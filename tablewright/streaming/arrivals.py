@@ -1,0 +1,26 @@
+"""Passing on what a stream shows for the first time.
+
+``dropDuplicates`` sends every copy of a row to one task. An aggregation does not, because each task combines its
+own copies before the shuffle. Both functions need the update output mode.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.logic import all_of, any_of
+
+
+def once_complete(stream: DataFrame, keys: Sequence[str], parts: Sequence[Column]) -> DataFrame:
+    """Each key once, in the micro-batch by which every condition in ``parts`` has held for one of its rows."""
+    # In a stream this is the time of the micro-batch: it rises from batch to batch, and is kept if one is run again.
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    first_seen = [F.min(F.when(part, F.col("_batch"))) for part in parts]
+    just_completed = all_of(map(F.isnotnull, first_seen)) & any_of(first == F.max("_batch") for first in first_seen)
+    return stamped.groupBy(*keys).agg(just_completed.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives."""
+    return once_complete(stream, stream.columns, [F.lit(True)])

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.changes.log import ENTITY, REMOVE, ROW_OPS, read_editable_employees
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.merges import latest_per_key
@@ -14,6 +15,7 @@ from tablewright.streaming.live_table import LiveTable
 from tablewright.streaming.runner import run_available
 
 
+@job
 def stream_employee_changes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -17,10 +17,8 @@ STATE_DEFAULTS = {
 }
 
 
-def run_available(
-    stream: DataFrame, output: Output, write_batch: Callable[[DataFrame, Draft], None], mode: str = "append"
-) -> None:
-    """Handle all that has arrived. ``write_batch`` turns each micro-batch into one edition of the output.
+def run_available(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame, Draft], None]) -> None:
+    """Handle all that has arrived. ``write_batch`` turns each micro-batch's new or updated rows into one edition.
 
     It must read the batch exactly once, normally by writing it, and work on what it has written. That also brings
     the work back into a session with adaptive execution, which Spark turns off inside a stateful stream.
@@ -35,7 +33,7 @@ def run_available(
         with output.drafting(label) as edition:
             write_batch(batch, edition)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
     with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{output.folder}/progress").start()
     try:

@@ -3,17 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.jobs import job
 from tablewright.jobs.ratings.movies import movie_figures
 from tablewright.model.school import RATINGS, STUDENT_LINKS
-from tablewright.operators.graph import ENDS, lower_id_first
+from tablewright.operators.graph import ENDS
 from tablewright.operators.merges import latest_per_key
 from tablewright.sources.output import Output
 from tablewright.sources.tables import literal_table, stream_table
+from tablewright.streaming.arrivals import once_complete
 from tablewright.streaming.live_table import LiveTable
 from tablewright.streaming.runner import run_available
 
 
+@job
 def stream_movie_averages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -28,10 +32,11 @@ def stream_movie_averages(
     figures = LiveTable(output, "movie_figures", no_figures, newest)
 
     updates = movie_figures(stream_table(spark, input_dir, RATINGS, files_per_batch))
-    run_available(updates, output, lambda batch, edition: figures.update(edition, batch), mode="update")
+    run_available(updates, output, lambda batch, edition: figures.update(edition, batch))
     return figures.read()
 
 
+@job
 def stream_mutual_likes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -41,10 +46,9 @@ def stream_mutual_likes(
     """
     output = Output(spark, output_dir)
     likes = stream_table(spark, input_dir, STUDENT_LINKS, files_per_batch).where("kind = 'like'")
-    # With repeats gone, a pair's count is updated at most twice, and reaches 2 exactly once.
-    directions = lower_id_first(likes.dropDuplicates(list(ENDS))).toDF("low_id", "high_id").groupBy("low_id", "high_id")
-    mutual = directions.count().where("count = 2").drop("count")
-    run_available(mutual, output, lambda batch, edition: edition.write(announcements=batch), mode="update")
+    pairs = likes.withColumns({"low_id": F.least(*ENDS), "high_id": F.greatest(*ENDS)}).where("low_id < high_id")
+    mutual = once_complete(pairs, ["low_id", "high_id"], [F.expr("from_id = low_id"), F.expr("from_id = high_id")])
+    run_available(mutual, output, lambda batch, edition: edition.write(announcements=batch))
 
     announcements = output.read_across("announcements")
     return literal_table(spark, dict(mutual.dtypes), []) if announcements is None else announcements

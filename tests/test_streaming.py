@@ -26,7 +26,7 @@ def test_a_batch_is_posted_once_wherever_the_run_stops(spark, deliver, output_di
             create_text(*arguments, **options)
         raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(files, "create_text", stop)
         stream_account_balances(spark, input_dir, output_dir)
 
