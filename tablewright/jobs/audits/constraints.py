@@ -1,6 +1,7 @@
 """Finding the rows and values that break constraints."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,17 @@ CHECKED_REFERENCES = {
     "department_head": DEPARTMENT_HEAD,
 }
 
+# A looser declaration of the employees, in which deleting a job or a department clears the references to it.
+LOOSE_EMPLOYEES = replace(
+    EMPLOYEES,
+    required=EMPLOYEES.key,
+    rules={key.name: key.when_deleted(Action.SET_NULL) for key in (EMPLOYEE_JOB, EMPLOYEE_DEPARTMENT)},
+)
 PROPOSED_REQUIRED = (
-    (EMPLOYEES, ("email", "job_id", "salary", "department_id")),
+    (LOOSE_EMPLOYEES, ("email", "job_id", "salary", "department_id")),
     (RATINGS, ("stars", "rating_date")),
     (STUDENT_LINKS, ("kind",)),
 )
-CLEARED_ON_DELETE = (EMPLOYEE_JOB.when_deleted(Action.SET_NULL), EMPLOYEE_DEPARTMENT.when_deleted(Action.SET_NULL))
 
 
 @job
@@ -138,9 +144,9 @@ def make_columns_required(spark: SparkSession, input_dir: str, output_dir: str |
     Publishes the ``verdicts``, and reports each table's new declaration, in which the allowed columns are required.
     """
     verdicts = union_all(
-        constraints.judge_required(
-            read_table(spark, input_dir, spec), columns, [key for key in CLEARED_ON_DELETE if key.table == spec.name]
-        ).select(F.lit(spec.name).alias("table_name"), "*")
+        constraints.judge_required(read_table(spark, input_dir, spec), columns, spec.foreign_keys.values()).select(
+            F.lit(spec.name).alias("table_name"), "*"
+        )
         for spec, columns in PROPOSED_REQUIRED
     )
     with Output(spark, output_dir).drafting() as edition:

@@ -142,6 +142,6 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fla
 
 
 def _range_start(sizes: Mapping[int, int], range_index: Column) -> Column:
-    """1 plus the number of rows in the earlier ranges, given the size of each range."""
+    """1 plus the number of rows in the earlier ranges, given the size of each: one per shuffle partition."""
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return F.lit(list(starts)).cast("array<bigint>")[range_index]
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_index]

@@ -8,7 +8,7 @@ they can be reached by guessing that everything is accepted and correcting the g
 * By period. Each period of the order is replayed with the balances it is believed to open with. Every pass settles
   at least one more period, whatever the data.
 
-The first way is tried when there are many periods; the second finishes whatever is left.
+The first way nearly always suffices. The second takes over if it has not after a fixed number of passes.
 """
 
 import math
@@ -26,8 +26,6 @@ from tablewright.operators.ordering import OrderedGroups, earlier_rows
 from tablewright.plans.lineage import Snapshot
 from tablewright.plans.skew import splittable, task_rows
 
-# Up to this many periods, a pass for each costs less than the passes by account would.
-FEW_PERIODS = 3
 MAX_PASSES_BY_ACCOUNT = 16
 # A period is held in one task's memory. This is how far it may outgrow the rows of an ordinary task.
 MAX_TASKS_PER_PERIOD = 20
@@ -35,14 +33,10 @@ MAX_TASKS_PER_PERIOD = 20
 
 def execute_serially(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Add ``accepted`` to valid transfers: whether the source's balance covers the amount at that moment."""
-    periods = _period_count(transfers)
-    guess = transfers.withColumn("accepted", F.lit(True))
-    if periods > FEW_PERIODS:
-        refused, is_final = _refusals_by_account(accounts, transfers)
-        guess = flag_matching(transfers, refused, "transfer_id", "accepted").withColumn("accepted", ~F.col("accepted"))
-        if is_final:
-            return guess
-    return _settle_by_period(accounts, guess, periods)
+    refused, is_final = _refusals_by_account(accounts, transfers)
+    flagged = flag_matching(transfers, refused, "transfer_id", "_refused", unique=True)
+    guess = flagged.withColumn("accepted", ~F.col("_refused")).drop("_refused")
+    return guess if is_final else _settle_by_period(accounts, guess, _period_count(transfers))
 
 
 def _period_count(transfers: DataFrame) -> int:

@@ -96,7 +96,8 @@ def test_only_allowed_columns_become_required_in_the_declaration(spark, deliver,
     make_columns_required(spark, deliver(employees=[], ratings=[(1, 1, 5, None)], student_links=[]), output_dir)
     declarations = Output(spark, output_dir).latest().report["declarations"]
     assert declarations["ratings"] == "reviewer_id bigint, movie_id bigint, stars int NOT NULL, rating_date date"
-    assert "department_id bigint," in declarations["employees"]
+    for column in ("email varchar(25) NOT NULL,", "job_id varchar(10),", "department_id bigint,"):
+        assert column in declarations["employees"]
 
 
 def test_search_parameters_are_only_ever_data(spark, deliver):
