@@ -35,27 +35,28 @@ def bank_daily_settlement(
     resumes at the first day that is not settled. Returns one row per settled day and account involved.
     """
     output = Output(spark, output_dir)
-    accounts = read_table(spark, input_dir, ACCOUNTS)
+    last_settled = output.latest()
+    accounts = last_settled.read("accounts") if last_settled else read_table(spark, input_dir, ACCOUNTS)
     dated = read_table(spark, input_dir, TRANSFERS).withColumn("day", F.to_date("requested_at"))
     due = dated if through is None else dated.where(F.col("day") <= through)
     by_day = Snapshot(ledger.screen(accounts, due).drop("source_balance"), partition_by="day")
+    # One row per calendar day.
     day_sizes = dict(by_day.rows.groupBy("day").count().collect())
 
     total = total_of(accounts)
-    closed = output.latest()
     for day in _unsettled_days(output, day_sizes):
-        opening = closed.read("accounts").select(*ACCOUNTS.columns) if closed else accounts
         transfers = by_day.rows.where(F.col("day") == day)
-        decided, closing = _settle(opening, transfers, day_sizes[day])
-        with output.drafting(day.isoformat()) as closed:
-            closed.report["transfers"] = day_sizes[day]
+        decided, closing = _settle(accounts.select(*ACCOUNTS.columns), transfers, day_sizes[day])
+        with output.drafting(day.isoformat()) as edition:
+            edition.report["transfers"] = day_sizes[day]
             write_balanced(
-                closed,
+                edition,
                 total,
                 closing.withColumn("settlement_day", F.lit(day)),
                 transfers_refused=refused_transfers(decided),
                 transfers_invalid=invalid_transfers(transfers),
             )
+        accounts = edition.read("accounts")
     by_day.discard()
 
     if (all_days := output.read_across("accounts")) is None:

@@ -36,8 +36,11 @@ PLACES_PER_BLOCK = 32
 
 @dataclass(frozen=True)
 class Network:
-    """``friends`` are ``graph.simple_pairs``. ``likes`` has such pairs too, with the number of directions as
-    ``likes``. ``grades`` has one ``grade`` per ``student_id``."""
+    """What is known about the students.
+
+    ``friends`` are ``graph.simple_pairs``. ``likes`` has such pairs too, with the number of directions as ``likes``.
+    ``grades`` has one ``grade`` per ``student_id``. Whoever has more than ``hub_degree`` friends is a hub.
+    """
 
     friends: DataFrame
     likes: DataFrame

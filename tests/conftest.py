@@ -22,6 +22,8 @@ def event_log_dir(tmp_path_factory) -> Path:
 def spark(tmp_path_factory, event_log_dir):
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny tables never earn back the work of the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.eventLog.enabled": "true",

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,17 @@ def test_tables_that_refer_to_each_other_cascade_by_the_shortest_way(frame):
     assert found == expected
 
 
+def test_a_circle_may_refer_to_two_different_keys_of_one_table(frame):
+    rows = [(1, "a", None, None), (2, "b", 1, None), (3, "c", None, "b"), (4, "d", 3, "x"), (5, "e", 9, "x")]
+    tables = {"t": frame("id int, code string, by_id int, by_code string", rows)}
+    by_id = ForeignKey("t", ("by_id",), "t", ("id",), to_key=True, on_delete=CASCADE)
+    by_code = ForeignKey("t", ("by_code",), "t", ("code",), to_key=True, on_delete=CASCADE)
+    effect = delete_rows(tables, "t", F.col("id") == 1, [by_id, by_code])
+    assert bag(effect.marked["t"].select("id", DEPTH)) == bag([(1, 0), (2, 1), (3, 2), (4, 3), (5, None)])
+    with pytest.raises(ValueError, match="must refer to keys"):
+        delete_rows(tables, "t", F.col("id") == 1, [replace(by_id, to_key=False)])
+
+
 def test_a_long_loop_is_searched_in_few_passes(frame, monkeypatch):
     size, passes = 1500, []
     # The way down is each node's second parent; the first leads to a node that is never reached.
