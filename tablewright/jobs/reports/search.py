@@ -1,11 +1,14 @@
-"""Finding employees by key or by parameters."""
+"""Finding employees by key or by parameters, and anything else by SQL."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import job
+from tablewright.model import TABLES
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.joins import lookup
-from tablewright.operators.searches import SavedSearches, as_number, run_search
+from tablewright.operators.searches import SavedSearches, as_number, run_search, tables_named
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table, read_tables
 
@@ -25,7 +28,7 @@ def employees_by_name(
 ) -> DataFrame:
     """Find the employees with exactly this first and last name, through a saved search."""
     tables = read_tables(spark, input_dir, EMPLOYEES)
-    return STAFF_SEARCHES.run("by_full_name", tables, first=first_name, last=last_name)
+    return STAFF_SEARCHES.run(spark, "by_full_name", tables, first=first_name, last=last_name)
 
 
 @job
@@ -37,7 +40,7 @@ def employees_by_first_name_and_pay(
     The salary is given as text and compared as a number; other text is an error.
     """
     parameters = [first_name, job_id, as_number(salary)]
-    return run_search(BY_FIRST_NAME_AND_PAY, read_tables(spark, input_dir, EMPLOYEES), parameters)
+    return run_search(spark, BY_FIRST_NAME_AND_PAY, read_tables(spark, input_dir, EMPLOYEES), parameters)
 
 
 @job
@@ -52,3 +55,10 @@ def employee_lookup_by_key(
     found, missing = lookup(read_table(spark, input_dir, EMPLOYEES), wanted, EMPLOYEES.key, strict)
     Output(spark, output_dir).publish({"missing_keys": missing})
     return found
+
+
+@job
+def sql_search(spark: SparkSession, input_dir: str, *, query: str, parameters: Mapping | None = None) -> DataFrame:
+    """Run a Spark SQL query that names its tables in braces, with values for its named or positional parameters."""
+    specs = [TABLES[name] for name in tables_named(query)]
+    return run_search(spark, query, read_tables(spark, input_dir, *specs), parameters or {})

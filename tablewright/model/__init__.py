@@ -1 +1,10 @@
 """Declarations: the columns of each table and the rules that its rows are meant to keep."""
+
+from tablewright.model.bank import ACCOUNTS, TRANSFERS
+from tablewright.model.school import MOVIES, RATINGS, STUDENT_LINKS, STUDENTS
+from tablewright.model.staff import EMPLOYEE_CHANGES, STAFF_TABLES
+
+TABLES = {
+    spec.name: spec
+    for spec in (*STAFF_TABLES, EMPLOYEE_CHANGES, ACCOUNTS, TRANSFERS, STUDENTS, STUDENT_LINKS, MOVIES, RATINGS)
+}

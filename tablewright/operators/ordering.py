@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import materialize, store
 from tablewright.plans.skew import (
     SLICE,
     TIE_BREAKER,
@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) ->
     them. Tied rows share a range, so end ``order`` with a tie breaker if very many can tie.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    placed = store(ranged.withColumn("_place", F.monotonically_increasing_id()))
     range_index = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_index).count().collect())
     index_in_range = F.col("_place") % (1 << ROW_BITS)

@@ -6,12 +6,18 @@ are bound as values, by name (``:name``) or by position (``?``), and never becom
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal, InvalidOperation
+from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def run_search(sql: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | Sequence) -> DataFrame:
-    spark = next(iter(tables.values())).sparkSession
+def tables_named(sql: str) -> set[str]:
+    return {name for _, name, _, _ in Formatter().parse(sql) if name}
+
+
+def run_search(
+    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | Sequence
+) -> DataFrame:
     return spark.sql(sql, args=dict(parameters) if isinstance(parameters, Mapping) else list(parameters), **tables)
 
 
@@ -36,7 +42,7 @@ class SavedSearches:
         if self._sql.setdefault(name, sql) != sql:
             raise ValueError(f"Another search is already saved as {name!r}")
 
-    def run(self, name: str, tables: Mapping[str, DataFrame], /, **parameters) -> DataFrame:
+    def run(self, spark: SparkSession, name: str, tables: Mapping[str, DataFrame], /, **parameters) -> DataFrame:
         if name not in self._sql:
             raise KeyError(f"No search is saved as {name!r}; there are {sorted(self._sql)}")
-        return run_search(self._sql[name], tables, parameters)
+        return run_search(spark, self._sql[name], tables, parameters)

@@ -2,7 +2,7 @@
 
 Each run writes its tables as Parquet to a new folder and then creates one small manifest::
 
-    <output>/data/<label>-<unique>/<table>/part-*.parquet
+    <output>/data/<label>-<unique>/<table>.parquet/part-*.parquet
     <output>/editions/<label>.json
 
 An edition exists once its manifest does. A run that stops earlier leaves the previous edition as the latest,
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import scratch_folder
 from tablewright.sources import files
+from tablewright.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class Edition:
 
     def __init__(self, spark: SparkSession, folder: str, tables: dict, report: dict):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._tables = tables
         self.report = report
 
@@ -47,7 +48,7 @@ class Edition:
         return sorted(self._tables)
 
     def path(self, table: str) -> str:
-        return f"{self._folder}/{table}"
+        return table_path(self.folder, table)
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from tablewright.model.table import TableSpec
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a table lies, as a single file or as a folder of files."""
+    return f"{folder}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared types."""
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+    """Read a table with its declared types."""
+    return spark.read.schema(spec.schema).parquet(table_path(folder, spec.name))
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[str, DataFrame]:
@@ -18,7 +23,7 @@ def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[str
 
 
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """Read the same location as a stream, in which each file arrives once."""
+    """Read a table as a stream, in which each file arrives once."""
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

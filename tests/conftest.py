@@ -4,9 +4,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.model import TABLES
 from tablewright.plans.skew import TASK_ROWS_SETTING
 from tablewright.session import build_session
-from tests.support import SPECS, arrow_table
+from tests.support import arrow_table
 
 
 def pytest_addoption(parser):
@@ -55,7 +56,7 @@ def deliver(spark, tmp_path):
         for name, rows in tables.items():
             folder = tmp_path / "input" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(SPECS[name].schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(arrow_table(TABLES[name].schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
         return str(tmp_path / "input")
 
     return write

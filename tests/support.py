@@ -11,12 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.model import bank, school, staff
-from tablewright.model.table import TableSpec
-
-SPECS = {
-    spec.name: spec for model in (bank, school, staff) for spec in vars(model).values() if isinstance(spec, TableSpec)
-}
 START = datetime(2024, 3, 4)
 
 

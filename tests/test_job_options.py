@@ -9,12 +9,13 @@ from tablewright.functions.dates import today
 from tablewright.jobs.audits.constraints import make_columns_required
 from tablewright.jobs.cascades.deletes import employee_delete_restrict
 from tablewright.jobs.cascades.rekeys import job_code_rename_cascade
+from tablewright.jobs.changes.bulk import employee_bulk_delete
 from tablewright.jobs.changes.hiring import hire_employees
 from tablewright.jobs.changes.merging import compare_employee_snapshots, employee_change_flush
 from tablewright.jobs.changes.payroll import payroll_planned_raises
 from tablewright.jobs.changes.versioned import employee_versioned_merge
 from tablewright.jobs.loading.school import rating_database_refresh, social_graph_load
-from tablewright.jobs.reports.search import employees_by_first_name_and_pay, employees_by_name
+from tablewright.jobs.reports.search import employees_by_first_name_and_pay, employees_by_name, sql_search
 from tablewright.model.staff import EMPLOYEES
 from tablewright.registry import JOBS
 from tablewright.sources.output import Output
@@ -111,6 +112,14 @@ def test_search_parameters_are_only_ever_data(spark, deliver):
         employees_by_first_name_and_pay(spark, input_dir, "x", "SW_DEV", "NaN")
 
 
+def test_a_published_edition_can_be_searched_as_an_input_folder(spark, deliver, output_dir):
+    input_dir = deliver(employees=[employee(1), employee(2), employee(3)], employee_changes=[change(1, "remove", 3)])
+    employee_bulk_delete(spark, input_dir, output_dir)
+    query = "SELECT employee_id FROM {employees} WHERE employee_id > :lowest"
+    found = sql_search(spark, Output(spark, output_dir).latest().folder, query=query, parameters={"lowest": "1"})
+    assert bag(found) == bag([(2,)])
+
+
 def test_the_command_line_passes_typed_options_to_the_job(spark, deliver, output_dir, capsys):
     input_dir = deliver(employees=[employee(1, job_id="WH_PICK")])
     cli.main(["job_salary_uplift", input_dir, "--output-dir", output_dir, "--job-id", "WH_PICK", "--factor", "1.25"])
@@ -120,7 +129,11 @@ def test_the_command_line_passes_typed_options_to_the_job(spark, deliver, output
 
 def test_every_job_can_be_named_on_the_command_line():
     parser = cli.build_parser()
-    needed = {"import_employees": ["--url", "jdbc:none"], "compare_employee_snapshots": ["--newer-dir", "newer"]}
+    needed = {
+        "import_employees": ["--url", "jdbc:none"],
+        "compare_employee_snapshots": ["--newer-dir", "newer"],
+        "sql_search": ["--query", "SELECT :n", "--parameters", '{"n": 1}'],
+    }
     assert all(parser.parse_args([name, "tables", *needed.get(name, [])]).job == name for name in JOBS)
     with pytest.raises(SystemExit):
         parser.parse_args(["import_employees", "tables"])

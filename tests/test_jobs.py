@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from tablewright.jobs import equivalent_sql
+from tablewright.model import TABLES
 from tablewright.registry import JOBS
 from tablewright.sources.output import Edition, Output
-from tests.support import SPECS, bag
+from tests.support import bag
 
 JOBS_WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 ENTITY = "employee_id, first_name, last_name, email, phone_number, hire_date, job_id, salary"
@@ -49,7 +50,7 @@ def run(spark, data_dir, event_log_dir, tmp_path_factory):
 
         database = duckdb.connect()
         database.register("result", result)
-        for table in SPECS:
+        for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         database.execute("CREATE SCHEMA new")
         edition = output.latest()
