@@ -15,9 +15,14 @@ def from_cents(cents: Column) -> Column:
     return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
 
 
+def exact_ratio(total: Column, count: Column) -> Column:
+    """The double nearest to a sum of money divided by a count; null if the count is 0."""
+    return F.try_divide(total.cast("decimal(22,2)"), count).cast("double")
+
+
 def exact_mean(amount: Column) -> Column:
-    """The mean of a decimal column as a double. ``avg`` would cut it to a few decimal places first."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    """The mean of a money column. ``avg`` would cut it to a few decimal places."""
+    return exact_ratio(F.sum(amount), F.count(amount))
 
 
 def raise_refusal_band(delta: Column) -> tuple[Column, Column]:

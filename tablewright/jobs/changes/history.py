@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.money import exact_ratio
 from tablewright.jobs import job
 from tablewright.jobs.changes.log import MERGE, PERSIST, REMOVE, ROW_OPS, read_changes, read_editable_employees
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
@@ -64,4 +65,5 @@ def dirty_read_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     measures = ["headcount", "earners", "payroll"]
     totals = daily_totals(states, ["isolation"], EMPLOYEES.key, "seen_at", "change_id", measures)
-    return totals.selectExpr("isolation", "day", "headcount", "try_divide(double(payroll), earners) AS avg_salary")
+    avg_salary = exact_ratio(F.col("payroll"), F.col("earners"))
+    return totals.select("isolation", "day", "headcount", avg_salary.alias("avg_salary"))

@@ -101,7 +101,7 @@ def _examples(network: Network) -> DataFrame:
     is_test = F.pmod(F.xxhash64(F.lit("test"), *ENDS), HOLD_OUT_ONE_IN) == 0
     visible = replace(network, friends=network.friends.where(~is_hidden))
     candidates = _features(visible, _paths_avoiding_hubs(visible))
-    labelled = flag_matching(candidates, network.friends.where(is_hidden), ENDS, "label")
+    labelled = flag_matching(candidates, network.friends.where(is_hidden), ENDS, "label", unique=True)
     return labelled.select(*FEATURES, F.col("label").cast("double"), is_test.alias("is_test"))
 
 

@@ -48,7 +48,7 @@ def judge_units(
     """
     current = edits.join(table.select(*key, version), [*key, version], "left_semi")
     winners = current.groupBy(*key).agg(F.min(sequence).alias(sequence))
-    contested = materialize(flag_matching(edits, winners, sequence, "_wins"))
+    contested = materialize(flag_matching(edits, winners, sequence, "_wins", unique=True))
     judged = flag_matching(contested, contested.where("NOT _wins"), unit, "_unit_fails")
     status = first_label({"conflict": ~F.col("_wins"), "rolled_back": F.col("_unit_fails")}, "committed")
     version_after = F.when(status == "committed", F.col(version).cast("int") + 1)

@@ -17,13 +17,13 @@ def chains(rows: DataFrame, node: str, parent: str) -> DataFrame:
     Every pass doubles the distance that each node looks up, so a chain of n nodes needs about log n passes.
     """
     state = Snapshot(_first_step(rows.select(F.col(node).alias("node"), F.col(parent).alias("parent"))))
+    progress = {
+        "climbing": F.count("ancestor"),
+        "landed_on": F.count("arrivals"),
+        "relabelled": F.count_if(F.expr("arrivals IS NOT NULL AND saw_other_label")),
+    }
     while True:
-        previous, state = state, Snapshot(
-            _doubled(state.rows),
-            climbing=F.count("ancestor"),
-            landed_on=F.count("arrivals"),
-            relabelled=F.count_if(F.expr("arrivals IS NOT NULL AND saw_other_label")),
-        )
+        previous, state = state, Snapshot(_doubled(state.rows), **progress)
         previous.discard()
         # Once longer jumps land on no fewer nodes, those are exactly the nodes on loops.
         only_loops_left = state.measures["landed_on"] == previous.measures.get("landed_on")
@@ -37,7 +37,7 @@ def _first_step(rows: DataFrame) -> DataFrame:
     ``ancestor`` is the node a whole span up, or null once the chain's end is in sight. ``label`` is the lowest node
     within the span, which comes to name a loop. ``below`` counts the nodes less than a span down, itself included.
     """
-    return flag_matching(rows, rows, {"parent": "node"}, "continues").selectExpr(
+    return flag_matching(rows, rows, {"parent": "node"}, "continues", unique=True).selectExpr(
         "node",
         "IF(continues, parent, NULL) AS ancestor",
         "CASE WHEN continues THEN 'loop' WHEN parent IS NULL THEN 'top' ELSE 'broken' END AS ending",

@@ -85,7 +85,7 @@ def _replay_accounts(statements: OrderedGroups, beliefs: DataFrame | None) -> Da
         if beliefs is None:
             return entries.withColumn("was_refused", F.lit(False))
         affected = matching(entries, beliefs.where("changed"), {"iban": "to_iban"})
-        flagged = flag_matching(affected, beliefs.where("refused"), "transfer_id", "was_refused")
+        flagged = flag_matching(affected, beliefs.where("refused"), "transfer_id", "was_refused", unique=True)
         return flagged.where("needs IS NOT NULL OR NOT was_refused")
 
     uncovered = (F.lit(LOWEST_TOTAL), F.coalesce(F.col("needs") - 1, F.lit(LOWEST_TOTAL)))
