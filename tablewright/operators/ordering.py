@@ -48,6 +48,16 @@ def rank_rows(rows: DataFrame, value: str, direction: Callable[[str], Column], r
     return rows.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
 
 
+def total_before(rows: DataFrame, order: Sequence[Column | str], value: Column, total: str) -> DataFrame:
+    """Give each row the sum of a whole, non-null ``value`` over all rows before it, range by range in parallel."""
+    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = dict(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    earlier_ranges = _range_start(sums, F.col("_range")) - 1
+    in_range = F.zeroifnull(F.sum(value).over(earlier_rows(["_range"], order)))
+    by_range = ranged.repartitionById(max(sums, default=0) + 1, "_range")
+    return by_range.withColumn(total, earlier_ranges + in_range).drop("_range")
+
+
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window of a group's rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

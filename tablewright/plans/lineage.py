@@ -1,8 +1,9 @@
 """Storing intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,8 +11,9 @@ from tablewright.session import runs_in_one_process
 from tablewright.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_open_scopes: list[list[OwnFolder]] = []
+_open_scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +57,7 @@ class Snapshot:
     def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "snapshot")
-        for made in _open_scopes:
+        for made in _open_scopes.get():
             made.append(self._folder)
         observation = Observation()
         if measures:
@@ -67,13 +69,38 @@ class Snapshot:
     def discard(self) -> None:
         self._folder.discard()
 
+    def outlive_block(self) -> None:
+        """Exempt this snapshot from the innermost ``temporary_snapshots`` block. Those around that still apply."""
+        _open_scopes.get()[-1].remove(self._folder)
+
 
 @contextmanager
 def temporary_snapshots() -> Iterator[None]:
-    """Discard all snapshots that any thread makes within the block. Use or save job results before it ends."""
-    _open_scopes.append([])
+    """Discard the snapshots made within the block, but not those of other threads. Use results before it ends."""
+    made: list[OwnFolder] = []
+    outer = _open_scopes.set((*_open_scopes.get(), made))
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        _open_scopes.reset(outer)
+        for folder in made:
             folder.discard()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, so that a chain of steps needs the disk of one."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps that store intermediate tables, store what they return, and free everything else that they made."""
+    with releasing_shuffles(spark), temporary_snapshots():
+        outcome = Snapshot(steps())
+        outcome.outlive_block()
+    return outcome.rows

@@ -38,8 +38,15 @@ def spark(tmp_path_factory, event_log_dir):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, data_root) -> str:
+    return str(data_root / request.config.getoption("--tables"))
 
 
 @pytest.fixture
