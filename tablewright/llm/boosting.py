@@ -47,7 +47,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """``trees`` of ``depth`` levels over ``bins`` quantiles of each feature. ``l2`` and ``min_gain`` curb overfitting."""
+    """``trees`` of ``depth`` levels over ``bins`` quantiles of each feature, regularised by ``l2`` and ``min_gain``."""
 
     trees: int = 8
     depth: int = 3

@@ -84,7 +84,8 @@ class BpeTokenizer:
         bounds = offsets([len(packed) // ID_BYTES for packed in token_ids])
         unknown = np.flatnonzero(ids >= len(self._spellings))
         spelled = self._spellings.take(np.delete(ids, unknown))
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), spelled), self._joiner)
+        by_text = pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), spelled)
+        texts = pc.binary_join(by_text, self._joiner)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _encode_chunks(self, texts: pa.Array) -> pa.ListArray:
@@ -225,7 +226,8 @@ def _split_pattern(spec: Mapping) -> str:
     if plain and to_bytes["use_regex"] and not splits and not steps:
         return WITH_SPACES
     keep_matches = {"type": "Split", "pattern": {"Regex": WITHOUT_SPACES}, "behavior": "Removed", "invert": True}
-    word_steps = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+    single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    word_steps = ({"type": "NFC"}, {"type": "Lowercase"}, single_spaces)
     if plain and not to_bytes["use_regex"] and splits == [keep_matches] and all(step in word_steps for step in steps):
         return WITHOUT_SPACES
     raise ValueError("Only byte-level BPE vocabularies, with white space kept or with word ends marked, are supported")

@@ -22,7 +22,7 @@ def text_digest() -> Column:
 
 def document_key() -> Column:
     """A key for finding a row again, even if its id is null or repeated. Unlike the text's, it spreads copies out."""
-    return digest(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+    return digest(F.concat_ws("", F.col("doc_id").cast("string"), F.lit(":"), "text"))
 
 
 def attach(texts: DataFrame, notes: DataFrame, key: str, how: str = "inner") -> DataFrame:

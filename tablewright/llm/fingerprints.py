@@ -55,7 +55,8 @@ class OrderMinHash:
         kmers = rolling_hashes(symbols, self.kmer)
         numbered = _number_occurrences(kmers)
         step = max(CELLS // len(kmers), 1)
-        selected = [self._minimal_places(factors[at : at + step, None] * numbered) for at in range(0, self.values, step)]
+        orders = (factors[at : at + step, None] * numbered for at in range(0, self.values, step))
+        selected = list(map(self._minimal_places, orders))
         signature = factors.astype(np.uint64)
         for places in np.sort(np.concatenate(selected), axis=1).T:
             signature = mix(signature + kmers[places])

@@ -121,7 +121,8 @@ class JaccardJoin:
         fields = "n_shingles bigint, digest binary, shingles array<bigint>, needed int"
         summary = map_texts(F.col("text"), partial(_summarize, width=self.width, threshold=self._share), fields)
         summarized = docs.select("doc_id", document_key().alias("key"), summary.alias("summary"))
-        rows = Snapshot(summarized.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "key", "summary.*"))
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        rows = Snapshot(summarized.select(row_id, "doc_id", "key", "summary.*"))
 
         classes = store(rows.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("set_id")))
         in_classes = rows.rows.join(classes, "digest", "left").withColumn("set_id", F.coalesce("set_id", "row_id"))
@@ -135,7 +136,8 @@ class JaccardJoin:
         sets = store(texts.select("set_id", shingle_set(F.col("text"), self.width).alias("shingles")))
         share = self._share
         needed = F.expr(f"int((size(shingles) * {share.numerator}L + {share.denominator - 1}) div {share.denominator})")
-        blocks = _blocks_of_sets(spread(sets, "set_id").withColumns({"needed": needed, "n_shingles": F.size("shingles")}))
+        sized = spread(sets, "set_id").withColumns({"needed": needed, "n_shingles": F.size("shingles")})
+        blocks = _blocks_of_sets(sized)
         return documents, sets, store(blocks.select("set_id", "n_shingles", F.explode("blocks").alias("block")))
 
     def _tile(self, members: DataFrame) -> DataFrame:
@@ -173,7 +175,8 @@ def _summarize(texts: list[bytes], width: int, threshold: Fraction) -> pa.Array:
     """Each set's size and digest, its lowest ``shingles``, and how many of those are ``needed`` in a partner's.
 
     A partner lacks at most ``size - least_overlap`` of a set's shingles. So the lowest that many and ``n`` more hold
-    the first ``n`` common ones. ``n`` is ``SCREEN_SHARE`` of the size, and a partner's size is ``least_overlap`` or more.
+    the first ``n`` common ones. ``n`` is ``SCREEN_SHARE`` of the size, and a partner's size is at least
+    ``least_overlap``.
     """
 
     def share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
@@ -193,7 +196,7 @@ def _summarize(texts: list[bytes], width: int, threshold: Fraction) -> pa.Array:
 
 
 def _blocks_of_sets(sets: DataFrame) -> DataFrame:
-    """The sets that may share ``needed`` of their ``shingles`` with another, and the ``blocks`` in which they would meet.
+    """The sets that may share ``needed`` of their ``shingles`` with another, and the ``blocks`` where they would meet.
 
     With all shingles ordered from rare to frequent, two such sets have their first common one before the last
     ``needed - 1`` of either. Those last ones, where the boilerplate is, bring no sets together. The block of any other
@@ -212,20 +215,20 @@ def _blocks_of_sets(sets: DataFrame) -> DataFrame:
 
 def _neighbouring_tiles(tiled: DataFrame) -> DataFrame:
     """Seats in the tasks in which each tile is probed by itself and by the next, the last by the first."""
-    own = tiled.where("sets > 1").select("block", "set_id", F.col("tile").alias("stored_tile"), F.lit(True).alias("is_stored"))
-    previous = tiled.where("tiles > 1").select("block", "set_id", F.pmod(F.col("tile") - 1, "tiles"), F.lit(False))
+    own = tiled.where("sets > 1").selectExpr("block", "set_id", "tile AS stored_tile", "true AS is_stored")
+    previous = tiled.where("tiles > 1").selectExpr("block", "set_id", "pmod(tile - 1, tiles)", "false")
     return own.union(previous).withColumns({"probe_tile": F.col("stored_tile"), "is_probe": F.lit(True)})
 
 
 def _all_tile_pairs(stored: DataFrame, probing: DataFrame) -> DataFrame:
     """Seats in the tasks in which each tile of ``stored`` is probed by each tile that ``probing`` has in its block."""
 
-    def seats(own: DataFrame, others: DataFrame, own_tile: str, other_tile: str) -> DataFrame:
-        other_tiles = others.select("block", F.col("tile").alias(other_tile)).distinct()
-        seated = own.select("block", "set_id", F.col("tile").alias(own_tile)).join(other_tiles, "block")
-        return seated.withColumns({"is_stored": F.lit(own_tile == "stored_tile"), "is_probe": F.lit(own_tile == "probe_tile")})
+    def seats(own: DataFrame, role: str, others: DataFrame, other_role: str) -> DataFrame:
+        other_tiles = others.select("block", F.col("tile").alias(f"{other_role}_tile")).distinct()
+        seated = own.select("block", "set_id", F.col("tile").alias(f"{role}_tile")).join(other_tiles, "block")
+        return seated.withColumns({f"is_{role}": F.lit(True), f"is_{other_role}": F.lit(False)})
 
-    return seats(stored, probing, "stored_tile", "probe_tile").unionByName(seats(probing, stored, "probe_tile", "stored_tile"))
+    return seats(stored, "stored", probing, "probe").unionByName(seats(probing, "probe", stored, "stored"))
 
 
 def _outside_largest_group(members: DataFrame) -> DataFrame:
@@ -240,7 +243,7 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _links_in_task(seats: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """The links between a task's stored sets and its probes; with ``spanning``, only those that connect something new."""
+    """The links between a task's stored sets and its probes; with ``spanning``, only those that join two groups."""
     sets, set_ids = unnest(seats["shingles"]), seats["set_id"].to_numpy()
     stored, probes = (np.flatnonzero(seats[role].to_numpy()) for role in ("is_stored", "is_probe"))
     groups, links = set_ids.copy(), {"from_id": [], "to_id": [], "similarity": []}

@@ -74,7 +74,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPL
     slip = F.when(F.col("min_score") < 1, F.col("template_words") / WORDS_PER_SLIP).otherwise(0)
     opens_band = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > slip, F.lit(True))
     banded = votes.withColumn("band", F.count_if(opens_band).over(in_order))
-    bands = banded.groupBy(*document, *template, "band").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    merged_hits = F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
+    bands = banded.groupBy(*document, *template, "band").agg(merged_hits)
 
     aligned = bands.withColumn("chain", _align(F.col("hits")))
     score = F.try_divide("chain.matched", F.greatest("template_words", F.col("chain.end") - F.col("chain.start")))
@@ -117,7 +118,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram: in
     rows = []
     for index, template in enumerate(templates):
         words = template.words
-        about = {"template": index, "label": template.label, "template_words": len(words), "min_score": template.min_score}
+        about = dict(template=index, label=template.label, template_words=len(words), min_score=template.min_score)
         places = range(max(len(words) - gram, 0) + 1) if words else ()
         rows += [about | {"at": at, "expected": " ".join(words[at : at + gram])} for at in places]
     schema = f"array<struct<{GRAM_FIELDS}>>"

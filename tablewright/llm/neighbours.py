@@ -83,7 +83,8 @@ class CurveSearch:
         truth = _best(points.where(F.col("role") == ROW).mapInArrow(scan, FOUND), self.k)
         origins = places.where(F.col("role") == TRIAL).selectExpr("vec_id AS query_id", "curve", "position AS origin")
         # The trials are bounded in number, and each has k true neighbours on each curve.
-        pairs = places.where(F.col("role") == ROW).join(F.broadcast(truth.join(origins, "query_id")), ["vec_id", "curve"])
+        sought = F.broadcast(truth.join(origins, "query_id"))
+        pairs = places.where(F.col("role") == ROW).join(sought, ["vec_id", "curve"])
         needed = F.min(F.expr("greatest(position - origin + 1, origin - position)")).alias("needed")
         reaches = pairs.groupBy("query_id", "vec_id").agg(needed).toArrow()["needed"].to_numpy()
         return max(int(np.quantile(reaches, self.recall, method="higher")) if len(reaches) else 0, 2 * self.k)
@@ -101,7 +102,8 @@ class CurveSearch:
         residents = places.where(F.col("role") == ROW).withColumn("segment", segment_at(position))
         all_turns, one_turn = F.sequence(F.lit(0), F.col("turns") - 1), F.array(F.pmod(F.xxhash64("point"), "turns"))
         turn = F.explode(F.when(F.col("role") == ROW, all_turns).otherwise(one_turn)).alias("turn")
-        return residents.union(visits).join(turns, ["curve", "segment"]).select("point", "curve", "segment", "position", turn)
+        in_visited_segments = residents.union(visits).join(turns, ["curve", "segment"])
+        return in_visited_segments.select("point", "curve", "segment", "position", turn)
 
 
 def _usable(vectors: DataFrame, role: int) -> DataFrame:
@@ -123,7 +125,8 @@ def _place_on_curves(points: DataFrame, curves: ShiftedCurves, row_count: int) -
 
     keys = F.posexplode(F.arrow_udf(keys_of, "array<bigint>")("embedding")).alias("curve", "key")
     keyed = store(points.select("point", "role", "vec_id", keys))
-    ordered = total_before(keyed, ["curve", "key", "role", "vec_id", "point"], (F.col("role") == ROW).cast("int"), "before")
+    is_indexed = (F.col("role") == ROW).cast("int")
+    ordered = total_before(keyed, ["curve", "key", "role", "vec_id", "point"], is_indexed, "before")
     position = F.col("before") - F.col("curve").cast("bigint") * row_count
     return ordered.select("point", "role", "vec_id", "curve", position.alias("position"))
 
@@ -140,12 +143,16 @@ def _scan_windows(task: pa.Table, reach: int, k: int, dimensions: int) -> pa.Tab
     return _rerank(queries, rows, windows, k, dimensions)
 
 
-def _scan_all(queries: pa.Table, k: int, dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_all(
+    queries: pa.Table, k: int, dimensions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         yield from _rerank(queries, rows, np.tile([0, len(rows)], (len(queries), 1)), k, dimensions).to_batches()
 
 
-def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, windows: np.ndarray, k: int, dimensions: int) -> pa.Table:
+def _rerank(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, windows: np.ndarray, k: int, dimensions: int
+) -> pa.Table:
     """The ``k`` nearest in each query's range of rows. A matrix product shortlists them, with room for its rounding."""
     origins, vectors = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
@@ -167,5 +174,6 @@ def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, windows: np.ndar
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    is_given = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
     return matrix

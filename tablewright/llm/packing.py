@@ -62,9 +62,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 50_000
     pieces of equal length are interchangeable, and an empty table stays empty. A length that is null or outside 1 to
     ``capacity`` is refused.
     """
-    fits = F.col("length").between(1, capacity)
-    numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"), fits.alias("fits"))
-    stored = Snapshot(numbered, pieces=F.count("*"), fitting=F.count_if("fits"))
+    fits = F.col("row.length").between(1, capacity)
+    numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"))
+    stored = Snapshot(numbered, pieces=F.count("*"), fitting=F.count_if(fits))
     if stored.measures["fitting"] < stored.measures["pieces"]:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
 

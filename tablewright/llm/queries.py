@@ -124,7 +124,8 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page. The model learns from the URLs that a rule or an unwanted host word labels."""
     pages = read_corpus_table(spark, input_dir, "pages")
     unwanted = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    labelled = with_rule(pages, URL_RULES).withColumn("label", (unwanted | (F.col("rule_verdict") == BLOCK)).cast("int"))
+    label = (unwanted | (F.col("rule_verdict") == BLOCK)).cast("int")
+    labelled = with_rule(pages, URL_RULES).withColumn("label", label)
     return judge_urls(pages, URL_RULES, UrlModel.train(labelled))
 
 
@@ -150,7 +151,9 @@ def _training_labels(spark: SparkSession, input_dir: str, label: str, folds: tup
     return labels.where(~_held_out(folds)).select("doc_id", F.col(label).alias("label"))
 
 
-def _scores(spark: SparkSession, input_dir: str, model: QualityModel | ToxicityModel, folds: tuple[int, int]) -> DataFrame:
+def _scores(
+    spark: SparkSession, input_dir: str, model: QualityModel | ToxicityModel, folds: tuple[int, int]
+) -> DataFrame:
     docs = read_corpus_table(spark, input_dir, "documents")
     scored = docs.select("doc_id", _held_out(folds).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))

@@ -32,6 +32,8 @@ LIGHT_SHARE = 0.25
 # Splitting prefixes with fewer suffixes than this would cost more than it evens out.
 SMALLEST_HEAVY_PREFIX = 5_000
 
+LEAVES = "text_id bigint, starts array<int>"
+
 
 def repeated_spans(docs: DataFrame, window: int = 35, group_suffixes: int = 300_000) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (in words from 0, end excluded) of each maximal stretch of repeated windows.
@@ -41,7 +43,8 @@ def repeated_spans(docs: DataFrame, window: int = 35, group_suffixes: int = 300_
     its id, so repeated rows repeat each other. A task holds about ``group_suffixes`` suffixes at a time.
     """
     spans = store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_suffixes))
-    return docs.select("doc_id", text_digest().alias("digest")).join(spans, "digest").select("doc_id", F.inline("spans"))
+    with_spans = docs.select("doc_id", text_digest().alias("digest")).join(spans, "digest")
+    return with_spans.select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(
@@ -60,10 +63,10 @@ def remove_repeats(
 
     text = F.col("document.text")
     outcome = F.arrow_udf(cut, "n_words bigint, n_removed bigint, kept binary")(utf8(text), "spans")
-    marked = attach(docs.select(F.struct("*").alias("document"), text_digest().alias("digest")), spans, "digest", "left")
-    return marked.select("document", outcome.alias("cut")).select(
-        "document", "cut.n_words", "cut.n_removed", F.coalesce(F.col("cut.kept").cast("string"), text).alias("kept_text")
-    )
+    keyed = docs.select(F.struct("*").alias("document"), text_digest().alias("digest"))
+    marked = attach(keyed, spans, "digest", "left").select("document", outcome.alias("cut"))
+    kept_text = F.coalesce(F.col("cut.kept").cast("string"), text).alias("kept_text")
+    return marked.select("document", "cut.n_words", "cut.n_removed", kept_text)
 
 
 def _spans_by_text(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
@@ -92,7 +95,8 @@ def _spans_by_text(docs: DataFrame, window: int, group_suffixes: int) -> DataFra
 
     whole_text = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
     spans = F.when(F.col("copies") > 1, whole_text).otherwise(_chain(F.col("starts"), window))
-    return texts.join(starts, "text_id", "left").where("copies > 1 OR starts IS NOT NULL").select("digest", spans.alias("spans"))
+    with_repeats = texts.join(starts, "text_id", "left").where("copies > 1 OR starts IS NOT NULL")
+    return with_repeats.select("digest", spans.alias("spans"))
 
 
 def _anchor_runs(texts: list[bytes], window: int) -> pa.Array:
@@ -145,12 +149,13 @@ def _spell_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             places = words.bounds[owners] + starts
             letters = np.lib.stride_tricks.sliding_window_view(hashes.astype(np.uint8), window)[places]
             seals = rolling_hashes(hashes, window)[places, None].view(np.uint8)
-            paths = pa.py_buffer(np.hstack([letters, seals]).ravel())
+            spelled = pa.py_buffer(np.hstack([letters, seals]).ravel())
+            paths = pa.Array.from_buffers(pa.binary(window + SEAL_BYTES), len(places), [None, spelled])
             yield pa.record_batch(
                 {
                     "text_id": texts["text_id"].take(owners),
                     "start": starts.astype(np.int32),
-                    "path": pa.Array.from_buffers(pa.binary(window + SEAL_BYTES), len(places), [None, paths]).cast("binary"),
+                    "path": paths.cast("binary"),
                 }
             )
 
@@ -169,7 +174,7 @@ def _deep_leaves(suffixes: DataFrame, size: int, path_length: int, group_suffixe
         F.pmod(group, F.lit(groups)).cast("int").alias("group"), "text_id", "start", "path", is_heavy.alias("is_heavy")
     )
     by_group = grouped.repartitionById(min(groups, shuffle_partitions(spark)), "group").groupBy("group")
-    return by_group.applyInArrow(lambda rows: _leaves_under_deep_nodes(rows, path_length), "text_id bigint, starts array<int>")
+    return by_group.applyInArrow(lambda rows: _leaves_under_deep_nodes(rows, path_length), LEAVES)
 
 
 def _with_light_prefix(suffixes: DataFrame, path_length: int, light: float) -> DataFrame:
@@ -217,7 +222,7 @@ def _chain(starts: Column, window: int) -> Column:
     """The spans that windows at these sorted starts cover together."""
     opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(starts, index - 1) + window, F.lit(True)))
     closing = F.filter(starts, lambda start, index: F.coalesce(F.get(starts, index + 1) > start + window, F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
+    return F.arrays_zip(opening.alias("start"), F.transform(closing, lambda start: start + window).alias("end"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array, keep_layout: bool) -> pa.Array:
@@ -237,5 +242,5 @@ def _cut(texts: pa.Array, spans: pa.Array, keep_layout: bool) -> pa.Array:
             kept_texts.append(kept if own_spans else None)
         else:
             kept_texts.append(b" ".join(kept.split()))
-    fields = {"n_words": words.counts, "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept_texts, pa.binary())}
-    return pa.record_batch(fields).to_struct_array()
+    fields = [words.counts, pa.array(removed, pa.int64()), pa.array(kept_texts, pa.binary())]
+    return pa.StructArray.from_arrays(fields, ["n_words", "n_removed", "kept"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache
 
@@ -67,7 +67,8 @@ class ToxicityModel:
         """Only an insult or a word of violence can lead to an attack, so lines without any are not walked."""
         lexicon = {term: (Symbol.INSULT, weight) for term, weight in self.insults.items()}
         lexicon |= {word: (symbol, 1.0) for symbol, words in self.words.items() for word in words.split()}
-        triggers = [term.rstrip(STEM_MARK) for term, (part, _) in lexicon.items() if part in (Symbol.INSULT, Symbol.VIOLENCE)]
+        leads_to_attack = (Symbol.INSULT, Symbol.VIOLENCE)
+        triggers = [term.rstrip(STEM_MARK) for term, (symbol, _) in lexicon.items() if symbol in leads_to_attack]
 
         @cache
         def look_up(token: str) -> tuple[Symbol, float]:
@@ -86,7 +87,7 @@ class ToxicityModel:
                 found[owners[line]].append((shift + start, shift + end, weight))
         return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight": pa.float64()})))
 
-    def _match_line(self, line: str, look_up) -> Iterator[tuple[int, int, float]]:
+    def _match_line(self, line: str, look_up: Callable[[str], tuple]) -> Iterator[tuple[int, int, float]]:
         tokens = list(TOKEN.finditer(line))
         entries = [look_up(token[0]) for token in tokens]
         first, total = 0, 0.0

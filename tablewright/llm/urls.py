@@ -73,7 +73,8 @@ class UrlModel:
         Suffix statistics cover all rows. The trees are fitted on the ``max_examples`` distinct ones that hash lowest.
         """
         known = labelled.where(F.col("label").isin(0, 1)).select("url", F.col("label").cast("int").alias("label"))
-        suffix_rows = known.select("label", F.posexplode(F.array(*map(_suffix, SUFFIX_LABELS))).alias("level", "suffix"))
+        each_suffix = F.posexplode(F.array(*map(_suffix, SUFFIX_LABELS))).alias("level", "suffix")
+        suffix_rows = known.select("label", each_suffix)
         counts = suffix_rows.groupBy("level", "suffix").agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
         suffixes = Snapshot(counts, urls=F.sum("urls"), blocked=F.sum("blocked"))
         share = ((suffixes.measures["blocked"] or 0) + 1) / ((suffixes.measures["urls"] or 0) + 2)
@@ -87,7 +88,8 @@ class UrlModel:
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` of each row's ``url``: the probability that it should be blocked."""
         packed = rows.select(F.struct("*").alias("row"), "url")
-        scored = _with_features(packed, self.suffixes, self.blocked_share).withColumn("score", self.forest.probability())
+        featured = _with_features(packed, self.suffixes, self.blocked_share)
+        scored = featured.withColumn("score", self.forest.probability())
         return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
 
 

@@ -11,7 +11,8 @@ from tablewright.llm.bpe import BpeTokenizer, token_count
 from tests.llm.texts import odd_rows, prose, with_clashing_columns
 from tests.support import bag
 
-FRAGMENTS = [*"ab e'stdm \n\t\r.,!1²٣é\u0301Σİß\u00a0\u3000\u0085\x1c\x00漢\U0001f600", "'ll", "'re", "  ", "<|endoftext|>"]
+CHARACTERS = "ab e'stdm \n\t\r.,!1²٣é́Σİß 　\u0085\x1c\x00漢\U0001f600"
+FRAGMENTS = [*CHARACTERS, "'ll", "'re", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -8,7 +8,8 @@ from tests.llm.texts import edited, odd_rows, prose, with_clashing_columns
 
 
 def likenesses(frame, signer: OrderMinHash, pairs: list[tuple]) -> list[float]:
-    signed = frame("one string, other string", pairs).select(*(signer.fingerprint(F.col(side)).alias(side) for side in ("one", "other")))
+    fingerprints = {side: signer.fingerprint(F.col(side)) for side in ("one", "other")}
+    signed = frame("one string, other string", pairs).withColumns(fingerprints)
     return [row[0] for row in signed.select(signer.likeness(F.col("one"), F.col("other"))).collect()]
 
 
@@ -43,7 +44,8 @@ def test_likeness_falls_with_the_number_of_edits(frame):
 
 def test_reordering_and_repeating_show_although_the_kmers_stay(frame):
     first, second = " ".join(prose(1, 300)), " ".join(prose(2, 300)).upper()
-    swapped, tripled = likenesses(frame, OrderMinHash(values=256), [(first + second, second + first), (first, first * 3)])
+    pairs = [(first + second, second + first), (first, first * 3)]
+    swapped, tripled = likenesses(frame, OrderMinHash(values=256), pairs)
     assert swapped == pytest.approx(1 / 2, abs=0.12) and tripled < 0.25
 
 

@@ -29,7 +29,7 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     for one, other in combinations(range(len(rows)), 2):
         if groups[one] != groups[other] and similarity(sets[one], sets[other]) >= Fraction(str(join.threshold)):
             groups = [groups[one] if group == groups[other] else group for group in groups]
-    ids = [[doc_id for (doc_id, _), own in zip(rows, groups) if own == group and doc_id is not None] for group in groups]
+    ids = [{doc_id for (doc_id, _), own in zip(rows, groups) if own == group} - {None} for group in groups]
     return [(doc_id, len(own), min(reached, default=None)) for (doc_id, _), own, reached in zip(rows, sets, ids)]
 
 
@@ -46,7 +46,7 @@ def near_copies(count: int, most_edits: int) -> list[tuple]:
 @given(SETS, SETS, st.fractions(Fraction(1, 10), 1, max_denominator=12))
 def test_the_trie_finds_exactly_the_similar_pairs(stored, probes, threshold):
     arrays = ([np.array(sorted(elements)) for elements in side] for side in (stored, probes))
-    found = [(one, *partner) for one, others, overlaps in trie_join(*arrays, threshold) for partner in zip(others, overlaps)]
+    found = [(one, *partner) for one, *partners in trie_join(*arrays, threshold) for partner in zip(*partners)]
     pairs = ((one, a, other, b) for one, a in enumerate(stored) for other, b in enumerate(probes))
     assert sorted(found) == [(one, other, len(a & b)) for one, a, other, b in pairs if similarity(a, b) >= threshold]
 

@@ -14,13 +14,15 @@ def name_places(text: str | None) -> tuple[int, tuple]:
     """The number of words, and the start and label of each license name, by looking at every place."""
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").encode().lower().decode())
     places = ((at, name, label) for at in range(len(words)) for name, label in NAMES.items())
-    return len(words), tuple((at, label) for at, name, label in places if words[at : at + len(name.split())] == name.split())
+    found = ((at, label) for at, name, label in places if words[at : at + len(name.split())] == name.split())
+    return len(words), tuple(found)
 
 
 def test_names_and_odd_rows_match_brute_force(corpus):
     rng = random.Random(1)
     words = ["MIT", "mit", "License", "license", "Apache", "General Public", "public", "licenses", "émit", "MİT"]
-    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "_", ".\n", "\u00a0"]) for _ in range(n % 25)) for n in range(300)]
+    gaps = [" ", "-", "_", ".\n", " "]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(number % 25)) for number in range(300)]
     rows = [*enumerate(texts), (400, "mit license " * 4), (401, "x " * 100_000 + "MIT license"), *odd_rows()]
     found = scan_licenses(with_clashing_columns(corpus(rows)), NAME_TEMPLATES).collect()
     summary = [(row.doc_id, row.n_words, tuple((span.first_word, span.label) for span in row.spans)) for row in found]
@@ -37,7 +39,7 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(corpus):
         [word for third in reversed(thirds) for word in third],
     ]
     found = scan_licenses(corpus([(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])).collect()
-    spans = {row.doc_id: [(span.first_word, span.last_word, span.label, span.score) for span in row.spans] for row in found}
+    spans = {row.doc_id: [(*span[:2], span.label, span.score) for span in row.spans] for row in found}
     size = len(notice)
     assert spans == {
         0: [(7, 6 + size, "mit-notice", 1), (14 + size, 13 + 2 * size, "mit-notice", 1)],

@@ -52,8 +52,9 @@ def test_recall_against_brute_force(frame, monkeypatch, shape, widest_reach):
 
 
 def test_unusable_vectors_ties_and_repeated_rows(frame):
-    unusable = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [1, np.nan]), (15, [-np.inf, 1]), (None, [1, 1])]
-    rows = with_clashing_columns(frame(VECTORS, [(0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [2, 1]), (1, [1]), (4, [4, 5]), *unusable]))
+    unusable = [*enumerate([None, [], [0, 0], [1, None], [1, np.nan], [-np.inf, 1]], start=10), (None, [1, 1])]
+    usable = [(0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [2, 1]), (1, [1]), (4, [4, 5])]
+    rows = with_clashing_columns(frame(VECTORS, usable + unusable))
     found = CurveSearch().nearest(rows, rows.where("vec_id = 0 OR vec_id >= 10 OR vec_id IS NULL"))
     assert bag(found) == bag([(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (0, 4, 4, 5.0)])
 

@@ -35,9 +35,9 @@ def sequences_of(rows, capacity: int) -> dict[int, list]:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.integers(1, 31).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top), min_size=1, max_size=7))))
-def test_the_bound_never_exceeds_the_best_packing(case):
-    capacity, lengths = case
+@given(st.integers(1, 31), st.lists(st.integers(0, 30), min_size=1, max_size=7))
+def test_the_bound_never_exceeds_the_best_packing(capacity, draws):
+    lengths = [1 + draw % capacity for draw in draws]
     assert -(-sum(lengths) // capacity) <= lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity)
 
 

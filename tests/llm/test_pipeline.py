@@ -32,7 +32,8 @@ def input_dir(corpus, frame, tmp_path, tokenizer_dir) -> str:
 
 def test_the_packed_tokens_are_the_clean_texts_once_without_repeats(spark, input_dir):
     decode = load_tokenizer("byte_bpe_50k.json").decode
-    packed = corpus_pipeline.run(spark, input_dir).select("doc_id", decode(F.expr("substring(token_ids, 1, 4 * int(length) - 4)")))
+    without_end_id = F.expr("substring(token_ids, 1, 4 * int(length) - 4)")
+    packed = corpus_pipeline.run(spark, input_dir).select("doc_id", decode(without_end_id))
     clean = {doc_id: text for doc_id, text in ORDINARY.items() if doc_id % 4 and doc_id % 10 != 1}
     cut = {500: PLANTED[500], 503: f"{made_up_text(7_003)}\nThe end.", 504: made_up_text(7_005)}
     assert bag(packed) == bag((clean | cut).items())
@@ -50,7 +51,8 @@ def test_stage_takes_odd_rows_and_returns_their_columns(spark, corpus, input_dir
 
 
 def test_cutting_corrects_the_character_count(spark, input_dir):
-    result = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{input_dir}/documents.parquet"), input_dir)
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    result = corpus_pipeline.cut_repeated_passages(spark, docs, input_dir)
     assert all(row.n_chars == len(row.text) for row in result.collect())
 
 

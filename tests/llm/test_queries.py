@@ -30,7 +30,7 @@ def test_query_returns_the_rows_of_its_sql(spark, data_dir, query):
     assert bag(result) == bag(expected.fetchall())
 
 
-def test_packed_pieces_hold_the_ids_of_the_library_in_nearly_the_fewest_sequences(spark, data_dir, tokenizer_dir, texts):
+def test_packed_pieces_hold_the_ids_of_the_library_in_few_sequences(spark, data_dir, tokenizer_dir, texts):
     library = tokenizers.Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     ids = {doc_id: library_round_trip(library, text)[0] + bytes(4) for doc_id, text in texts.items()}
     rows = queries.packed_pieces(spark, data_dir).collect()
@@ -60,7 +60,8 @@ def test_license_findings_hold_every_base_place(spark, data_dir, texts):
     for row in rows:
         n_words, places = name_places(texts[row.doc_id])
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
 
 
@@ -72,7 +73,8 @@ def test_url_verdicts_follow_the_rules_where_one_fits(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query, label, parts, held_part", [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)]
+    "query, label, parts, held_part",
+    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)],
 )
 def test_classifiers_are_accurate_on_held_out_documents(spark, data_root, query, label, parts, held_part):
     folder = str(data_root / "sf0.1")
@@ -80,4 +82,5 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, data_root, query,
     rows = query(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % parts == held_part) for row in rows)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and labels.get(row.doc_id) == value]) >= 0.93
+        of_this_label = [row for row in rows if row.held_out and labels.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in of_this_label]) >= 0.93

@@ -53,7 +53,8 @@ def test_tiny_groups_and_a_passage_in_a_third_of_the_texts_match_brute_force(cor
 def test_prefixes_grow_only_where_they_are_heavy(frame):
     paths = [b"aaaa"] * 5 + [b"aabc", b"aabd", b"acxx", b"bxxx", b"byyy"]
     prefixed = _with_light_prefix(frame("path binary", [(path,) for path in paths]), path_length=4, light=2)
-    assert bag(prefixed.select("prefix")) == bag((prefix,) for prefix in [None] * 5 + [b"aabc", b"aabd", b"ac", b"b", b"b"])
+    expected = [None] * 5 + [b"aabc", b"aabd", b"ac", b"b", b"b"]
+    assert bag(prefixed.select("path", "prefix")) == bag(zip(paths, expected))
 
 
 def test_spans_are_maximal_and_the_layout_around_them_is_kept(corpus):

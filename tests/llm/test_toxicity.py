@@ -29,7 +29,8 @@ CLAUSE_WEIGHTS = {
 
 def test_clauses_are_weighed_by_target_negation_and_reported_speech(corpus):
     model, text = ToxicityModel(), F.col("text")
-    rows = corpus(list(enumerate(CLAUSE_WEIGHTS))).select(text, model.clauses(text)["weight"], model.score(text)).collect()
+    docs = corpus(list(enumerate(CLAUSE_WEIGHTS)))
+    rows = docs.select(text, model.clauses(text)["weight"], model.score(text)).collect()
     assert {text: pytest.approx(weights) for text, weights, _ in rows} == CLAUSE_WEIGHTS
     assert all((score >= 0.3) == (sum(weights) >= 1) for _, weights, score in rows)
 

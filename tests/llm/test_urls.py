@@ -12,7 +12,12 @@ from tests.llm.texts import with_clashing_columns
 from tests.support import bag
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, label int"
-RULES = (Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/en/1"), Rule(ALLOW, "com", "/de/"), Rule(BLOCK, "com", "/de/"))
+RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/de/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 PARTS_AND_RULE = {
     "https://WWW.Example.ORG/en/12?x=/#y": ("www.example.org", "/en/12", "example.org/en/1", BLOCK),
@@ -32,7 +37,7 @@ PARTS_AND_RULE = {
 def made_up_url(number: int) -> tuple[str, int]:
     """Unwanted are one suffix, many parameters, and long runs of digits."""
     rng = random.Random(number)
-    suffix, parameters, digits = rng.choice(["com", "org", "net", "biz"]), rng.choice([0, 0, 1, 2, 6]), rng.choice([1, 2, 3, 25])
+    suffix, parameters, digits = map(rng.choice, (["com", "org", "net", "biz"], [0, 0, 1, 2, 6], [1, 2, 3, 25]))
     query = "&".join(f"p={rng.choice('abc')}" for _ in range(parameters))
     url = f"https://{'w' * rng.randint(3, 30)}.{suffix}/{'a/' * rng.randint(0, 3)}{rng.randrange(10**digits)}?{query}"
     return url, int(suffix == "biz" or parameters > 3 or digits > 10)
@@ -60,7 +65,8 @@ def test_one_stump_takes_the_newton_step(frame):
 def test_held_out_urls_are_judged_by_the_trees_without_python(frame):
     model = UrlModel.train(frame(LABELLED, [*map(made_up_url, range(1_500)), (None, 0), ("http://a.biz", None)]))
     held_out = {number: made_up_url(number) for number in range(2_000, 2_500)}
-    judged = judge_urls(frame(PAGES, [(number, url) for number, (url, _) in held_out.items()]), [], model, block_from=0.5)
+    pages = frame(PAGES, [(number, url) for number, (url, _) in held_out.items()])
+    judged = judge_urls(pages, [], model, block_from=0.5)
     assert sum((row.verdict == BLOCK) == held_out[row.page_id][1] for row in judged.collect()) >= 490
     assert not re.search("Python|Pandas|Arrow", judged._jdf.queryExecution().executedPlan().toString())
 
