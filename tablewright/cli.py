@@ -17,7 +17,14 @@ from tablewright.session import build_session
 
 PASSWORD_VARIABLE = "TABLEWRIGHT_DATABASE_PASSWORD"
 
-TEXT_TO_VALUE = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat, Mapping: json.loads}
+TEXT_TO_VALUE = {
+    str: str,
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    Mapping: json.loads,
+    Sequence: lambda text: text.split(","),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("input_dir", help="the folder that holds the <table>.parquet inputs")
+        command.add_argument("input_dir", nargs="+", help="folders of <table>.parquet inputs; the first with one wins")
         _add_job_options(command, job)
         command.add_argument("--master", help="the Spark master, if it is not set by spark-submit")
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows to this new folder")

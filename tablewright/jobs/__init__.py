@@ -4,21 +4,36 @@ The input folder holds one ``<table>.parquet`` per table and is never written to
 ``output_dir`` and publishes its tables there as one edition (see ``sources.output``). Since the result depends on
 the input alone, running a job again, also after a stop, applies nothing twice.
 
+The input may also be a list of folders, of which the first that holds a table wins. That is how a job continues from
+an edition that another job published.
+
 Where SQL can state a job's result, ``<job>.sql`` beside the job does so, in DuckDB's dialect.
 """
 
 import inspect
 from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.plans.lineage import free_all_but_result
+from tablewright.session import apply_sql_defaults
+
 
 def job(function: Callable) -> Callable:
-    """Mark a function as a job, which also makes it a command of the command line."""
-    function.is_job = True
-    return function
+    """Make a function a job: a command of the command line, which frees its intermediate tables when it returns."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        apply_sql_defaults(spark)
+        return free_all_but_result(lambda: function(spark, *arguments, **options))
+
+    run.is_job = True
+    return run
 
 
 def equivalent_sql(function: Callable) -> str | None:
     """The SQL that gives the same rows as a job with its default parameters, if there is any."""
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -12,6 +12,7 @@ from tablewright.operators import dml
 from tablewright.sources.tables import read_table
 
 PERSIST, MERGE, REMOVE, RAISE = "persist", "merge", "remove", "raise"
+COMMIT, ROLLBACK = "commit", "rollback"
 # The operations that set or remove a whole row.
 ROW_OPS = (PERSIST, MERGE, REMOVE)
 ENTITY = ("employee_id", *ENTITY_FIELDS)
@@ -29,4 +30,4 @@ def read_removals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_editable_employees(spark: SparkSession, input_dir: str, salary_type: str = "decimal(12,2)") -> DataFrame:
     """The employees, with room for any salary in the log and for versions beyond the stored type's limit."""
-    return dml.retype(read_table(spark, input_dir, EMPLOYEES), salary=salary_type, version="int")
+    return dml.widen(read_table(spark, input_dir, EMPLOYEES), salary=salary_type, version="int")

@@ -13,6 +13,7 @@ from tablewright.operators.merges import add_deltas
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.plans.lineage import materialize
 from tablewright.sources.output import Output
+from tablewright.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
 
@@ -25,7 +26,7 @@ def payroll_planned_raises(spark: SparkSession, input_dir: str, output_dir: str
     Output(spark, output_dir).publish({"employees": raised.select(*EMPLOYEES.columns)})
     return raised.select(
         "employee_id",
-        F.col("old_value").cast(EMPLOYEES.columns["salary"]).alias("old_salary"),
+        F.col("old_value").cast(read_table(spark, input_dir, EMPLOYEES).schema["salary"].dataType).alias("old_salary"),
         F.col("delta_count").alias("raises"),
         F.col("salary").alias("new_salary"),
     )

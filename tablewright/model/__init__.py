@@ -2,9 +2,7 @@
 
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.model.school import MOVIES, RATINGS, STUDENT_LINKS, STUDENTS
-from tablewright.model.staff import EMPLOYEE_CHANGES, STAFF_TABLES
+from tablewright.model.staff import EMPLOYEE_CHANGES, STAFF_TABLES, UNIT_ENDINGS
 
-TABLES = {
-    spec.name: spec
-    for spec in (*STAFF_TABLES, EMPLOYEE_CHANGES, ACCOUNTS, TRANSFERS, STUDENTS, STUDENT_LINKS, MOVIES, RATINGS)
-}
+_SPECS = (*STAFF_TABLES, EMPLOYEE_CHANGES, UNIT_ENDINGS, ACCOUNTS, TRANSFERS, STUDENTS, STUDENT_LINKS, MOVIES, RATINGS)
+TABLES = {spec.name: spec for spec in _SPECS}

@@ -93,9 +93,9 @@ def max_length(column: str, code_points: int) -> Check:
     return Check(f"length(`{column}`) <= {code_points}")
 
 
-def unsigned(column: str) -> Check:
-    """The number is not negative."""
-    return Check(f"`{column}` >= 0")
+def unsigned(column: str, bits: int | None = None) -> Check:
+    """The number is not negative and, if a width is given, fits that many bits: 0 to 4294967295 for 32."""
+    return Check(f"`{column}` >= 0" if bits is None else f"`{column}` BETWEEN 0 AND {2**bits - 1}")
 
 
 def fits(column: str, sql_type: str) -> Check:

@@ -88,6 +88,7 @@ EMPLOYEES = TableSpec(
         "salary_positive": SALARY_POSITIVE,
         "email_unique": EMAIL_UNIQUE,
     },
+    growing=("salary", "version"),
 )
 
 # The dates arrive as text. The rules also read start_day and end_day, which hold them parsed.
@@ -134,4 +135,12 @@ EMPLOYEE_CHANGES = TableSpec(
     required=("change_id", "unit_id", "op", "changed_at"),
 )
 
+# When and how units of work ended, by 'commit' or 'rollback'. A unit without a row is still open.
+UNIT_ENDINGS = TableSpec(
+    "unit_endings",
+    columns={"unit_id": "bigint", "ended_at": "timestamp_ntz", "ending": "string"},
+    key=("unit_id",),
+    required=("unit_id", "ended_at", "ending"),
+)
+
 STAFF_TABLES = (JOBS, LOCATIONS, DEPARTMENTS, EMPLOYEES, JOB_HISTORY)

@@ -15,6 +15,7 @@ class TableSpec:
     ``key`` is the only part that is trusted: the source guarantees that it is unique and never null.
     Everything else says how the rows ought to be, and is checked by ``operators.constraints``.
     ``defaults`` holds the SQL expressions that fill the columns which an insert omits.
+    ``growing`` names the numbers that jobs may publish in a wider type, since changes can outgrow the declared one.
     """
 
     name: str
@@ -24,6 +25,7 @@ class TableSpec:
     lengths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     rules: Mapping[str, Rule] = field(default_factory=dict)
+    growing: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -43,6 +45,10 @@ class TableSpec:
     def foreign_keys(self) -> dict[str, ForeignKey]:
         return {name: rule for name, rule in self.rules.items() if isinstance(rule, ForeignKey)}
 
+    def with_types(self, sql_types: Mapping[str, str]) -> TableSpec:
+        """The same table with other types for some of its columns."""
+        return replace(self, columns={**self.columns, **sql_types})
+
     def requiring(self, columns: Iterable[str]) -> TableSpec:
         """The same table with more required columns."""
         wanted = {*self.required, *columns}

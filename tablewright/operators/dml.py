@@ -27,9 +27,9 @@ def flag_selected(table: DataFrame, where: Selection, flag: str) -> DataFrame:
     return table.withColumn(flag, F.lit(True) if where is None else is_true(where))
 
 
-def retype(table: DataFrame, **sql_types: str) -> DataFrame:
-    """Change column types, typically to make room for values that a change will bring."""
-    return table.withColumns({name: F.col(name).cast(sql_type) for name, sql_type in sql_types.items()})
+def widen(table: DataFrame, **sql_types: str) -> DataFrame:
+    """Make room in columns for the values of another type. A column that is wide enough already stays as it is."""
+    return table.withColumns({name: F.coalesce(name, F.lit(None).cast(wide)) for name, wide in sql_types.items()})
 
 
 def insert(table: DataFrame, rows: DataFrame, defaults: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Storing intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,13 +19,14 @@ _open_scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_scopes"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only local mode may leave it unset."""
+    """The folder that the cluster names for checkpoints. Local mode may do with one that lasts until exit."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tablewright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -87,6 +90,18 @@ def temporary_snapshots() -> Iterator[None]:
             folder.discard()
 
 
+def free_all_but_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps, and discard the snapshots that they made except those which their result still has to read."""
+    with temporary_snapshots():
+        result, made = steps(), _open_scopes.get()[-1]
+        if made:
+            # The files that subqueries read are not listed, so a result with any keeps all its snapshots.
+            is_listed = result._jdf.queryExecution().analyzed().subqueriesAll().isEmpty()
+            needed = {name for file in result.inputFiles() for name in file.split("/")}
+            made[:] = [folder for folder in made if is_listed and folder.name not in needed]
+    return result
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, so that a chain of steps needs the disk of one."""

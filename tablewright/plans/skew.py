@@ -46,6 +46,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """Prepare a narrow table for storing. Shuffle partitions are sized for wide rows and would give tiny files."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
     """A condition that holds for the rows of groups too large for one task, and the number of those rows.
 

@@ -13,20 +13,22 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. SQL settings made by the cluster or the caller are left as they are."""
     builder = SparkSession.builder.appName("tablewright").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    apply_sql_defaults(spark, {"spark.sql.session.timeZone": "UTC", **SQL_DEFAULTS})
+    return spark
+
+
+def apply_sql_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
+    """Make those of some settings that nobody has made. Jobs do this in sessions that their callers built."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1,8 +1,12 @@
 """Small files and folders on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
 
 class OwnFolder:
@@ -54,6 +58,22 @@ def create_text(spark: SparkSession, location: str, text: str, staging: OwnFolde
         raise FileExistsError(f"{location} was written by another run")
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def written_schema(spark: SparkSession, parquet_uri: str) -> StructType | None:
+    """The schema in the footer of a file that Spark wrote, or None for another writer's. This starts no Spark job."""
+    file_system, path = _locate(spark, _java(spark, "java.net.URI")(parquet_uri))
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, file_system.getConf())
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        schema = reader.getFileMetaData().getKeyValueMetaData().get(SPARK_SCHEMA_KEY)
+    finally:
+        reader.close()
+    return schema and StructType.fromJson(json.loads(schema))
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, location):
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

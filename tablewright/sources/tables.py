@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.model.table import TableSpec
+from tablewright.sources import files
 
 
 def table_path(folder: str, table: str) -> str:
@@ -13,9 +14,20 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared types."""
-    return spark.read.schema(spec.schema).parquet(table_path(folder, spec.name))
+def folder_of(spark: SparkSession, folders: str | Sequence[str], table: str) -> str:
+    """The input folder, or the first of several that holds the table, so that an edition can overlay older input."""
+    *overlays, base = folders if isinstance(folders, list | tuple) else [folders]
+    return next((folder for folder in overlays if files.exists(spark, table_path(folder, table))), base)
+
+
+def read_table(spark: SparkSession, folder: str | Sequence[str], spec: TableSpec) -> DataFrame:
+    """Read a table with its declared types. A growing column keeps the type in which a job published it."""
+    path = table_path(folder_of(spark, folder, spec.name), spec.name)
+    rows = spark.read.schema(spec.schema).parquet(path)
+    if spec.growing and (parts := rows.inputFiles()) and (written := files.written_schema(spark, parts[0])):
+        grown = {field.name: field.dataType.simpleString() for field in written if field.name in spec.growing}
+        return spark.read.schema(spec.with_types(grown).schema).parquet(path)
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[str, DataFrame]:
@@ -28,7 +40,7 @@ def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_ba
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path only if it is a folder. Written as a pattern, it may be a single file too.
-    return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
+    return reader.parquet(f"{folder_of(spark, folder, spec.name)}/{{{spec.name}.parquet}}")
 
 
 def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:

@@ -72,3 +72,8 @@ def test_a_column_cannot_become_required_if_it_is_or_may_become_null(frame):
     key = ForeignKey("t", ("cleared",), "p", ("id",), on_update=Action.SET_NULL)
     expected = [("full", 0, "allowed"), ("holey", 1, "has_nulls"), ("cleared", 0, "set_null_target")]
     assert bag(constraints.judge_required(rows, rows.columns, [key])) == bag(expected)
+
+
+def test_an_unsigned_column_with_a_width_has_an_upper_bound(frame):
+    rows = frame("id bigint", [(-1,), (0,), (2**32 - 1,), (2**32,), (None,)])
+    assert bag(rows.where(~unsigned("id", bits=32).holds())) == bag([(-1,), (2**32,)])
