@@ -3,13 +3,14 @@
 A logistic regression learns to recognise friendships that were hidden from it, from the friends that two students
 share, their grades and the likes between them.
 
-A hub, a student with very many friends, makes two others friends of friends but says next to nothing about them, so
-it adds nothing to their score. That is what makes it possible to find the exact top of each list without pairing
-up all of a hub's friends.
+Every common friend counts, with a weight that falls smoothly as that friend's own friends grow in number. The pairs
+around a hub are too many to list, so they are counted in bulk for learning, and left out of the ranking only where
+enough others provably rank higher (see ``hubs``). Neither the examples nor the lists depend on who counts as a hub.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -20,18 +21,20 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.learning.hubs import HubCircles
 from tablewright.operators import graph
-from tablewright.operators.bags import count_copies
 from tablewright.operators.graph import ENDS
 from tablewright.operators.joins import flag_matching, union_all
-from tablewright.operators.ordering import OrderedGroups
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import Snapshot, materialize
 
 FEATURES = ("shared_friends", "closeness", "same_grade", "likes")
-HUB_DEGREE = 100
+HUB_DEGREE = 1_000
+# Closeness is summed in whole units this small, which add up alike in any order and so keep ties exact.
+CLOSENESS_UNITS = 2**32
 # One friendship in this many is hidden, and one example in this many is kept out of learning to test the model.
 HOLD_OUT_ONE_IN = 5
-PLACES_PER_BLOCK = 32
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,13 +57,19 @@ class FriendModel:
 
     weights: Mapping[str, float]
     intercept: float = 0.0
+    is_learned: bool = False
     held_out_auc: float | None = None
 
     @classmethod
     def fit(cls, network: Network) -> FriendModel:
-        """Learn the weights. A network too small to learn from gets equal ones."""
-        examples = materialize(count_copies(_examples(network), "copies"))
-        if examples.select("is_test", "label").distinct().count() < 4:
+        """Learn the weights. Without examples of both kinds they are all 1, and the model says that it is not learned.
+
+        ``held_out_auc`` is None unless the examples kept for testing are of both kinds too.
+        """
+        examples = materialize(count_examples(network))
+        labels = dict(examples.groupBy("is_test").agg(F.count_distinct("label")).collect())
+        if labels.get(False) != 2:
+            log.warning("The network is too small to learn from, so all features weigh the same")
             return cls(dict.fromkeys(FEATURES, 1.0))
         regression = LogisticRegression(
             weightCol="copies",
@@ -71,10 +80,13 @@ class FriendModel:
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         fitted = regression.fit(assembler.transform(examples.where("NOT is_test")))
-        model = cls(dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept)
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+        model = cls(weights, fitted.intercept, is_learned=True)
+        if labels.get(True) != 2:
+            return model
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="copies")
         auc = evaluator.evaluate(examples.where("is_test").withColumn("score", model.score()))
-        return cls(model.weights, model.intercept, auc)
+        return replace(model, held_out_auc=auc)
 
     def score(self) -> Column:
         log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -90,64 +102,68 @@ class FriendModel:
 
 
 def find_contenders(network: Network, per_student: int) -> DataFrame:
-    """The features of all friends of friends who could, under any model, be among a student's best few."""
-    evidence = union_all([_paths_avoiding_hubs(network), _contenders_around_hubs(network, per_student)])
-    return materialize(_features(network, evidence).select(*ENDS, *FEATURES))
+    """The features of all friends of friends who could, under any model, be among a student's best few.
+
+    Left out is only whoever shares nothing but hubs with the student and comes late on a list of students who share at
+    least as much: after more of them than the student has friends and places to fill.
+    """
+    paths, hubs = _paths(network)
+    if hubs:
+        degrees = graph.degrees(graph.both_ways(network.friends))
+        wanted = degrees.selectExpr("from_id AS student_id", f"degree + {per_student} AS last_place")
+        listed = union_all([paths, network.likes, hubs.leading_pairs(wanted)]).select(*ENDS).distinct()
+        paths = paths.unionByName(hubs.paths_between(listed))
+    return materialize(_features(network, paths).select(*ENDS, *FEATURES))
 
 
-def _examples(network: Network) -> DataFrame:
-    """The friends of friends in the network without some friendships, labelled 1 if they are one of those."""
+def count_examples(network: Network) -> DataFrame:
+    """All friends of friends in the network without some friendships, labelled 1 if they are one of those.
+
+    Examples with equal features, ``label`` and ``is_test`` are counted as ``copies``.
+    """
     is_hidden = F.pmod(F.xxhash64(F.lit("hide"), *ENDS), HOLD_OUT_ONE_IN) == 0
     is_test = F.pmod(F.xxhash64(F.lit("test"), *ENDS), HOLD_OUT_ONE_IN) == 0
     visible = replace(network, friends=network.friends.where(~is_hidden))
-    candidates = _features(visible, _paths_avoiding_hubs(visible))
-    labelled = flag_matching(candidates, network.friends.where(is_hidden), ENDS, "label", unique=True)
-    return labelled.select(*FEATURES, F.col("label").cast("double"), is_test.alias("is_test"))
+    (paths, hubs), in_bulk = _paths(visible), []
+    if hubs:
+        listed = union_all([paths, network.likes, network.friends]).select(*ENDS).distinct()
+        hub_paths = materialize(hubs.paths_between(listed))
+        paths, in_bulk = paths.unionByName(hub_paths), [_unlisted_examples(network, hubs, hub_paths)]
+    labelled = flag_matching(_features(visible, paths), network.friends.where(is_hidden), ENDS, "label", unique=True)
+    examples = union_all([labelled.withColumns({"is_test": is_test, "copies": F.lit(1.0)}), *in_bulk])
+    by_kind = examples.groupBy(*FEATURES, F.col("label").cast("double").alias("label"), "is_test")
+    return by_kind.agg(F.sum("copies").alias("copies"))
 
 
-def _features(network: Network, evidence: DataFrame) -> DataFrame:
-    """The features of each pair in ``evidence`` that is not a pair of friends."""
-    # Whole thousandths add up to the same sum in any order, which keeps ties between candidates exact.
-    thousandths = F.sum(F.expr("1000 div via_degree"))
-    pairs = evidence.groupBy(*ENDS).agg(
-        F.log1p(F.count("via_degree")).alias("shared_friends"), (F.zeroifnull(thousandths) / 1000).alias("closeness")
-    )
-    joined = (
-        pairs.join(network.friends, list(ENDS), "left_anti")
-        .join(network.likes, list(ENDS), "left")
-        .join(network.grades.toDF("from_id", "from_grade"), "from_id")
-        .join(network.grades.toDF("to_id", "to_grade"), "to_id")
-    )
-    return joined.withColumns({"same_grade": F.expr("IF(from_grade = to_grade, 1, 0)"), "likes": F.zeroifnull("likes")})
+def _unlisted_examples(network: Network, hubs: HubCircles, listed_paths: DataFrame) -> DataFrame:
+    """The pairs that share hubs and nothing else: all pairs around hubs less the listed ones. None are friends."""
+    listed = graph.with_both_ends(_evidence(listed_paths), network.grades, "from_grade", "to_grade")
+    signed = union_all([hubs.with_pair_counts(_evidence(hubs.cell_paths)), listed.withColumn("pairs", F.lit(-1))])
+    alike = signed.withColumns({"same_grade": _same_grade(), "likes": F.lit(0)}).groupBy(*FEATURES)
+    tested = f"pairs / {HOLD_OUT_ONE_IN}"
+    split = f"stack(2, true, {tested}, false, pairs - {tested}) AS (is_test, copies)"
+    return alike.agg(F.sum("pairs").alias("pairs")).where("pairs > 0").selectExpr(*FEATURES, "false AS label", split)
 
 
-def _paths_avoiding_hubs(network: Network) -> DataFrame:
-    return graph.two_step_paths(_adjacency(network).where(F.col("degree") <= network.hub_degree))
+def _paths(network: Network) -> tuple[DataFrame, HubCircles | None]:
+    """The two-step paths through ordinary students, and the circles of the hubs if there are any."""
+    is_hub = F.col("degree") > network.hub_degree
+    adjacency = Snapshot(graph.with_degree(graph.both_ways(network.friends)), spokes=F.count_if(is_hub))
+    hubs = HubCircles(adjacency.rows.where(is_hub), network.grades) if adjacency.measures["spokes"] else None
+    return graph.two_step_paths(adjacency.rows.where(~is_hub)), hubs
 
 
-def _contenders_around_hubs(network: Network, per_student: int) -> DataFrame:
-    """The pairs that share a hub and could reach the top of a list although they share no other friend.
+def _features(network: Network, paths: DataFrame) -> DataFrame:
+    """The features of each pair that ``paths`` join, unless the two are friends."""
+    strangers = _evidence(paths).join(network.friends, list(ENDS), "left_anti").join(network.likes, list(ENDS), "left")
+    graded = graph.with_both_ends(strangers, network.grades, "from_grade", "to_grade")
+    return graded.withColumns({"same_grade": _same_grade(), "likes": F.zeroifnull("likes")})
 
-    Those are the pairs with a like, and each student with the hub's first friends by id, overall and in the student's
-    own grade. Any later friend of the hub is beaten by all of those who are not the student's friends already.
-    """
-    adjacency = _adjacency(network)
-    spokes = materialize(adjacency.where(F.col("degree") > network.hub_degree))
-    liked = graph.common_neighbours(network.likes, graph.reverse(spokes))
-
-    graded = spokes.toDF("hub", "student_id", "hub_degree").join(network.grades, "student_id")
-    listed = graded.withColumn("list", F.explode(F.array_compact(F.array(F.lit("all"), F.col("grade").cast("string")))))
-    places = OrderedGroups.of(listed, ["hub", "list"], ["student_id"]).with_earlier(totals={"place": F.lit(1)}).rows()
-    block = F.floor(F.col("place") / PLACES_PER_BLOCK)
-    offers = places.select("hub", "list", block.alias("block"), "place", F.col("student_id").alias("other_id"))
-
-    own_degrees = graph.degrees(graph.both_ways(network.friends)).toDF("student_id", "own_degree")
-    last_place = F.least(F.col("own_degree") + per_student, "hub_degree")
-    blocks = F.explode(F.sequence(F.lit(0), F.floor(last_place / PLACES_PER_BLOCK)))
-    wants = listed.join(own_degrees, "student_id").withColumn("block", blocks)
-    leading = wants.join(offers, ["hub", "list", "block"]).where(F.col("place") <= last_place)
-    return union_all([liked.select(*ENDS), graph.lower_id_first(leading.select("student_id", "other_id").toDF(*ENDS))])
-
-
-def _adjacency(network: Network) -> DataFrame:
-    return graph.with_degree(graph.both_ways(network.friends))
+
+def _evidence(paths: DataFrame) -> DataFrame:
+    closeness = F.sum(F.expr(f"{CLOSENESS_UNITS} div via_degree")) / CLOSENESS_UNITS
+    return paths.groupBy(*ENDS).agg(F.log1p(F.count("*")).alias("shared_friends"), closeness.alias("closeness"))
+
+
+def _same_grade() -> Column:
+    return F.expr("IF(from_grade = to_grade, 1, 0)")

@@ -93,7 +93,7 @@ def common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def two_step_paths(adjacency: DataFrame) -> DataFrame:
-    """Each pair of a vertex's neighbours, lower id first, with that vertex's number of neighbours as ``via_degree``.
+    """Each pair of a vertex's neighbours, lower id first, with that vertex as ``via_id`` and its ``via_degree``.
 
     ``adjacency`` holds distinct edges ``with_degree``. Neighbours are packed into blocks of a fixed size and the
     pairs of blocks are shared out, so the pairs around a hub are produced by all tasks together.
@@ -112,7 +112,7 @@ def two_step_paths(adjacency: DataFrame) -> DataFrame:
         .withColumn("from_id", F.explode("_lower_ids"))
         .withColumn("to_id", F.explode("_higher_ids"))
         .where("from_id < to_id")
-        .select(*ENDS, "via_degree")
+        .select(*ENDS, F.col("_via").alias("via_id"), "via_degree")
     )
 
 

@@ -3,13 +3,14 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import combinations
+from operator import mul
 from statistics import mean
 
 import pytest
 
 from tablewright.jobs.ratings.prediction import predict_ratings
 from tablewright.jobs.social.suggestions import learned_friend_suggestions
-from tablewright.learning.friend_model import FriendModel, Network, find_contenders
+from tablewright.learning.friend_model import FEATURES, FriendModel, Network, count_examples, find_contenders
 from tablewright.learning.star_model import StarModel
 from tablewright.sources.output import Output
 from tests.support import bag, friend_sets, random_school
@@ -64,30 +65,57 @@ def test_suggestions_find_friendships_that_were_held_out(spark, deliver, output_
     assert Output(spark, output_dir).latest().report["held_out_auc"] > 0.85
 
 
-def test_the_top_of_each_list_equals_scoring_every_friend_of_a_friend(frame):
-    students, links = random_school(seed=4, size=150, links=330)
-    friends, grades, hub_degree = friend_sets(students, links), {row[0]: row[2] for row in students[:150]}, 4
-    likes = Counter(tuple(sorted(row[:2])) for row in set(links) if row[2] == "like" and len({*row[:2]} - {None}) == 2)
-    model = FriendModel({"shared_friends": 0.3, "closeness": 0.2, "same_grade": 1.0, "likes": 0.6})
-
-    def log_odds(one, other):
-        degrees = [len(friends[via]) for via in friends[one] & friends[other] if len(friends[via]) <= hub_degree]
-        closeness = sum(1000 // degree for degree in degrees) / 1000
-        same_grade = grades[one] is not None and grades[one] == grades[other]
-        likes_between = likes[min(one, other), max(one, other)]
-        return 0.3 * math.log1p(len(degrees)) + 0.2 * closeness + same_grade + 0.6 * likes_between
-
-    expected = []
-    for one, near in friends.items():
-        candidates = set().union(*(friends[via] for via in near)) - near - {one}
-        best = sorted((-log_odds(one, other), other) for other in candidates)[:3]
-        expected += [(one, rank, other) for rank, (_, other) in enumerate(best, start=1)]
-
-    friend_pairs = [(one, other) for one in friends for other in friends[one] if one < other]
-    network = Network(
-        frame("from_id bigint, to_id bigint", friend_pairs),
-        frame("from_id bigint, to_id bigint, likes bigint", [(*pair, count) for pair, count in likes.items()]),
-        frame("student_id bigint, grade int", grades.items()),
-        hub_degree,
-    )
-    assert bag(model.suggest(find_contenders(network, 3), per_student=3).drop("score")) == bag(expected)
+class School:
+    """A network with two overlapping hubs, and the features of its friends of friends by brute force."""
+
+    def __init__(self, frame, hub_degree: int):
+        students, links = random_school(seed=4, size=150, links=240)
+        links += [(1, other, "friend") for other in range(10, 110)] + [(2, other, "friend") for other in range(50, 150)]
+        self.friends, self.grades = friend_sets(students, links), {row[0]: row[2] for row in students[:150]}
+        liked = (row[:2] for row in set(links) if row[2] == "like" and len({*row[:2]} - {None}) == 2)
+        self.likes = Counter(tuple(sorted(pair)) for pair in liked)
+        pairs = [(one, other) for one, near in self.friends.items() for other in near if one < other]
+        self.network = Network(
+            frame("from_id bigint, to_id bigint", pairs),
+            frame("from_id bigint, to_id bigint, likes bigint", [(*pair, count) for pair, count in self.likes.items()]),
+            frame("student_id bigint, grade int", self.grades.items()),
+            hub_degree,
+        )
+
+    def candidates(self, one: int) -> set[int]:
+        return set().union(*(self.friends[via] for via in self.friends[one])) - self.friends[one] - {one}
+
+    def features(self, one: int, other: int) -> tuple:
+        degrees = [len(self.friends[via]) for via in self.friends[one] & self.friends[other]]
+        closeness = sum(2**32 // degree for degree in degrees) / 2**32
+        same_grade = self.grades[one] is not None and self.grades[one] == self.grades[other]
+        return math.log1p(len(degrees)), closeness, same_grade, self.likes[min(one, other), max(one, other)]
+
+
+@pytest.mark.parametrize("hub_degree", [4, 50, 1_000])
+def test_the_top_of_each_list_equals_scoring_every_friend_of_a_friend(frame, hub_degree):
+    school, weights, expected = School(frame, hub_degree), (0.9, 0.2, 0.3, 0.6), []
+    for one in school.friends:
+        best = sorted((-sum(map(mul, weights, school.features(one, other))), other) for other in school.candidates(one))
+        expected += [(one, rank, other) for rank, (_, other) in enumerate(best[:3], start=1)]
+    suggested = FriendModel(dict(zip(FEATURES, weights))).suggest(find_contenders(school.network, 3), per_student=3)
+    assert bag(suggested.drop("score")) == bag(expected)
+
+
+def test_every_pair_around_a_hub_is_an_example_although_few_are_listed(frame):
+    school = School(frame, hub_degree=50)
+    hidden = set(school.network.friends.where("pmod(xxhash64('hide', from_id, to_id), 5) = 0").collect())
+    for one, other in hidden:
+        school.friends[one].remove(other)
+        school.friends[other].remove(one)
+    pairs = [(one, other) for one in school.friends for other in school.candidates(one) if one < other]
+    counted = count_examples(school.network).groupBy(*FEATURES, "label").sum("copies").collect()
+    found = [row[:-1] for row in counted for _ in range(round(row[-1]))]
+    assert bag(found) == bag((*school.features(*pair), pair in hidden) for pair in pairs)
+
+
+def test_a_network_too_small_to_learn_from_says_so(spark, deliver, output_dir):
+    students = [(number, "Ann", 9) for number in range(3)]
+    input_dir = deliver(students=students, student_links=[(0, 1, "friend"), (1, 2, "friend")])
+    assert bag(learned_friend_suggestions(spark, input_dir, output_dir).drop("score")) == bag([(0, 1, 2), (2, 1, 0)])
+    assert not Output(spark, output_dir).latest().report["is_learned"]
