@@ -1,5 +1,5 @@
 WITH deciding AS (
-    SELECT *, bool_or(op = 'remove') OVER (PARTITION BY employee_id) AS was_removed
+    SELECT *
     FROM employee_changes
     WHERE op IN ('persist', 'merge', 'remove') AND employee_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY change_id DESC) = 1
@@ -11,7 +11,7 @@ states AS (
     UNION ALL BY NAME
     SELECT 'after' AS state, c.*, e.manager_id, e.department_id
     FROM deciding c
-    LEFT JOIN employees e ON e.employee_id = c.employee_id AND NOT was_removed
+    LEFT JOIN employees e ON e.employee_id = c.employee_id
     WHERE op != 'remove'
 ),
 checked AS (

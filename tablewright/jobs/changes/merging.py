@@ -9,7 +9,7 @@ from tablewright.model.rules import fits, required
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS, JOBS
 from tablewright.operators import merges
 from tablewright.operators.constraints import checked_write
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import Snapshot, materialize
 from tablewright.sources.output import Output
 from tablewright.sources.tables import conform, read_table, read_tables
 
@@ -41,26 +41,30 @@ def employee_change_flush(
 ) -> DataFrame:
     """Apply the log's inserts, edits and removals, up to the change id ``cutoff`` if given; the last per id wins.
 
-    Publishes ``employees``, with the ``last_change_id`` that decided each row, and reports the change id that it has
-    ``applied_through``. A later run with the same output folder continues from there.
+    Publishes ``employees`` and ``employees_removed``, with the ``last_change_id`` that decided each row, and reports
+    the highest of those as ``applied_through``. A later run with the same output folder continues from these tables
+    and compares each change with its own row's id. So one that arrives late is still applied, none revives a row that
+    a newer one removed, and adding an id again restores the columns that the log does not carry.
     """
     output = Output(spark, output_dir)
     if earlier := output.latest():
-        employees, applied_through = earlier.read("employees"), earlier.report["applied_through"]
+        applied_through = earlier.report["applied_through"]
+        if None not in (cutoff, applied_through) and cutoff < applied_through:
+            raise ValueError(f"Changes through {applied_through} are already applied, which is past the cutoff")
+        markers = earlier.read("employees_removed").withColumn("removed", F.lit(True))
+        known = earlier.read("employees").withColumn("removed", F.lit(False)).unionByName(markers)
     else:
-        employees = read_editable_employees(spark, input_dir).withColumn("last_change_id", F.lit(None).cast("bigint"))
-        applied_through = None
+        untouched = {"last_change_id": F.lit(None).cast("bigint"), "removed": F.lit(False)}
+        known = read_editable_employees(spark, input_dir).withColumns(untouched)
 
-    pending = read_changes(spark, input_dir, *ROW_OPS)
-    if applied_through is not None:
-        if cutoff is not None and cutoff < applied_through:
-            raise ValueError(f"Changes through {applied_through} are already applied, which is past the cutoff")
-        pending = pending.where(F.col("change_id") > applied_through)
+    changes = read_changes(spark, input_dir, *ROW_OPS)
     if cutoff is not None:
-        pending = pending.where(F.col("change_id") <= cutoff)
-
-    reached = pending.agg(F.coalesce(F.max("change_id"), F.lit(applied_through))).first()[0]
-    edition = output.publish({"employees": apply_log(employees, pending)}, applied_through=reached)
+        changes = changes.where(F.col("change_id") <= cutoff)
+    updates = changes.selectExpr(*ENTITY, "change_id AS last_change_id", f"op = '{REMOVE}' AS removed")
+    merged = merges.merge_newest(known, updates, EMPLOYEES.key, "last_change_id", EMPLOYEES.defaults)
+    flushed = Snapshot(merged, applied_through=F.max("last_change_id"))
+    present, removed = (flushed.rows.where(condition).drop("removed") for condition in ("NOT removed", "removed"))
+    edition = output.publish({"employees": present, "employees_removed": removed}, **flushed.measures)
     return edition.read("employees").select(*ENTITY, "last_change_id")
 
 
@@ -74,7 +78,7 @@ def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str
     tables = read_tables(spark, input_dir, EMPLOYEES, JOBS, DEPARTMENTS)
     flushed = apply_log(read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS))
     employees, violations = checked_write(tables, EMPLOYEES, flushed, STORAGE_RULES)
-    results = {"employees": conform(employees, EMPLOYEES.columns), "violations": violations}
+    results = {"employees": conform(employees, dict(tables[EMPLOYEES.name].dtypes)), "violations": violations}
     Output(spark, output_dir).publish(results, committed=violations.isEmpty())
     return violations
 
@@ -119,7 +123,6 @@ def employee_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employees after some inserts, edits and removals. A ``last_change_id`` column, if there is one, is set."""
-    rows = changes.select(*ENTITY, "op", F.col("change_id").alias("last_change_id"))
-    is_removal = F.col("op") == REMOVE
-    return merges.apply_changes(employees, rows, EMPLOYEES.key, "last_change_id", is_removal, EMPLOYEES.defaults)
+    """The employees after some inserts, edits and removals."""
+    rows = changes.select(*ENTITY, "op", "change_id")
+    return merges.apply_changes(employees, rows, EMPLOYEES.key, "change_id", F.col("op") == REMOVE, EMPLOYEES.defaults)

@@ -61,14 +61,26 @@ def apply_changes(
 ) -> DataFrame:
     """Apply a change log: each key's latest change either removes its row or is upserted.
 
-    A key that is removed and added again gets a new row, which inherits nothing from the old one. So applying a log
-    in consecutive parts equals applying it at once.
+    Adding a key again cancels its removal, so the row keeps the columns that the changes do not have. Nothing is left
+    of a removed row; use ``merge_newest`` for a log that comes in parts.
     """
-    latest = latest_per_key(changes.withColumn("_removes", removal), key, sequence, _was_removed=F.bool_or("_removes"))
+    latest = latest_per_key(changes.withColumn("_removes", removal), key, sequence)
     joined = nested(table, key, "_stored").join(nested(latest, key, "_source"), list(key), "full")
-    present = joined.where("_source._removes IS NOT TRUE")
-    present = present.withColumn("_stored", F.expr("IF(_source._was_removed, NULL, _stored)"))
-    return present.select(*_merged_columns(table, changes, key, defaults or {}))
+    return joined.where("_source._removes IS NOT TRUE").select(*_merged_columns(table, changes, key, defaults or {}))
+
+
+def merge_newest(
+    table: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Upsert each key's latest change, unless the ``sequence`` in its stored row is at least as high.
+
+    With removals as changes that set a marker column, a log can be merged in any parts, in any order and any number
+    of times, and always gives the same table.
+    """
+    latest = latest_per_key(changes, key, sequence)
+    joined = nested(table, key, "_stored").join(nested(latest, key, "_source"), list(key), "full")
+    unless_outdated = F.expr(f"IF(_stored.`{sequence}` >= _source.`{sequence}`, NULL, _source)")
+    return joined.withColumn("_source", unless_outdated).select(*_merged_columns(table, changes, key, defaults or {}))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
