@@ -3,16 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.jobs import job
 from tablewright.jobs.ratings.movies import movie_figures
 from tablewright.model.school import RATINGS, STUDENT_LINKS
-from tablewright.operators.graph import ENDS
+from tablewright.operators.graph import ENDS, lower_id_first
 from tablewright.operators.merges import latest_per_key
 from tablewright.sources.output import Output
 from tablewright.sources.tables import literal_table, stream_table
-from tablewright.streaming.arrivals import once_complete
 from tablewright.streaming.live_table import LiveTable
 from tablewright.streaming.runner import run_available
 
@@ -46,8 +44,9 @@ def stream_mutual_likes(
     """
     output = Output(spark, output_dir)
     likes = stream_table(spark, input_dir, STUDENT_LINKS, files_per_batch).where("kind = 'like'")
-    pairs = likes.withColumns({"low_id": F.least(*ENDS), "high_id": F.greatest(*ENDS)}).where("low_id < high_id")
-    mutual = once_complete(pairs, ["low_id", "high_id"], [F.expr("from_id = low_id"), F.expr("from_id = high_id")])
+    # Each direction passes only once, so a pair's count is updated to 2 in exactly one batch.
+    directions = lower_id_first(likes.dropDuplicates(list(ENDS))).toDF("low_id", "high_id")
+    mutual = directions.groupBy("low_id", "high_id").count().where("count = 2").drop("count")
     run_available(mutual, output, lambda batch, edition: edition.write(announcements=batch))
 
     announcements = output.read_across("announcements")

@@ -1,4 +1,4 @@
-"""Streams of transfers. Every transfer is remembered, so a repeat is recognised however late it comes."""
+"""Streams of transfers. Every transfer's id is remembered, so a repeat is recognised however late it comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import splittable
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import literal_table, read_table, stream_table
-from tablewright.streaming.arrivals import first_deliveries
 from tablewright.streaming.live_table import LiveTable
 from tablewright.streaming.runner import run_available
 
@@ -51,7 +50,7 @@ def stream_account_balances(
         movements = ledger.turnover(screened.where("is_valid")).withColumn("balance", F.expr("credited - debited"))
         balances.update(edition, movements.select(*opening.columns), transfers_invalid=invalid_transfers(screened))
 
-    run_available(first_deliveries(stream_table(spark, input_dir, TRANSFERS, files_per_batch)), output, post)
+    run_available(_first_deliveries(spark, input_dir, files_per_batch), output, post)
     return balances.read()
 
 
@@ -75,15 +74,21 @@ def stream_transfer_authorization(
         screened = materialize(ledger.validate(splittable(available.read(), ["iban"]), arrived))
         invalid = screened.where("NOT is_valid").withColumn("accepted", F.lit(False))
         decided = ledger.authorize(screened.where("is_valid"), at_most=edition.row_count("transfers"))
-        edition.write(decisions=union_all([decided, invalid]).select(*DECISION_COLUMNS))
+        decisions = union_all([decided.withColumn("is_valid", F.lit(True)), invalid])
+        edition.write(decisions=decisions.select(*DECISION_COLUMNS))
         accepted = edition.read("decisions").where("accepted")
         available.update(edition, accepted.selectExpr("from_iban AS iban", "-CAST(amount AS bigint) AS balance"))
 
-    run_available(first_deliveries(stream_table(spark, input_dir, TRANSFERS, files_per_batch)), output, authorize)
+    run_available(_first_deliveries(spark, input_dir, files_per_batch), output, authorize)
     decisions = output.read_across("decisions")
     return literal_table(spark, DECISION_COLUMNS, []) if decisions is None else decisions
 
 
+def _first_deliveries(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Rows with one id are copies, so the state holds nothing but that id."""
+    return stream_table(spark, input_dir, TRANSFERS, files_per_batch).dropDuplicates(["transfer_id"])
+
+
 def _sum_movements(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("balance", "sent", "received")]
     return rows.groupBy("iban").agg(*sums, F.max("last_activity").alias("last_activity"))
