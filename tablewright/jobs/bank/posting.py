@@ -1,5 +1,7 @@
 """Handling all transfers in one go."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.operators.joins import union_all
 from tablewright.operators.serial_ledger import execute_serially
-from tablewright.plans.lineage import materialize, store
+from tablewright.plans.concurrency import concurrently
+from tablewright.plans.lineage import Snapshot, materialize, store
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_table
 
@@ -20,9 +23,9 @@ def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Publishes ``accounts`` and ``transfers_invalid``. Returns each account's turnover and closing balance.
     """
-    accounts, transfers = _read_screened(spark, input_dir)
-    posted = materialize(ledger.post(accounts, transfers.where("is_valid")))
-    _publish(Output(spark, output_dir), accounts, posted, transfers)
+    batch = _Batch(spark, input_dir)
+    posted = materialize(ledger.post(batch.accounts, batch.valid))
+    batch.publish(Output(spark, output_dir), posted)
     return posted.selectExpr("iban", "debited", "credited", "balance AS closing_balance")
 
 
@@ -33,12 +36,12 @@ def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | No
     Money received in the batch cannot be spent in it. Publishes ``accounts``, ``transfers_refused`` and
     ``transfers_invalid``. Returns each transfer's status and the money that its source has left.
     """
-    accounts, transfers = _read_screened(spark, input_dir)
-    decided = store(ledger.authorize(transfers.where("is_valid")))
-    posted = ledger.post(accounts, decided.where("accepted"))
-    _publish(Output(spark, output_dir), accounts, posted, transfers, transfers_refused=refused_transfers(decided))
-    status = first_label({"invalid": ~F.col("is_valid"), "accepted": F.col("accepted")}, "refused")
-    outcomes = union_all([decided, transfers.where("NOT is_valid")])
+    batch = _Batch(spark, input_dir)
+    decided = store(ledger.authorize(batch.valid, at_most=batch.size))
+    posted = ledger.post(batch.accounts, decided.where("accepted"))
+    batch.publish(Output(spark, output_dir), posted, transfers_refused=refused_transfers(decided, batch.delivered))
+    status = first_label({"invalid": F.isnull("accepted"), "accepted": F.col("accepted")}, "refused")
+    outcomes = union_all([decided, batch.screened.where("NOT is_valid")])
     return outcomes.select("transfer_id", status.alias("status"), "available_after")
 
 
@@ -49,10 +52,10 @@ def bank_serial_transfers(spark: SparkSession, input_dir: str, output_dir: str |
     Money received can be spent at once. Publishes ``accounts``, ``transfer_outcomes`` and ``transfers_invalid``.
     Returns each account's closing balance and how many of its transfers were accepted and refused.
     """
-    accounts, transfers = _read_screened(spark, input_dir)
-    decided = execute_serially(accounts, transfers.where("is_valid").select(*ledger.TRANSFER_COLUMNS))
-    posted = materialize(ledger.post(accounts, decided, accepted=F.col("accepted")))
-    _publish(Output(spark, output_dir), accounts, posted, transfers, transfer_outcomes=decided)
+    batch = _Batch(spark, input_dir)
+    decided = execute_serially(batch.accounts, batch.valid.select(*ledger.TRANSFER_COLUMNS))
+    posted = materialize(ledger.post(batch.accounts, decided, accepted=F.col("accepted")))
+    batch.publish(Output(spark, output_dir), posted, transfer_outcomes=decided)
     return posted.selectExpr("iban", "balance AS closing_balance", "sent AS accepted", "refused")
 
 
@@ -73,16 +76,29 @@ def invalid_transfers(screened: DataFrame) -> DataFrame:
     return screened.where("NOT is_valid").select(*TRANSFERS.columns)
 
 
-def refused_transfers(decided: DataFrame) -> DataFrame:
-    return decided.where("NOT accepted").select(*TRANSFERS.columns, F.col("available_after").alias("available"))
+def refused_transfers(decided: DataFrame, delivered: DataFrame) -> DataFrame:
+    refused = with_memos(decided.where("NOT accepted"), delivered)
+    return refused.select(*TRANSFERS.columns, F.col("available_after").alias("available"))
+
+
+def with_memos(transfers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Fetch the memos, which no decision needs, for the transfers that are published whole."""
+    memos = delivered.where("memo IS NOT NULL").select("transfer_id", "memo").distinct()
+    return transfers.join(memos, "transfer_id", "left")
 
 
-def _read_screened(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    accounts = read_table(spark, input_dir, ACCOUNTS)
-    return accounts, store(ledger.screen(accounts, read_table(spark, input_dir, TRANSFERS)))
+class _Batch:
+    """The accounts, the transfers as ``delivered``, and each transfer once, ``screened`` and without its memo."""
 
+    def __init__(self, spark: SparkSession, input_dir: str):
+        self.accounts = read_table(spark, input_dir, ACCOUNTS)
+        self.delivered = read_table(spark, input_dir, TRANSFERS)
+        screened = ledger.screen(self.accounts, self.delivered.select(*ledger.TRANSFER_COLUMNS))
+        steps = [partial(Snapshot, screened, size=F.count("*")), partial(total_of, self.accounts)]
+        stored, self._total = concurrently(spark, steps)
+        self.screened, self.valid, self.size = stored.rows, stored.rows.where("is_valid"), stored.measures["size"]
 
-def _publish(output: Output, accounts: DataFrame, posted: DataFrame, screened: DataFrame, **tables: DataFrame) -> None:
-    closing = posted.select(*ACCOUNTS.columns)
-    with output.drafting() as edition:
-        write_balanced(edition, total_of(accounts), closing, transfers_invalid=invalid_transfers(screened), **tables)
+    def publish(self, output: Output, posted: DataFrame, **tables: DataFrame) -> None:
+        invalid = invalid_transfers(with_memos(self.screened, self.delivered))
+        with output.drafting() as edition:
+            write_balanced(edition, self._total, posted.select(*ACCOUNTS.columns), transfers_invalid=invalid, **tables)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import job
 from tablewright.jobs.bank.posting import invalid_transfers, refused_transfers, total_of, write_balanced
+from tablewright.jobs.daily import DailyBooks
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.plans.lineage import Snapshot, materialize
@@ -32,47 +33,37 @@ def bank_daily_settlement(
     A day opens with the closing balances of the one before, so money received can be spent from the next day on.
     Each day is published as its own edition, labelled with the date: all ``accounts`` with their closing balance and
     the day's turnover, ``transfers_refused`` and ``transfers_invalid``. A later run with the same output folder
-    resumes at the first day that is not settled. Returns one row per settled day and account involved.
+    resumes at the first day that is not settled. Transfers that have since arrived for a settled day move no money:
+    they are published as ``transfers_late``, with their count, under ``<output>/late``.
+    Returns one row per settled day and account involved.
     """
     output = Output(spark, output_dir)
     last_settled = output.latest()
     accounts = last_settled.read("accounts") if last_settled else read_table(spark, input_dir, ACCOUNTS)
-    dated = read_table(spark, input_dir, TRANSFERS).withColumn("day", F.to_date("requested_at"))
-    due = dated if through is None else dated.where(F.col("day") <= through)
-    by_day = Snapshot(ledger.screen(accounts, due).drop("source_balance"), partition_by="day")
-    # One row per calendar day.
-    day_sizes = dict(by_day.rows.groupBy("day").count().collect())
+    books = DailyBooks(output, read_table(spark, input_dir, TRANSFERS), "transfer_id", "requested_at", through)
+    books.publish_late_rows("transfers_late")
+    by_day = Snapshot(ledger.screen(accounts, books.open_rows).drop("source_balance"), partition_by="day")
 
     total = total_of(accounts)
-    for day in _unsettled_days(output, day_sizes):
+    for day in books.open_days:
         transfers = by_day.rows.where(F.col("day") == day)
-        decided, closing = _settle(accounts.select(*ACCOUNTS.columns), transfers, day_sizes[day])
-        with output.drafting(day.isoformat()) as edition:
-            edition.report["transfers"] = day_sizes[day]
+        decided, closing = _settle(accounts.select(*ACCOUNTS.columns), transfers, books.rows_delivered(day))
+        with books.closing(day) as edition:
             write_balanced(
                 edition,
                 total,
                 closing.withColumn("settlement_day", F.lit(day)),
-                transfers_refused=refused_transfers(decided),
+                transfers_refused=refused_transfers(decided, transfers),
                 transfers_invalid=invalid_transfers(transfers),
+                row_ids=transfers.select("transfer_id"),
             )
         accounts = edition.read("accounts")
-    by_day.discard()
 
     if (all_days := output.read_across("accounts")) is None:
         return literal_table(spark, SETTLEMENT_COLUMNS, [])
     return all_days.where("is_involved").withColumnRenamed("balance", "closing_balance").select(*SETTLEMENT_COLUMNS)
 
 
-def _unsettled_days(output: Output, day_sizes: dict[date, int]) -> list[date]:
-    """The days still to do. Transfers that turn up for a day already passed are an error, not silently skipped."""
-    settled = {date.fromisoformat(label): output.edition(label).report["transfers"] for label in output.labels()}
-    passed = [day for day in day_sizes if settled and day <= max(settled)]
-    if late := sorted(day for day in passed if day_sizes[day] > settled.get(day, 0)):
-        raise ledger.LedgerError(f"New transfers are dated {late[0]}, which is already settled in {output.folder}")
-    return sorted(day_sizes.keys() - passed)
-
-
 def _settle(opening: DataFrame, transfers: DataFrame, transfer_count: int) -> tuple[DataFrame, DataFrame]:
     """One day's decided transfers, and the accounts after them."""
     sources = opening.selectExpr("iban AS from_iban", "balance AS source_balance")

@@ -1,4 +1,4 @@
-"""What would happen to each balance if transfers were posted without a check of cover."""
+"""What would happen to each balance if transfers were posted without a check of cover, or with one that races."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs import job
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
+from tablewright.operators.serial_ledger import execute_serially
 from tablewright.plans.lineage import materialize
 from tablewright.sources.tables import read_table
 
@@ -20,8 +21,13 @@ def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def transfer_race_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find simultaneous transfers from one account that would each pass a check of cover but overdraw it together."""
-    return ledger.racing_debits(*_read_valid(spark, input_dir))
+    """Find simultaneous transfers from one account that would each pass a check of cover but overdraw it together.
+
+    The balance that they would all read is the one left by executing the earlier transfers one at a time, each only if
+    it was covered. Returns one row per racing transfer.
+    """
+    accounts, transfers = _read_valid(spark, input_dir)
+    return ledger.racing_debits(accounts, execute_serially(accounts, transfers))
 
 
 def _read_valid(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

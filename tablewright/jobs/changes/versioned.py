@@ -61,7 +61,8 @@ def employee_unit_commit(spark: SparkSession, input_dir: str, output_dir: str |
     Publishes ``employees`` and ``units_rejected``, all edits of the units that failed. Returns each edit's status.
     """
     employees = read_editable_employees(spark, input_dir)
-    judged = judge_units(employees, _read_edits(spark, input_dir), EMPLOYEES.key, "change_id", "version", "unit_id")
+    edits = _read_edits(spark, input_dir).distinct()
+    judged = judge_units(employees, edits, EMPLOYEES.key, "change_id", "version", "unit_id")
     Output(spark, output_dir).publish(
         {
             "employees": merges.upsert(employees, _as_saved(judged.where("status = 'committed'")), EMPLOYEES.key),
@@ -118,7 +119,7 @@ def employee_edit_commit(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def _read_edits(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_changes(spark, input_dir, MERGE).select("change_id", "unit_id", "version", *ENTITY).distinct()
+    return read_changes(spark, input_dir, MERGE).select("change_id", "unit_id", "version", *ENTITY)
 
 
 def _as_saved(judged: DataFrame, *extra: str) -> DataFrame:

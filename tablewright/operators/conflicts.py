@@ -12,7 +12,7 @@ from tablewright.operators.folds import version_chain
 from tablewright.operators.joins import flag_matching
 from tablewright.operators.merges import nested
 from tablewright.operators.ordering import OrderedGroups
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import Snapshot, materialize
 from tablewright.plans.skew import splittable
 
 
@@ -27,14 +27,17 @@ def judge_versions(table: DataFrame, edits: DataFrame, key: Sequence[str], seque
     """Take each row's edits in ``sequence`` order, applying those that carry its current version and raising it by 1.
 
     Adds ``status`` ('applied', 'stale', or 'missing' if the row is not stored) and the row's ``version_after`` the
-    edit. A null version never matches.
+    edit. A null version never matches. Edits with one ``sequence`` are copies and count once, so that column alone
+    leads back from the decisions to the edits' other columns.
     """
     stored = table.select(*key, F.col(version).alias("_stored_version"), F.lit(True).alias("_is_stored"))
-    paired = materialize(edits.join(stored, list(key), "left"))
-    decided = version_chain(OrderedGroups.of(paired, key, [sequence]), F.col("_stored_version"), F.col(version))
+    claims = Snapshot(edits.select(*key, sequence, version).distinct(), size=F.count("*"))
+    groups = OrderedGroups.of(claims.rows, key, [sequence], at_most=claims.measures["size"])
+    paired = groups.transform(lambda rows: rows.join(stored, list(key), "left"))
+    decided = version_chain(paired, F.col("_stored_version"), F.col(version))
     status = first_label({"missing": F.isnull("_is_stored"), "applied": F.col("accepted")}, "stale")
-    version_after = F.col("total_after").cast("int")
-    return decided.select(*edits.columns, status.alias("status"), version_after.alias("version_after"))
+    verdicts = decided.select(sequence, status.alias("status"), F.col("total_after").cast("int").alias("version_after"))
+    return edits.distinct().join(verdicts, sequence)
 
 
 def judge_units(

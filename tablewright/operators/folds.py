@@ -1,8 +1,8 @@
 """Running totals in which a row counts only if the total so far allows it.
 
-No window can express this: from a balance of 10, debits of 8, 5 and 2 accept the first and the third. An ordinary
-group is streamed through one task. A hot group's slices are replayed in parallel, once the total with which each
-slice opens is known; the two public functions differ in how they find those openings.
+No window can express all of this: from a balance of 10, debits of 8, 5 and 2 accept the first and the third. But
+windows decide most rows, and only the rest of a group is streamed through Python. A hot group's slices are replayed in
+parallel, once the total with which each slice opens is known; the two public functions differ in how they find those.
 
 Both add ``accepted`` and ``total_after`` to the rows. A group whose opening total is null accepts nothing.
 """
@@ -65,16 +65,44 @@ def _replay_slices(groups: OrderedGroups, openings: DataFrame, accept_between: b
 
 
 def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], accept_between: bool) -> DataFrame:
-    """Decide each group's rows in order, holding one Arrow batch and one total at a time."""
+    """Decide each group's rows in order.
+
+    Up to the first refusal, the total is a running sum. From there it is stuck until the next acceptance. Windows find
+    both points, which settles every group whose fortune turns at most twice, and the beginning of all others.
+    """
+
+    def passes(total: Column) -> Column:
+        return total.between(F.col("_low"), F.col("_high")) == accept_between
+
+    def first_earlier(condition: Column, value: Column) -> Column:
+        return F.first(F.when(condition & (delta != 0), value), ignorenulls=True).over(earlier)
+
+    earlier, delta, hoped, stuck = earlier_rows(keys, order), F.col("_delta"), F.col("_hoped"), F.col("_stuck")
+    marked = (
+        rows.withColumn("_hoped", F.try_add(F.zeroifnull("_opening"), F.zeroifnull(F.try_sum(delta).over(earlier))))
+        .withColumn("_stuck", first_earlier(~passes(hoped), hoped))
+        .withColumn("_resumed", first_earlier(passes(stuck), stuck + delta))
+    )
+    total = F.coalesce(stuck, hoped)
+    total_after = F.when(F.isnotnull("_opening"), total + F.when(passes(total), delta).otherwise(0))
+    settled = marked.where("_resumed IS NULL").select(*rows.columns, passes(total), total_after)
+    undecided = marked.where("_resumed IS NOT NULL").select(*rows.columns, "_resumed")
+    return _replay_one_by_one(undecided, keys, order, accept_between).union(settled)
+
+
+def _replay_one_by_one(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], accept_between: bool
+) -> DataFrame:
+    """Go on from the total at which each group ``_resumed``, holding one Arrow batch and one total at a time."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             decisions, totals = [], []
-            columns = (batch[name].fill_null(0).to_numpy().tolist() for name in ("_turn", *OPERANDS))
-            for turn, opening, delta, low, high in zip(*columns, strict=True):
+            columns = (batch[name].to_numpy().tolist() for name in ("_turn", "_resumed", "_delta", "_low", "_high"))
+            for turn, resumed, delta, low, high in zip(*columns, strict=True):
                 if turn == 1:
-                    total = opening
+                    total = resumed
                 accepted = (low <= total <= high) == accept_between
                 if accepted:
                     total += delta
@@ -86,8 +114,7 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     ordered = rows.withColumn("_turn", turn).sortWithinPartitions(*keys, *order)
     schema = StructType(list(ordered.schema)).add("accepted", "boolean").add("total_after", "long")
-    decided = ordered.mapInArrow(decide, schema).drop("_turn")
-    return decided.withColumn("total_after", F.when(F.isnotnull("_opening"), F.col("total_after")))
+    return ordered.mapInArrow(decide, schema).drop("_turn", "_resumed")
 
 
 @dataclass(frozen=True)

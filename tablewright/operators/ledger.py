@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import is_true
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
 from tablewright.operators.ordering import OrderedGroups
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import materialize, store
+from tablewright.plans.skew import splittable
 
 TRANSFER_COLUMNS = ("transfer_id", "from_iban", "to_iban", "amount", "requested_at")
 TRANSFER_ORDER = ("requested_at", "transfer_id")
@@ -82,34 +83,36 @@ def running_balances(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return closed.drop("_is_credit", "balance_before")
 
 
-def racing_debits(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The moments at which an account can cover each of its valid transfers alone, but not all of them together.
+def racing_debits(accounts: DataFrame, decided: DataFrame) -> DataFrame:
+    """The transfers that their source covers one by one, but not together with the others of the same moment.
 
-    ``balance_before`` counts all earlier transfers as posted. Transfers to the same account play no part.
+    ``decided`` holds valid transfers with ``accepted``, and ``balance_before`` counts the accepted ones of all earlier
+    moments. ``requests`` and ``requested`` are the number and sum of the racing transfers. One that is too large even
+    alone, or that goes to the same account, is in no race.
     """
-    debit = F.expr("IF(side = 'debit', amount, NULL)")
-    moments = legs(transfers.where("from_iban != to_iban")).groupBy("iban", "requested_at")
-    figures = moments.agg(
-        F.sum("signed_amount").alias("_net"),
-        F.max(debit).alias("_largest"),
-        F.count(debit).alias("requests"),
-        F.sum(debit).alias("requested"),
+    sides = legs(decided.where("from_iban != to_iban"))
+    moments = sides.groupBy("iban", "requested_at").agg(
+        F.expr("sum(IF(accepted, signed_amount, 0)) AS _net"), F.expr("count_if(side = 'debit') AS _debits")
     )
-    opened = _with_balance_before(accounts, materialize(figures), ["requested_at"], F.col("_net"))
-    races = opened.where("_largest <= balance_before AND balance_before < requested")
-    return races.select("iban", "requested_at", "balance_before", "requests", "requested")
+    opened = _with_balance_before(accounts, materialize(moments), ["requested_at"], F.col("_net")).where("_debits > 1")
+    moment = ["iban", "requested_at"]
+    passing = store(sides.where("side = 'debit'").join(opened, moment).where("amount <= balance_before"))
+    totals = passing.groupBy(*moment).agg(F.count("*").alias("requests"), F.sum("amount").alias("requested"))
+    races = passing.join(splittable(totals, moment), moment).where("requested > balance_before")
+    return races.select("transfer_id", *moment, "amount", "balance_before", "requests", "requested")
 
 
 def authorize(transfers: DataFrame, at_most: int | None = None) -> DataFrame:
     """Accept each source's valid transfers in order, whenever what is left of its ``source_balance`` covers them.
 
-    Money received is not available. Adds ``accepted`` and the money ``available_after`` the decision.
-    ``at_most`` is an upper bound on the number of transfers, if one is known.
+    Money received is not available. Returns the ``TRANSFER_COLUMNS`` with ``accepted`` and the money
+    ``available_after`` the decision. ``at_most`` is an upper bound on the number of transfers, if one is known.
     """
-    groups = OrderedGroups.of(transfers, ["from_iban"], TRANSFER_ORDER, at_most)
+    narrow = transfers.select(*TRANSFER_COLUMNS, "source_balance")
+    groups = OrderedGroups.of(narrow, ["from_iban"], TRANSFER_ORDER, at_most)
     amount = F.col("amount").cast("bigint")
     decided = guarded_totals(groups, F.col("source_balance"), -amount, refuse=(F.lit(LOWEST_TOTAL), amount - 1))
-    return decided.withColumnRenamed("total_after", "available_after")
+    return decided.withColumnRenamed("total_after", "available_after").drop("source_balance")
 
 
 def _with_balance_before(accounts: DataFrame, entries: DataFrame, order: Sequence[str], moves: Column) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
 from tablewright.operators.joins import flag_matching, matching, union_all
-from tablewright.operators.ledger import TRANSFER_ORDER, legs
+from tablewright.operators.ledger import TRANSFER_ORDER, legs, post
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
-from tablewright.plans.lineage import Snapshot
+from tablewright.plans.lineage import Snapshot, store
 from tablewright.plans.skew import splittable, task_rows
 
 MAX_PASSES_BY_ACCOUNT = 16
@@ -102,18 +102,29 @@ def _replay_accounts(statements: OrderedGroups, beliefs: DataFrame | None) -> Da
 
 
 def _settle_by_period(accounts: DataFrame, guess: DataFrame, periods: int) -> DataFrame:
-    """Correct the guess. All periods up to the first in which a pass changes a decision are exact afterwards."""
-    state = Snapshot(guess.repartitionByRange(periods, *TRANSFER_ORDER).withColumn("_period", F.spark_partition_id()))
-    first_open = 0
+    """Correct the guess. All periods up to the first in which a pass changes a decision are exact afterwards.
+
+    A pass takes only as many open periods as there are cores. What it settles is stored once and posted to the
+    balances, and never read again here, so the work grows with the number of periods and not with its square.
+    """
+    ranged = guess.repartitionByRange(periods, *TRANSFER_ORDER).withColumn("_period", F.spark_partition_id())
+    guessed, period = Snapshot(ranged, partition_by="_period"), F.col("_period")
+    balances, latest, settled = Snapshot(accounts.select("iban", "balance")), Snapshot(guessed.rows.limit(0)), []
+    first_open = first_untried = 0
     while first_open < periods:
-        decided = state.rows.drop("_changed")
-        is_open = F.col("_period") >= first_open
-        replayed = _replay_periods(decided.where(is_open), _period_openings(accounts, decided).where(is_open))
-        still_open = F.coalesce(F.min(F.when(F.col("_changed"), F.col("_period") + 1)), F.lit(periods))
-        previous, state = state, Snapshot(union_all([decided.where(~is_open), replayed]), first_open=still_open)
-        previous.discard()
-        first_open = state.measures["first_open"]
-    return state.rows.drop("_period", "_changed")
+        horizon = min(first_open + guess.sparkSession.sparkContext.defaultParallelism, periods)
+        retried = latest.rows.where(period >= first_open).drop("_changed")
+        trial = retried.unionByName(guessed.rows.where(period.between(first_untried, horizon - 1)))
+        still_open = F.coalesce(F.min(F.when(F.col("_changed"), period + 1)), F.lit(horizon))
+        replayed = Snapshot(_replay_periods(trial, _period_openings(balances.rows, trial)), first_open=still_open)
+        first_open, first_untried = replayed.measures["first_open"], horizon
+
+        settled.append(store(replayed.rows.where(period < first_open).select(*guess.columns)))
+        posted = Snapshot(post(balances.rows, settled[-1], accepted=F.col("accepted")).select("iban", "balance"))
+        for outdated in (balances, latest):
+            outdated.discard()
+        balances, latest = posted, replayed
+    return union_all(settled)
 
 
 def _period_openings(accounts: DataFrame, decided: DataFrame) -> DataFrame:

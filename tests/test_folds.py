@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tablewright.operators import folds, ledger
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals, version_chain
 from tablewright.operators.ordering import OrderedGroups
 from tests.support import bag
@@ -65,5 +66,21 @@ def test_version_chain_equals_deciding_one_row_at_a_time(frame, any_task_size):
 
 
 def test_the_total_carries_over_from_one_arrow_batch_to_the_next(spark):
-    rows = spark.range(25_000).selectExpr("1 + id div 24000 AS key", "id AS at", "23000L AS opening", "1L AS value")
+    refused_first = "IF(id = 0, 99999L, 1L) AS value"
+    rows = spark.range(25_000).selectExpr("1 + id div 24000 AS key", "id AS at", "23000L AS opening", refused_first)
     assert bag(debit(rows).where("accepted").groupBy("key").count()) == bag([(1, 23_000), (2, 1_000)])
+
+
+def test_only_narrow_rows_after_two_turns_of_fortune_reach_python(frame, monkeypatch):
+    amounts = {"COVERED": [3, 3, 4], "DRAINED": [9, 5, 5], "RECOVERS": [8, 5, 1, 7, 1]}
+    rows = [(at, iban, "B", amount, at, 10, "memo") for iban, own in amounts.items() for at, amount in enumerate(own)]
+    schema = "transfer_id int, from_iban string, to_iban string, amount int, requested_at int, source_balance int"
+    sent, replay = [], folds._replay_one_by_one
+    monkeypatch.setattr(folds, "_replay_one_by_one", lambda *given: sent.append(given[0]) or replay(*given))
+    decided = ledger.authorize(frame(f"{schema}, memo string", rows))
+
+    assert decided.where("accepted").count() == 7
+    assert bag(sent[0].select("from_iban", "transfer_id")) == bag([("RECOVERS", 3), ("RECOVERS", 4)])
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    (step,) = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert "memo" not in step
