@@ -1,26 +1,25 @@
-WITH changes AS (
-    SELECT *, max(changed_at) OVER (PARTITION BY unit_id) AS committed_at
-    FROM employee_changes
-    QUALIFY op IN ('persist', 'merge', 'remove') AND employee_id IS NOT NULL
+WITH units AS (
+    SELECT unit_id, ending, min(changed_at)::DATE AS opened, greatest(max(changed_at), max(ended_at))::DATE AS last_day
+    FROM employee_changes LEFT JOIN unit_endings USING (unit_id)
+    GROUP BY ALL
 ),
-seen AS (
-    SELECT *, 'read_uncommitted' AS isolation, changed_at AS seen_at FROM changes
+days AS (SELECT unnest(generate_series(min(opened), max(last_day), INTERVAL 1 DAY))::DATE AS day FROM units),
+readings AS (SELECT unnest(['read_uncommitted', 'read_committed']) AS isolation, day FROM days),
+visible AS (
+    SELECT isolation, day, employee_id, change_id, op, salary
+    FROM readings, employee_changes JOIN units USING (unit_id)
+    WHERE op IN ('persist', 'merge', 'remove') AND employee_id IS NOT NULL AND changed_at::DATE <= day
+      AND IF(isolation = 'read_committed', ending = 'commit' AND last_day <= day,
+             ending IS DISTINCT FROM 'rollback' OR last_day > day)
     UNION ALL
-    SELECT *, 'read_committed', committed_at FROM changes
-    UNION ALL BY NAME
-    SELECT employee_id, salary, 'stored' AS op, unnest(['read_uncommitted', 'read_committed']) AS isolation
-    FROM employees
+    SELECT isolation, day, employee_id, NULL, 'stored', salary FROM readings, employees
 ),
-days AS (SELECT DISTINCT isolation, seen_at::DATE AS day FROM seen WHERE seen_at IS NOT NULL),
-snapshots AS (
-    SELECT isolation, day, op, salary
-    FROM days JOIN seen USING (isolation)
-    WHERE seen_at IS NULL OR seen_at::DATE <= day
-    QUALIFY row_number() OVER (
-        PARTITION BY isolation, day, employee_id ORDER BY seen_at DESC NULLS LAST, change_id DESC
-    ) = 1
+latest AS (
+    FROM visible
+    QUALIFY row_number() OVER (PARTITION BY isolation, day, employee_id ORDER BY change_id DESC NULLS LAST) = 1
+        AND op != 'remove'
 )
-SELECT isolation, day, count(*) FILTER (op != 'remove') AS headcount,
-       (avg(salary) FILTER (op != 'remove'))::DOUBLE AS avg_salary
-FROM snapshots
-GROUP BY ALL
+SELECT isolation, day, count(op) AS headcount, avg(salary)::DOUBLE AS avg_salary,
+       (SELECT count(*) FROM units WHERE opened <= day AND (ending IS NULL OR last_day > day)) AS open_units
+FROM readings LEFT JOIN latest USING (isolation, day)
+GROUP BY isolation, day

@@ -1,19 +1,33 @@
 """What the change log tells about the past."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import exact_ratio
 from tablewright.jobs import job
-from tablewright.jobs.changes.log import MERGE, PERSIST, REMOVE, ROW_OPS, read_changes, read_editable_employees
-from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
+from tablewright.jobs.changes.log import (
+    COMMIT,
+    MERGE,
+    PERSIST,
+    RAISE,
+    REMOVE,
+    ROLLBACK,
+    ROW_OPS,
+    read_changes,
+    read_editable_employees,
+)
+from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES, UNIT_ENDINGS
 from tablewright.operators.conflicts import lost_updates
+from tablewright.operators.cycles import strong_components
 from tablewright.operators.joins import union_all
+from tablewright.operators.ordering import OrderedGroups
 from tablewright.operators.periods import daily_totals, state_periods
-from tablewright.plans.skew import splittable
+from tablewright.plans.lineage import store
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table
 
+DIRTY, CLEAN = "read_uncommitted", "read_committed"
+
 
 @job
 def employee_state_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,22 +62,73 @@ def lost_update_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def dirty_read_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the head count and average salary that a report would read at the end of each day, by isolation level.
 
-    Under 'read_uncommitted' a change is seen as soon as it is made. Under 'read_committed' it is seen once its unit
-    has made its last change. Each level has a row for the days on which it sees any change.
+    At both levels an employee's visible change with the highest id counts; they differ only in what is visible. Under
+    'read_uncommitted' a change is seen from when it is made until its unit is rolled back, if ever. Under
+    'read_committed' it is seen once its unit commits. A unit ends no earlier than its last change, and one without an
+    ending stays open. Both levels have every day from the first change to the last change or ending, and they agree
+    on the days without ``open_units``.
     """
-    log = read_table(spark, input_dir, EMPLOYEE_CHANGES)
-    commits = splittable(log.groupBy("unit_id").agg(F.max("changed_at").alias("committed_at")), ["unit_id"])
-    changes = read_changes(spark, input_dir, *ROW_OPS).where("employee_id IS NOT NULL").join(commits, "unit_id")
-    stored = read_editable_employees(spark, input_dir).select("employee_id", "salary", F.lit(PERSIST).alias("op"))
-    states = union_all([stored, changes]).selectExpr(
-        "stack(2, 'read_uncommitted', changed_at, 'read_committed', committed_at) AS (isolation, seen_at)",
+    spans = [F.min("changed_at").alias("first"), F.max("changed_at").alias("last")]
+    logged = read_table(spark, input_dir, EMPLOYEE_CHANGES).groupBy("unit_id").agg(*spans)
+    units = store(
+        logged.join(read_table(spark, input_dir, UNIT_ENDINGS), "unit_id", "left").selectExpr(
+            "unit_id", "ending", "date(first) AS opened", "date(greatest(last, ended_at)) AS last_day"
+        )
+    )
+    changes = read_changes(spark, input_dir, *ROW_OPS).where("employee_id IS NOT NULL").join(units, "unit_id")
+    stored = read_editable_employees(spark, input_dir).select("employee_id", "salary", F.lit(COMMIT).alias("ending"))
+    writes = union_all([stored, changes]).selectExpr(
+        f"""stack(2,
+            '{DIRTY}', true, date(changed_at), IF(ending = '{ROLLBACK}', last_day, NULL),
+            '{CLEAN}', ending = '{COMMIT}', last_day, NULL
+        ) AS (isolation, is_seen, shown, hidden)""",
         "employee_id",
         "change_id",
         f"IF(op = '{REMOVE}', 0, 1) AS headcount",
         f"IF(op = '{REMOVE}' OR salary IS NULL, 0, 1) AS earners",
         f"IF(op = '{REMOVE}', NULL, salary) AS payroll",
     )
+    days = store(_open_units_by_day(units))
     measures = ["headcount", "earners", "payroll"]
-    totals = daily_totals(states, ["isolation"], EMPLOYEES.key, "seen_at", "change_id", measures)
-    avg_salary = exact_ratio(F.col("payroll"), F.col("earners"))
-    return totals.select("isolation", "day", "headcount", avg_salary.alias("avg_salary"))
+    totals = daily_totals(writes.where("is_seen"), days.drop("open_units"), EMPLOYEES.key, "change_id", measures)
+    avg_salary = exact_ratio(F.col("payroll"), F.col("earners")).alias("avg_salary")
+    return totals.join(days, ["isolation", "day"]).select("isolation", "day", "headcount", avg_salary, "open_units")
+
+
+@job
+def unit_serializability_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check whether the committed units of work could have run one at a time, and group those that could not.
+
+    A unit must precede another if it wrote some employee before the other did. Units that must precede each other,
+    directly or through others, form a group, named by its lowest id; a unit alone in its group is ``serializable``.
+    ``follows`` counts the other units that wrote an employee immediately before this one did.
+    """
+    committed = read_table(spark, input_dir, UNIT_ENDINGS).where(F.col("ending") == COMMIT)
+    changes = read_changes(spark, input_dir, *ROW_OPS, RAISE).where("employee_id IS NOT NULL")
+    writes = store(changes.select("unit_id", "employee_id", "change_id").join(committed, "unit_id", "left_semi"))
+    # Linking neighbouring writes is enough, since any two writes to an employee are joined by those between them.
+    in_order = OrderedGroups.of(writes, EMPLOYEES.key, ["change_id"]).with_earlier(nearest={"before": F.col("unit_id")})
+    edges = store(in_order.rows().selectExpr("nullif(before, unit_id) AS from_id", "unit_id AS to_id").distinct())
+
+    units = edges.groupBy(F.col("to_id").alias("id")).agg(F.count("from_id").alias("follows"))
+    return units.join(strong_components(edges.dropna()), "id", "left").selectExpr(
+        "id AS unit_id",
+        "follows",
+        "coalesce(lowest_id, id) AS group_id",
+        "coalesce(size, 1) AS group_size",
+        "coalesce(size, 1) = 1 AS serializable",
+    )
+
+
+def _open_units_by_day(units: DataFrame) -> DataFrame:
+    """Every day of the log, once for each isolation level, with the number of units that are open at its end."""
+    ends = F.col("ending").isin(COMMIT, ROLLBACK)
+    steps = [
+        units.selectExpr("opened AS day", "1 AS step"),
+        units.where(ends).selectExpr("last_day AS day", "-1 AS step"),
+        units.selectExpr("explode(sequence(min(opened), max(last_day))) AS day", "0 AS step"),
+    ]
+    per_day = union_all(steps).groupBy("day").agg(F.sum("step").alias("step"))
+    levels = per_day.withColumn("isolation", F.explode(F.lit([DIRTY, CLEAN])))
+    so_far = Window.partitionBy("isolation").orderBy("day")
+    return levels.select("isolation", "day", F.sum("step").over(so_far).alias("open_units"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import union_all
 from tablewright.operators.ordering import OrderedGroups
 
 
@@ -34,17 +35,29 @@ def state_periods(events: DataFrame, key: Sequence[str], state: Column, time: st
 
 
 def daily_totals(
-    states: DataFrame, by: Sequence[str], key: Sequence[str], time: str, tie_breaker: str, measures: Sequence[str]
+    writes: DataFrame, days: DataFrame, key: Sequence[str], sequence: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Per ``by`` and ``day`` with events, the sums of ``measures`` over each key's latest state at the end of that day.
+    """For each row of ``days``, the sums of ``measures`` over every key's latest write that is visible that ``day``.
 
-    A state with a null time is the one before the log. Each key is first reduced to its last state of each day, and
-    only the differences between those are summed, so no window holds more rows than there are days.
+    A write is visible from the day ``shown`` until the day before ``hidden``; null leaves that side open. The latest
+    has the highest ``sequence``, and null is lowest. Further columns of ``days`` name separate views of the writes.
+
+    Writes are first reduced to one for each key and pair of days, and only the steps from one visible write to the
+    next are summed. So no group grows with the number of a key's writes.
     """
-    last_state = F.max_by(F.struct(*measures), F.struct(time, tie_breaker))
-    closing = states.groupBy(*by, *key, F.to_date(time).alias("day")).agg(last_state.alias("_state"))
-    stepped = closing.withColumn("_previous", F.lag("_state").over(Window.partitionBy(*by, *key).orderBy("day")))
-    steps = {name: F.zeroifnull(f"_state.{name}") - F.zeroifnull(f"_previous.{name}") for name in measures}
-    per_day = stepped.groupBy(*by, "day").agg(*(F.sum(step).alias(name) for name, step in steps.items()))
-    so_far = Window.partitionBy(*by).orderBy("day")
-    return per_day.withColumns({name: F.sum(name).over(so_far) for name in measures}).where("day IS NOT NULL")
+    views = [name for name in days.columns if name != "day"]
+    spans = writes.groupBy(*views, *key, "shown", "hidden").agg(F.max(F.struct(sequence, *measures)).alias("state"))
+    listed = spans.groupBy(*views, *key).agg(F.collect_list(F.struct("shown", "hidden", "state")).alias("_spans"))
+    turning_days = F.explode(F.array_union("_spans.shown", "_spans.hidden"))
+    visible = "filter(_spans, span -> (span.shown IS NULL OR span.shown <= day) AND (span.hidden <= day) IS NOT TRUE)"
+    turns = listed.withColumn("day", turning_days)
+    states = turns.selectExpr(*views, *key, "day", f"array_max({visible}.state) AS now")
+
+    stepped = states.withColumn("before", F.lag("now").over(Window.partitionBy(*views, *key).orderBy("day")))
+    steps = [(F.zeroifnull(f"now.{name}") - F.zeroifnull(f"before.{name}")).alias(name) for name in measures]
+    calendar = days.withColumn("_wanted", F.lit(True))
+    by_day = union_all([stepped.select(*days.columns, *steps), calendar]).groupBy(*days.columns)
+    per_day = by_day.agg(F.bool_or("_wanted").alias("_wanted"), *(F.sum(name).alias(name) for name in measures))
+    so_far = Window.partitionBy(*views).orderBy("day")
+    totals = per_day.withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in measures})
+    return totals.where("_wanted").drop("_wanted")
