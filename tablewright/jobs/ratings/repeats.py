@@ -20,7 +20,8 @@ NAMED_PAIR = (*RATED_PAIR, "name", "title")
 def rating_listing_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all ratings by name, title, date and stars, nulls first, each with its position in that order."""
     # Taken straight from the scan, the tie breaker is the same on every retry. It spreads identical ratings.
-    ratings = read_table(spark, input_dir, RATINGS).withColumn("tie_breaker", F.monotonically_increasing_id())
+    with_ids = read_table(spark, input_dir, RATINGS).where("reviewer_id IS NOT NULL AND movie_id IS NOT NULL")
+    ratings = with_ids.withColumn("tie_breaker", F.monotonically_increasing_id())
     order = ["name", "title", "rating_date", "stars", "tie_breaker"]
     listing = number_rows(_with_names(spark, input_dir, ratings).select(*order), order, "position")
     return listing.select("position", "name", "title", "stars", "rating_date")

@@ -5,35 +5,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.graph import ENDS, both_ways, lower_id_first, with_both_ends
-from tablewright.plans.lineage import Snapshot, materialize
-from tablewright.plans.skew import splittable, task_rows
+from tablewright.plans.lineage import Snapshot, materialize, temporary_snapshots
+from tablewright.plans.skew import per_core, splittable, task_rows
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each distinct id of the one-column table ``vertices`` with its component's ``lowest_id`` and ``size``.
 
-    ``pairs`` are ``simple_pairs`` of those vertices. In each pass every vertex joins the neighbour, or itself, that
-    hashes lowest, and the graph shrinks to the links between these groups. It loses a fixed share of its vertices
-    each time, whatever its shape. What is left once it fits a single task is finished there.
+    ``pairs`` are ``simple_pairs`` of those vertices.
+    """
+    name = vertices.columns[0]
+    singletons = vertices.dropna().distinct().toDF("id").withColumn("group", F.col("id"))
+    with temporary_snapshots():
+        members = materialize(_compose(singletons, component_groups(pairs)))
+    summaries = members.groupBy("group").agg(F.min("id").alias("lowest_id"), F.count("*").alias("size"))
+    return members.join(splittable(summaries, ["group"]), "group").selectExpr(f"id AS {name}", "lowest_id", "size")
+
+
+def component_groups(pairs: DataFrame) -> DataFrame:
+    """Each linked ``id`` with its component's ``group``, which is one of the ids in it.
+
+    In each pass every vertex joins the neighbour, or itself, that hashes lowest, and the graph shrinks to the links
+    between these groups. It loses a fixed share of its vertices each time, whatever its shape. What is left once it
+    fits a single task is finished there.
     """
     mergers: list[Snapshot] = []
-    graph = Snapshot(pairs, size=F.count("*"))
+    graph = Snapshot(per_core(pairs), size=F.count("*"))
     while not mergers or graph.measures["size"] > task_rows(pairs.sparkSession):
-        mergers.append(Snapshot(_choose_groups(graph.rows, seed=len(mergers))))
-        previous, graph = graph, Snapshot(_contract(graph.rows, mergers[-1].rows), size=F.count("*"))
+        mergers.append(Snapshot(per_core(_choose_groups(graph.rows, seed=len(mergers)))))
+        previous, graph = graph, Snapshot(per_core(_contract(graph.rows, mergers[-1].rows)), size=F.count("*"))
         previous.discard()
 
     groups = _finish(graph.rows)
     for merger in reversed(mergers):
         groups = _compose(merger.rows, groups)
-    name = vertices.columns[0]
-    singletons = vertices.dropna().distinct().toDF("id").withColumn("group", F.col("id"))
-    members = materialize(_compose(singletons, groups))
-    for snapshot in (graph, *mergers):
-        snapshot.discard()
-
-    summaries = members.groupBy("group").agg(F.min("id").alias("lowest_id"), F.count("*").alias("size"))
-    return members.join(splittable(summaries, ["group"]), "group").selectExpr(f"id AS {name}", "lowest_id", "size")
+    return groups
 
 
 def _choose_groups(pairs: DataFrame, seed: int) -> DataFrame:

@@ -76,11 +76,8 @@ def _doubled(state: DataFrame) -> DataFrame:
 def _summary(state: DataFrame) -> DataFrame:
     """Every chain that enters a loop passes through all of it, so its nodes share one count: the sum of arrivals."""
     on_loop = F.expr("arrivals IS NOT NULL AND ending = 'loop'")
-    loops = state.where(on_loop).groupBy("label").agg(F.sum("arrivals").alias("size"))
-    return state.join(splittable(loops, ["label"]), "label", "left").select(
-        "node",
-        "ending",
-        "top",
-        F.expr("CAST(IF(ending = 'loop', NULL, depth) AS int) AS depth"),
-        (F.when(on_loop, F.col("size")).otherwise(F.col("below")) - 1).alias("descendants"),
+    loops = state.where(on_loop).groupBy("label").agg(F.sum("arrivals").alias("below"))
+    sized = state.where(on_loop).drop("below").join(splittable(loops, ["label"]), "label")
+    return sized.unionByName(state.where(~on_loop)).selectExpr(
+        "node", "ending", "top", "CAST(IF(ending = 'loop', NULL, depth) AS int) AS depth", "below - 1 AS descendants"
     )

@@ -3,14 +3,18 @@
 Rows with a null key belong to no group. Identical rows each count, and each forms its own pairs.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import count_copies, repeat_rows
-from tablewright.plans.lineage import materialize, store
-from tablewright.plans.skew import spread
+from tablewright.plans.lineage import Snapshot, materialize, store
+from tablewright.plans.skew import splittable, spread, task_rows
+
+BLOCKS_PER_LANE = 256
 
 
 def latest_at_peak(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -25,9 +29,8 @@ def later_and_higher(rows: DataFrame, key: Sequence[str], value: str, day: str)
     A pair has the key, ``first_value``, ``first_day``, ``second_value`` and ``second_day``.
     """
     varied = _repeated_groups(rows, key, value, day).where("_lowest < _highest AND _first < _last")
-    candidates = rows.join(store(varied.select(*key)), list(key), "left_semi")
-    blocks = materialize(_yearly_blocks(candidates.select(*key, value, day), value, day))
-    return _pairs_in_time(blocks, blocks, key, F.expr("first_value < second_value"))
+    pattern = _Pattern(first="_value < _highest", second="_value > _lowest", values="first_value < second_value")
+    return _pairs_in_time(_observations(rows, key, value, day), varied, key, pattern)
 
 
 def trough_then_peak(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -35,12 +38,21 @@ def trough_then_peak(rows: DataFrame, key: Sequence[str], value: str, day: str)
 
     Pairs have the columns of ``later_and_higher``. Undated rows count toward the extremes but form no pair.
     """
-    extremes = _repeated_groups(rows, key, value, day).where("_first < _last").select(*key, "_lowest", "_highest")
-    is_trough, is_peak = F.col(value) == F.col("_lowest"), F.col(value) == F.col("_highest")
-    candidates = rows.join(store(extremes), list(key)).where(is_trough | is_peak)
-    flagged = candidates.select(*key, value, day, is_trough.alias("_trough"), is_peak.alias("_peak"))
-    blocks = materialize(_yearly_blocks(flagged, value, day))
-    return _pairs_in_time(blocks.where("_trough"), blocks.where("_peak"), key, F.lit(True))
+    dated = _repeated_groups(rows, key, value, day).where("_first < _last")
+    pattern = _Pattern(first="_value = _lowest", second="_value = _highest", values="true")
+    return _pairs_in_time(_observations(rows, key, value, day), dated, key, pattern)
+
+
+class _Pattern(NamedTuple):
+    """SQL conditions on the rows that may come ``first`` and ``second`` in a pair, and on the two ``values``."""
+
+    first: str
+    second: str
+    values: str
+
+
+def _observations(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
+    return rows.select(*key, F.col(value).alias("_value"), F.col(day).alias("_day")).dropna()
 
 
 def _repeated_groups(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -59,34 +71,52 @@ def _repeated_groups(rows: DataFrame, key: Sequence[str], value: str, day: str)
     return groups.where("_size > 1")
 
 
-def _yearly_blocks(rows: DataFrame, value: str, day: str) -> DataFrame:
-    """Pack the rows that differ only in their day of one year. A block lists at most 366 days, each with its copies."""
-    others = [name for name in rows.columns if name not in (value, day)]
-    counted = count_copies(rows.dropna(subset=[value, day]), "_copies")
-    return counted.groupBy(*others, F.col(value).alias("_value"), F.year(day).alias("_year")).agg(
-        F.collect_list(F.struct(F.col(day).alias("day"), "_copies")).alias("_days"),
-        F.min(day).alias("_first"),
-        F.max(day).alias("_last"),
-    )
+def _pairs_in_time(observations: DataFrame, groups: DataFrame, key: Sequence[str], pattern: _Pattern) -> DataFrame:
+    """A plain self-join for the groups whose pairs all fit a task, and a join of blocks for any larger ones."""
+    is_large = F.col("_size") > math.isqrt(task_rows(groups.sparkSession))
+    stored = Snapshot(groups.drop("_first", "_last"), large=F.count_if(is_large))
+    small = observations.join(stored.rows.where(~is_large), list(key))
+    firsts = small.where(pattern.first).selectExpr(*key, "_value AS first_value", "_day AS first_day")
+    seconds = small.where(pattern.second).selectExpr(*key, "_value AS second_value", "_day AS second_day")
+    pairs = firsts.join(seconds, list(key)).where(pattern.values).where("first_day < second_day")
+    if not stored.measures["large"]:
+        return pairs
+    return pairs.unionByName(_pairs_by_block(observations.join(stored.rows.where(is_large), list(key)), key, pattern))
+
 
+def _pairs_by_block(observations: DataFrame, key: Sequence[str], pattern: _Pattern) -> DataFrame:
+    """Pack the rows of one value and year into a block, and unpack only the pairs of blocks that hold a pair of rows.
 
-def _pairs_in_time(firsts: DataFrame, seconds: DataFrame, key: Sequence[str], values_fit: Column) -> DataFrame:
-    """Pair the blocks that are sure to hold a pair of rows, and unpack those across all tasks."""
-    left = firsts.selectExpr(*key, "_value AS first_value", "_days AS _first_days", "_first")
-    right = seconds.selectExpr(*key, "_value AS second_value", "_days AS _second_days", "_last")
-    block_pairs = left.join(right, list(key)).where(values_fit & F.expr("_first < _last"))
+    A group's blocks are dealt into lanes, and each pair of lanes is a join key of its own. So all tasks share the
+    comparisons of a group with very many values, and again the unpacking.
+    """
+    by_year = count_copies(observations, "_copies").groupBy(*key, "_lowest", "_highest", "_value", F.year("_day"))
+    days = F.collect_list(F.struct("_day", "_copies")).alias("_days")
+    blocks = materialize(by_year.agg(days, F.min("_day").alias("_first"), F.max("_day").alias("_last")))
+    lane_counts = blocks.groupBy(*key).agg(F.ceil(F.count("*") / BLOCKS_PER_LANE).alias("_lanes"))
+    partnered = blocks.join(splittable(lane_counts, key), list(key)).selectExpr(
+        "*", "pmod(xxhash64(_value, _first), _lanes) AS _own", "explode(sequence(0, _lanes - 1)) AS _partner"
+    )
+    left = partnered.where(pattern.first).selectExpr(
+        *key, "_own AS _left", "_partner AS _right", "_value AS first_value", "_days AS _first_days", "_first"
+    )
+    right = partnered.where(pattern.second).selectExpr(
+        *key, "_partner AS _left", "_own AS _right", "_value AS second_value", "_days AS _second_days", "_last"
+    )
+    cell = [*key, "_left", "_right"]
+    block_pairs = spread(left, *cell).join(spread(right, *cell), cell).where(pattern.values).where("_first < _last")
     day_pairs = (
         spread(block_pairs, *key, "first_value", "second_value", "_first", "_last")
         .withColumn("_one", F.explode("_first_days"))
         .withColumn("_other", F.explode("_second_days"))
-        .where("_one.day < _other.day")
+        .where("_one._day < _other._day")
     )
     counted = day_pairs.selectExpr(
         *key,
         "first_value",
-        "_one.day AS first_day",
+        "_one._day AS first_day",
         "second_value",
-        "_other.day AS second_day",
+        "_other._day AS second_day",
         "_one._copies * _other._copies AS _copies",
     )
     return repeat_rows(counted, "_copies")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import union_all
 from tablewright.plans.concurrency import concurrently
-from tablewright.plans.lineage import Snapshot
+from tablewright.plans.lineage import Snapshot, store
 
 HOPS_PER_PASS = 4
 # Most searches end within these passes. Longer ones pay for building shortcuts.
@@ -21,41 +21,41 @@ def depths(links: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` has ``node`` and ``depth``. ``links`` lead from ``parent`` to ``node``, and their ``lane`` (0, 1, ...)
     tells a node's parents apart. Loops are fine, and there is no limit on depth.
 
-    Each pass expands the nodes that the previous one found, by several hops. If that goes on for long, shortcuts
-    that double in length with every pass are added, so that a chain of n links needs about log n passes.
+    Each pass goes on for several hops from where the previous one stopped, and stores only what it adds or improves.
+    If that goes on for long, shortcuts that double in length with every pass are taken from all such nodes, so that a
+    chain of n links needs about log n passes.
     """
     store_links = partial(Snapshot, links.withColumn("hops", F.lit(1).cast("bigint")), last_lane=F.max("lane"))
-    store_seeds = partial(Snapshot, seeds.withColumn("fresh", F.lit(True)))
-    stored_links, state = concurrently(links.sparkSession, [store_links, store_seeds])
+    store_seeds = partial(Snapshot, seeds.groupBy("node").agg(F.min("depth").cast("bigint").alias("depth")))
+    stored_links, stored_seeds = concurrently(links.sparkSession, [store_links, store_seeds])
+    reached = frontier = stored_seeds.rows
     shortcuts: list[Snapshot] = []
     for passes in count(1):
         first_hops = union_all([stored_links.rows, *(each.rows for each in shortcuts)])
-        expanded = _expand(state.rows, first_hops, stored_links.rows)
-        previous, state = state, Snapshot(expanded, unexplored=F.count_if(F.expr("fresh AND at_edge")))
-        previous.discard()
-        if not state.measures["unexplored"]:
+        added = Snapshot(_expand(reached, frontier, first_hops, stored_links.rows), unexplored=F.count_if("at_edge"))
+        reached = reached.unionByName(added.rows.drop("at_edge"))
+        if not added.measures["unexplored"]:
             break
         if passes >= PASSES_WITHOUT_SHORTCUTS and _worth_doubling(shortcuts):
             longest = shortcuts[-1].rows if shortcuts else _routes(stored_links)
             shortcuts.append(Snapshot(_doubled(longest), size=F.count("*")))
+        frontier = added.rows if shortcuts else added.rows.where("at_edge")
     for snapshot in (stored_links, *shortcuts):
         snapshot.discard()
-    return state.rows.selectExpr("node", "CAST(depth AS int) AS depth")
+    return store(reached.groupBy("node").agg(F.min("depth").cast("int").alias("depth")))
 
 
-def _expand(reached: DataFrame, first_hops: DataFrame, links: DataFrame) -> DataFrame:
-    """Add what lies within a few hops of the fresh nodes. ``at_edge`` marks those whose links were not followed."""
-    offers = [reached.selectExpr("node", "depth", "0 AS hop")]
-    frontier = reached.where("fresh")
+def _expand(reached: DataFrame, frontier: DataFrame, first_hops: DataFrame, links: DataFrame) -> DataFrame:
+    """What a few hops from the frontier add or improve. ``at_edge`` marks the nodes whose links were not followed."""
+    offers = []
     for hop in range(1, HOPS_PER_PASS + 1):
         followed = frontier.selectExpr("node AS parent", "depth").join(first_hops if hop == 1 else links, "parent")
         frontier = followed.selectExpr("node", "depth + hops AS depth", f"{hop} AS hop")
         offers.append(frontier)
-    # Of offers with the least depth the earliest hop wins, so a node is fresh only if its depth really improved.
-    preference = F.col("depth") * (HOPS_PER_PASS + 1) + F.col("hop")
-    by_node = union_all(offers).groupBy("node")
-    best = by_node.agg(F.min("depth").alias("depth"), F.min_by("hop", preference).alias("hop"))
-    return best.selectExpr("node", "depth", "hop > 0 AS fresh", f"hop = {HOPS_PER_PASS} AS at_edge")
+    # Of offers with the least depth the earliest hop wins, since that one's links were followed.
+    at_edge = F.min_by("hop", F.col("depth") * (HOPS_PER_PASS + 1) + F.col("hop")) == HOPS_PER_PASS
+    best = union_all(offers).groupBy("node").agg(F.min("depth").alias("depth"), at_edge.alias("at_edge"))
+    return best.join(reached.toDF("known", "known_depth"), F.expr("node = known AND depth >= known_depth"), "left_anti")
 
 
 def _routes(links: Snapshot) -> DataFrame:

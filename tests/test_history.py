@@ -1,9 +1,11 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import history
+from tablewright.plans.skew import fixed_partitions
 from tests.support import bag
 
 
@@ -29,12 +31,12 @@ def pairs_in_time(rows):
     return [(*one, *other[1:]) for one in complete for other in complete if one[0] == other[0] and one[2] < other[2]]
 
 
-def test_later_and_higher_equals_comparing_every_pair(frame, observations):
+def test_later_and_higher_equals_comparing_every_pair(frame, observations, any_task_size):
     expected = [pair for pair in pairs_in_time(observations) if pair[1] < pair[3]]
     assert run(history.later_and_higher, frame, observations) == bag(expected)
 
 
-def test_trough_then_peak_equals_comparing_every_pair(frame, observations):
+def test_trough_then_peak_equals_comparing_every_pair(frame, observations, any_task_size):
     def spans_extremes(key, low, _, high, __):
         return (low, high) == (min(known(observations, key, 1)), max(known(observations, key, 1)))
 
@@ -49,3 +51,13 @@ def test_latest_at_peak_keeps_ties_and_needs_company(frame, observations):
 
     expected = [row for row in observations if None not in row and qualifies(*row)]
     assert run(history.latest_at_peak, frame, observations) == bag(expected)
+
+
+def test_a_group_with_thousands_of_values_is_compared_by_all_tasks(frame, monkeypatch):
+    falling = [(1, -step, date(2000, 1, 1) + timedelta(step)) for step in range(3_000)]
+    shared_out, spread = [], history.spread
+    monkeypatch.setattr(history, "spread", lambda *given: shared_out.append(spread(*given)) or shared_out[-1])
+    found = run(history.later_and_higher, frame, [*falling, (1, -2_997, date(2030, 1, 1))])
+    assert found == bag((*row, -2_997, date(2030, 1, 1)) for row in falling[-2:])
+    task_sizes = [size for _, size in shared_out[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_sizes) < 2 * sum(task_sizes) / fixed_partitions(shared_out[0].sparkSession)

@@ -89,6 +89,13 @@ def test_unevenly_spread_ids_are_read_once_in_even_parts(spark, frame, database)
     assert max(bag(rows.select("part")).values()) < 60
 
 
+def test_a_text_key_splits_a_table_evenly(spark, frame, database):
+    keys = frame("name string", zip([*(f"K{number}" for number in range(200)), "O'Doe", "x" * 500, "", None]))
+    database.replace_rows(keys, "labels")
+    rows = database.read_by_text_key(spark, TableSpec("labels", {"name": "string"}), keys)
+    assert bag(rows) == bag(keys) and max(bag(rows.select(F.spark_partition_id())).values()) < 60
+
+
 def test_rows_doubled_by_a_retried_task_are_written_anew(spark, frame, database, monkeypatch):
     rows, write = frame(IDS.schema, [(1,), (2,)]), DataFrameWriter.jdbc
 
