@@ -13,6 +13,12 @@ def count_copies(rows: DataFrame, count: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables with the same columns hold each row equally often."""
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus != 0").isEmpty()
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its ``count`` column says, without that column. Many tasks share a large count."""
     chunks = rows.where(F.col(count) > 0).withColumn(

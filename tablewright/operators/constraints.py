@@ -49,7 +49,7 @@ def breaks_rules() -> Column:
 
 def breaks(*rule_names: str) -> Column:
     """Whether a flagged row breaks any of the named rules."""
-    return F.arrays_overlap(BROKEN_RULES, F.lit(list(rule_names)))
+    return F.arrays_overlap(BROKEN_RULES, F.lit(list(rule_names)).cast("array<string>"))
 
 
 def count_violations(flagged: DataFrame, table_name: str, rule_names: Iterable[str]) -> DataFrame:

@@ -1,10 +1,10 @@
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import groupby
+from itertools import accumulate, groupby, product
 
 import pytest
 
-from tablewright.jobs.bank import posting, settlement
+from tablewright.jobs.bank import posting, restatement, settlement, statements
 from tablewright.operators import serial_ledger
 from tablewright.operators.ledger import LedgerError
 from tablewright.sources.output import Output
@@ -97,9 +97,96 @@ def test_settlement_resumes_at_the_day_on_which_it_stopped(spark, deliver, outpu
     assert output.edition("2024-03-04").path("accounts") == first_day
 
 
-def test_a_transfer_for_a_settled_day_is_not_skipped_in_silence(spark, deliver, output_dir):
-    input_dir = deliver(accounts=[("A", "Doe", 9)], transfers=[transfer(1, "A", "A", 1), transfer(2, "A", "A", 1, 30)])
-    assert settlement.bank_daily_settlement(spark, input_dir, output_dir, through=date(2024, 3, 4)).count() == 1
-    deliver(transfers=[transfer(3, "A", "A", 1)])
-    with pytest.raises(LedgerError, match="2024-03-04"):
-        settlement.bank_daily_settlement(spark, input_dir, output_dir)
+def test_late_transfers_are_reported_once_and_settlement_goes_on(spark, deliver, output_dir):
+    accounts, on_time = [("A", "Doe", 9), ("B", "Roe", 0)], [transfer(1, "A", "B", 1), transfer(2, "A", "B", 2, 30)]
+    input_dir = deliver(accounts=accounts, transfers=on_time)
+    assert settlement.bank_daily_settlement(spark, input_dir, output_dir, through=date(2024, 3, 4)).count() == 2
+    late = [transfer(3, "A", "B", 5), transfer(4, None, "B", 1, -48)]
+    deliver(transfers=[*late, *late, on_time[0]])
+    for _ in range(2):
+        assert bag(settlement.bank_daily_settlement(spark, input_dir, output_dir)) == bag(day_by_day(accounts, on_time))
+    reported = Output(spark, f"{output_dir}/late")
+    assert bag(reported.read_across("transfers_late")) == bag(late) and reported.latest().report == {"late_rows": 2}
+
+
+def test_posting_and_statements_equal_adding_up_the_valid_transfers(spark, deliver):
+    accounts, transfers = random_bank(seed=5)
+    balances, turnover, entries = {iban: balance for iban, _, balance in accounts}, Counter(), []
+    for transfer_id, source, destination, amount, at, _ in valid_in_order(accounts, transfers):
+        for side, iban, signed in (("debit", source, -amount), ("credit", destination, amount)):
+            balances[iban] += signed
+            turnover[iban, side] += amount
+            entries.append((transfer_id, side, iban, at, signed, balances[iban], balances[iban] < 0))
+    input_dir = deliver(accounts=accounts, transfers=transfers)
+    assert bag(statements.account_statements(spark, input_dir)) == bag(entries)
+    assert bag(posting.bank_post_transfers(spark, input_dir)) == bag(
+        (iban, turnover[iban, "debit"], turnover[iban, "credit"], balance) for iban, balance in balances.items()
+    )
+
+
+def test_a_second_batch_starts_from_the_published_accounts_beyond_32_bits(spark, deliver, output_dir):
+    most = 2**31 - 1
+    input_dir = deliver(accounts=[("A", "Doe", 0), ("B", "Roe", most)], transfers=[transfer(1, "A", "B", most)])
+    posting.bank_post_transfers(spark, input_dir, output_dir)
+    again = posting.bank_post_transfers(spark, [Output(spark, output_dir).latest().folder, input_dir])
+    assert bag(again.select("iban", "closing_balance")) == bag([("A", -2 * most), ("B", 3 * most)])
+
+
+def test_refused_and_invalid_transfers_keep_their_memos(spark, deliver, output_dir):
+    refused, invalid = (*transfer(1, "A", "A", 99)[:-1], "rent"), (*transfer(2, "A", "Z", 1)[:-1], "gift")
+    posting.bank_guarded_batch(spark, deliver(accounts=[("A", "Doe", 1)], transfers=[refused, invalid] * 2), output_dir)
+    edition = Output(spark, output_dir).latest()
+    assert edition.read("transfers_refused").collect() == [(*refused, 1)]
+    assert edition.read("transfers_invalid").collect() == [invalid]
+
+
+def test_races_count_the_requests_that_pass_alone_against_the_true_balance(spark, deliver):
+    # Each account opens with 10. Its requests are pairs of hour and amount.
+    requests = {
+        "BESIDE": [(0, 6), (0, 6), (0, 100)],
+        "AFTER": [(0, 100), (1, 6), (1, 6)],
+        "EIGHT": [(0, 5)] * 8,
+        "SPENT": [(0, 7), (1, 2), (1, 2)],
+        "COVERED": [(0, 5), (0, 5), (0, 11)],
+        "REFILLED": [(1, 6), (1, 6)],
+    }
+    transfers = [
+        transfer(10 * tens + ones, iban, "SINK", amount, hour)
+        for tens, (iban, own) in enumerate(requests.items())
+        for ones, (hour, amount) in enumerate(own)
+    ]
+    transfers += [transfer(90, "SINK", "REFILLED", 2), transfer(91, "COVERED", "COVERED", 5), transfers[0]]
+    input_dir = deliver(accounts=[(iban, "Doe", 10) for iban in (*requests, "SINK")], transfers=transfers)
+    races = statements.transfer_race_audit(spark, input_dir).select("transfer_id", "balance_before", "requested")
+    expected = [(0, 10, 12), (1, 10, 12), (11, 10, 12), (12, 10, 12), (31, 3, 4), (32, 3, 4)]
+    assert bag(races) == bag([*expected, *((transfer_id, 10, 40) for transfer_id in range(20, 28))])
+
+
+def restated(accounts, transfers):
+    valid = sorted(valid_in_order(accounts, transfers))
+    value_days = [row[4].date() for row in valid]
+    journal = list(zip(valid, value_days, accumulate(value_days, max)))
+    for close_day, (iban, _, balance) in product(set(value_days), accounts):
+        own = [(row[3] * ((row[2] == iban) - (row[1] == iban)), *days) for row, *days in journal if iban in row[1:3]]
+        booked = [moved for moved, _, booking_day in own if booking_day <= close_day]
+        valued = [moved for moved, value_day, _ in own if value_day <= close_day]
+        yield close_day, iban, balance + sum(booked), balance + sum(valued), len(valued) - len(booked)
+
+
+def test_restatement_in_several_runs_alters_no_edition_and_posts_nothing_twice(spark, deliver, output_dir):
+    accounts, drawn = random_bank(seed=6, size=90)
+    hours = [number - 50 * (number % 7 == 6) for number in range(90)]
+    transfers = [transfer(*row[:4], hour) for row, hour in zip(drawn, hours)]
+    input_dir, output, published = deliver(accounts=accounts), Output(spark, output_dir), {}
+    for received in (0, 35, 90, 90):
+        deliver(transfers=transfers[:received])
+        expected = list(restated(accounts, transfers[:received]))
+        assert bag(restatement.bank_late_restatement(spark, input_dir, output_dir)) == bag(expected)
+        now = {label: bag(output.edition(label).read("accounts").drop("owner")) for label in output.labels()}
+        assert published.items() <= now.items()
+        published = now
+    last_of_day = {output.edition(label).report["close_day"]: balances for label, balances in published.items()}
+    for day, balances in last_of_day.items():
+        assert balances == bag(row[1:3] for row in expected if row[0].isoformat() == day)
+    late = sum(output.edition(label).report["late_transfers"] for label in published)
+    assert 0 < late == output.read_across("transfers_late").count()

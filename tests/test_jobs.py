@@ -17,6 +17,11 @@ from tablewright.sources.output import Edition, Output
 from tests.support import bag
 
 JOBS_WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
+JOBS_WITH_DEFAULTS = [
+    name
+    for name, job in JOBS.items()
+    if sum(parameter.default is parameter.empty for parameter in inspect.signature(job).parameters.values()) == 2
+]
 ENTITY = "employee_id, first_name, last_name, email, phone_number, hire_date, job_id, salary"
 
 
@@ -74,7 +79,7 @@ def test_job_returns_the_rows_of_its_sql(run, name):
     assert bag(job.result) == job.rows(sql)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+@pytest.mark.parametrize("name", JOBS_WITH_DEFAULTS)
 def test_no_step_pairs_all_rows_or_gathers_a_window_in_one_task(run, name):
     steps = [operator for plan in run(name).plans for operator in operators(plan)]
     assert steps
@@ -241,3 +246,15 @@ def test_lookup_publishes_the_keys_it_did_not_find(run):
         "SELECT DISTINCT employee_id FROM employee_changes ANTI JOIN employees USING (employee_id)"
         " WHERE employee_id IS NOT NULL"
     )
+
+
+def test_migration_moves_exactly_the_cleared_and_intact_rows(run):
+    job = run("hr_strict_migration")
+    for table in ("jobs", "locations", "departments", "employees", "job_history"):
+        counts = f"SELECT count_if(status IN ('cleared', 'intact')), count(*) FROM result WHERE table_name = '{table}'"
+        moved = job.edition.row_count(table)
+        assert job.rows(counts) == bag([(moved, moved + job.edition.row_count(f"{table}_refused"))])
+    assert job.rows("SELECT employee_id, manager_id FROM new.employees") == job.rows(
+        "SELECT e.employee_id, m.employee_id FROM employees e SEMI JOIN new.employees USING (employee_id)"
+        " LEFT JOIN new.employees m ON m.employee_id = e.manager_id"
+    )

@@ -34,6 +34,8 @@ def test_a_batch_is_posted_once_wherever_the_run_stops(spark, deliver, output_di
     balances = stream_account_balances(spark, input_dir, output_dir)
     assert bag(balances) == bag([("A", -20, 1, 0, first[4]), ("B", 30, 1, 2, first[4]), ("C", 1, 0, 0, None)])
     assert Output(spark, output_dir).read_across("transfers_invalid").count() == 1
+    state = spark.read.format("statestore").load(f"{output_dir}/progress")
+    assert state.select("key.*").columns == ["transfer_id"] and "memo" not in state.schema.simpleString()
 
 
 def test_authorization_remembers_spent_money_and_never_revises_a_decision(spark, deliver, output_dir):
