@@ -27,9 +27,10 @@ TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;,:\"“”„«»]")
 
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
-# A term's share of toxic uses is taken at this many standard deviations below the share observed.
-CAUTION = 3.0
-FEWEST_TOXIC_DOCUMENTS = 3
+# A term must multiply the odds of toxicity by this, even at so many standard deviations below what was observed.
+LEAST_ODDS_RATIO, CAUTION = 3.0, 3.0
+# It must also stand in this number and this share of the toxic texts. Among rarer terms, some pass by chance.
+FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE = 3, 0.005
 SKETCH_SHINGLES = 8
 
 CLAUSES = "array<struct<start: int, end: int, weight: double>>"
@@ -113,8 +114,10 @@ def train_toxicity_model(
     """
     with releasing_shuffles(docs.sparkSession), temporary_snapshots():
         sample = spread(labelled_sample(docs, labels, max_examples), "doc_id")
-        examples = spread(store(_without_near_copies(store(sample))), "doc_id")
-        model = replace(start, insults={**_learn_insults(examples, max_insults), **start.insults})
+        distinct = Snapshot(_without_near_copies(store(sample)), toxic=F.count_if(F.col("label") == 1))
+        examples = spread(distinct.rows, "doc_id")
+        fewest_texts = max(FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE * distinct.measures["toxic"])
+        model = replace(start, insults={**_learn_insults(examples, fewest_texts, max_insults), **start.insults})
         table = examples.select("label", F.array(*model.features(F.col("text"))).alias("features")).toArrow()
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(model.coefficients))
     return replace(model, coefficients=_fit_curve(features, table["label"].to_numpy(), np.array(model.coefficients)))
@@ -130,7 +133,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(copies, "doc_id", "anti")
 
 
-def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, fewest_texts: float, max_insults: int) -> dict[str, float]:
     """Words and stems that are used far more in toxic texts than chance allows, weighed by their share of such uses.
 
     Each word goes to the most certain of its terms. Terms are then judged again on the words that they got, so a short
@@ -145,14 +148,17 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
     def telling(counts: DataFrame) -> DataFrame:
         summed = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
         certain = summed.withColumn("certainty", _lowest_likely_share(F.col("toxic"), F.col("all")))
-        return certain.where(F.col("certainty") >= (1 + (uses.measures["toxic_share"] or 0)) / 2)
+        usual = uses.measures["toxic_share"] or 0
+        raised = LEAST_ODDS_RATIO * usual / (LEAST_ODDS_RATIO * usual + 1 - usual)
+        mostly_toxic = F.col("toxic") / F.col("all") >= (1 + usual) / 2
+        return certain.where(mostly_toxic & (F.col("certainty") >= raised))
 
     preference = F.struct("certainty", F.length(F.rtrim("term", F.lit(STEM_MARK))), -F.length("term"))
     offers = terms.join(store(telling(terms).select("term", "certainty")), "term")
     assigned = store(offers.groupBy("word", "toxic", "all").agg(F.max_by("term", preference).alias("term")))
     toxic_uses = uses.rows.where("label = 1").join(assigned, "word")
     spread_out = toxic_uses.groupBy("term").agg(F.count_distinct("doc_id").alias("documents"))
-    learned = telling(assigned).join(spread_out, "term").where(F.col("documents") >= FEWEST_TOXIC_DOCUMENTS)
+    learned = telling(assigned).join(spread_out, "term").where(F.col("documents") >= fewest_texts)
     best = learned.orderBy(F.desc("certainty"), "term").take(max_insults)
     return {row["term"]: row["toxic"] / row["all"] for row in best}
 
