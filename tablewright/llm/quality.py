@@ -144,9 +144,9 @@ def train_quality_model(
         dealt = examples.rows.repartition(shards, "turn").sortWithinPartitions("turn")
         for _ in range(passes):
             changes = dealt.mapInArrow(partial(_learn_shard, ftrl, sums), "feature int, linear double, squared double")
-            totals = changes.groupBy("feature").agg(F.sum("linear"), F.sum("squared")).toArrow()
-            features, *total_changes = (column.to_numpy() for column in totals.columns)
-            sums[:, features] += np.array(total_changes) / shards
+            totals = changes.groupBy("feature").agg(F.count("*"), F.sum("linear"), F.sum("squared")).toArrow()
+            features, reporting_shards, *total_changes = (column.to_numpy() for column in totals.columns)
+            sums[:, features] += np.array(total_changes) / reporting_shards.max(initial=1)
     return QualityModel(ngrams, ftrl.weights(*sums))
 
 
