@@ -58,19 +58,20 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPL
     """
     widths = sorted({min(gram, len(template.words)) for template in templates} - {0}) or [gram]
     grams = _template_grams(docs.sparkSession, templates, gram)
-    # Only hits are shuffled, and one row for each document, so that those without hits are not lost.
+    # Only hits are shuffled, and one row for each document, so that those without hits are not lost. Row numbers may
+    # differ when a task is run again, so they play no part in where a row goes.
     hits = (
         _rolling_grams(docs, widths)
         .join(F.broadcast(grams), F.xxhash64("found") == F.xxhash64("expected"), "left")
         .where("template IS NOT NULL OR opens_document")
-        .repartition("row")
+        .repartition("doc_id", "n_words")
     )
     document, template = ("row", "doc_id", "n_words"), ("template", "label", "template_words", "min_score")
     confirmed = F.when(F.col("found") == F.col("expected"), F.struct("position", "at", "width"))
     by_diagonal = hits.groupBy(*document, *template, (F.col("position") - F.col("at")).alias("diagonal"))
     votes = by_diagonal.agg(F.collect_list(confirmed).alias("hits"))
 
-    in_order = Window.partitionBy("row", "template").orderBy("diagonal")
+    in_order = Window.partitionBy(*document, "template").orderBy("diagonal")
     slip = F.when(F.col("min_score") < 1, F.col("template_words") / WORDS_PER_SLIP).otherwise(0)
     opens_band = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > slip, F.lit(True))
     banded = votes.withColumn("band", F.count_if(opens_band).over(in_order))
