@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.bpe import BpeTokenizer, token_count
+from tablewright.llm.fingerprints import OrderMinHash
 from tablewright.llm.jaccard import JaccardJoin
 from tablewright.llm.licenses import NAME_TEMPLATES, scan_licenses
 from tablewright.llm.neighbours import CurveSearch
@@ -18,6 +19,7 @@ from tablewright.llm.quality import QualityModel, train_quality_model
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.toxicity import ToxicityModel, train_toxicity_model
 from tablewright.llm.urls import ALLOW, BLOCK, Rule, UrlModel, judge_urls, with_rule
+from tablewright.session import SQL_DEFAULTS, apply_sql_defaults
 from tablewright.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -39,13 +41,12 @@ URL_RULES = (
 # Words of host names that label a URL as unwanted for training. They are no feature of the model.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+CORPUS_DEFAULTS = {**SQL_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a table. Unless the session says otherwise, texts will reach Python in batches of a few megabytes."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+    apply_sql_defaults(spark, CORPUS_DEFAULTS)
     return spark.read.parquet(table_path(input_dir, table))
 
 
@@ -74,6 +75,12 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """An order-sensitive signature of every text."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    return docs.select("doc_id", OrderMinHash().fingerprint(F.col("text")).alias("fingerprint"))
+
+
 def texts_without_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove every passage of 35 words that occurs twice: per document, the counts and a digest of the kept words."""
     cleaned = remove_repeats(read_corpus_table(spark, input_dir, "documents"), REPEAT_WORDS, keep_layout=False)

@@ -9,6 +9,7 @@ import tokenizers
 
 from tablewright.jobs import equivalent_sql
 from tablewright.llm import queries
+from tablewright.llm.__main__ import main
 from tests.llm.test_bpe import library_round_trip
 from tests.llm.test_licenses import name_places
 from tests.llm.test_neighbours import recall_of
@@ -84,3 +85,9 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, data_root, query,
     for value in (0, 1):
         of_this_label = [row for row in rows if row.held_out and labels.get(row.doc_id) == value]
         assert np.mean([row.predicted == value for row in of_this_label]) >= 0.93
+
+
+def test_the_command_line_saves_a_result(spark, data_dir, texts, tmp_path):
+    main(["document_fingerprints", data_dir, str(tmp_path / "result")])
+    assert len(set(pq.read_table(tmp_path / "result")["fingerprint"].to_pylist())) <= len(set(texts.values()))
+    assert sorted(pq.read_table(tmp_path / "result")["doc_id"].to_pylist()) == sorted(texts)
