@@ -34,9 +34,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids: those that hash lowest.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and null ids are skipped, and an id with both
-    labels counts as 1. The bound is what makes the broadcast safe.
+    labels counts as 1. An id with several texts gives one row, the greatest. The bound makes the broadcast safe.
     """
     known = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     by_id = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

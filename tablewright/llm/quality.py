@@ -125,8 +125,8 @@ def train_quality_model(
     """Learn from the texts of a ``labelled_sample`` of at most ``max_examples`` ids.
 
     In each pass, shards of about ``shard_examples`` learn in parallel from the same running sums, and Spark averages
-    what they arrive at. Only the sums, whose size is fixed, reach the submitting machine. Repeated rows are repeated
-    examples. Without any example, every text that is not blank scores 0.5.
+    what they arrive at. Only the sums, whose size is fixed, reach the submitting machine. Repeated rows count once.
+    Without any example, every text that is not blank scores 0.5.
     """
 
     def as_lists(texts: list[bytes]) -> pa.Array:

@@ -113,8 +113,8 @@ def train_toxicity_model(
     The grammar stays as it is. Copies and near copies count once. Without any example, the result equals ``start``.
     """
     with releasing_shuffles(docs.sparkSession), temporary_snapshots():
-        sample = spread(labelled_sample(docs, labels, max_examples), "doc_id")
-        distinct = Snapshot(_without_near_copies(store(sample)), toxic=F.count_if(F.col("label") == 1))
+        sample = store(labelled_sample(docs, labels, max_examples))
+        distinct = Snapshot(_without_near_copies(sample), toxic=F.count_if(F.col("label") == 1))
         examples = spread(distinct.rows, "doc_id")
         fewest_texts = max(FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE * distinct.measures["toxic"])
         model = replace(start, insults={**_learn_insults(examples, fewest_texts, max_insults), **start.insults})

@@ -66,4 +66,4 @@ def test_without_examples_every_text_scores_one_half(corpus, frame):
 
 def test_the_sample_is_bounded_and_spends_its_bound_on_documents_that_exist(corpus, frame):
     docs, labels = corpus([(doc_id, "text") for doc_id in range(30)]), frame(LABELS, [(n, 1) for n in range(300)])
-    assert labelled_sample(docs, labels, 20).count() == 20
+    assert labelled_sample(docs.union(docs), labels, 20).count() == 20
