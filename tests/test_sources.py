@@ -114,6 +114,7 @@ def test_exporting_twice_leaves_each_account_once_and_unchanged(spark, deliver,
     input_dir = deliver(accounts=accounts)
     for _ in range(2):
         assert bag(database_export_accounts(spark, input_dir, url=database.url)) == bag(accounts)
+    assert bag(database_export_accounts(spark, input_dir, url=database.url, append=True)) == bag(accounts * 2)
 
 
 def test_import_reads_the_given_database_and_sets_unknown_job_codes_aside(spark, frame, deliver, output_dir, database):
