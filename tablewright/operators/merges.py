@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import all_labels, all_of, first_label
-from tablewright.operators.dml import update
+from tablewright.operators.dml import update, widen
 from tablewright.operators.joins import flag_matching
 
 
@@ -104,8 +104,9 @@ def refresh_copies(copies: DataFrame, table: DataFrame, key: Sequence[str], colu
     """
     joined = copies.withColumn("_copy", F.struct(*columns)).join(nested(table, key, "_stored"), list(key), "left")
     statuses = {"vanished": F.isnull("_stored"), "same": same_values("_copy", "_stored", columns)}
-    reloaded = joined.withColumns({name: F.col("_stored")[name].cast(copies.schema[name].dataType) for name in columns})
-    return reloaded.select(*copies.columns, first_label(statuses, "refreshed").alias("status"))
+    reloaded = joined.withColumns({name: F.col("_stored")[name] for name in columns})
+    typed = widen(reloaded, **{name: sql_type for name, sql_type in copies.dtypes if name in columns})
+    return typed.select(*copies.columns, first_label(statuses, "refreshed").alias("status"))
 
 
 def protected_merge(
