@@ -14,6 +14,7 @@ TIE_BREAKER = "_tie_breaker"
 
 TASK_ROWS_SETTING = "spark.tablewright.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+PARTITIONS_PER_FILE = 16
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -47,8 +48,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def per_core(rows: DataFrame) -> DataFrame:
-    """Prepare a narrow table for storing. Shuffle partitions are sized for wide rows and would give tiny files."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    """Prepare a narrow table for storing. Shuffle partitions are sized for wide rows and would give tiny files.
+
+    All cores stay busy, and a task takes only so many partitions that it does not grow with the table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_FILE))
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
