@@ -87,7 +87,7 @@ def _spans_by_text(docs: DataFrame, window: int, group_suffixes: int) -> DataFra
 
     wanted = attach(docs.select(document_key().alias("key"), utf8(F.col("text")).alias("text")), candidates, "key")
     spelled = wanted.select("text_id", "text", "runs.first", "runs.count").mapInArrow(
-        partial(_spell_suffixes, window=window), "text_id bigint, start int, path binary"
+        partial(_spell_suffixes, window=window), f"{LEAVES}, path binary"
     )
     suffixes = Snapshot(spelled, size=F.count("*"))
     leaves = _deep_leaves(suffixes.rows, suffixes.measures["size"], window + SEAL_BYTES, group_suffixes)
@@ -139,25 +139,25 @@ def _candidate_runs(anchored: DataFrame) -> DataFrame:
 
 
 def _spell_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in (batch[block] for block in blocks(batch["text"])):
-            words = Words(texts["text"].to_pylist())
-            hashes = words.hashes()
-            counts = texts["count"].flatten().to_numpy()
-            starts = ranges(texts["first"].flatten().to_numpy(), counts)
-            owners = np.repeat(np.repeat(np.arange(len(texts)), pc.list_value_length(texts["count"])), counts)
-            places = words.bounds[owners] + starts
-            letters = np.lib.stride_tricks.sliding_window_view(hashes.astype(np.uint8), window)[places]
-            seals = rolling_hashes(hashes, window)[places, None].view(np.uint8)
-            spelled = pa.py_buffer(np.hstack([letters, seals]).ravel())
-            paths = pa.Array.from_buffers(pa.binary(window + SEAL_BYTES), len(places), [None, spelled])
-            yield pa.record_batch(
-                {
-                    "text_id": texts["text_id"].take(owners),
-                    "start": starts.astype(np.int32),
-                    "path": paths.cast("binary"),
-                }
-            )
+    return (_spell_block(batch[block], window) for batch in batches for block in blocks(batch["text"]))
+
+
+def _spell_block(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The ``path`` of each candidate suffix. A text's suffixes with one path travel as one row with all ``starts``."""
+    words, counts = Words(texts["text"].to_pylist()), texts["count"].flatten().to_numpy()
+    starts = ranges(texts["first"].flatten().to_numpy(), counts)
+    owners = np.repeat(np.repeat(np.arange(len(texts)), pc.list_value_length(texts["count"])), counts)
+    hashes, places = words.hashes(), words.bounds[owners] + starts
+    seals = rolling_hashes(hashes, window)[places]
+
+    order = np.lexsort((seals, owners))
+    letters = np.lib.stride_tricks.sliding_window_view(hashes.astype(np.uint8), window)[places[order]]
+    owners, paths = owners[order], np.hstack([letters, seals[order, None].view(np.uint8)])
+    firsts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (paths[1:] != paths[:-1]).any(axis=1)))
+    spelled = pa.Array.from_buffers(pa.binary(paths.shape[1]), len(firsts), [None, pa.py_buffer(paths[firsts].ravel())])
+    bundles = pa.ListArray.from_arrays(np.append(firsts, len(order)), starts[order].astype(np.int32))
+    columns = [texts["text_id"].take(owners[firsts]), bundles, spelled.cast("binary")]
+    return pa.record_batch(columns, ["text_id", "starts", "path"])
 
 
 def _deep_leaves(suffixes: DataFrame, size: int, path_length: int, group_suffixes: int) -> DataFrame:
@@ -169,9 +169,9 @@ def _deep_leaves(suffixes: DataFrame, size: int, path_length: int, group_suffixe
 
     # A whole path that is still heavy is one deep node by itself, so its leaves may go to any group.
     is_heavy = F.col("prefix").isNull()
-    group = F.when(is_heavy, F.xxhash64("text_id", "start")).otherwise(F.xxhash64("prefix"))
+    group = F.when(is_heavy, F.xxhash64("text_id")).otherwise(F.xxhash64("prefix"))
     grouped = prefixed.select(
-        F.pmod(group, F.lit(groups)).cast("int").alias("group"), "text_id", "start", "path", is_heavy.alias("is_heavy")
+        F.pmod(group, F.lit(groups)).cast("int").alias("group"), "text_id", "starts", "path", is_heavy.alias("is_heavy")
     )
     by_group = grouped.repartitionById(min(groups, shuffle_partitions(spark)), "group").groupBy("group")
     return by_group.applyInArrow(lambda rows: _leaves_under_deep_nodes(rows, path_length), LEAVES)
@@ -201,10 +201,9 @@ def _leaves_under_deep_nodes(suffixes: pa.Table, path_length: int) -> pa.Table:
     paths = np.frombuffer(spelled.buffers()[1], np.uint8, len(spelled) * path_length).reshape(-1, path_length)
     leaves, fork_depths = _build_subtrees(paths)
     deep = np.flatnonzero(fork_depths == path_length)
-    repeated = suffixes["is_heavy"].to_numpy().copy()
+    repeated = suffixes["is_heavy"].to_numpy() | (pc.list_value_length(suffixes["starts"]).to_numpy() > 1)
     repeated[leaves[deep]] = repeated[leaves[deep + 1]] = True
-    by_text = suffixes.select(["text_id", "start"]).filter(repeated).group_by("text_id", use_threads=False)
-    return by_text.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
+    return suffixes.select(["text_id", "starts"]).filter(repeated)
 
 
 def _build_subtrees(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
