@@ -13,6 +13,7 @@ are linked if the intersection of their sets is at least ``threshold`` times the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 from tablewright.llm.corpus import attach, document_key
 from tablewright.llm.set_trie import trie_join
 from tablewright.llm.words import Words, map_texts, offsets, rolling_hashes, unnest
-from tablewright.operators.components import connected_components
-from tablewright.plans.lineage import Snapshot, store, store_outcome
-from tablewright.plans.skew import splittable, spread
+from tablewright.operators.components import component_groups
+from tablewright.plans.lineage import Snapshot, materialize, store, store_outcome
+from tablewright.plans.skew import per_core, splittable, spread
 
 # The screen asks for this share of a set as proof of a possible partner. More costs more and lets fewer sets through.
 SCREEN_SHARE = Fraction(1, 12)
 TILE_SHINGLES = 500_000
 LINKS = "from_id bigint, to_id bigint, similarity double"
+ROOTS = "block bigint, set_id bigint, is_stored boolean, root bigint"
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -56,9 +58,9 @@ class JaccardJoin:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest non-null id reachable by links."""
 
         def steps() -> DataFrame:
-            members = self._group_members(docs)
+            members = store(per_core(self._group_members(docs).select("group", "doc_id", "n_shingles")))
             lowest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-            return members.join(splittable(lowest, ["group"]), "group").select("doc_id", "n_shingles", "component_id")
+            return per_core(members.join(splittable(lowest, ["group"]), "group").drop("group"))
 
         return store_outcome(docs.sparkSession, steps)
 
@@ -67,7 +69,7 @@ class JaccardJoin:
 
         def steps() -> DataFrame:
             first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
-            return self._group_members(docs).groupBy("group").agg(first["key"].alias("key")).select("key")
+            return per_core(self._group_members(docs).groupBy("group").agg(first["key"].alias("key")).select("key"))
 
         keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
         kept = attach(keyed, store_outcome(docs.sparkSession, steps), "key", "semi")
@@ -80,10 +82,9 @@ class JaccardJoin:
         ``other_class_id`` and ``similarity`` once for each linked pair of classes. Unlike components, the pairs grow
         with the square of a group of near copies.
         """
-        documents, sets, members = self._prepare(docs)
+        documents, sets, tiled = self._prepare(docs)
         names = store(documents.groupBy("set_id").agg(F.min("doc_id").alias("class_id")))
-        tiled = self._tile(members)
-        pairs = self._join_tiles(_all_tile_pairs(tiled, tiled), sets, spanning=False).distinct()
+        pairs = self._join_tiles(_all_tile_pairs(tiled.rows, tiled.rows), sets, _links_in_task, LINKS).distinct()
         one, other = names.toDF("from_id", "one"), names.toDF("to_id", "other")
         named = pairs.join(one, "from_id").join(other, "to_id").withColumn("ids", F.sort_array(F.array("one", "other")))
         return (
@@ -100,36 +101,36 @@ class JaccardJoin:
     def _group_members(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``key`` and ``n_shingles``, and a number for its component, ``group``.
 
-        Components need only enough links to span them. So each tile first meets itself and the next tile, which takes
-        linear work and already connects a large group of near copies. In blocks with further pairs of tiles, the sets
-        left outside the block's largest component then meet all sets of the block. No link that matters is missed.
+        Components need only enough links to span them. So each tile first meets itself and its block's first tile,
+        which takes linear work and already ties a large group of near copies to one root. In blocks with further pairs
+        of tiles, the sets left outside that group then meet all sets of the block. No link that matters is missed.
         """
-        documents, sets, members = self._prepare(docs)
-        tiled = Snapshot(self._tile(members), most_tiles=F.max("tiles"))
-        links = self._join_tiles(_neighbouring_tiles(tiled.rows), sets, spanning=True)
-        groups = _components(sets, links)
-        if (tiled.measures["most_tiles"] or 0) > 3:
-            unfinished = tiled.rows.where("tiles > 3")
-            outsiders = store(self._tile(_outside_largest_group(unfinished.join(groups, "set_id"))))
-            links = self._join_tiles(_all_tile_pairs(outsiders, unfinished), sets, spanning=True)
-            found = groups.where("set_id != group").selectExpr("group AS from_id", "set_id AS to_id")
-            groups = _components(sets, found.unionByName(links.drop("similarity")))
-        return documents.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-
-    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows with the ``set_id`` of their class, the sets that pass the screen, and the blocks' members."""
+        documents, sets, tiled = self._prepare(docs)
+        rooted = self._join_tiles(_with_first_tile(tiled.rows), sets, _roots_in_task, ROOTS)
+        if (tiled.measures["most_tiles"] or 0) > 2:
+            rooted, unfinished = materialize(rooted), tiled.rows.where("tiles > 2")
+            outsiders = _outside_largest_group(unfinished.join(rooted.where("is_stored"), ["block", "set_id"]))
+            seats = _all_tile_pairs(store(per_core(self._tile(outsiders))), unfinished)
+            rooted = rooted.union(self._join_tiles(seats, sets, _roots_in_task, ROOTS))
+        links = rooted.where("set_id != root").selectExpr("root AS from_id", "set_id AS to_id").distinct()
+        grouped = documents.join(component_groups(links).toDF("set_id", "group"), "set_id", "left")
+        return grouped.withColumn("group", F.coalesce("group", "set_id"))
+
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, Snapshot]:
+        """The rows with the ``set_id`` of their class, the sets that pass the screen, and their blocks and tiles."""
         fields = "n_shingles bigint, digest binary, shingles array<bigint>, needed int"
         summary = map_texts(F.col("text"), partial(_summarize, width=self.width, threshold=self._share), fields)
         summarized = docs.select("doc_id", document_key().alias("key"), summary.alias("summary"))
         row_id = F.monotonically_increasing_id().alias("row_id")
         rows = Snapshot(summarized.select(row_id, "doc_id", "key", "summary.*"))
 
-        classes = store(rows.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("set_id")))
-        in_classes = rows.rows.join(classes, "digest", "left").withColumn("set_id", F.coalesce("set_id", "row_id"))
-        documents = store(in_classes.select("doc_id", "key", "n_shingles", "set_id"))
-        representatives = rows.rows.withColumnRenamed("row_id", "set_id")
-        passed = _blocks_of_sets(attach(representatives, classes.select("set_id"), "set_id", "semi"))
-        wanted = store(representatives.join(passed, "set_id", "semi").select("key", "set_id"))
+        classes = rows.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("set_id"))
+        in_classes = rows.rows.join(splittable(classes, ["digest"]), "digest", "left")
+        set_id = F.coalesce("set_id", "row_id").alias("set_id")
+        documents = store(per_core(in_classes.select("row_id", "doc_id", "key", "n_shingles", set_id)))
+        representatives = documents.where("row_id = set_id").select("key", "set_id")
+        screened = attach(rows.rows.withColumnRenamed("row_id", "set_id"), representatives, "set_id", "semi")
+        wanted = store(representatives.join(_blocks_of_sets(screened), "set_id", "semi"))
         rows.discard()
 
         texts = attach(docs.select(document_key().alias("key"), "text"), wanted, "key").dropDuplicates(["key"])
@@ -138,7 +139,8 @@ class JaccardJoin:
         needed = F.expr(f"int((size(shingles) * {share.numerator}L + {share.denominator - 1}) div {share.denominator})")
         sized = spread(sets, "set_id").withColumns({"needed": needed, "n_shingles": F.size("shingles")})
         blocks = _blocks_of_sets(sized)
-        return documents, sets, store(blocks.select("set_id", "n_shingles", F.explode("blocks").alias("block")))
+        members = store(blocks.select("set_id", "n_shingles", F.explode("blocks").alias("block")))
+        return documents, sets, Snapshot(per_core(self._tile(members)), most_tiles=F.max("tiles"))
 
     def _tile(self, members: DataFrame) -> DataFrame:
         """Add each member's ``tile``, and the numbers of ``tiles`` and ``sets`` in its block."""
@@ -147,10 +149,10 @@ class JaccardJoin:
         sized = members.select("block", "set_id", "n_shingles").join(splittable(sizes, ["block"]), "block")
         return sized.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
 
-    def _join_tiles(self, seats: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+    def _join_tiles(self, seats: DataFrame, sets: DataFrame, join_task: Callable, schema: str) -> DataFrame:
         task, threshold = ("block", "stored_tile", "probe_tile"), self._share
         by_task = spread(seats.join(sets, "set_id"), *task).groupBy(*task)
-        return by_task.applyInArrow(lambda rows: _links_in_task(rows, threshold, spanning), LINKS)
+        return by_task.applyInArrow(lambda rows: join_task(rows, threshold), schema)
 
 
 def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -213,11 +215,11 @@ def _blocks_of_sets(sets: DataFrame) -> DataFrame:
     return possible.select("set_id", "n_shingles", F.array_distinct(prefix).alias("blocks"))
 
 
-def _neighbouring_tiles(tiled: DataFrame) -> DataFrame:
-    """Seats in the tasks in which each tile is probed by itself and by the next, the last by the first."""
-    own = tiled.where("sets > 1").selectExpr("block", "set_id", "tile AS stored_tile", "true AS is_stored")
-    previous = tiled.where("tiles > 1").selectExpr("block", "set_id", "pmod(tile - 1, tiles)", "false")
-    return own.union(previous).withColumns({"probe_tile": F.col("stored_tile"), "is_probe": F.lit(True)})
+def _with_first_tile(tiled: DataFrame) -> DataFrame:
+    """Seats in the tasks in which each tile is probed by itself and by the first tile of its block."""
+    tasks = "explode(IF(tile = 0, sequence(0, tiles - 1), array(tile))) AS stored_tile"
+    seats = tiled.where("sets > 1").selectExpr("block", "set_id", "tile", tasks, "0 AS probe_tile", "true AS is_probe")
+    return seats.withColumn("is_stored", F.col("tile") == F.col("stored_tile"))
 
 
 def _all_tile_pairs(stored: DataFrame, probing: DataFrame) -> DataFrame:
@@ -225,37 +227,44 @@ def _all_tile_pairs(stored: DataFrame, probing: DataFrame) -> DataFrame:
 
     def seats(own: DataFrame, role: str, others: DataFrame, other_role: str) -> DataFrame:
         other_tiles = others.select("block", F.col("tile").alias(f"{other_role}_tile")).distinct()
-        seated = own.select("block", "set_id", F.col("tile").alias(f"{role}_tile")).join(other_tiles, "block")
+        seated = own.select("block", "set_id", "tile", F.col("tile").alias(f"{role}_tile")).join(other_tiles, "block")
         return seated.withColumns({f"is_{role}": F.lit(True), f"is_{other_role}": F.lit(False)})
 
     return seats(stored, "stored", probing, "probe").unionByName(seats(probing, "probe", stored, "stored"))
 
 
 def _outside_largest_group(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("block", "group").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    return members.join(splittable(largest, ["block"]), "block").where("group != largest")
+    sizes = members.groupBy("block", "root").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    return members.join(splittable(largest, ["block"]), "block").where("root != largest")
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(sets.select("set_id"), links.select("from_id", "to_id").distinct())
-    return store(found.select("set_id", F.col("lowest_id").alias("group")))
-
-
-def _links_in_task(seats: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """The links between a task's stored sets and its probes; with ``spanning``, only those that join two groups."""
-    sets, set_ids = unnest(seats["shingles"]), seats["set_id"].to_numpy()
+def _matches(seats: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The row of each stored set of a task that has partners, the rows of those, and their similarities."""
+    sets = unnest(seats["shingles"])
+    sizes = np.array([len(shingles) for shingles in sets])
     stored, probes = (np.flatnonzero(seats[role].to_numpy()) for role in ("is_stored", "is_probe"))
-    groups, links = set_ids.copy(), {"from_id": [], "to_id": [], "similarity": []}
     if len(stored) and len(probes):
         for found, partners, overlaps in trie_join([sets[i] for i in stored], [sets[i] for i in probes], threshold):
             one, others = stored[found], probes[partners]
-            _, one_of_each_group = np.unique(groups[others], return_index=True)
-            for other, overlap in zip(others[one_of_each_group], overlaps[one_of_each_group]):
-                if groups[other] != groups[one]:
-                    links["from_id"].append(min(set_ids[one], set_ids[other]))
-                    links["to_id"].append(max(set_ids[one], set_ids[other]))
-                    links["similarity"].append(overlap / (len(sets[one]) + len(sets[other]) - overlap))
-                    if spanning:
-                        groups[groups == groups[other]] = groups[one]
-    return pa.table(links, pa.schema({"from_id": pa.int64(), "to_id": pa.int64(), "similarity": pa.float64()}))
+            yield one, others, overlaps / (sizes[one] + sizes[others] - overlaps)
+
+
+def _roots_in_task(seats: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each seat with its ``root``: the first set, by tile and id, that the task's links connect it to."""
+    seats, roots = seats.sort_by([("tile", "ascending"), ("set_id", "ascending")]), np.arange(len(seats))
+    for one, others, _ in _matches(seats, threshold):
+        joined = roots[np.append(others, one)]
+        roots[np.isin(roots, joined)] = joined.min()
+    return seats.select(["block", "set_id", "is_stored"]).append_column("root", seats["set_id"].take(roots))
+
+
+def _links_in_task(seats: pa.Table, threshold: Fraction) -> pa.Table:
+    set_ids = seats["set_id"].to_pylist()
+    links = [
+        {"from_id": set_ids[one], "to_id": set_ids[other], "similarity": similarity}
+        for one, others, similarities in _matches(seats, threshold)
+        for other, similarity in zip(others, similarities)
+        if set_ids[one] < set_ids[other]
+    ]
+    return pa.Table.from_pylist(links, pa.schema({"from_id": "int64", "to_id": "int64", "similarity": "double"}))
