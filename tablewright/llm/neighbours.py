@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.hilbert import ShiftedCurves
+from tablewright.operators.joins import union_all
 from tablewright.operators.ordering import total_before
 from tablewright.plans.lineage import Snapshot, store, store_outcome
-from tablewright.plans.skew import spread
+from tablewright.plans.skew import per_core, spread
 
 # On a curve, those who search stand before the rows with the same key, and these in the order of their ids.
 QUERY, TRIAL, ROW = range(3)
@@ -38,6 +39,7 @@ class CurveSearch:
 
     The projections are fitted on at most ``fit_rows`` rows, and the window on at most ``trial_rows``, so that it holds
     the share ``recall`` of their true neighbours. Every row is indexed. A task holds ``segment_rows`` at a time.
+    ``curves_per_pass`` orderings of the vectors are on disk at once; that trades room for time and changes no result.
     """
 
     k: int = 10
@@ -47,6 +49,7 @@ class CurveSearch:
     fit_rows: int = 4_096
     trial_rows: int = 256
     segment_rows: int = 4_096
+    curves_per_pass: int = 2
 
     def nearest(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact distance in double precision.
@@ -68,13 +71,19 @@ class CurveSearch:
 
         sample = _sample(points.rows.where(F.col("role") == ROW), self.fit_rows).toArrow()
         curves = ShiftedCurves.fit(_matrix(sample["embedding"], dimensions), self.curves, self.axes)
-        places = store(_place_on_curves(points.rows, curves, row_count))
+        places = store_outcome(rows.sparkSession, partial(_place_on_curves, points.rows, curves, row_count))
         reach = self._measure_reach(points.rows, places, dimensions)
-
-        seats = self._seats(places, reach, row_count).join(points.rows, "point")
-        by_task = spread(seats, "curve", "segment", "turn").groupBy("curve", "segment", "turn")
-        k = self.k
-        return _best(by_task.applyInArrow(lambda task: _scan_windows(task, reach, k, dimensions), FOUND), k)
+        return self._scan_curves(points.rows, self._seats(places, reach, row_count), reach, dimensions)
+
+    def _scan_curves(self, points: DataFrame, seats: DataFrame, reach: int, dimensions: int) -> DataFrame:
+        """The best of all windows. The vectors are shuffled for a few curves at a time, and only the best are kept."""
+        k, task, kept = self.k, ("curve", "segment", "turn"), []
+        for first in range(0, self.curves, self.curves_per_pass):
+            seated = seats.where(F.col("curve").between(first, first + self.curves_per_pass - 1)).join(points, "point")
+            by_task = spread(seated, *task).groupBy(*task)
+            found = by_task.applyInArrow(lambda rows: _scan_windows(rows, reach, k, dimensions), FOUND)
+            kept.append(store(per_core(_best(found, k))))
+        return _best(union_all(kept), k)
 
     def _measure_reach(self, points: DataFrame, places: DataFrame, dimensions: int) -> int:
         """The number of rows to either side of a query that its windows must cover."""

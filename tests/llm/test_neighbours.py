@@ -51,6 +51,13 @@ def test_recall_against_brute_force(frame, monkeypatch, shape, widest_reach):
     assert reaches[0] <= widest_reach
 
 
+def test_the_number_of_passes_changes_no_result(frame):
+    rows = frame(VECTORS, list(enumerate(np.random.default_rng(2).normal(size=(400, 16)).tolist())))
+    searches = (CurveSearch(curves=3, recall=0.6, curves_per_pass=curves) for curves in (2, 3))
+    in_passes, at_once = (bag(search.nearest(rows, rows.where("vec_id % 50 = 0"))) for search in searches)
+    assert in_passes == at_once and len(at_once) == 80
+
+
 def test_unusable_vectors_ties_and_repeated_rows(frame):
     unusable = [*enumerate([None, [], [0, 0], [1, None], [1, np.nan], [-np.inf, 1]], start=10), (None, [1, 1])]
     usable = [(0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [2, 1]), (1, [1]), (4, [4, 5])]
