@@ -12,7 +12,7 @@ Words are the runs between ASCII white space, compared as they are.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +31,8 @@ SEAL_BYTES = 8
 LIGHT_SHARE = 0.25
 # Splitting prefixes with fewer suffixes than this would cost more than it evens out.
 SMALLEST_HEAVY_PREFIX = 5_000
+# Up to this many heavy prefixes of one length are sent to every task. More are joined as a table.
+MOST_LISTED_PREFIXES = 10_000
 
 LEAVES = "text_id bigint, starts array<int>"
 
@@ -180,22 +182,38 @@ def _deep_leaves(suffixes: DataFrame, size: int, path_length: int, group_suffixe
 def _with_light_prefix(suffixes: DataFrame, path_length: int, light: float) -> DataFrame:
     """Add the first ``prefix`` of 1, 2, 4... letters that at most ``light`` suffixes have; null if there is none.
 
-    Each pass counts only the extensions of the prefixes that were too heavy, and few of them are heavy in turn.
+    Each pass counts only the extensions of the prefixes that were too heavy. The start of a heavy prefix is heavy too,
+    so the previous pass alone tells which suffixes those are.
     """
-    prefixed, length = suffixes.withColumn("prefix", F.substring("path", 1, 1)), 1
+
+    def cut_at(length: int) -> DataFrame:
+        return suffixes.withColumn("prefix", F.substring("path", 1, length))
+
+    length = 1
+    prefixed = undecided = cut_at(length)
     while True:
-        counts = prefixed.where(F.length("prefix") == length).groupBy("prefix").count()
-        heavy = Snapshot(counts.where(F.col("count") > light), size=F.count("*"))
+        counts = undecided.groupBy("prefix").count()
+        heavy = Snapshot(counts.where(F.col("count") > light).select("prefix"), size=F.count("*"))
         if not heavy.measures["size"]:
             return prefixed
+        mark = _heavy_marker(heavy)
         longer = F.substring("path", 1, 2 * length) if length < path_length else F.lit(None)
-        extended = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(longer)
-        prefixed = prefixed.join(heavy.rows, "prefix", "left").withColumn("prefix", extended).drop("count")
+        extended = F.when(F.col("is_heavy"), longer).otherwise(F.col("prefix"))
+        prefixed = mark(prefixed).withColumn("prefix", extended).drop("is_heavy")
         if length == path_length:
             return prefixed
+        undecided = mark(cut_at(length)).where("is_heavy").withColumn("prefix", longer)
         length = min(2 * length, path_length)
 
 
+def _heavy_marker(heavy: Snapshot) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds whether a suffix's prefix ``is_heavy``. A short list is looked up where the suffixes lie."""
+    if heavy.measures["size"] > MOST_LISTED_PREFIXES:
+        return lambda suffixes: suffixes.join(heavy.rows.withColumn("is_heavy", F.lit(True)), "prefix", "left")
+    listed = ", ".join(f"X'{prefix.hex()}'" for (prefix,) in heavy.rows.collect())
+    return lambda suffixes: suffixes.withColumn("is_heavy", F.expr(f"prefix IN ({listed})"))
+
+
 def _leaves_under_deep_nodes(suffixes: pa.Table, path_length: int) -> pa.Table:
     spelled = suffixes["path"].combine_chunks().cast(pa.binary(path_length))
     paths = np.frombuffer(spelled.buffers()[1], np.uint8, len(spelled) * path_length).reshape(-1, path_length)

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from tablewright.llm import repeats
 from tablewright.llm.repeats import _with_light_prefix, remove_repeats, repeated_spans
 from tests.llm.texts import CLASHING_NAMES, edited, odd_rows, prose, with_clashing_columns
 from tests.support import bag
@@ -50,13 +51,25 @@ def test_tiny_groups_and_a_passage_in_a_third_of_the_texts_match_brute_force(cor
     assert cleaned(corpus(rows), window, group_suffixes=120) == bag(brute_force(rows, window))
 
 
-def test_prefixes_grow_only_where_they_are_heavy(frame):
+@pytest.mark.parametrize("most_listed", [0, repeats.MOST_LISTED_PREFIXES], ids=["joined", "listed"])
+def test_prefixes_grow_only_where_they_are_heavy(frame, monkeypatch, most_listed):
+    monkeypatch.setattr(repeats, "MOST_LISTED_PREFIXES", most_listed)
     paths = [b"aaaa"] * 5 + [b"aabc", b"aabd", b"acxx", b"bxxx", b"byyy"]
     prefixed = _with_light_prefix(frame("path binary", [(path,) for path in paths]), path_length=4, light=2)
     expected = [None] * 5 + [b"aabc", b"aabd", b"ac", b"b", b"b"]
     assert bag(prefixed.select("path", "prefix")) == bag(zip(paths, expected))
 
 
+def test_passages_that_are_heavy_to_their_end_are_found_without_moving_the_suffixes(frame):
+    rng = random.Random(1)
+    heavy = [rng.randbytes(43) for _ in range(20)]
+    forked = [path[:-1] + bytes([path[-1] ^ 1]) for path in heavy]
+    prefixed = _with_light_prefix(frame("path binary", zip(heavy * 3 + forked)), path_length=43, light=2)
+    assert bag(prefixed.select("path", "prefix")) == bag([*((path, None) for path in heavy * 3), *zip(forked, forked)])
+    plan = prefixed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_spans_are_maximal_and_the_layout_around_them_is_kept(corpus):
     rows = [(1, " Title\n\na b\tc d  end.\n"), (2, "x a b c y\nb c d"), (3, None), (4, "left  alone\n")]
     docs = with_clashing_columns(corpus(rows))
