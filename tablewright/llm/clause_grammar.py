@@ -23,11 +23,12 @@ class Symbol(IntEnum):
     VIOLENCE = 5
     TARGET = 6
     NEGATION = 7
-    REPORT = 8
-    QUOTE = 9
-    PAUSE = 10
-    STOP = 11
-    ATTACK = 12
+    WRITER = 8
+    REPORT = 9
+    QUOTE = 10
+    PAUSE = 11
+    STOP = 12
+    ATTACK = 13
 
 
 Arc = tuple[Hashable, Symbol, float]
@@ -119,13 +120,19 @@ class ClauseWeights:
         """A negation reaches up to the next ordinary word or punctuation, and a second one cancels it."""
         if symbol == Symbol.NEGATION:
             return not negated, symbol, 1
-        ends_scope = symbol in (Symbol.WORD, Symbol.PAUSE, Symbol.STOP)
+        ends_scope = symbol in (Symbol.WORD, Symbol.WRITER, Symbol.PAUSE, Symbol.STOP)
         return negated and not ends_scope, symbol, self.negated if negated and symbol == Symbol.ATTACK else 1
 
     def _reported_speech(self, state: str, symbol: Symbol) -> Arc:
-        """A verb of saying covers the rest of its sentence, or the whole quotation that it opens."""
+        """A verb of saying covers the rest of its sentence, or the whole quotation that it opens.
+
+        Straight after "I" or "we" it covers nothing, since the words are then the writer's own.
+        """
+        if state == "after writer":
+            return state if symbol == Symbol.WRITER else "own", symbol, 1
         weight = self.reported if state != "own" and symbol == Symbol.ATTACK else 1
         moves = {
+            ("own", Symbol.WRITER): "after writer",
             ("own", Symbol.REPORT): "reporting",
             ("reporting", Symbol.STOP): "own",
             ("reporting", Symbol.QUOTE): "quoting",
@@ -145,6 +152,7 @@ ENGLISH_WORDS = {
     Symbol.TARGET: "he he's her him she she's them they they're you you're your yourself yourselves",
     Symbol.NEGATION: "ain't aren't can't didn't doesn't don't hardly isn't never no nobody not wasn't weren't won't "
     "wouldn't",
+    Symbol.WRITER: "i i've we we've",
     Symbol.REPORT: "alleged called claimed claims quoted reported said says shouted told tweeted writes wrote yelled",
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", :",

@@ -18,7 +18,11 @@ CLAUSE_WEIGHTS = {
     "You are not an idiot.": [0.1],
     "She said you are an idiot. You are a moron!": [0.2, 2],
     'He wrote: "You idiot. I will kill you." What a jerk': [0.2, 0.4, 1],
+    "I said you are an idiot.": [2],
+    "I was called an idiot.": [0.1],
+    "They claimed I said you are an idiot.": [0.2],
     "I am going to kill you.": [4],
+    "I told you I will kill you.": [4],
     "I will never hurt you.": [0.2],
     "Kill yourself": [4],
     "Not today, you pathetic loser": [4],
