@@ -18,6 +18,9 @@ COMMANDS = (
     queries.near_duplicate_components,
     queries.url_verdicts,
     queries.token_round_trips,
+    queries.rule_verdicts,
+    queries.embedding_codes,
+    queries.best_documents_by_item,
 )
 
 

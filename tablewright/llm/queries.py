@@ -3,22 +3,30 @@
 Where a result holds whole texts or token ids, these report digests of them, so that runs are cheap to compare.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import any_of
 from tablewright.llm.bpe import BpeTokenizer, token_count
+from tablewright.llm.cascade import Cascade
 from tablewright.llm.fingerprints import OrderMinHash
 from tablewright.llm.jaccard import JaccardJoin
+from tablewright.llm.lexical_search import LexicalSearch
 from tablewright.llm.licenses import NAME_TEMPLATES, scan_licenses
 from tablewright.llm.neighbours import CurveSearch
 from tablewright.llm.packing import cut_pieces, pack_pieces
 from tablewright.llm.quality import QualityModel, train_quality_model
+from tablewright.llm.quality_rules import BASE_MEASURES, BASE_RULES, RULES
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.toxicity import ToxicityModel, train_toxicity_model
 from tablewright.llm.urls import ALLOW, BLOCK, Rule, UrlModel, judge_urls, with_rule
+from tablewright.llm.vector_codes import Codebooks
+from tablewright.plans.lineage import store
+from tablewright.plans.skew import splittable
 from tablewright.session import SQL_DEFAULTS, apply_sql_defaults
 from tablewright.sources.tables import table_path
 
@@ -148,6 +156,36 @@ def token_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str |
     )
 
 
+def rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Judge every text by the quality rules: its measures, whether it is too short or repetitive, and if it is kept."""
+    docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
+    cascade = Cascade(RULES, reported=(*BASE_MEASURES, *BASE_RULES)).tuned(docs)
+    return cascade.judge(docs).select(
+        "document.doc_id",
+        *(measure.name for measure in BASE_MEASURES),
+        any_of(F.col(rule.name) for rule in BASE_RULES).alias("base_failed"),
+        F.isnull("rejected_by").alias("kept"),
+    )
+
+
+def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compress every embedding to eight indexes: its code, its error, its label's error and the codebooks' digest."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    codebooks = Codebooks.train(embeddings, parts=8, size=16, passes=6, scale=4096)
+    coded = store(codebooks.encode(embeddings).select("row.vec_id", "row.label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(splittable(by_label, ["group"]), F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def best_documents_by_item(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best by BM25."""
+    docs, items = (read_corpus_table(spark, input_dir, table) for table in ("documents", "benchmark"))
+    return LexicalSearch(k=10, k1_tenths=8, b_percent=90).rank(docs, items)
+
+
 def _held_out(folds: tuple[int, int]) -> Column:
     parts, held_part = folds
     return F.crc32(F.col("doc_id").cast("string")) % parts == held_part

@@ -22,10 +22,13 @@ def texts(data_dir) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("query", [queries.texts_without_repeats, queries.near_duplicate_components])
+@pytest.mark.parametrize(
+    "query", [queries.texts_without_repeats, queries.near_duplicate_components, queries.best_documents_by_item]
+)
 def test_query_returns_the_rows_of_its_sql(spark, data_dir, query):
     database = duckdb.connect()
-    database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    for table in ("documents", "benchmark"):
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     expected, result = database.sql(equivalent_sql(query)), query(spark, data_dir)
     assert result.columns == list(expected.columns)
     assert bag(result) == bag(expected.fetchall())
