@@ -11,8 +11,8 @@ from tablewright.jobs.changes.merging import apply_log
 from tablewright.jobs.changes.payroll import MONEY
 from tablewright.jobs.daily import DailyBooks
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
-from tablewright.operators.merges import add_deltas
 from tablewright.plans.lineage import Snapshot
+from tablewright.sources.buckets import Buckets
 from tablewright.sources.output import Output
 from tablewright.sources.tables import conform, literal_table, read_table
 
@@ -37,6 +37,8 @@ def staff_daily_close(
     the ``department_report``. A later run with the same output folder resumes at the first day that is not closed, and
     publishes changes that have since arrived for a closed day as ``changes_late`` under ``<output>/late``.
     Returns the reports of all closed days: head count, payroll, joiners and leavers by department.
+
+    The employees are published in buckets by id, so from the second day on only the day's changes are shuffled.
     """
     output = Output(spark, output_dir)
     last_closed = output.latest()
@@ -48,10 +50,11 @@ def staff_daily_close(
 
     for day in books.open_days:
         changes = by_day.rows.where(F.col("day") == day)
-        edited = apply_log(employees, changes.where(F.col("op").isin(*ROW_OPS)))
-        raised = add_deltas(edited, changes.where(F.col("op") == RAISE), EMPLOYEES.key, "salary", "salary_delta")
+        raises = changes.where(F.col("op") == RAISE).selectExpr("employee_id", "salary_delta AS salary")
+        buckets = Buckets.for_merging(employees, changes, EMPLOYEES.key)
+        closed = apply_log(employees, changes.where(F.col("op").isin(*ROW_OPS)), increments=raises, buckets=buckets.count)
         with books.closing(day) as edition:
-            edition.write(employees=raised.select(*EMPLOYEES.columns), row_ids=changes.select("change_id"))
+            edition.write({"employees": buckets}, employees=closed, row_ids=changes.select("change_id"))
             previous, employees = employees, edition.read("employees")
             edition.write(department_report=_report(previous, employees, day))
 

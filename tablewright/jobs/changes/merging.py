@@ -9,7 +9,8 @@ from tablewright.model.rules import fits, required
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS, JOBS
 from tablewright.operators import merges
 from tablewright.operators.constraints import checked_write
-from tablewright.plans.lineage import Snapshot, materialize
+from tablewright.plans.lineage import materialize
+from tablewright.sources.buckets import Buckets, union_in_place
 from tablewright.sources.output import Output
 from tablewright.sources.tables import conform, read_table, read_tables
 
@@ -25,13 +26,15 @@ STORAGE_RULES = {
 def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each id's latest edit: insert it if the id is new, and overwrite all entity fields if not.
 
-    Publishes ``employees``. Returns every employee with the action taken.
+    Publishes ``employees`` in buckets, so that the next upsert into them moves only the edits. Returns every employee
+    with the action taken.
     """
     edits = read_changes(spark, input_dir, MERGE).select("change_id", *ENTITY)
     latest = merges.latest_per_key(edits, EMPLOYEES.key, "change_id")
     employees = read_editable_employees(spark, input_dir)
-    merged = materialize(merges.upsert(employees, latest, EMPLOYEES.key, EMPLOYEES.defaults, action="action"))
-    Output(spark, output_dir).publish({"employees": merged.drop("action")})
+    buckets = Buckets.for_merging(employees, edits, EMPLOYEES.key)
+    merged = materialize(merges.upsert(employees, latest, EMPLOYEES.key, EMPLOYEES.defaults, "action", buckets.count))
+    Output(spark, output_dir).publish({"employees": merged.drop("action")}, {"employees": buckets})
     return merged.select(*ENTITY, "department_id", "action")
 
 
@@ -52,7 +55,7 @@ def employee_change_flush(
         if None not in (cutoff, applied_through) and cutoff < applied_through:
             raise ValueError(f"Changes through {applied_through} are already applied, which is past the cutoff")
         markers = earlier.read("employees_removed").withColumn("removed", F.lit(True))
-        known = earlier.read("employees").withColumn("removed", F.lit(False)).unionByName(markers)
+        known = union_in_place(earlier.read("employees").withColumn("removed", F.lit(False)), markers)
     else:
         untouched = {"last_change_id": F.lit(None).cast("bigint"), "removed": F.lit(False)}
         known = read_editable_employees(spark, input_dir).withColumns(untouched)
@@ -61,10 +64,13 @@ def employee_change_flush(
     if cutoff is not None:
         changes = changes.where(F.col("change_id") <= cutoff)
     updates = changes.selectExpr(*ENTITY, "change_id AS last_change_id", f"op = '{REMOVE}' AS removed")
-    merged = merges.merge_newest(known, updates, EMPLOYEES.key, "last_change_id", EMPLOYEES.defaults)
-    flushed = Snapshot(merged, applied_through=F.max("last_change_id"))
-    present, removed = (flushed.rows.where(condition).drop("removed") for condition in ("NOT removed", "removed"))
-    edition = output.publish({"employees": present, "employees_removed": removed}, **flushed.measures)
+    buckets = Buckets.for_merging(known, updates, EMPLOYEES.key)
+    merged = merges.merge_newest(known, updates, EMPLOYEES.key, "last_change_id", EMPLOYEES.defaults, buckets.count)
+    flushed = materialize(merged)
+    conditions = {"employees": "NOT removed", "employees_removed": "removed"}
+    tables = {name: flushed.where(condition).drop("removed") for name, condition in conditions.items()}
+    highest = flushed.agg(F.max("last_change_id")).first()[0]
+    edition = output.publish(tables, dict.fromkeys(tables, buckets), applied_through=highest)
     return edition.read("employees").select(*ENTITY, "last_change_id")
 
 
@@ -122,7 +128,7 @@ def employee_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def apply_log(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """The employees after some inserts, edits and removals."""
-    rows = changes.select(*ENTITY, "op", "change_id")
-    return merges.apply_changes(employees, rows, EMPLOYEES.key, "change_id", F.col("op") == REMOVE, EMPLOYEES.defaults)
+def apply_log(employees: DataFrame, changes: DataFrame, **options) -> DataFrame:
+    """The employees after some inserts, edits and removals. The options are those of ``merges.apply_changes``."""
+    rows, removal = changes.select(*ENTITY, "op", "change_id"), F.col("op") == REMOVE
+    return merges.apply_changes(employees, rows, EMPLOYEES.key, "change_id", removal, EMPLOYEES.defaults, **options)

@@ -18,6 +18,9 @@ from tablewright.plans.skew import splittable
 # One shared column name, several, or a mapping from the left side's names to the right side's.
 On = str | Sequence[str] | Mapping[str, str]
 
+# Up to this many wanted keys are collected and written into the scan's filter.
+MOST_LISTED_KEYS = 1_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats included. Columns match by name, and are null where a part lacks them."""
@@ -60,8 +63,13 @@ def not_in(rows: DataFrame, column: str, other: DataFrame, other_column: str) ->
 
 
 def lookup(rows: DataFrame, wanted: DataFrame, key: Sequence[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The rows with the wanted unique keys, and the distinct keys not found. In strict mode those are an error."""
+    """The rows with the wanted unique keys, and the distinct keys not found. In strict mode those are an error.
+
+    For a few keys, the scan skips the row groups, and the buckets of a one-column key, that cannot hold any of them.
+    """
     keys = materialize(wanted.select(*key).dropna().distinct())
+    if len(listed := keys.take(MOST_LISTED_KEYS + 1)) <= MOST_LISTED_KEYS:
+        rows = rows.where(all_of(F.col(name).isin([each[name] for each in listed]) for name in key))
     missing = not_matching(keys, rows, key, unique=True)
     if strict and (example := missing.first()) is not None:
         raise KeyError(f"Not every key was found, for example {example.asDict()}")

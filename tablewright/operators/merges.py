@@ -1,4 +1,8 @@
-"""Merging rows and change logs into a table with a unique key, and comparing two states of such a table."""
+"""Merging rows and change logs into a table with a unique key, and comparing two states of such a table.
+
+Given the number of ``buckets`` in which the table is stored (see ``sources.buckets``), a merge shuffles only the changes
+and leaves each row in its bucket's partition, ready to be stored in the same way.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -36,6 +40,7 @@ def upsert(
     key: Sequence[str],
     defaults: Mapping[str, str] | None = None,
     action: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Insert the source's new keys, and overwrite the rows of its known ones.
 
@@ -43,7 +48,8 @@ def upsert(
     values, or get their ``defaults`` in a new row. A key that the source holds twice is an error. ``action`` names
     a column to add, which says whether a row was 'inserted', 'updated' or 'kept'.
     """
-    joined = nested(table, key, "_stored").join(_once_per_key(source, key, "_source"), list(key), "full")
+    stored = nested(_by_bucket(table, key, buckets), key, "_stored")
+    joined = stored.join(_once_per_key(_by_bucket(source, key, buckets), key, "_source"), list(key), "full")
     columns = _merged_columns(table, source, key, defaults or {})
     if action:
         taken = first_label({"inserted": F.isnull("_stored"), "updated": F.isnotnull("_source")}, "kept")
@@ -58,27 +64,42 @@ def apply_changes(
     sequence: str,
     removal: Column,
     defaults: Mapping[str, str] | None = None,
+    increments: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Apply a change log: each key's latest change either removes its row or is upserted.
 
     Adding a key again cancels its removal, so the row keeps the columns that the changes do not have. Nothing is left
     of a removed row; use ``merge_newest`` for a log that comes in parts.
+
+    ``increments`` has keys, which may repeat, and amounts under the names of the table's columns. These are added to
+    the resulting rows in the same join. A null amount adds nothing, and a null value stays null.
     """
-    latest = latest_per_key(changes.withColumn("_removes", removal), key, sequence)
-    joined = nested(table, key, "_stored").join(nested(latest, key, "_source"), list(key), "full")
-    return joined.where("_source._removes IS NOT TRUE").select(*_merged_columns(table, changes, key, defaults or {}))
+    per_key = nested(latest_per_key(changes.withColumn("_removes", removal), key, sequence), key, "_source")
+    sums = {} if increments is None else {name: f"_more_{name}" for name in increments.columns if name not in key}
+    if sums:
+        totals = increments.groupBy(*key).agg(*(F.sum(name).alias(total) for name, total in sums.items()))
+        per_key = per_key.join(totals, list(key), "full")
+    remaining = _with_stored(table, per_key, key, buckets).where("coalesce(NOT _source._removes, _stored IS NOT NULL)")
+    merged = remaining.select(*_merged_columns(table, changes, key, defaults or {}), *sums.values())
+    raised = {name: F.col(name) + F.zeroifnull(total) for name, total in sums.items()}
+    return update(merged, raised).select(*table.columns)
 
 
 def merge_newest(
-    table: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str, defaults: Mapping[str, str] | None = None
+    table: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    sequence: str,
+    defaults: Mapping[str, str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert each key's latest change, unless the ``sequence`` in its stored row is at least as high.
 
     With removals as changes that set a marker column, a log can be merged in any parts, in any order and any number
     of times, and always gives the same table.
     """
-    latest = latest_per_key(changes, key, sequence)
-    joined = nested(table, key, "_stored").join(nested(latest, key, "_source"), list(key), "full")
+    joined = _with_stored(table, nested(latest_per_key(changes, key, sequence), key, "_source"), key, buckets)
     unless_outdated = F.expr(f"IF(_stored.`{sequence}` >= _source.`{sequence}`, NULL, _source)")
     return joined.withColumn("_source", unless_outdated).select(*_merged_columns(table, changes, key, defaults or {}))
 
@@ -146,6 +167,16 @@ def add_deltas(
     return update(joined, {column: F.col(column) + total}, wanted, flag="applied")
 
 
+def _by_bucket(rows: DataFrame, key: Sequence[str], buckets: int | None) -> DataFrame:
+    return rows if buckets is None else rows.repartition(buckets, *key)
+
+
+def _with_stored(table: DataFrame, per_key: DataFrame, key: Sequence[str], buckets: int | None) -> DataFrame:
+    """Both sides get the same partitions. Left to itself, Spark would move the table to those of the changes."""
+    stored = nested(_by_bucket(table, key, buckets), key, "_stored")
+    return stored.join(_by_bucket(per_key, key, buckets), list(key), "full")
+
+
 def _merged_columns(
     table: DataFrame, source: DataFrame, key: Sequence[str], defaults: Mapping[str, str]
 ) -> list[Column]:

@@ -13,7 +13,11 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, Spark sorts a bucket again although its one file is sorted.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

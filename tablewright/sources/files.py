@@ -44,15 +44,27 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str, staging: OwnFolder) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
-    file_system, target = _locate(spark, location)
-    _, staged = _locate(spark, f"{staging.path}/{target.getName()}")
-    stream = file_system.create(staged, False)
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new file. An existing one is never replaced."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str, staging: OwnFolder) -> None:
+    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    file_system, target = _locate(spark, location)
+    _, staged = _locate(spark, f"{staging.path}/{target.getName()}")
+    write_text(spark, staged.toString(), text)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(staged, target):
         raise FileExistsError(f"{location} was written by another run")

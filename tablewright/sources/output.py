@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import scratch_folder
 from tablewright.sources import files
+from tablewright.sources.buckets import Buckets, read_parquet
 from tablewright.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -57,22 +58,27 @@ class Edition:
         return self._tables[table]["rows"]
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.schema(self.schema(table)).parquet(self.path(table))
+        return read_parquet(self._spark, self.path(table), self.schema(table))
 
 
 class Draft(Edition):
     """An edition that is still being written. Only its writer can read it."""
 
-    def write(self, **tables: DataFrame) -> None:
-        """Write tables side by side. Writing to a name again appends to that table."""
-        concurrently(self._spark, [partial(self._append, name, rows) for name, rows in tables.items()])
+    def write(self, layouts: Mapping[str, Buckets] | None = None, /, **tables: DataFrame) -> None:
+        """Write tables side by side, those in ``layouts`` by bucket. Writing any other one again appends to it."""
+        writes = [partial(self._append, name, rows, (layouts or {}).get(name)) for name, rows in tables.items()]
+        concurrently(self._spark, writes)
 
     def manifest(self) -> dict:
         return {"tables": self._tables, "report": self.report}
 
-    def _append(self, table: str, rows: DataFrame) -> None:
+    def _append(self, table: str, rows: DataFrame, buckets: Buckets | None) -> None:
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(self.path(table))
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if buckets:
+            buckets.write(counted, self.path(table))
+        else:
+            counted.write.mode("append").parquet(self.path(table))
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "rows": 0})
         entry["rows"] += written.get["rows"]
 
@@ -123,10 +129,10 @@ class Output:
         files.create_text(self._spark, self._manifest_path(label), manifest, staging=folder)
         log.info("Published %s in %s: %s", ", ".join(draft.table_names), folder.path, draft.report)
 
-    def publish(self, tables: Mapping[str, DataFrame], **report) -> Edition:
+    def publish(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Buckets] | None = None, **report) -> Edition:
         """Write and publish tables in one step."""
         with self.drafting() as draft:
-            draft.write(**tables)
+            draft.write(layouts, **tables)
             draft.report.update(report)
         return draft
 

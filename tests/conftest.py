@@ -1,4 +1,6 @@
+import json
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ import pytest
 from tablewright.model import TABLES
 from tablewright.plans.skew import TASK_ROWS_SETTING
 from tablewright.session import build_session
-from tests.support import arrow_table
+from tests.support import Work, arrow_table
 
 
 def pytest_addoption(parser):
@@ -37,6 +39,37 @@ def spark(tmp_path_factory, event_log_dir):
     return session
 
 
+@pytest.fixture(scope="session")
+def recording(spark, event_log_dir):
+    """Record what Spark does within a block. The ``Work`` is filled in when the block ends."""
+
+    @contextmanager
+    def record():
+        work, listeners = Work(), spark.sparkContext._jsc.sc().listenerBus()
+        with next(event_log_dir.glob("local-*")).open("rb") as log:
+            listeners.waitUntilEmpty()
+            log.seek(0, os.SEEK_END)
+            yield work
+            listeners.waitUntilEmpty()
+            work.events += [json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
+
+    return record
+
+
+@pytest.fixture
+def setting(spark):
+    """Change a SQL setting for the rest of a test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

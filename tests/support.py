@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -14,11 +15,42 @@ from pyspark.sql.types import StructType
 START = datetime(2024, 3, 4)
 
 
+@dataclass
+class Work:
+    """Figures from a stretch of Spark's event log."""
+
+    events: list[dict] = field(default_factory=list)
+
+    @property
+    def rows_read(self) -> int:
+        return sum(task["Input Metrics"]["Records Read"] for task in self._tasks)
+
+    @property
+    def rows_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks)
+
+    @property
+    def plans(self) -> list[dict]:
+        """The last form of each query's plan."""
+        planned = (event for event in self.events if "sparkPlanInfo" in event)
+        return list({event["executionId"]: event["sparkPlanInfo"] for event in planned}.values())
+
+    @property
+    def most_rows_of_a_step(self) -> int:
+        stages = (event["Stage Info"] for event in self.events if event["Event"] == "SparkListenerStageCompleted")
+        figures = (figure for stage in stages for figure in stage["Accumulables"])
+        return max(int(figure["Value"]) for figure in figures if figure["Name"] == "number of output rows")
+
+    @property
+    def _tasks(self) -> list[dict]:
+        return [event["Task Metrics"] for event in self.events if "Task Metrics" in event]
+
+
 def arrow_table(schema: str, rows: Iterable) -> pa.Table:
     """Rows are tuples, or dicts that may leave out null columns. Decimals may be given as text or whole numbers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(row) if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    for name in (field.name for field in fields if pa.types.is_decimal(field.type)):
+    for name in (column.name for column in fields if pa.types.is_decimal(column.type)):
         for record in records:
             record[name] = None if record.get(name) is None else Decimal(record[name])
     return pa.Table.from_pylist(records, fields)
