@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Two digits, an English month abbreviation and four digits, with nothing around them. There is no year 0.
 DAY_LAYOUT = r"\A[0-9]{2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z"
 DAY_FORMAT = "dd-MMM-yyyy"
+ISO_DAY_LAYOUT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_day(text: Column) -> Column:
@@ -15,6 +16,11 @@ def parse_day(text: Column) -> Column:
     return F.try_to_date(F.when(text.rlike(DAY_LAYOUT), text), DAY_FORMAT)
 
 
+def parse_iso_day(text: Column) -> Column:
+    """The same for a day spelled like ``1994-03-07``."""
+    return F.when(text.rlike(ISO_DAY_LAYOUT), text).try_cast("date")
+
+
 def today(spark: SparkSession) -> date:
     """Today in the session's time zone, read once so that a run which passes midnight keeps one date."""
     return spark.sql("SELECT current_date()").first()[0]

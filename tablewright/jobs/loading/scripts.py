@@ -1,6 +1,6 @@
-"""Saving the staff tables as a SQL seed script, and restoring them from one."""
+"""Saving the staff tables as a SQL seed script, and loading them from one."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from tablewright.model.table import TableSpec
 from tablewright.operators.bags import same_rows
 from tablewright.operators.joins import union_all
 from tablewright.plans.concurrency import concurrently
-from tablewright.plans.lineage import store
 from tablewright.sources import sql_script
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_tables
 
 LOAD_ORDER = (LOCATIONS, DEPARTMENTS, JOBS, EMPLOYEES, JOB_HISTORY)
+TYPED_TABLES = (*LOAD_ORDER[:-1], JOB_HISTORY.with_types({"start_date": "date", "end_date": "date"}))
 
 
 @job
@@ -49,11 +49,26 @@ def hr_dump_and_restore(spark: SparkSession, input_dir: str, output_dir: str | N
     return union_all(statements)
 
 
-def restore_script(spark: SparkSession, folders: Iterable[str], specs: Iterable[TableSpec], edition: Draft) -> None:
+@job
+def load_seed_script(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the staff tables from SQL seed scripts. The input is a script file, or a folder of them.
+
+    Inserts may list their columns in any order, hold many rows, name a schema, and convert dates as PostgreSQL, MySQL
+    and H2 do. A day that does not exist refuses its whole statement, but no constraint is checked. Publishes the five
+    typed tables, ``statements_skipped``, which are no inserts, and ``statements_quarantined``, the refused and the
+    unreadable ones. Returns every inserted row with its table, the size of its statement and that statement's status.
+    """
+    locations = input_dir if isinstance(input_dir, list | tuple) else [input_dir]
+    script = sql_script.LoadedScript.read(spark, locations, TYPED_TABLES)
+    is_skipped = F.col("status") == sql_script.SKIPPED
+    with Output(spark, output_dir).drafting() as edition:
+        set_aside = {"statements_skipped": is_skipped, "statements_quarantined": ~is_skipped}
+        edition.write(**script.tables, **{name: script.set_aside.where(which) for name, which in set_aside.items()})
+        edition.report.update({name: edition.row_count(name) for name in set_aside})
+    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in script.rows.items())
+
+
+def restore_script(spark: SparkSession, folders: Iterable[str], specs: Sequence[TableSpec], edition: Draft) -> None:
     """Write the typed tables that a script fills, and its other statements as ``statements_unreadable``."""
-    script = store(sql_script.read_script(spark, folders))
-    parsed = {spec.name: sql_script.typed_rows(script, spec) for spec in specs}
-    restored = {name: rows.where("is_readable").drop("statement", "is_readable") for name, rows in parsed.items()}
-    refused = [rows.where("NOT is_readable").select("statement") for rows in parsed.values()]
-    unknown = script.where(~F.col("table_name").isin(*parsed)).select("statement")
-    edition.write(**restored, statements_unreadable=union_all([unknown, *refused]))
+    script = sql_script.LoadedScript.read(spark, folders, specs)
+    edition.write(**script.tables, statements_unreadable=script.set_aside.select("statement"))

@@ -1,34 +1,63 @@
-"""Tables as SQL scripts of positional inserts, written and read in parallel."""
+"""Tables as SQL scripts of inserts, written and loaded in parallel.
 
-from collections.abc import Iterable
+Only data is loaded: ``INSERT INTO [schema.]table [(columns)] VALUES (row), ...`` with literals, ``NULL``, ``DEFAULT``
+and dates. A statement is loaded whole or not at all, and one that is not has a ``status`` that says why.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import DAY_FORMAT
-from tablewright.functions.logic import all_of
+from tablewright.functions.dates import DAY_FORMAT, parse_day, parse_iso_day
+from tablewright.functions.logic import any_of, first_label
 from tablewright.model.table import TableSpec
+from tablewright.operators.joins import union_all
+from tablewright.plans.concurrency import concurrently
+from tablewright.plans.lineage import Snapshot, store
+from tablewright.sources.statements import CLOSED_TEXT, COMMENT, UNCOMMENTED, read_statements
 
-# Text values may hold line breaks, so each statement is followed by this comment, at which a file can be split.
-# No statement contains it: a quote in there stands beside another quote, a bracket, a comma or a space.
-STATEMENT_END = " --'-\n"
+STATEMENT_END = "\n"
+STATEMENT_KEY = ["script", "statement_no"]
 
-TEXT = r"(?:'[^']*+')++"
-VALUE = rf"{TEXT}|(?i:NULL)|-?[0-9]++(?:\.[0-9]++)?"
-STATEMENT = r"(?:\s++|--[^\n]*+)*+((?:'[^']*+'?|[^';]++)*+;?)"
-INSERT = rf"\A(?i)INSERT\s+INTO\s+(\w+)\s+VALUES\s*\(\s*((?:{VALUE})(?:\s*,\s*(?:{VALUE}))*+)\s*\)\s*;\z"
+# A statement is skipped if it is no insert, and refused if it names a day that does not exist or is misspelled. It is
+# unreadable if its form, its table or a column is unknown, or if its values do not fit the columns in number and type.
+LOADED, REFUSED, SKIPPED, UNREADABLE = "loaded", "refused", "skipped", "unreadable"
 
+# The conversions of PostgreSQL, MySQL and H2, and their formats for 07-MAR-1994 and for 1994-03-07.
+DATE_FUNCTIONS = "(?i:TO_DATE|STR_TO_DATE|PARSEDATETIME)"
+NAMED_MONTH_FORMATS = "(?i:dd-MON-yyyy)|%d-%[Mb]-%Y|dd-MMM-yyyy"
+ISO_FORMATS = "(?i:yyyy-mm-dd)|%Y-%m-%d"
 
-def insert_statement(spec: TableSpec) -> Column:
-    """A row as ``INSERT INTO jobs VALUES ('AB_CD', 'Clerk''s Aide', 1900, NULL);``, with dates like '07-MAR-1994'."""
+TEXT = r"(?:'[^']*+')++"
+NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]{1,3})?"
+DATE = rf"{DATE_FUNCTIONS}\s*+\(\s*+(?:{TEXT}|(?i:NULL))\s*+,\s*+'(?:{NAMED_MONTH_FORMATS}|{ISO_FORMATS})'\s*+\)"
+VALUE = rf"{TEXT}|{NUMBER}|{DATE}|(?i:NULL|DEFAULT|DATE\s*+{TEXT})"
+ROW = rf"\(\s*+(?:{VALUE})(?:\s*+,\s*+(?:{VALUE}))*+\s*+\)"
+NAME = r"""(?:\w++|"[^"]++"|`[^`]++`)"""
+HEADER = (
+    rf"(?i)\AINSERT\s++INTO\b\s*+(?:{NAME}\s*+\.\s*+)*+({NAME})\s*+"
+    rf"(\(\s*+{NAME}(?:\s*+,\s*+{NAME})*+\s*+\))?\s*+VALUES\b"
+)
+UP_TO_COMMENT = rf"(?s)\G((?:{UNCOMMENTED})*+)(?:{COMMENT})"
+WHOLE_STATEMENT = rf"(?s)\A{CLOSED_TEXT}(?:;|\\|\z)"
+
+
+def literal(name: str, sql_type: str) -> Column:
+    """A column's value as SQL writes it, with dates like '07-MAR-1994'; null if it is null."""
+    text = F.upper(F.date_format(name, DAY_FORMAT)) if sql_type == "date" else F.col(name).cast("string")
+    if sql_type not in ("string", "date"):
+        return text
+    return F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
 
-    def literal(name: str, sql_type: str) -> Column:
-        text = F.upper(F.date_format(name, DAY_FORMAT)) if sql_type == "date" else F.col(name).cast("string")
-        if sql_type in ("string", "date"):
-            text = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
-        return F.coalesce(text, F.lit("NULL"))
 
-    values = F.concat_ws(", ", *(literal(*column) for column in spec.columns.items()))
+def insert_statement(spec: TableSpec) -> Column:
+    """A row as ``INSERT INTO jobs VALUES ('AB_CD', 'Clerk''s Aide', 1900, NULL);``."""
+    values = F.concat_ws(", ", *(F.coalesce(literal(*column), F.lit("NULL")) for column in spec.columns.items()))
     return F.concat(F.lit(f"INSERT INTO {spec.name} VALUES ("), values, F.lit(");"))
 
 
@@ -37,44 +66,107 @@ def write_script(statements: DataFrame, folder: str) -> None:
     statements.write.text(folder, lineSep=STATEMENT_END)
 
 
-def read_script(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
-    """Each ``statement`` with the ``table_name`` and the literal ``values`` that it inserts, or empty ones if none.
+@dataclass(frozen=True)
+class LoadedScript:
+    """The typed ``rows`` of each table, with their statement's ``status`` and its number of ``statement_rows``.
 
-    Scripts from elsewhere need no end marks, but each of their files is then read as a whole by one task.
+    ``set_aside`` has the text of each ``statement`` that is not loaded, without comments, and where it stands.
     """
-    stretches = spark.read.text(list(folders), lineSep=STATEMENT_END)
-    statements = F.explode(F.array_remove(F.regexp_extract_all("value", F.lit(STATEMENT), 1), ""))
-    return stretches.select(statements.alias("statement")).withColumns(
-        {
-            "table_name": F.lower(F.regexp_extract("statement", INSERT, 1)),
-            "values": F.regexp_extract_all(F.regexp_extract("statement", INSERT, 2), F.lit(VALUE), 0),
-        }
-    )
 
-
-def typed_rows(script: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's ``statement``s with their values as typed columns, by position; omitted last ones get their default.
-
-    A statement ``is_readable`` unless it has too many values, or one that its column's type cannot hold exactly.
-    """
-    columns, checks = [], [F.size("values") <= len(spec.columns)]
-    for position, (name, sql_type) in enumerate(spec.columns.items()):
-        literal = F.get("values", position)
-        value = _parse(literal, sql_type)
-        default = F.expr(spec.defaults.get(name, "NULL")).cast(sql_type)
-        columns.append(F.when(literal.isNull(), default).otherwise(value).alias(name))
-        checks.append(literal.isNull() | value.isNotNull() | (F.upper(literal) == "NULL"))
-    own = script.where(F.col("table_name") == spec.name)
-    return own.select("statement", all_of(checks).alias("is_readable"), *columns)
-
-
-def _parse(literal: Column, sql_type: str) -> Column:
-    """The value of a literal, or null if it is not one of this type."""
-    quoted = F.substring(literal, 2, F.length(literal) - 2)
-    text = F.when(literal.startswith("'"), F.replace(quoted, F.lit("''"), F.lit("'")))
+    rows: Mapping[str, DataFrame]
+    set_aside: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, locations: Iterable[str], specs: Sequence[TableSpec]) -> LoadedScript:
+        """Load files, or folders of them. Names may be quoted and have any case; an omitted column gets its default."""
+        inserts, named = _inserts(read_statements(spark, locations), specs)
+        typed = {spec.name: _typed_rows(inserts, spec) for spec in specs}
+        stored = concurrently(spark, [partial(store, typed[name]) for name in named])
+        typed = {name: rows.limit(0) for name, rows in typed.items()} | dict(zip(named, stored, strict=True))
+
+        # Only faulty and very long statements get a remark, so the rows need not be brought together by statement.
+        further = inserts.where("continues").select(*STATEMENT_KEY, F.size("rows").alias("more_rows"))
+        faulty = [part.where("fault IS NOT NULL").select(*STATEMENT_KEY, "fault") for part in (inserts, *typed.values())]
+        by_statement = union_all([further, *faulty]).groupBy(*STATEMENT_KEY)
+        remarks = store(by_statement.agg(F.max("fault").alias("status"), F.sum("more_rows").alias("more_rows")))
+        outcome = ["first_rows + zeroifnull(more_rows) AS statement_rows", f"coalesce(status, '{LOADED}') AS status"]
+        set_aside = inserts.join(remarks.where("status IS NOT NULL"), STATEMENT_KEY)
+        return cls(
+            {name: rows.join(remarks, STATEMENT_KEY, "left").selectExpr("row.*", *outcome) for name, rows in typed.items()},
+            set_aside.select(*STATEMENT_KEY, "portion", "status", "statement"),
+        )
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows that are loaded."""
+        is_loaded = F.col("status") == LOADED
+        return {name: rows.where(is_loaded).drop("statement_rows", "status") for name, rows in self.rows.items()}
+
+
+def _inserts(statements: DataFrame, specs: Sequence[TableSpec]) -> tuple[DataFrame, list[str]]:
+    """Each portion's ``table_name``, listed ``columns`` and ``rows``, or its ``fault``; and the tables that occur."""
+
+    def names_in(group: int) -> Column:
+        names = F.regexp_extract_all(F.lower(F.regexp_extract("header", HEADER, group)), F.lit(NAME), 0)
+        return F.transform(names, lambda name: F.btrim(name, F.lit('"`')))
+
+    statement, table_name, rest = F.col("statement"), F.col("table_name"), F.col("rest")
+    uncommented = F.regexp_replace(F.concat("text", F.lit("\n")), UP_TO_COMMENT, "$1 ")
+    # A filter would be pushed below the search for comments and repeat it, so a blank statement is an empty list.
+    unless_blank = F.array_except(F.array(F.btrim(uncommented, F.lit(" \t\r\n"))), F.lit(["", ";"]))
+    after_header = F.concat(F.lit(","), F.substr(statement, F.length("header") + 1))
+    faults = {
+        SKIPPED: ~F.col("continues") & ~statement.rlike(r"(?i)\AINSERT\b") & statement.rlike(WHOLE_STATEMENT),
+        UNREADABLE: ~(F.col("continues") | table_name.isNotNull()) | ~rest.rlike(rf"\A(?:,\s*+{ROW}\s*+)*+;?\z"),
+    }
+    parsed = (
+        statements.withColumn("statement", F.explode(unless_blank))
+        .withColumn("header", F.regexp_extract(statement, HEADER, 0))
+        .withColumn("table_name", F.get(F.array_intersect(names_in(1), F.lit([spec.name for spec in specs])), 0))
+        .withColumn("rest", F.when(F.col("continues"), statement).otherwise(after_header))
+        .withColumns({"columns": names_in(2), "rows": F.regexp_extract_all(rest, F.lit(ROW), 0)})
+        .withColumns({"fault": first_label(faults), "first_rows": F.size("rows")})
+        .drop("text", "header", "rest")
+    )
+    stored = Snapshot(parsed, tables=F.collect_set("table_name"), continued=F.count_if("continues"))
+    portions = stored.rows.where("NOT continues")
+    if stored.measures["continued"]:
+        inherited = ["table_name", "columns", "first_rows"]
+        later = stored.rows.where("continues").drop(*inherited)
+        portions = portions.unionByName(later.join(portions.select(*STATEMENT_KEY, *inherited), STATEMENT_KEY))
+    return portions, stored.measures["tables"]
+
+
+def _typed_rows(inserts: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each ``row`` that is inserted into a table, with its ``fault`` if it has one."""
+    own = inserts.where(F.col("table_name") == spec.name).withColumn("row", F.explode("rows"))
+    listed, given = F.size("columns"), F.size("values")
+    known = F.size(F.array_intersect("columns", F.lit(list(spec.columns))))
+    misfits = [F.when(listed == 0, given > len(spec.columns)).otherwise((given != listed) | (known != listed))]
+    literals, values, bad_days = {}, [], [F.lit(False)]
+    for place, (name, sql_type) in enumerate(spec.columns.items()):
+        index = F.when(listed == 0, place).otherwise(F.array_position("columns", name) - 1)
+        literals[f"literal_{place}"] = F.coalesce(F.get("values", index.cast("int")), F.lit("DEFAULT"))
+        written = F.col(f"literal_{place}")
+        value, default = _parse(written, sql_type), F.expr(spec.defaults.get(name, "NULL")).cast(sql_type)
+        values.append(F.when(written.rlike(r"(?i)\ADEFAULT"), default).otherwise(value).alias(name))
+        is_lost = F.col("row")[name].isNull() & ~written.rlike(rf"(?i)\A(?:DEFAULT|(?:{DATE_FUNCTIONS}[\s(]++)?NULL)")
+        (bad_days if sql_type == "date" else misfits).append(is_lost)
+    fault = first_label({UNREADABLE: any_of(misfits), REFUSED: any_of(bad_days)}).alias("fault")
+    split = own.withColumn("values", F.regexp_extract_all("row", F.lit(VALUE), 0)).withColumns(literals)
+    return split.withColumn("row", F.struct(*values)).select(*STATEMENT_KEY, "first_rows", "row", fault)
+
+
+def _parse(written: Column, sql_type: str) -> Column:
+    """The value of a literal, or null if this type cannot hold it exactly. A number may stand in quotes."""
     if sql_type == "string":
-        return text
+        quoted = F.substring(written, 2, F.length(written) - 2)
+        return F.when(written.startswith("'"), F.replace(quoted, F.lit("''"), F.lit("'")))
     if sql_type == "date":
-        return F.try_to_date(text, DAY_FORMAT)
-    number = literal.try_cast(sql_type)
-    return F.when(number == literal.try_cast("decimal(38,18)"), number) if sql_type.startswith("decimal") else number
+
+        def text_for(formats: str) -> Column:
+            return F.regexp_extract(written, rf"\A[^']*+'([^']*+)'(?:\s*+,\s*+'(?:{formats})'\s*+\))?\z", 1)
+
+        return F.coalesce(parse_day(text_for(NAMED_MONTH_FORMATS)), parse_iso_day(text_for(ISO_FORMATS)))
+    exact = F.btrim(written, F.lit("'")).try_cast("decimal(38,12)")
+    return F.when(exact.try_cast(sql_type) == exact, exact.try_cast(sql_type))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tablewright.jobs import equivalent_sql
+from tablewright.jobs.loading.scripts import load_seed_script
 from tablewright.model import TABLES
 from tablewright.registry import JOBS
 from tablewright.sources.output import Edition, Output
@@ -20,7 +21,8 @@ JOBS_WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 JOBS_WITH_DEFAULTS = [
     name
     for name, job in JOBS.items()
-    if sum(parameter.default is parameter.empty for parameter in inspect.signature(job).parameters.values()) == 2
+    if job is not load_seed_script
+    and sum(parameter.default is parameter.empty for parameter in inspect.signature(job).parameters.values()) == 2
 ]
 ENTITY = "employee_id, first_name, last_name, email, phone_number, hire_date, job_id, salary"
 
