@@ -9,38 +9,60 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import any_of
 from tablewright.llm.cascade import Step
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+CUT_OFF = r"(?s)\A(?>.*\S)(?<=\.{3}|…)"
 WINDOW_WORDS = 5
+START_BITS = 31
 
 
-def repeated_words(words: Column, width: int = WINDOW_WORDS) -> Column:
-    """The number of words that lie in a run of ``width`` which the array holds twice or more, the first included.
+def _run_keys(words: Column) -> Column:
+    """For each run of ``WINDOW_WORDS``, a number with its start below a hash of some of its words. They come sorted."""
 
-    Sorting the runs puts equal ones side by side, so n words take n log n steps. Most texts repeat none and skip that.
-    """
+    def keys(bound: Column) -> Column:
+        def key(start: Column) -> Column:
+            mark = F.hash(*(bound[start + step] for step in range(0, WINDOW_WORDS, 2)))
+            return F.shiftleft(mark.cast("bigint"), START_BITS) + start
+
+        return F.transform(F.sequence(F.lit(0), F.size(bound) - WINDOW_WORDS), key)
+
+    return F.when(F.size(words) > WINDOW_WORDS, F.sort_array(_let(words, keys)))
+
+
+def _repeated_words(words: Column, run_keys: Column) -> Column:
+    """The number of words that lie in a run which the text holds twice or more, the first included.
 
-    def runs_of(bound: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(bound) - width)
-        return F.transform(starts, lambda start: F.concat_ws(" ", *(bound[start + step] for step in range(width))))
+    Only runs that share their hash can repeat. Sorting those by their words tells which do, in n log n steps at most.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["run"].isin(F.get(ordered, index - 1)["run"], F.get(ordered, index + 1)["run"])
+    def spelled_out(bound: Column) -> Column:
+        def entry(key: Column) -> Column:
+            start = key.bitwiseAND((1 << START_BITS) - 1).cast("int")
+            return F.struct(F.array_join(F.slice(bound, start + 1, WINDOW_WORDS), " ").alias("run"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.transform(_with_twin(run_keys, lambda key: F.shiftright(key, START_BITS)), entry)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
+        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(runs: Column) -> Column:
-        entries = F.transform(runs, lambda run, start: F.struct(run.alias("run"), start.alias("start")))
-        return F.when(_surplus(runs) > 0, _let(_let(F.sort_array(entries), repeated_starts), covered))
+    repeated = _with_twin(F.sort_array(_let(words, spelled_out)), lambda entry: entry["run"])
+    return F.coalesce(_let(F.sort_array(repeated["start"]), covered), F.lit(0)).cast("bigint")
+
+
+def _with_twin(ordered: Column, trait: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share a trait with the one before or after them."""
+
+    def twins(bound: Column) -> Column:
+        def has_twin(element: Column, index: Column) -> Column:
+            return any_of(trait(element) == trait(F.get(bound, index + step)) for step in (-1, 1))
+
+        return F.filter(bound, has_twin)
 
-    return F.coalesce(F.when(F.size(words) > width, _let(_let(words, runs_of), count)), F.lit(0)).cast("bigint")
+    return _let(ordered, twins)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,7 +89,7 @@ N_WORDS = Step("n_words", _size, (WORDS,))
 WORD_CHARS = Step("word_chars", lambda words: F.length(F.array_join(words, "")).cast("bigint"), (WORDS,))
 N_SYMBOLS = Step("n_symbols", lambda text: F.regexp_count(text, F.lit(SYMBOL)).cast("bigint"))
 N_DUP_LINES = Step("n_dup_lines", _surplus, (LINES,))
-N_REPEAT_WORDS = Step("n_repeat_words", repeated_words, (WORDS,))
+N_REPEAT_WORDS = Step("n_repeat_words", _repeated_words, (WORDS, Step("run_keys", _run_keys, (WORDS,))))
 BASE_MEASURES = (N_WORDS, WORD_CHARS, N_SYMBOLS, N_DUP_LINES, N_REPEAT_WORDS)
 
 TOO_SHORT = Step("too_short", lambda words: words < 10, (N_WORDS,))
@@ -82,6 +104,6 @@ RULES = (
     Step("few_letters", lambda words: 100 * _matching(words, r"\p{L}") < 80 * _size(words), (WORDS,)),
     Step("shouting", lambda words: 100 * _matching(words, r"\A\p{Lu}{2}\P{Ll}*+\z") > 50 * _size(words), (WORDS,)),
     Step("bullet_list", lambda lines: 100 * _matching(lines, r"\A\s*+[-*•]") > 90 * _size(lines), (LINES,)),
-    Step("cut_off_lines", lambda lines: 100 * _matching(lines, r"(?:\.{3}|…)\s*+\z") > 30 * _size(lines), (LINES,)),
+    Step("cut_off_lines", lambda lines: 100 * _matching(lines, CUT_OFF) > 30 * _size(lines), (LINES,)),
     Step("placeholder", lambda text: text.rlike("(?i)lorem ipsum")),
 )
