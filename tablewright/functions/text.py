@@ -1,27 +1,52 @@
-"""Comparing text without regard to case and accents."""
+"""Comparing text without regard to case and accents, with Spark's own functions."""
 
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No character beyond this one has a case or a decomposition.
+LAST_VARIANT = 0x2FFFF
+# The Hangul syllables, and the three kinds of letter that they combine in this order; the last is optional.
+SYLLABLES = range(0xAC00, 0xD7A4)
+LEADS, VOWELS, TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+
 
 def fold_spelling(text: Column) -> Column:
     """A key that is equal for texts that differ only in case, accents or trailing spaces.
 
-    Accents are the combining marks left by canonical decomposition. Spark's accent-insensitive collations are not
-    used because they draw other lines: they equate some scripts and keep some accented letters apart.
-    Plain ASCII is folded in the JVM; only other text is handed to Python.
+    Accents are the combining marks left by canonical decomposition. A letter without one, such as sharp s, matches no
+    plain letters. Spark's accent-insensitive collations are not used because they draw other lines: they equate some
+    scripts and keep some accented letters apart.
     """
+    plain = F.regexp_replace(F.translate(_with_syllables_spelled_out(text), *_variants()), r"\p{M}", "")
+    return F.rtrim(F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(plain))
+
+
+@cache
+def _variants() -> tuple[str, str]:
+    """All characters that are a variant of a plain lower-case one, and those."""
+    plain = {}
+    for character in map(chr, range(LAST_VARIANT + 1)):
+        if unicodedata.decomposition(character) or character.lower() != character.upper():
+            base = unicodedata.normalize("NFD", character)[0]
+            folded = next(form for form in (base.upper().casefold(), base.lower(), base) if len(form) == 1)
+            if folded != character and not unicodedata.category(base).startswith("M"):
+                plain[character] = folded
+    return "".join(plain), "".join(plain.values())
+
+
+def _with_syllables_spelled_out(text: Column) -> Column:
+    syllable, endings = f"[{chr(SYLLABLES[0])}-{chr(SYLLABLES[-1])}]", len(TAILS) + 1
 
-    def without_marks(value: str) -> str:
-        decomposed = unicodedata.normalize("NFD", value)
-        return "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))
+    def letter(kind: range, index: Column) -> Column:
+        return F.get(F.split(F.lit("".join(map(chr, kind))), ""), index.cast("int"))
 
-    @F.pandas_udf("string")
-    def fold_unicode(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: without_marks(value).upper().casefold(), na_action="ignore")
+    def spelled(run: Column) -> Column:
+        number = F.ascii(run) - SYLLABLES.start
+        lead, vowel = letter(LEADS, number / (endings * len(VOWELS))), letter(VOWELS, number / endings % len(VOWELS))
+        return F.when(run.rlike(syllable), F.concat_ws("", lead, vowel, letter(TAILS, number % endings - 1))).otherwise(run)
 
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return F.rtrim(F.coalesce(fold_unicode(beyond_ascii), F.lower(text)))
+    runs = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.when(text.rlike(syllable), F.array_join(F.transform(runs, spelled), "")).otherwise(text)

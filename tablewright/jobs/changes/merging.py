@@ -9,7 +9,8 @@ from tablewright.model.rules import fits, required
 from tablewright.model.staff import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, ENTITY_FIELDS, JOBS
 from tablewright.operators import merges
 from tablewright.operators.constraints import checked_write
-from tablewright.plans.lineage import materialize
+from tablewright.operators.joins import matching
+from tablewright.plans.lineage import materialize, store
 from tablewright.sources.buckets import Buckets, union_in_place
 from tablewright.sources.output import Output
 from tablewright.sources.tables import conform, read_table, read_tables
@@ -79,11 +80,14 @@ def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str
     """Apply the whole log as one transaction, which is rolled back if any employee would newly break a rule.
 
     The rules are the table's own: required values, lengths, the salary's type and sign, unique emails and references.
+    Only the employees that the log names are checked, and those who share an email with them or report to them.
     Publishes the resulting ``employees`` and the ``violations``, which are returned, and reports if it ``committed``.
     """
     tables = read_tables(spark, input_dir, EMPLOYEES, JOBS, DEPARTMENTS)
-    flushed = apply_log(read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS))
-    employees, violations = checked_write(tables, EMPLOYEES, flushed, STORAGE_RULES)
+    editable, log = read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS)
+    named = store(matching(editable, store(log.select(*EMPLOYEES.key).distinct()), EMPLOYEES.key, unique=True))
+    changes = merges.snapshot_diff(named, apply_log(named, log), EMPLOYEES.key, named.drop(*EMPLOYEES.key).columns)
+    employees, violations = checked_write(tables, EMPLOYEES, apply_log(editable, log), STORAGE_RULES, changes)
     results = {"employees": conform(employees, dict(tables[EMPLOYEES.name].dtypes)), "violations": violations}
     Output(spark, output_dir).publish(results, committed=violations.isEmpty())
     return violations

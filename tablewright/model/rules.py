@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import fold_spelling
+
 
 @dataclass(frozen=True)
 class Check:
@@ -15,6 +18,11 @@ class Check:
 
     condition: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All the words of the condition, among which are the columns that it reads."""
+        return tuple(word.strip("`").lower() for word in re.findall(r"`[^`]+`|\w+", self.condition))
+
     def holds(self) -> Column:
         return F.expr(self.condition)
 
@@ -26,12 +34,26 @@ class OneOf:
     column: str
     values: tuple
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     def holds(self) -> Column:
         return F.col(self.column).isin(*self.values)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _Matching:
+    """A rule that matches values with each other. If ``folded``, it disregards case, accents and trailing spaces."""
+
+    folded: bool = False
+
+    def compared(self, value: Column) -> Column:
+        return fold_spelling(value.cast("string")) if self.folded else value
+
+
 @dataclass(frozen=True)
-class Unique:
+class Unique(_Matching):
     """Columns whose value no two rows may share. A value with a null in it is exempt."""
 
     columns: tuple[str, ...]
@@ -51,7 +73,7 @@ class Action(Enum):
 
 
 @dataclass(frozen=True)
-class ForeignKey:
+class ForeignKey(_Matching):
     """Columns of ``table`` that must name a row of ``parent``. A value with a null in it is exempt.
 
     ``to_key`` says that no two parent rows can agree in ``parent_columns``, which spares grouping them.
@@ -65,6 +87,10 @@ class ForeignKey:
     on_delete: Action = Action.RESTRICT
     on_update: Action = Action.RESTRICT
 
+    def __post_init__(self):
+        if self.folded and {self.on_delete, self.on_update} != {Action.RESTRICT}:
+            raise ValueError("Referential actions follow exact values, so a folded reference can only restrict")
+
     @property
     def name(self) -> str:
         return "_".join((self.table, *self.columns))

@@ -1,7 +1,7 @@
 """Checking whole tables against their rules. Every broken rule is reported, not only a row's first."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from tablewright.functions.logic import all_labels, any_null, first_label
 from tablewright.model.rules import Action, ForeignKey, PrimaryKey, Rule, Unique
 from tablewright.model.table import TableSpec
 from tablewright.operators import dml
-from tablewright.operators.joins import flag_matching, not_matching
-from tablewright.plans.lineage import materialize
+from tablewright.operators.incremental import Batch
+from tablewright.operators.joins import flag_matching, not_matching, union_all
+from tablewright.operators.merges import snapshot_diff
+from tablewright.plans.lineage import materialize, store
 
 BROKEN_RULES = "broken_rules"
 
@@ -31,12 +33,12 @@ def flag_violations(
     for index, (name, rule) in enumerate(rules.items()):
         found = f"_found_{index}"
         if isinstance(rule, ForeignKey):
-            flagged = flag_matching(flagged, parents[rule.parent], rule.column_pairs, found, unique=rule.to_key)
+            known = _compared(parents[rule.parent], rule, rule.parent_columns)
+            flagged = _flag_values(flagged, rule, known, found, unique=rule.to_key and not rule.folded)
             broken[name] = ~(any_null(rule.columns) | F.col(found))
         elif isinstance(rule, Unique):
-            values = rows.select(*rule.columns)
-            values = values if stored is None else values.union(stored.select(*rule.columns))
-            flagged = flag_matching(flagged, offending_keys(values, rule), rule.columns, found)
+            values = union_all(_compared(part, rule, rule.columns) for part in (rows, stored) if part is not None)
+            flagged = _flag_values(flagged, rule, offending_keys(values, replace(rule, folded=False)), found)
             broken[name] = F.col(found) | any_null(rule.columns) if isinstance(rule, PrimaryKey) else F.col(found)
         else:
             broken[name] = ~rule.holds()
@@ -67,14 +69,17 @@ def offending_keys(rows: DataFrame, rule: Unique) -> DataFrame:
     if not isinstance(rule, PrimaryKey):
         rows = rows.where(~has_null)
     problem = first_label({"null_key": has_null, "duplicate": F.col("row_count") > 1})
-    counted = rows.groupBy(*rule.columns).agg(F.count("*").alias("row_count"))
+    counted = _compared(rows, rule, rule.columns).groupBy(*rule.columns).agg(F.count("*").alias("row_count"))
     return counted.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
 def orphans(tables: Mapping[str, DataFrame], foreign_key: ForeignKey) -> DataFrame:
     """The referring rows whose parent does not exist."""
     referring = tables[foreign_key.table].where(~any_null(foreign_key.columns))
-    return not_matching(referring, tables[foreign_key.parent], foreign_key.column_pairs, unique=foreign_key.to_key)
+    known = _compared(tables[foreign_key.parent], foreign_key, foreign_key.parent_columns)
+    if foreign_key.folded:
+        return _flag_values(referring, foreign_key, known, "_found").where("NOT _found").drop("_found")
+    return not_matching(referring, known, foreign_key.columns, unique=foreign_key.to_key)
 
 
 def judge_required(rows: DataFrame, columns: Sequence[str], foreign_keys: Iterable[ForeignKey] = ()) -> DataFrame:
@@ -116,18 +121,34 @@ def checked_insert(
 
 
 def checked_write(
-    tables: Mapping[str, DataFrame], spec: TableSpec, changed: DataFrame, rules: Mapping[str, Rule]
+    tables: Mapping[str, DataFrame],
+    spec: TableSpec,
+    changed: DataFrame,
+    rules: Mapping[str, Rule],
+    changes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Commit or roll back a change to one keyed table: the changed table if it adds no violation, else the old one.
 
-    Also returns the added violations, as the key and a ``rule_name``. A row may go on breaking a rule that it
-    broke before.
+    Also returns the added violations, as the key and a ``rule_name``. A row may go on breaking a rule that it broke
+    before. Only the rows that the change can affect are checked. A caller that knows the ``changes``, as ``old`` and
+    ``new`` rows, spares the comparison of the two tables; ``changed`` is then not computed unless it is committed.
     """
+    current = tables[spec.name]
+    if changes is None:
+        changes = snapshot_diff(current, changed, spec.key, [name for name in current.columns if name not in spec.key])
+    verdicts = Batch(tables, {spec.name: store(changes.select("old", "new"))}).verdicts(spec.name, rules)
+    added = materialize(verdicts.where("is_broken").select(*spec.key, "rule_name"))
+    return (changed if added.isEmpty() else current), added
 
-    def violations(rows: DataFrame) -> DataFrame:
-        flagged = flag_violations(rows, rules, {**tables, spec.name: rows})
-        return flagged.select(*spec.key, F.explode(BROKEN_RULES).alias("rule_name"))
 
-    current, changed = tables[spec.name], materialize(changed)
-    added = materialize(violations(changed).join(violations(current), [*spec.key, "rule_name"], "left_anti"))
-    return (changed if added.isEmpty() else current), added
+def _compared(rows: DataFrame, rule: Unique | ForeignKey, columns: Sequence[str]) -> DataFrame:
+    """Some columns as the rule compares them, under the names of its own."""
+    return rows.select(*(rule.compared(F.col(name)) for name in columns)).toDF(*rule.columns)
+
+
+def _flag_values(
+    rows: DataFrame, rule: Unique | ForeignKey, values: DataFrame, flag: str, unique: bool = False
+) -> DataFrame:
+    own = {f"_compared_{name}": name for name in rule.columns}
+    keyed = rows.withColumns({ours: rule.compared(F.col(name)) for ours, name in own.items()})
+    return flag_matching(keyed, values, own, flag, unique).drop(*own)
