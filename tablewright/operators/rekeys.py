@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +28,41 @@ def change_keys(
     Rows are marked with ``BEFORE`` and ``CLEARED``. With ``clear_orphans``, cascading references that had no parent
     are set to null, so that they cannot come to name a row by accident.
     """
-    markers = [F.struct("*").alias(BEFORE), F.lit(False).alias(CLEARED)]
-    marked = {name: rows.select("*", *markers) for name, rows in tables.items()}
+    marked = unchanged(tables)
     key = [name for name in key_map.columns if f"new_{name}" in key_map.columns]
     new_key = [F.col(f"new_{name}").alias(name) for name in key]
     entries = key_map.dropna().select(F.struct(*key).alias("_old"), F.struct(*new_key).alias("_new"))
     own_columns = {name: name for name in key}
     marked[table] = _take_new(_with_move(marked[table], entries, own_columns), own_columns).drop("_old", "_new")
-    blockers = {f"{table}_key": _collisions(marked[table], key)}
+    collisions = _collisions(marked[table], key)
+    effect = follow_changes(tables, marked, table, key, foreign_keys, clear_orphans)
+    return replace(effect, blockers={f"{table}_key": collisions, **effect.blockers})
+
+
+def unchanged(tables: Tables) -> dict[str, DataFrame]:
+    """The tables with the marks ``BEFORE`` and ``CLEARED``, ready to be changed."""
+    markers = [F.struct("*").alias(BEFORE), F.lit(False).alias(CLEARED)]
+    return {name: rows.select("*", *markers) for name, rows in tables.items()}
+
 
-    pending = deque([(table, frozenset(key))])
+def follow_changes(
+    tables: Tables,
+    marked: Tables,
+    table: str,
+    columns: Collection[str],
+    foreign_keys: Sequence[ForeignKey],
+    clear_orphans: bool = False,
+) -> Effect:
+    """Take the ``on_update`` actions for the new values that one of the marked tables has in some columns."""
+    marked, blockers = dict(marked), {}
+    pending = deque([(table, frozenset(columns))])
     seen = set(pending)
     while pending:
         parent, changed = pending.popleft()
         referring = [each for each in foreign_keys if each.parent == parent and changed & set(each.parent_columns)]
         moves = {
-            columns: store(_moves(marked[parent], columns, keep_unchanged=clear_orphans))
-            for columns in {each.parent_columns for each in referring}
+            referred: store(_moves(marked[parent], referred, keep_unchanged=clear_orphans))
+            for referred in {each.parent_columns for each in referring}
         }
         for each in referring:
             rows = _with_move(marked[each.table], moves[each.parent_columns], each.column_pairs)
