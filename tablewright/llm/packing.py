@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,13 @@ def cut_pieces(docs: DataFrame, tokenizer: BpeTokenizer, capacity: int, end_id:
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 50_000, exchanges: int = 3) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 50_000, exchange: bool = True) -> DataFrame:
     """Place pieces, which need ``doc_id``, ``piece`` and ``length``, in few sequences of at most ``capacity`` tokens.
 
     Pieces are hashed into partitions of about ``partition_pieces``, so no source or group of copies weighs on one
     task. Each is packed by best-fit decreasing and certified by a lower bound. Partitions that reach their bound are
     final. Those with a gap meet in pairs, exchange documents and are packed again, until a meeting of all pairs saves
-    no sequence or ``exchanges`` of them have been held.
+    no sequence. Without ``exchange``, the first packing stands.
 
     Adds ``sequence_id``, ``offset`` (gapless from 0) and the certificate: ``partition_id``, ``partition_sequences``
     and ``partition_bound``. Columns of those names are replaced and all others kept. Repeated rows are each placed,
@@ -71,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 50_000
     partitions = max(math.ceil(stored.measures["pieces"] / partition_pieces), 1)
     home = F.pmod(F.xxhash64("row.doc_id", "row.piece", "item"), F.lit(partitions)).cast("int")
     items = stored.rows.select("item", F.col("row.length").cast("bigint").alias("length"), home.alias("partition"))
-    places = store_outcome(pieces.sparkSession, partial(_pack_and_exchange, items, capacity, partitions, exchanges))
+    places = store_outcome(pieces.sparkSession, partial(_pack_and_exchange, items, capacity, partitions, exchange))
     added = {
         "sequence_id": F.col("bin") * partitions + F.col("partition"),
         "offset": F.col("offset"),
@@ -100,7 +101,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_and_exchange(items: DataFrame, capacity: int, partitions: int, exchanges: int) -> DataFrame:
+def _pack_and_exchange(items: DataFrame, capacity: int, partitions: int, exchange: bool) -> DataFrame:
     tasks = min(partitions, shuffle_partitions(items.sparkSession))
     opens_bin = F.col("offset") == 0
     opens_partition_with_gap = opens_bin & (F.col("bin") == 0) & (F.col("bins") > F.col("bound"))
@@ -108,8 +109,8 @@ def _pack_and_exchange(items: DataFrame, capacity: int, partitions: int, exchang
 
     by_partition = items.repartitionById(tasks, "partition").groupBy("partition")
     state = Snapshot(by_partition.applyInArrow(lambda rows: _pack(rows, capacity), PACKED), **measures)
-    for meeting in range(exchanges):
-        if state.measures["gaps"] < 2:
+    for meeting in count():
+        if not exchange or state.measures["gaps"] < 2:
             break
         with_gaps = state.rows.where(opens_partition_with_gap).select("partition")
         seated = number_rows(with_gaps, [F.xxhash64("partition", F.lit(meeting))], "seat")

@@ -60,7 +60,7 @@ def test_best_fit_decreasing_fills_bins_as_the_plain_rule_does():
 def test_partitions_with_gaps_exchange_pieces_and_certified_ones_stay(frame):
     rng = random.Random(2)
     rows = [(doc_id, 0, rng.randint(15, 60)) for doc_id in range(1_500)]
-    alone, exchanged = (pack_pieces(frame(PIECES, rows), 100, 60, exchanges).collect() for exchanges in (0, 3))
+    alone, exchanged = (pack_pieces(frame(PIECES, rows), 100, 60, exchange).collect() for exchange in (False, True))
     assert len(sequences_of(exchanged, 100)) < len(sequences_of(alone, 100))
     assert bag(row[:3] for row in exchanged) == bag(rows)
     certified = {row for row in alone if row.partition_sequences == row.partition_bound}
