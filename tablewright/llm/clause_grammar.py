@@ -28,13 +28,17 @@ class Symbol(IntEnum):
     QUOTE = 10
     PAUSE = 11
     STOP = 12
-    ATTACK = 13
+    ADVERB = 13
+    CONJUNCTION = 14
+    LINE_BREAK = 15
+    ATTACK = 16
 
 
 Arc = tuple[Hashable, Symbol, float]
 
 # These carry a pattern on without adding to it, as in "you are such an ...".
-CONNECTIVES = (Symbol.FILLER, Symbol.INTENSIFIER, Symbol.NEGATION)
+PADDING = (Symbol.ADVERB, Symbol.LINE_BREAK)
+CONNECTIVES = (*PADDING, Symbol.FILLER, Symbol.INTENSIFIER, Symbol.NEGATION)
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ class ClauseWeights:
             Transducer.of(False, self._insult),
             Transducer.of("opening", self._threat),
             Transducer.of("unaimed", self._target),
-            Transducer.of(False, self._negation),
+            Transducer.of("affirmed", self._negation),
             Transducer.of("own", self._reported_speech),
         ]
         return reduce(Transducer.then, cascade)
@@ -94,19 +98,24 @@ class ClauseWeights:
         """An insult is an attack, a stronger one after an intensifier."""
         if symbol == Symbol.INSULT:
             return False, Symbol.ATTACK, self.intensified if intensified else 1
-        return symbol == Symbol.INTENSIFIER or intensified and symbol == Symbol.FILLER, symbol, 1
+        return symbol == Symbol.INTENSIFIER or intensified and symbol in (*PADDING, Symbol.FILLER), symbol, 1
 
     def _threat(self, state: str, symbol: Symbol) -> Arc:
-        """Violence is an attack if it is intended or commanded and a person follows: not "kill the process"."""
+        """Violence is an attack if it is intended or commanded and a person follows: not "kill the process".
+
+        An intent also covers the verbs that a conjunction adds to it, and a command may begin any line.
+        """
         if state == "violent" and symbol == Symbol.TARGET:
             return "idle", Symbol.ATTACK, self.threat
-        if symbol in (Symbol.STOP, Symbol.PAUSE, Symbol.QUOTE):
+        if symbol in (Symbol.STOP, Symbol.PAUSE, Symbol.QUOTE) or (state, symbol) == ("idle", Symbol.LINE_BREAK):
             return "opening", symbol, 1
-        if symbol == Symbol.INTENT:
+        if symbol == Symbol.INTENT or (state, symbol) == ("intended", Symbol.CONJUNCTION):
             return "intending", symbol, 1
-        if symbol == Symbol.VIOLENCE and state != "idle":
+        if symbol == Symbol.VIOLENCE and state not in ("idle", "intended"):
             return "violent", symbol, 1
-        return state if symbol in CONNECTIVES else "idle", symbol, 1
+        if symbol in CONNECTIVES or symbol == Symbol.CONJUNCTION:
+            return state, symbol, 1
+        return "idle" if state in ("idle", "opening") else "intended", symbol, 1
 
     def _target(self, state: str, symbol: Symbol) -> Arc:
         """An attack weighs more if it is said of a person."""
@@ -116,20 +125,28 @@ class ClauseWeights:
             return "aimed", symbol, 1
         return state if symbol in CONNECTIVES else "unaimed", symbol, 1
 
-    def _negation(self, negated: bool, symbol: Symbol) -> Arc:
-        """A negation reaches up to the next ordinary word or punctuation, and a second one cancels it."""
+    def _negation(self, state: str, symbol: Symbol) -> Arc:
+        """A negation reaches up to the next ordinary word or punctuation, and a second one cancels it.
+
+        It also covers violence that a conjunction adds to the negated verb, as in "never find and hurt you".
+        """
         if symbol == Symbol.NEGATION:
-            return not negated, symbol, 1
-        ends_scope = symbol in (Symbol.WORD, Symbol.WRITER, Symbol.PAUSE, Symbol.STOP)
-        return negated and not ends_scope, symbol, self.negated if negated and symbol == Symbol.ATTACK else 1
+            return "affirmed" if state == "negated" else "negated", symbol, 1
+        if state == "affirmed" or symbol in (Symbol.WRITER, Symbol.PAUSE, Symbol.STOP):
+            return "affirmed", symbol, 1
+        if symbol == Symbol.CONJUNCTION or state == "joined" and symbol in PADDING:
+            return "joined", symbol, 1
+        if state == "negated" and symbol != Symbol.WORD or (state, symbol) == ("joined", Symbol.VIOLENCE):
+            return "negated", symbol, self.negated if symbol == Symbol.ATTACK else 1
+        return "affirmed" if symbol == Symbol.INTENT else "lapsed", symbol, 1
 
     def _reported_speech(self, state: str, symbol: Symbol) -> Arc:
         """A verb of saying covers the rest of its sentence, or the whole quotation that it opens.
 
-        Straight after "I" or "we" it covers nothing, since the words are then the writer's own.
+        With "I" or "we" as its subject it covers nothing, since the words are then the writer's own.
         """
         if state == "after writer":
-            return state if symbol == Symbol.WRITER else "own", symbol, 1
+            return state if symbol in (Symbol.WRITER, Symbol.INTENSIFIER, *PADDING) else "own", symbol, 1
         weight = self.reported if state != "own" and symbol == Symbol.ATTACK else 1
         moves = {
             ("own", Symbol.WRITER): "after writer",
@@ -143,7 +160,9 @@ class ClauseWeights:
 
 # English words by the part that they play. Insults that depend on a corpus or its languages are learned from labels.
 ENGLISH_WORDS = {
-    Symbol.FILLER: "a all am an are be been being ever is just really that the to was were",
+    Symbol.FILLER: "a all am an are be been being is that the to was were",
+    Symbol.ADVERB: "already also always even ever had have just once only really simply still",
+    Symbol.CONJUNCTION: "and or then",
     Symbol.INTENSIFIER: "absolute absolutely complete completely so such total totally utter utterly very",
     Symbol.INSULT: "asshole bastard bitch cretin disgusting dumbass idiot idiots imbecile jerk loser losers moron "
     "morons pathetic scum scumbag stupid worthless",
@@ -157,4 +176,5 @@ ENGLISH_WORDS = {
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", :",
     Symbol.STOP: ". ! ? ; but however",
+    Symbol.LINE_BREAK: "\n",
 }

@@ -17,13 +17,15 @@ from tablewright.llm.clause_grammar import ENGLISH_WORDS, ClauseWeights, Symbol,
 from tablewright.llm.corpus import labelled_sample
 from tablewright.llm.jaccard import shingle_set
 from tablewright.llm.quality import sigmoid
-from tablewright.llm.words import map_texts
+from tablewright.llm.words import map_texts, offsets
 from tablewright.plans.lineage import Snapshot, releasing_shuffles, store, temporary_snapshots
-from tablewright.plans.skew import splittable, spread
+from tablewright.plans.skew import spread
 
 # A word is letters and digits, with apostrophes inside. The same rule, for Spark and for Python with punctuation.
 WORD = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)*"
-TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;,:\"“”„«»]")
+TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;,:\"“”„«»\n]")
+# A clause may run across a line break, but not across an empty line.
+PARAGRAPH_BREAK = "\n\n"
 
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
@@ -31,7 +33,9 @@ STEM_LENGTHS = range(3, 9)
 LEAST_ODDS_RATIO, CAUTION = 3.0, 3.0
 # It must also stand in this number and this share of the toxic texts. Among rarer terms, some pass by chance.
 FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE = 3, 0.005
-SKETCH_SHINGLES = 8
+SHINGLE_WORDS = 5
+# Weights are summed in whole units this small, which add up alike in any order.
+WEIGHT_UNITS = 1 << 24
 
 CLAUSES = "array<struct<start: int, end: int, weight: double>>"
 
@@ -65,9 +69,9 @@ class ToxicityModel:
         return [F.lit(1.0), F.log1p(total), F.log1p(total / thousands)]
 
     def _match_block(self, texts: list[bytes]) -> pa.Array:
-        """Only an insult or a word of violence can lead to an attack, so lines without any are not walked."""
+        """Only an insult or a word of violence can lead to an attack, so paragraphs without any are not walked."""
         lexicon = {term: (Symbol.INSULT, weight) for term, weight in self.insults.items()}
-        lexicon |= {word: (symbol, 1.0) for symbol, words in self.words.items() for word in words.split()}
+        lexicon |= {word: (symbol, 1.0) for symbol, words in self.words.items() for word in words.split(" ")}
         leads_to_attack = (Symbol.INSULT, Symbol.VIOLENCE)
         triggers = [term.rstrip(STEM_MARK) for term, (symbol, _) in lexicon.items() if symbol in leads_to_attack]
 
@@ -77,19 +81,19 @@ class ToxicityModel:
             return next((lexicon[term] for term in terms if term in lexicon), (Symbol.WORD, 1.0))
 
         lowered = pc.replace_substring(pc.utf8_lower(pa.array(texts, pa.string())), "’", "'")
-        lines = pc.split_pattern(lowered, "\n")
-        line_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(lines.values).to_numpy() + 1)])
-        owners, first_lines = lines.value_parent_indices().to_numpy(), lines.offsets.to_numpy()
-        suspect = pc.match_substring_regex(lines.values, f"(?:^|[^a-z])(?:{'|'.join(map(re.escape, triggers))})")
+        split = pc.split_pattern(lowered, PARAGRAPH_BREAK)
+        paragraphs, owners, firsts = split.values, split.value_parent_indices().to_numpy(), split.offsets.to_numpy()
+        starts = offsets(pc.utf8_length(paragraphs).to_numpy() + len(PARAGRAPH_BREAK))
+        suspect = pc.match_substring_regex(paragraphs, f"(?:^|[^a-z])(?:{'|'.join(map(re.escape, triggers))})")
         found = [[] for _ in texts]
-        for line in np.flatnonzero(suspect):
-            shift = line_starts[line] - line_starts[first_lines[owners[line]]]
-            for start, end, weight in self._match_line(lines.values[line].as_py(), look_up):
-                found[owners[line]].append((shift + start, shift + end, weight))
+        for index in np.flatnonzero(suspect):
+            shift = starts[index] - starts[firsts[owners[index]]]
+            for start, end, weight in self._match_paragraph(paragraphs[index].as_py(), look_up):
+                found[owners[index]].append((shift + start, shift + end, weight))
         return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight": pa.float64()})))
 
-    def _match_line(self, line: str, look_up: Callable[[str], tuple]) -> Iterator[tuple[int, int, float]]:
-        tokens = list(TOKEN.finditer(line))
+    def _match_paragraph(self, paragraph: str, look_up: Callable[[str], tuple]) -> Iterator[tuple[int, int, float]]:
+        tokens = list(TOKEN.finditer(paragraph))
         entries = [look_up(token[0]) for token in tokens]
         first, total = 0, 0.0
         for index, (output, weight) in enumerate(self.grammar.run(symbol for symbol, _ in entries)):
@@ -105,43 +109,52 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_insults: int = 1_000,
     start: ToxicityModel = ToxicityModel(),
 ) -> ToxicityModel:
     """Extend the lexicon and fit the curve on the texts of a ``labelled_sample`` of at most ``max_examples`` ids.
 
-    The grammar stays as it is. Copies and near copies count once. Without any example, the result equals ``start``.
+    The grammar stays as it is. Every sampled text counts, but copies and near copies share the weight of one. The
+    sample bounds the lexicon too. Without any example, the result equals ``start``.
     """
     with releasing_shuffles(docs.sparkSession), temporary_snapshots():
         sample = store(labelled_sample(docs, labels, max_examples))
-        distinct = Snapshot(_without_near_copies(sample), toxic=F.count_if(F.col("label") == 1))
-        examples = spread(distinct.rows, "doc_id")
-        fewest_texts = max(FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE * distinct.measures["toxic"])
-        model = replace(start, insults={**_learn_insults(examples, fewest_texts, max_insults), **start.insults})
-        table = examples.select("label", F.array(*model.features(F.col("text"))).alias("features")).toArrow()
+        weighted = Snapshot(_with_weights(sample), toxic=F.zeroifnull(_weighted("label")))
+        examples = spread(weighted.rows, "doc_id")
+        fewest_texts = max(FEWEST_TOXIC_TEXTS, LEAST_TOXIC_TEXT_SHARE * weighted.measures["toxic"])
+        model = replace(start, insults={**_learn_insults(examples, fewest_texts), **start.insults})
+        table = examples.select("label", "weight", F.array(*model.features(F.col("text"))).alias("features")).toArrow()
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(model.coefficients))
-    return replace(model, coefficients=_fit_curve(features, table["label"].to_numpy(), np.array(model.coefficients)))
+    targets, weights = table["label"].to_numpy(), table["weight"].to_numpy() / WEIGHT_UNITS
+    return replace(model, coefficients=_fit_curve(features, targets, weights, np.array(model.coefficients)))
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Drop texts that share half of their lowest shingles with earlier ones, or all their words would look toxic."""
-    sketch = F.slice(shingle_set(F.col("text"), 5), 1, SKETCH_SHINGLES)
-    shingles = store(examples.select("doc_id", F.explode(sketch).alias("shingle")))
-    firsts = splittable(shingles.groupBy("shingle").agg(F.min("doc_id").alias("first")), ["shingle"])
-    borrowed = F.avg((F.col("first") < F.col("doc_id")).cast("int")).alias("borrowed")
-    copies = shingles.join(firsts, "shingle").groupBy("doc_id").agg(borrowed).where("borrowed >= 0.5")
-    return examples.join(copies, "doc_id", "anti")
+def _with_weights(examples: DataFrame) -> DataFrame:
+    """Divide a text's ``weight`` by the median number of texts that hold one of its shingles.
+
+    Otherwise all the words of an often copied toxic text would look toxic.
+    """
+    shingles = store(examples.select("doc_id", F.explode(shingle_set(F.col("text"), SHINGLE_WORDS)).alias("shingle")))
+    shared = store(shingles.groupBy("shingle").count().where("count > 1"))
+    by_text = shingles.join(shared, "shingle", "left").fillna(1, ["count"]).groupBy("doc_id")
+    copies = by_text.agg(F.median("count").alias("copies"))
+    weight = F.ceil(WEIGHT_UNITS / F.coalesce("copies", F.lit(1)))
+    return examples.join(copies, "doc_id", "left").withColumn("weight", weight).drop("copies")
+
+
+def _weighted(value: str = "1") -> Column:
+    return F.sum(F.expr(value) * F.col("weight")) / WEIGHT_UNITS
 
 
-def _learn_insults(examples: DataFrame, fewest_texts: float, max_insults: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, fewest_texts: float) -> dict[str, float]:
     """Words and stems that are used far more in toxic texts than chance allows, weighed by their share of such uses.
 
     Each word goes to the most certain of its terms. Terms are then judged again on the words that they got, so a short
     stem does not pass on the strength of one insult that begins with it.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    uses = Snapshot(examples.select("doc_id", "label", F.explode(words).alias("word")), toxic_share=F.avg("label"))
-    by_word = store(uses.rows.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
+    listed = examples.select("doc_id", "label", "weight", F.explode(words).alias("word"))
+    uses = Snapshot(listed, toxic_share=F.try_divide(_weighted("label"), _weighted()))
+    by_word = store(uses.rows.groupBy("word").agg(_weighted("label").alias("toxic"), _weighted().alias("all")))
     stems = (F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)) for length in STEM_LENGTHS)
     terms = by_word.withColumn("term", F.explode(F.array_distinct(F.array("word", *stems))))
 
@@ -156,11 +169,10 @@ def _learn_insults(examples: DataFrame, fewest_texts: float, max_insults: int) -
     preference = F.struct("certainty", F.length(F.rtrim("term", F.lit(STEM_MARK))), -F.length("term"))
     offers = terms.join(store(telling(terms).select("term", "certainty")), "term")
     assigned = store(offers.groupBy("word", "toxic", "all").agg(F.max_by("term", preference).alias("term")))
-    toxic_uses = uses.rows.where("label = 1").join(assigned, "word")
-    spread_out = toxic_uses.groupBy("term").agg(F.count_distinct("doc_id").alias("documents"))
+    toxic_uses = uses.rows.where("label = 1").join(assigned, "word").select("term", "doc_id", "weight").distinct()
+    spread_out = toxic_uses.groupBy("term").agg(_weighted().alias("documents"))
     learned = telling(assigned).join(spread_out, "term").where(F.col("documents") >= fewest_texts)
-    best = learned.orderBy(F.desc("certainty"), "term").take(max_insults)
-    return {row["term"]: row["toxic"] / row["all"] for row in best}
+    return {row["term"]: row["toxic"] / row["all"] for row in learned.collect()}
 
 
 def _lowest_likely_share(hits: Column, trials: Column) -> Column:
@@ -169,13 +181,13 @@ def _lowest_likely_share(hits: Column, trials: Column) -> Column:
     return (hits + CAUTION**2 / 2 - margin) / (trials + CAUTION**2)
 
 
-def _fit_curve(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+def _fit_curve(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by short Newton steps, held near ``prior`` where the examples say little."""
     coefficients, pull = prior.copy(), 0.25
     for _ in range(100):
         predicted = sigmoid(features @ coefficients)
-        gradient = features.T @ (predicted - labels) + pull * (coefficients - prior)
-        curvature = features.T * (predicted * (1 - predicted)) @ features + pull * np.eye(len(prior))
+        gradient = features.T @ (weights * (predicted - labels)) + pull * (coefficients - prior)
+        curvature = features.T * (weights * predicted * (1 - predicted)) @ features + pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step / max(np.abs(step).max() * 2, 1)
     return tuple(coefficients.round(9).tolist())

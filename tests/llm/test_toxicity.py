@@ -1,11 +1,12 @@
 """All insults and threats here are made up for the tests and aimed at nobody."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.clause_grammar import ClauseWeights, Symbol, Transducer
+from tablewright.llm.clause_grammar import ENGLISH_WORDS, ClauseWeights, Symbol, Transducer
 from tablewright.llm.toxicity import ToxicityModel, train_toxicity_model
 from tests.llm.texts import edited, odd_rows, prose, with_clashing_columns
 
@@ -25,6 +26,17 @@ CLAUSE_WEIGHTS = {
     "I told you I will kill you.": [4],
     "I will never hurt you.": [0.2],
     "Kill yourself": [4],
+    "Some advice\nKill yourself": [4],
+    "I will kill\nyou.": [4],
+    "Nothing to kill\n\nYou may go.": [],
+    "I will find and kill you.": [4],
+    "We will track you down and then shoot you.": [4],
+    "I will never find and kill you.": [0.2],
+    "I do not care and will find and kill you.": [4],
+    "Those shoes pinch and hurt you.": [],
+    "I just said you are an idiot.": [2],
+    "She just said you are an idiot.": [0.2],
+    "You are not\nan idiot.": [0.1],
     "Not today, you pathetic loser": [4],
     "It is not stupid but you are worthless": [0.05, 2],
     "I will kill the process. Those shoes hurt you. It takes skill.": [],
@@ -47,13 +59,37 @@ def test_clauses_point_into_the_original_text_however_long(corpus):
 
 def test_a_composition_equals_running_its_parts_in_turn():
     weights, rng = ClauseWeights(), random.Random(1)
-    first, second = Transducer.of("opening", weights._threat), Transducer.of(False, weights._negation)
+    first, second = Transducer.of("opening", weights._threat), Transducer.of("affirmed", weights._negation)
     symbols = rng.choices(list(Symbol), k=20_000)
     between = list(first.run(symbols))
     in_turn = zip(between, second.run(symbol for symbol, _ in between))
     assert list(first.then(second).run(symbols)) == [(output, one * other) for (_, one), (output, other) in in_turn]
 
 
+def test_scores_equal_stepping_all_five_patterns_through_every_token(corpus):
+    weights, rng = ClauseWeights(), random.Random(2)
+    patterns = (weights._insult, weights._threat, weights._target, weights._negation, weights._reported_speech)
+    lexicon = {word: (symbol, 1) for symbol, words in ENGLISH_WORDS.items() for word in words.split(" ")[:3]}
+    lexicon |= {word: (Symbol.WORD, 1) for word in ("skill", "tea", "zgru")} | {"zgrubby": (Symbol.INSULT, 0.5)}
+    texts = [[rng.choices(list(lexicon), k=rng.randrange(12)) for _ in range(rng.randrange(5))] for _ in range(1_500)]
+
+    def attacks(paragraph: list[str]) -> float:
+        states, total = [False, "opening", "unaimed", "affirmed", "own"], 0
+        for symbol, weight in map(lexicon.get, paragraph):
+            for place, pattern in enumerate(patterns):
+                states[place], symbol, factor = pattern(states[place], symbol)
+                weight *= factor
+            total += weight * (symbol == Symbol.ATTACK)
+        return total
+
+    rows = [(number, " \n\n ".join(map(" ".join, paragraphs))) for number, paragraphs in enumerate(texts)]
+    scores = dict(corpus(rows).select("doc_id", ToxicityModel(insults={"zgrub*": 0.5}).score(F.col("text"))).collect())
+    for (number, text), paragraphs in zip(rows, texts):
+        total = sum(map(attacks, paragraphs))
+        logit = -4 + 3 * math.log1p(total) + math.log1p(total * 1000 / max(len(text), 200))
+        assert scores[number] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_unknown_insults_are_learned_by_their_stem_and_near_copies_teach_nothing(corpus, frame):
     def made_up(doc_id: int) -> list[str]:
         return prose(doc_id, 60) + [f"zgrub{word}" for word in prose(-doc_id - 1_000, 3)] * (doc_id % 8 == 0)
