@@ -135,13 +135,16 @@ def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=0.85).components(read_corpus_table(spark, input_dir, "documents"))
 
 
+def labelled_urls(pages: DataFrame) -> DataFrame:
+    """Every page with its ``host`` and a ``label``: 1 if the host has an unwanted word, and else 0."""
+    unwanted = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
+    return with_rule(pages, ()).withColumn("label", unwanted.cast("int"))
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Allow or block every page. The model learns from the URLs that a rule or an unwanted host word labels."""
+    """Allow or block every page. Where no rule fits, trees decide, which have learned what unwanted URLs look like."""
     pages = read_corpus_table(spark, input_dir, "pages")
-    unwanted = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(UNWANTED_HOST_WORDS)))
-    label = (unwanted | (F.col("rule_verdict") == BLOCK)).cast("int")
-    labelled = with_rule(pages, URL_RULES).withColumn("label", label)
-    return judge_urls(pages, URL_RULES, UrlModel.train(labelled))
+    return judge_urls(pages, URL_RULES, UrlModel.train(labelled_urls(pages)))
 
 
 def token_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

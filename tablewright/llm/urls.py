@@ -24,6 +24,8 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 SUFFIX_LABELS = (1, 2)
 # A suffix's share of blocked URLs counts this many imaginary ones at the share of all URLs.
 SMOOTHING = 20
+# Hosts are hashed into folds. A URL sees the statistics of the other folds only, so its own label is never a feature.
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -70,20 +72,24 @@ class UrlModel:
     def train(cls, labelled: DataFrame, max_examples: int = 200_000, boosting: Boosting = Boosting()) -> UrlModel:
         """Learn from rows with ``url`` and ``label``, 1 for blocked and 0 for allowed. Other labels are skipped.
 
-        Suffix statistics cover all rows. The trees are fitted on the ``max_examples`` distinct ones that hash lowest.
+        Suffix statistics count all rows. The trees are fitted on the ``max_examples`` distinct ones that hash lowest.
         """
         known = labelled.where(F.col("label").isin(0, 1)).select("url", F.col("label").cast("int").alias("label"))
         each_suffix = F.posexplode(F.array(*map(_suffix, SUFFIX_LABELS))).alias("level", "suffix")
-        suffix_rows = known.select("label", each_suffix)
-        counts = suffix_rows.groupBy("level", "suffix").agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
-        suffixes = Snapshot(counts, urls=F.sum("urls"), blocked=F.sum("blocked"))
-        share = ((suffixes.measures["blocked"] or 0) + 1) / ((suffixes.measures["urls"] or 0) + 2)
+        outside = [F.col("fold") != fold for fold in range(FOLDS)]
+        by_suffix = known.select("label", _fold().alias("fold"), each_suffix).groupBy("level", "suffix")
+        counts = by_suffix.agg(
+            F.array(*map(F.count_if, outside)).alias("urls"),
+            F.array(*(F.count_if(each & (F.col("label") == 1)) for each in outside)).alias("blocked"),
+        )
+        suffixes, (urls, blocked) = store(counts), known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        share = (blocked + 1) / (urls + 2)
 
         sample = known.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
         with temporary_snapshots():
-            examples = store(_with_features(sample, suffixes.rows, share))
+            examples = store(_with_features(sample, suffixes, share))
             forest = boosting.fit(examples, [name for name in examples.columns if name not in sample.columns])
-        return cls(forest, suffixes.rows, share)
+        return cls(forest, suffixes, share)
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` of each row's ``url``: the probability that it should be blocked."""
@@ -98,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, block_f
 
     Without a fitting rule, a page is blocked if its score is at least ``block_from``. Null, empty and malformed URLs
     fit no rule and are scored like any other, as are those of any length. Rows are judged one by one, whatever their
-    ids, and other columns are ignored.
+    ids, and other columns are ignored. An empty table gives an empty result.
     """
     by_score = F.when(F.col("score") >= block_from, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule_verdict", by_score).alias("verdict")
@@ -117,6 +123,10 @@ def _suffix(labels: int) -> Column:
     return F.substring_index(_parts()["host"], ".", -labels)
 
 
+def _fold() -> Column:
+    return F.pmod(F.crc32(_parts()["host"]), FOLDS).cast("int")
+
+
 def _with_features(rows: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
     url, host, path, query = F.coalesce("url", F.lit("")), _part(1), _part(2), _part(3)
     length = F.greatest(F.length(url), F.lit(1))
@@ -141,7 +151,7 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, blocked_share: float) -
     }
     rows = rows.withColumns({name: value.cast("double") for name, value in lexical.items()})
     for level, labels in enumerate(SUFFIX_LABELS):
-        urls, blocked = F.zeroifnull("urls"), F.zeroifnull("blocked")
+        urls, blocked = (F.zeroifnull(F.col(name)[_fold()]) for name in ("urls", "blocked"))
         statistics = {
             f"suffix_{labels}_urls": F.log1p(urls),
             f"suffix_{labels}_blocked": (blocked + SMOOTHING * blocked_share) / (urls + SMOOTHING),

@@ -3,13 +3,17 @@
 import math
 import random
 import re
+import zlib
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright.llm.boosting import Boosting
-from tablewright.llm.urls import ALLOW, BLOCK, Rule, UrlModel, _with_features, judge_urls, with_rule
+from tablewright.llm.queries import labelled_urls, url_verdicts
+from tablewright.llm.urls import ALLOW, BLOCK, FOLDS, Rule, UrlModel, _with_features, judge_urls, with_rule
 from tests.llm.texts import with_clashing_columns
-from tests.support import bag
+from tests.support import arrow_table, bag
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, label int"
 RULES = (
@@ -50,7 +54,8 @@ def test_the_longest_fitting_rule_wins(frame):
 
 def test_features_of_one_url(frame):
     url = "ab://a-b.c/12/x?p=1&q"
-    suffixes = frame("level int, suffix string, urls bigint, blocked bigint", [(0, "c", 80, 70)])
+    counts = ([count * (fold == zlib.crc32(b"a-b.c") % FOLDS) for fold in range(FOLDS)] for count in (80, 70))
+    suffixes = frame("level int, suffix string, urls array<bigint>, blocked array<bigint>", [(0, "c", *counts)])
     row = _with_features(frame("url string", [(url,)]), suffixes, blocked_share=0.5).first()
     entropy = -sum(url.count(character) / 21 * math.log2(url.count(character) / 21) for character in set(url))
     assert row[1:] == pytest.approx((21, 5, 2, 1, 2, 3 / 21, entropy, 2, math.log(81), 0.8, 0, 0.5))
@@ -62,6 +67,52 @@ def test_one_stump_takes_the_newton_step(frame):
     assert stump.splits == {1: ("x", 1)} and (stump.values[2], stump.values[3]) == pytest.approx((-10 / 6, 10 / 6))
 
 
+def test_the_forest_equals_a_plain_boosting_loop(frame):
+    rng, boosting = np.random.default_rng(3), Boosting(trees=4)
+    features = rng.integers(0, 6, (900, 3)).astype(float)
+    labels = (features[:, 0] * features[:, 1] + rng.normal(0, 3, 900) > 2 * features[:, 2]).astype(int)
+
+    def steps(rows: np.ndarray, depth: int) -> np.ndarray:
+        def fit(part: np.ndarray) -> float:
+            return gradient[part].sum() ** 2 / (curvature[part].sum() + boosting.l2)
+
+        lefts = [rows & (column <= limit) for column in features.T for limit in range(5)]
+        left = max(lefts, key=lambda part: fit(part) + fit(rows & ~part))
+        if depth and fit(left) + fit(rows & ~left) - fit(rows) >= boosting.min_gain:
+            return steps(left, depth - 1) + steps(rows & ~left, depth - 1)
+        return rows * -boosting.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + boosting.l2)
+
+    logits = np.full(900, math.log((labels.sum() + 1) / (900 - labels.sum() + 1)))
+    for _ in range(boosting.trees):
+        predicted = 1 / (1 + np.exp(-logits))
+        gradient, curvature = predicted - labels, predicted * (1 - predicted)
+        logits += steps(np.ones(900, bool), boosting.depth)
+    examples = frame("a double, b double, c double, label int", zip(*features.T, labels))
+    found = examples.select(boosting.fit(examples, ["a", "b", "c"]).probability()).collect()
+    assert np.ravel(found) == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
+def test_a_hosts_own_labels_are_in_none_of_its_features(frame):
+    labelled = frame(LABELLED, [(f"http://only.biz/{number}", 1) for number in range(50)] + [("http://a.org/", 0)] * 50)
+    model = UrlModel.train(labelled, boosting=Boosting(trees=0))
+    assert {row[-4:] for row in _with_features(labelled, model.suffixes, model.blocked_share).collect()} == {(0, 0.5) * 2}
+
+
+def test_a_few_unwanted_hosts_do_not_get_their_whole_domain_blocked(spark, tmp_path):
+    urls = [f"https://site{number % 200}.{domain}/en/{number}" for domain in ("org", "net") for number in range(2_000)]
+    urls += [f"https://poker{number}.net/en/{number}" for number in range(40)]
+    pq.write_table(arrow_table(PAGES, enumerate(urls)), tmp_path / "pages.parquet")
+    assert bag(url_verdicts(spark, str(tmp_path)).where("host LIKE 'site%'").select("verdict")) == {(ALLOW,): 4_000}
+
+
+def test_hosts_that_the_model_never_saw_are_judged_rightly(spark, data_root):
+    labelled = labelled_urls(spark.read.parquet(str(data_root / "sf0.1/pages.parquet")))
+    held_out = labelled.where("crc32(host) % 3 = 0")
+    scored = UrlModel.train(labelled.exceptAll(held_out)).with_score(held_out).collect()
+    for label in (0, 1):
+        assert np.mean([(row.score >= 0.8) == label for row in scored if row.label == label]) >= 0.95
+
+
 def test_held_out_urls_are_judged_by_the_trees_without_python(frame):
     model = UrlModel.train(frame(LABELLED, [*map(made_up_url, range(1_500)), (None, 0), ("http://a.biz", None)]))
     held_out = {number: made_up_url(number) for number in range(2_000, 2_500)}
