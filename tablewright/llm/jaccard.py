@@ -8,7 +8,9 @@ are linked if the intersection of their sets is at least ``threshold`` times the
 1. Documents with equal sets form a class, and one set stands for it.
 2. A screen on the lowest hashes of each set drops those that provably have no partner.
 3. The others meet in blocks, by the rarest shingles that any partner must share with them.
-4. Blocks are cut into tiles of bounded size, and a task joins two tiles through a trie (see ``set_trie``).
+4. The smaller set of a link must share more, so it is an anchor in few of its blocks. A set leaves a block in which it
+   could not link even with the smallest anchor. Pages that share a template but too little else thus never meet.
+5. Blocks are cut into tiles of bounded size, and a task joins two tiles through a trie (see ``set_trie``).
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ def shingle_set(text: Column, width: int) -> Column:
 class JaccardJoin:
     """The join's parameters. A tile holds about ``tile_sets`` sets at most, which bounds a task's work and memory.
 
-    Every row is a document of its own, also if its id is null or repeated; an empty table gives an empty result.
+    Every row is a document of its own, also if its id is null or repeated, and its whole text counts however long it
+    is. Other columns play no part, and an empty table gives an empty result.
     """
 
     width: int = 5
@@ -103,14 +106,17 @@ class JaccardJoin:
 
         Components need only enough links to span them. So each tile first meets itself and its block's first tile,
         which takes linear work and already ties a large group of near copies to one root. In blocks with further pairs
-        of tiles, the sets left outside that group then meet all sets of the block. No link that matters is missed.
+        of tiles, the anchors left outside that group then meet all sets of the block, and the other outsiders all its
+        anchors. No link that matters is missed.
         """
         documents, sets, tiled = self._prepare(docs)
         rooted = self._join_tiles(_with_first_tile(tiled.rows), sets, _roots_in_task, ROOTS)
         if (tiled.measures["most_tiles"] or 0) > 2:
             rooted, unfinished = materialize(rooted), tiled.rows.where("tiles > 2")
             outsiders = _outside_largest_group(unfinished.join(rooted.where("is_stored"), ["block", "set_id"]))
-            seats = _all_tile_pairs(store(per_core(self._tile(outsiders))), unfinished)
+            met_by = unfinished.withColumn("is_anchor", F.expr("explode(IF(is_anchor, array(true, false), array(true)))"))
+            sides = (side.withColumn("block", F.xxhash64("block", "is_anchor")) for side in (outsiders, met_by))
+            seats = _all_tile_pairs(*(store(per_core(self._tile(side))) for side in sides))
             rooted = rooted.union(self._join_tiles(seats, sets, _roots_in_task, ROOTS))
         links = rooted.where("set_id != root").selectExpr("root AS from_id", "set_id AS to_id").distinct()
         grouped = documents.join(component_groups(links).toDF("set_id", "group"), "set_id", "left")
@@ -135,19 +141,37 @@ class JaccardJoin:
 
         texts = attach(docs.select(document_key().alias("key"), "text"), wanted, "key").dropDuplicates(["key"])
         sets = store(texts.select("set_id", shingle_set(F.col("text"), self.width).alias("shingles")))
-        share = self._share
-        needed = F.expr(f"int((size(shingles) * {share.numerator}L + {share.denominator - 1}) div {share.denominator})")
+        return documents, sets, Snapshot(per_core(self._tile(self._members(sets))), most_tiles=F.max("tiles"))
+
+    def _members(self, sets: DataFrame) -> DataFrame:
+        """Each ``block`` in which a set may find a partner, and whether it ``is_anchor`` there.
+
+        Two sets link if they share t / (1 + t) of the sum of their sizes. If their first common shingle belongs to a
+        block, they share at most the ``rest`` that either has from that block's first shingle on.
+        """
+        part, whole = self._share.numerator, self._share.denominator
+
+        def suffices_with(other_size: str) -> Column:
+            return F.expr(f"rest * {part + whole}L >= (n_shingles + {other_size}) * {part}L")
+
+        needed = F.expr(f"int((size(shingles) * {part}L + {whole - 1}) div {whole})")
         sized = spread(sets, "set_id").withColumns({"needed": needed, "n_shingles": F.size("shingles")})
-        blocks = _blocks_of_sets(sized)
-        members = store(blocks.select("set_id", "n_shingles", F.explode("blocks").alias("block")))
-        return documents, sets, Snapshot(per_core(self._tile(members)), most_tiles=F.max("tiles"))
+        places = "transform(blocks, block -> struct(block, size(shared) - array_position(shared, block) + 1))"
+        placed = _blocks_of_sets(sized).selectExpr("set_id", "n_shingles", f"inline({places}) AS (block, rest)")
+        members = store(placed.withColumn("is_anchor", suffices_with("n_shingles")))
+        smallest = members.where("is_anchor").groupBy("block").agg(F.min("n_shingles").alias("smallest"))
+        return store(members.join(splittable(smallest, ["block"]), "block").where(suffices_with("smallest")))
 
     def _tile(self, members: DataFrame) -> DataFrame:
-        """Add each member's ``tile``, and the numbers of ``tiles`` and ``sets`` in its block."""
+        """Add each member's ``tile`` and the numbers of ``tiles`` and ``sets`` in its block.
+
+        The smallest anchor, which most others can link with, is in the first tile.
+        """
         tiles = F.ceil(F.greatest(F.count("*") / self.tile_sets, F.sum("n_shingles") / TILE_SHINGLES))
-        sizes = members.groupBy("block").agg(tiles.alias("tiles"), F.count("*").alias("sets"))
-        sized = members.select("block", "set_id", "n_shingles").join(splittable(sizes, ["block"]), "block")
-        return sized.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
+        leader = F.min_by("set_id", F.when(F.col("is_anchor"), F.struct("n_shingles", "set_id")))
+        sizes = members.groupBy("block").agg(tiles.alias("tiles"), F.count("*").alias("sets"), leader.alias("leader"))
+        sized = members.select("block", "set_id", "n_shingles", "is_anchor").join(splittable(sizes, ["block"]), "block")
+        return sized.withColumn("tile", F.expr("IF(set_id = leader, 0, pmod(xxhash64(set_id), tiles))")).drop("leader")
 
     def _join_tiles(self, seats: DataFrame, sets: DataFrame, join_task: Callable, schema: str) -> DataFrame:
         task, threshold = ("block", "stored_tile", "probe_tile"), self._share
@@ -212,7 +236,7 @@ def _blocks_of_sets(sets: DataFrame) -> DataFrame:
     listed = shared.groupBy("set_id").agg(rare_first.alias("shared")).join(sets.drop("shingles"), "set_id")
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)))
     possible = listed.where(F.size("shared") >= F.col("needed"))
-    return possible.select("set_id", "n_shingles", F.array_distinct(prefix).alias("blocks"))
+    return possible.select("set_id", "n_shingles", "shared", F.array_distinct(prefix).alias("blocks"))
 
 
 def _with_first_tile(tiled: DataFrame) -> DataFrame:

@@ -67,6 +67,32 @@ def test_a_group_of_many_tiles_loses_no_link(corpus, tiny_tasks):
     assert bag(join.components(corpus(rows))) == bag(brute_force(rows, join))
 
 
+def templated(own_words: list[int], template: int = 1) -> list[tuple]:
+    """Pages with 93 words of a template and some of their own."""
+    pages = ([f"own{template}-{page}-{word}" for word in range(count)] for page, count in enumerate(own_words))
+    return [(template * 10**6 + page, " ".join(prose(template, 93) + words)) for page, words in enumerate(pages)]
+
+
+@pytest.mark.parametrize("further, components", [([], 1_200), ([0], 1), ([6] * 300, 1_201)])
+def test_pages_of_one_template_take_linear_work(corpus, monkeypatch, further, components):
+    seated, join_tiles = [], JaccardJoin._join_tiles
+    monkeypatch.setattr(
+        JaccardJoin, "_join_tiles", lambda join, seats, *rest: seated.append(seats.count()) or join_tiles(join, seats, *rest)
+    )
+    rows = templated([10] * 1_200 + further)
+    found = JaccardJoin(width=4, threshold=0.85, tile_sets=32).components(corpus(rows))
+    assert found.select("component_id").distinct().count() == components
+    assert sum(seated) <= 3 * len(rows)
+
+
+def test_templates_with_mixed_sizes_and_several_groups_lose_no_link(corpus):
+    rng = random.Random(5)
+    rows = templated([rng.randint(4, 18) for _ in range(90)]) + templated([8, 9, 9, 10, 12, 15], template=2)
+    rows += [(-doc_id * 10 - copy, f"{text} more{copy}") for doc_id, text in rows[-12:] for copy in range(7)]
+    join = JaccardJoin(width=4, threshold=0.85, tile_sets=5)
+    assert bag(join.components(corpus(rows))) == bag(brute_force(rows, join))
+
+
 def test_links_are_all_pairs_of_different_sets(corpus):
     rows, join = near_copies(60, 4), JaccardJoin(tile_sets=8)
     classes = {}
