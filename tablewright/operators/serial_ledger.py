@@ -8,7 +8,10 @@ they can be reached by guessing that everything is accepted and correcting the g
 * By period. Each period of the order is replayed with the balances it is believed to open with. Every pass settles
   at least one more period, whatever the data.
 
-The first way nearly always suffices. The second takes over if it has not after a fixed number of passes.
+The first way nearly always suffices. If it has not after a fixed number of passes, only what is still in doubt goes
+on. An account that covers all it sends passes no doubt along, so the others fall into groups that do not depend on
+each other. The groups that no last change reaches are settled, and so is all that precedes the first such change. Of
+the other groups, each small one is replayed in one go, and only the large ones are taken by period.
 """
 
 import math
@@ -16,12 +19,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.components import connected_components
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
-from tablewright.operators.joins import flag_matching, matching, union_all
-from tablewright.operators.ledger import TRANSFER_ORDER, legs, post
+from tablewright.operators.graph import simple_pairs
+from tablewright.operators.joins import flag_matching, matching, not_matching, union_all
+from tablewright.operators.ledger import TRANSFER_COLUMNS, TRANSFER_ORDER, legs, post
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
 from tablewright.plans.lineage import Snapshot, store
 from tablewright.plans.skew import splittable, task_rows
@@ -33,23 +38,60 @@ MAX_TASKS_PER_PERIOD = 20
 
 def execute_serially(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Add ``accepted`` to valid transfers: whether the source's balance covers the amount at that moment."""
-    refused, is_final = _refusals_by_account(accounts, transfers)
-    flagged = flag_matching(transfers, refused, "transfer_id", "_refused", unique=True)
+    at_risk = store(_accounts_at_risk(accounts, transfers))
+    beliefs = _refusals_by_account(at_risk, transfers)
+    flagged = flag_matching(transfers, beliefs.rows.where("refused"), "transfer_id", "_refused", unique=True)
     guess = flagged.withColumn("accepted", ~F.col("_refused")).drop("_refused")
-    return guess if is_final else _settle_by_period(accounts, guess, _period_count(transfers))
+    if not beliefs.measures["changed"]:
+        return guess
+    decided = _settle_groups(*_in_doubt(at_risk, guess, beliefs.rows.where("changed")))
+    corrected = guess.join(decided.selectExpr("transfer_id", "accepted AS _decided"), "transfer_id", "left")
+    return corrected.select(*transfers.columns, F.coalesce("_decided", "accepted").alias("accepted"))
 
 
-def _period_count(transfers: DataFrame) -> int:
+def _in_doubt(at_risk: DataFrame, guess: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts of the unsettled groups with their last certain balances, and the later transfers of each ``_group``.
+
+    Those include the money that comes in from settled accounts, as transfers without a source.
+    """
+    vertices, turn = at_risk.select("iban"), F.struct(*TRANSFER_ORDER)
+    links = simple_pairs(guess.selectExpr("from_iban AS from_id", "to_iban AS to_id"), vertices)
+    groups = store(connected_components(vertices, links).selectExpr("iban", "xxhash64(lowest_id) AS _group"))
+    unsettled = store(matching(groups, matching(groups, changed, {"iban": "to_iban"}), "_group"))
+
+    ends = guess.join(unsettled.toDF("from_iban", "_from"), "from_iban", "left")
+    ends = ends.join(unsettled.toDF("to_iban", "_to"), "to_iban", "left")
+    relevant = ends.where("_from IS NOT NULL OR (_to IS NOT NULL AND accepted)").withColumns(
+        {"_group": F.coalesce("_from", "_to"), "from_iban": F.when(F.isnotnull("_from"), F.col("from_iban"))}
+    )
+    is_certain = turn <= matching(guess, changed, "transfer_id", unique=True).agg(F.min(turn)).scalar()
+    moves = store(relevant.select(*TRANSFER_COLUMNS, "accepted", "_group", is_certain.alias("_is_certain")))
+    balances = post(at_risk.join(unsettled, "iban"), moves.where("_is_certain AND accepted"))
+    return store(balances.select("_group", "iban", "balance")), moves.where("NOT _is_certain").drop("_is_certain")
+
+
+def _settle_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """A group that fits a task is one period of its own, whose opening balances are exact."""
+    sizes = transfers.groupBy("_group").count()
+    large = Snapshot(sizes.where(F.col("count") > task_rows(transfers.sparkSession)), size=F.sum("count"))
+    small = (not_matching(rows, large.rows, "_group", unique=True) for rows in (transfers, accounts))
+    decided = [_replay_periods(*(rows.withColumnRenamed("_group", "_period") for rows in small))]
+    if size := large.measures["size"]:
+        balances, guess = (matching(rows, large.rows, "_group", unique=True) for rows in (accounts, transfers))
+        decided.append(_settle_by_period(balances, guess.drop("_group"), _period_count(transfers.sparkSession, size)))
+    return store(union_all(rows.select("transfer_id", "accepted") for rows in decided))
+
+
+def _period_count(spark: SparkSession, transfers: int) -> int:
     """As few periods as keep all cores busy and each period within a task's memory."""
-    spark = transfers.sparkSession
-    tasks = math.ceil(transfers.count() / task_rows(spark))
+    tasks = math.ceil(transfers / task_rows(spark))
     return max(1, min(tasks, spark.sparkContext.defaultParallelism), math.ceil(tasks / MAX_TASKS_PER_PERIOD))
 
 
-def _refusals_by_account(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFrame, bool]:
-    """The transfers believed to be refused, and whether that belief is final."""
-    entries = Snapshot(_entries_at_risk(accounts, transfers))
-    statements = OrderedGroups.of(entries.rows, ["iban"], TRANSFER_ORDER)
+def _refusals_by_account(at_risk: DataFrame, transfers: DataFrame) -> Snapshot:
+    """The transfers believed to be ``refused``, and those that the last pass ``changed``. Without any, that is final."""
+    entries = Snapshot(_entries(at_risk, transfers), size=F.count("*"))
+    statements = OrderedGroups.of(entries.rows, ["iban"], TRANSFER_ORDER, at_most=entries.measures["size"])
     state = None
     for _ in range(MAX_PASSES_BY_ACCOUNT):
         previous = state
@@ -59,13 +101,16 @@ def _refusals_by_account(accounts: DataFrame, transfers: DataFrame) -> tuple[Dat
         if not state.measures["changed"]:
             break
     entries.discard()
-    return state.rows.where("refused"), not state.measures["changed"]
+    return state
 
 
-def _entries_at_risk(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The legs of the accounts whose balance alone does not cover all that they send. No other is ever refused."""
+def _accounts_at_risk(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The accounts whose balance alone does not cover all that they send. No other is ever refused."""
     outgoing = transfers.groupBy(F.col("from_iban").alias("iban")).agg(F.sum("amount").alias("outgoing"))
-    at_risk = accounts.join(outgoing, "iban").where("outgoing > balance").select("iban", "balance")
+    return accounts.join(outgoing, "iban").where("outgoing > balance").select("iban", "balance")
+
+
+def _entries(at_risk: DataFrame, transfers: DataFrame) -> DataFrame:
     # A transfer to the same account needs cover but moves nothing, so its debit stands for both legs.
     sides = legs(transfers).where("side = 'debit' OR from_iban != to_iban")
     return sides.join(splittable(at_risk, ["iban"]), "iban").selectExpr(
@@ -145,8 +190,8 @@ def _replay_periods(transfers: DataFrame, openings: DataFrame) -> DataFrame:
 
     def replay(period: pa.Table, senders: pa.Table) -> pa.Table:
         period = period.sort_by(order)
-        # The last balance takes the money of all accounts that only receive.
-        balances = [*senders["balance"].to_numpy().tolist(), 0]
+        # The last balance stands for all other accounts: those that only receive, and the settled sources.
+        balances = [*senders["balance"].to_numpy().tolist(), math.inf]
         sources, destinations = (
             pc.index_in(period[name], senders["iban"]).fill_null(-1).to_numpy().tolist()
             for name in ("from_iban", "to_iban")

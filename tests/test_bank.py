@@ -59,6 +59,30 @@ def test_serial_run_finishes_by_period_when_money_is_passed_along_a_chain(spark,
     assert bag(result) == bag(one_at_a_time(accounts, transfers))
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_the_fallback_is_exact_after_a_single_pass(spark, deliver, monkeypatch, seed):
+    monkeypatch.setattr(serial_ledger, "MAX_PASSES_BY_ACCOUNT", 1)
+    accounts, transfers = random_bank(seed, size=400)
+    accounts = [(iban, owner, 2**31 - 1 if iban in ("A1", "A2") else balance) for iban, owner, balance in accounts]
+    transfers = [row for row in transfers if (row[3] or 0) < 100]
+    result = posting.bank_serial_transfers(spark, deliver(accounts=accounts, transfers=transfers))
+    assert bag(result) == bag(one_at_a_time(accounts, transfers))
+
+
+def test_only_the_rest_of_an_unsettled_relay_reaches_the_fallback(spark, deliver, monkeypatch):
+    monkeypatch.setattr(serial_ledger, "MAX_PASSES_BY_ACCOUNT", 3)
+    replayed, settle = [], serial_ledger._settle_groups
+    monkeypatch.setattr(serial_ledger, "_settle_groups", lambda *given: replayed.extend(given[1].collect()) or settle(*given))
+    accounts = [("RICH", "Roe", 10_000), *((f"{kind}{number}", "Doe", 0) for kind in "RS" for number in range(31))]
+    requests = [(f"R{step}", f"R{step + 1}", 5) for step in range(30)]
+    requests.insert(20, ("RICH", "R25", 5))
+    requests += [request for shop in range(30) for request in (("RICH", f"S{shop}", 3), *[(f"S{shop}", "RICH", 2)] * 2)]
+    transfers = [transfer(number, *request) for number, request in enumerate(requests)]
+    result = posting.bank_serial_transfers(spark, deliver(accounts=accounts, transfers=transfers))
+    assert bag(result) == bag(one_at_a_time(accounts, transfers))
+    assert sorted(row.transfer_id for row in replayed) == list(range(3, 31))
+
+
 def test_money_received_in_a_guarded_batch_cannot_be_spent_in_it(spark, deliver, output_dir):
     requests = [(1, "A", "B", 10), (2, "A", "B", 10), (3, "B", "A", 1), (4, "A", "b", 1)]
     transfers = [transfer(*request) for request in requests]
