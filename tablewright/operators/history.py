@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import all_of
 from tablewright.operators.bags import count_copies, repeat_rows
-from tablewright.plans.lineage import Snapshot, materialize, store
-from tablewright.plans.skew import splittable, spread, task_rows
-
-BLOCKS_PER_LANE = 256
+from tablewright.operators.inequality import join_on_less
+from tablewright.plans.lineage import Snapshot, store
+from tablewright.plans.skew import task_rows
 
 
 def latest_at_peak(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -29,7 +29,7 @@ def later_and_higher(rows: DataFrame, key: Sequence[str], value: str, day: str)
     A pair has the key, ``first_value``, ``first_day``, ``second_value`` and ``second_day``.
     """
     varied = _repeated_groups(rows, key, value, day).where("_lowest < _highest AND _first < _last")
-    pattern = _Pattern(first="_value < _highest", second="_value > _lowest", values="first_value < second_value")
+    pattern = _Pattern(first="_value < _highest", second="_value > _lowest", rising=("_value", "_day"))
     return _pairs_in_time(_observations(rows, key, value, day), varied, key, pattern)
 
 
@@ -39,16 +39,16 @@ def trough_then_peak(rows: DataFrame, key: Sequence[str], value: str, day: str)
     Pairs have the columns of ``later_and_higher``. Undated rows count toward the extremes but form no pair.
     """
     dated = _repeated_groups(rows, key, value, day).where("_first < _last")
-    pattern = _Pattern(first="_value = _lowest", second="_value = _highest", values="true")
+    pattern = _Pattern(first="_value = _lowest", second="_value = _highest", rising=("_day",))
     return _pairs_in_time(_observations(rows, key, value, day), dated, key, pattern)
 
 
 class _Pattern(NamedTuple):
-    """SQL conditions on the rows that may come ``first`` and ``second`` in a pair, and on the two ``values``."""
+    """SQL conditions on the rows that may come ``first`` and ``second`` in a pair, and what must be ``rising``."""
 
     first: str
     second: str
-    values: str
+    rising: Sequence[str]
 
 
 def _observations(rows: DataFrame, key: Sequence[str], value: str, day: str) -> DataFrame:
@@ -72,51 +72,22 @@ def _repeated_groups(rows: DataFrame, key: Sequence[str], value: str, day: str)
 
 
 def _pairs_in_time(observations: DataFrame, groups: DataFrame, key: Sequence[str], pattern: _Pattern) -> DataFrame:
-    """A plain self-join for the groups whose pairs all fit a task, and a join of blocks for any larger ones."""
+    """A plain self-join for the groups whose pairs all fit a task, and an inequality join for any larger ones."""
+
+    def sides(rows: DataFrame, *columns: str) -> list[DataFrame]:
+        return [
+            rows.where(condition).select(*key, *(F.col(name).alias(side + name) for name in columns))
+            for side, condition in (("first", pattern.first), ("second", pattern.second))
+        ]
+
+    less = {f"first{name}": f"second{name}" for name in pattern.rising}
     is_large = F.col("_size") > math.isqrt(task_rows(groups.sparkSession))
     stored = Snapshot(groups.drop("_first", "_last"), large=F.count_if(is_large))
-    small = observations.join(stored.rows.where(~is_large), list(key))
-    firsts = small.where(pattern.first).selectExpr(*key, "_value AS first_value", "_day AS first_day")
-    seconds = small.where(pattern.second).selectExpr(*key, "_value AS second_value", "_day AS second_day")
-    pairs = firsts.join(seconds, list(key)).where(pattern.values).where("first_day < second_day")
+    firsts, seconds = sides(observations.join(stored.rows.where(~is_large), list(key)), "_value", "_day")
+    pairs = firsts.join(seconds, list(key)).where(all_of(F.col(low) < F.col(high) for low, high in less.items()))
     if not stored.measures["large"]:
         return pairs
-    return pairs.unionByName(_pairs_by_block(observations.join(stored.rows.where(is_large), list(key)), key, pattern))
-
-
-def _pairs_by_block(observations: DataFrame, key: Sequence[str], pattern: _Pattern) -> DataFrame:
-    """Pack the rows of one value and year into a block, and unpack only the pairs of blocks that hold a pair of rows.
-
-    A group's blocks are dealt into lanes, and each pair of lanes is a join key of its own. So all tasks share the
-    comparisons of a group with very many values, and again the unpacking.
-    """
-    by_year = count_copies(observations, "_copies").groupBy(*key, "_lowest", "_highest", "_value", F.year("_day"))
-    days = F.collect_list(F.struct("_day", "_copies")).alias("_days")
-    blocks = materialize(by_year.agg(days, F.min("_day").alias("_first"), F.max("_day").alias("_last")))
-    lane_counts = blocks.groupBy(*key).agg(F.ceil(F.count("*") / BLOCKS_PER_LANE).alias("_lanes"))
-    partnered = blocks.join(splittable(lane_counts, key), list(key)).selectExpr(
-        "*", "pmod(xxhash64(_value, _first), _lanes) AS _own", "explode(sequence(0, _lanes - 1)) AS _partner"
-    )
-    left = partnered.where(pattern.first).selectExpr(
-        *key, "_own AS _left", "_partner AS _right", "_value AS first_value", "_days AS _first_days", "_first"
-    )
-    right = partnered.where(pattern.second).selectExpr(
-        *key, "_partner AS _left", "_own AS _right", "_value AS second_value", "_days AS _second_days", "_last"
-    )
-    cell = [*key, "_left", "_right"]
-    block_pairs = spread(left, *cell).join(spread(right, *cell), cell).where(pattern.values).where("_first < _last")
-    day_pairs = (
-        spread(block_pairs, *key, "first_value", "second_value", "_first", "_last")
-        .withColumn("_one", F.explode("_first_days"))
-        .withColumn("_other", F.explode("_second_days"))
-        .where("_one._day < _other._day")
-    )
-    counted = day_pairs.selectExpr(
-        *key,
-        "first_value",
-        "_one._day AS first_day",
-        "second_value",
-        "_other._day AS second_day",
-        "_one._copies * _other._copies AS _copies",
-    )
-    return repeat_rows(counted, "_copies")
+    counted = count_copies(observations.join(stored.rows.where(is_large), list(key)), "_copies")
+    joined = join_on_less(*sides(counted, "_value", "_day", "_copies"), key, less)
+    weighted = joined.select(*pairs.columns, F.expr("first_copies * second_copies AS _copies"))
+    return pairs.unionByName(repeat_rows(weighted, "_copies"))

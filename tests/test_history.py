@@ -1,10 +1,11 @@
 import random
 from datetime import date, timedelta
+from operator import lt
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import history
+from tablewright.operators import history, inequality
 from tablewright.plans.skew import fixed_partitions
 from tests.support import bag
 
@@ -53,11 +54,27 @@ def test_latest_at_peak_keeps_ties_and_needs_company(frame, observations):
     assert run(history.latest_at_peak, frame, observations) == bag(expected)
 
 
-def test_a_group_with_thousands_of_values_is_compared_by_all_tasks(frame, monkeypatch):
-    falling = [(1, -step, date(2000, 1, 1) + timedelta(step)) for step in range(3_000)]
-    shared_out, spread = [], history.spread
-    monkeypatch.setattr(history, "spread", lambda *given: shared_out.append(spread(*given)) or shared_out[-1])
-    found = run(history.later_and_higher, frame, [*falling, (1, -2_997, date(2030, 1, 1))])
-    assert found == bag((*row, -2_997, date(2030, 1, 1)) for row in falling[-2:])
-    task_sizes = [size for _, size in shared_out[0].groupBy(F.spark_partition_id()).count().collect()]
-    assert max(task_sizes) < 2 * sum(task_sizes) / fixed_partitions(shared_out[0].sparkSession)
+def test_a_long_falling_history_takes_near_linear_work(frame, recording):
+    falling = [(1, -step, date(1800, 1, 1) + timedelta(step)) for step in range(100_000)]
+    with recording() as work:
+        found = run(history.later_and_higher, frame, [*falling, (1, -99_997, date(2100, 1, 1))])
+    assert found == bag((*row, -99_997, date(2100, 1, 1)) for row in falling[-2:])
+    assert work.most_rows_of_a_step < 40 * len(falling) and work.rows_shuffled < 40 * len(falling)
+
+
+def test_three_inequalities_on_any_types_equal_comparing_every_pair(frame, monkeypatch):
+    monkeypatch.setattr(inequality, "ROWS_PER_LANE", 2)
+    rng, choices = random.Random(4), ([None, 1, 1, 2], [None, *"abcdeé"], [-(2**63), 0, 5, 2**63 - 1], [-0.5, 0.0, 1e9])
+    left, right = ([tuple(map(rng.choice, choices)) for _ in range(150)] for _ in range(2))
+    sides = frame("key int, a string, b long, c double", left), frame("key int, x string, y long, z double", right)
+    complete = [(one, other) for one in left for other in right if None not in one + other and one[0] == other[0]]
+    expected = [one + other[1:] for one, other in complete if all(map(lt, one[1:], other[1:]))]
+    assert expected and bag(inequality.join_on_less(*sides, ["key"], {"a": "x", "b": "y", "c": "z"})) == bag(expected)
+
+
+def test_the_pairs_of_one_group_are_produced_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(inequality, "ROWS_PER_LANE", 32)
+    sides = (spark.range(1_000).selectExpr("0 AS key", f"id AS {name}") for name in ("low", "high"))
+    pairs = inequality.join_on_less(*sides, ["key"], {"low": "high"})
+    task_sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 499_500 and max(task_sizes) < 2 * sum(task_sizes) / fixed_partitions(spark)
