@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import count_copies
+from tablewright.operators.bitmaps import pairs_in_common
 from tablewright.operators.joins import matching, not_matching
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import Snapshot, materialize
 from tablewright.plans.skew import splittable, spread
 
 ENDS = ("from_id", "to_id")
 NEIGHBOURS_PER_BLOCK = 256
+PATHS_PER_EDGE = 32
 # Sketches of 2**11 registers take about a kilobyte and have a standard error of about 2.3%.
 REACH_SKETCH_BITS = 11
 
@@ -117,10 +119,20 @@ def two_step_paths(adjacency: DataFrame) -> DataFrame:
 
 
 def at_distance_two(pairs: DataFrame) -> DataFrame:
-    """The distinct pairs, in both orders, that share a neighbour but are not linked. Takes ``simple_pairs``."""
-    pairs = materialize(pairs)
-    candidates = two_step_paths(with_degree(both_ways(pairs))).select(*ENDS).distinct()
-    return both_ways(candidates.join(pairs, list(ENDS), "left_anti"))
+    """The distinct pairs, in both orders, that share a neighbour but are not linked. Takes ``simple_pairs``.
+
+    At most ``PATHS_PER_EDGE`` paths for each edge are listed. If there are more, the neighbours of the vertices that
+    have more than so many are joined as bitmaps instead, whose cost hardly depends on how many paths join a pair.
+    """
+    pairs, is_busy = materialize(pairs), F.col("degree") > PATHS_PER_EDGE
+    adjacency = Snapshot(with_degree(both_ways(pairs)), paths_per_edge=F.zeroifnull(F.avg("degree")))
+    if adjacency.measures["paths_per_edge"] <= PATHS_PER_EDGE:
+        candidates = two_step_paths(adjacency.rows).select(*ENDS)
+    else:
+        circles = adjacency.rows.where(is_busy).selectExpr("from_id AS set_id", "to_id AS member", "degree AS size")
+        around_busy = lower_id_first(pairs_in_common(circles).toDF(*ENDS))
+        candidates = two_step_paths(adjacency.rows.where(~is_busy)).select(*ENDS).union(around_busy)
+    return both_ways(candidates.distinct().join(pairs, list(ENDS), "left_anti"))
 
 
 def approx_reach(pairs: DataFrame) -> DataFrame:
