@@ -119,10 +119,11 @@ def find_contenders(network: Network, per_student: int) -> DataFrame:
 def count_examples(network: Network) -> DataFrame:
     """All friends of friends in the network without some friendships, labelled 1 if they are one of those.
 
-    Examples with equal features, ``label`` and ``is_test`` are counted as ``copies``.
+    Examples with equal features, ``label`` and ``is_test`` are counted as ``copies``. Hidden friendships are kept for
+    testing by their hash. The other pairs, which need not be listed, are shared between learning and test by weight.
     """
     is_hidden = F.pmod(F.xxhash64(F.lit("hide"), *ENDS), HOLD_OUT_ONE_IN) == 0
-    is_test = F.pmod(F.xxhash64(F.lit("test"), *ENDS), HOLD_OUT_ONE_IN) == 0
+    is_test = F.col("label") & (F.pmod(F.xxhash64(F.lit("test"), *ENDS), HOLD_OUT_ONE_IN) == 0)
     visible = replace(network, friends=network.friends.where(~is_hidden))
     (paths, hubs), in_bulk = _paths(visible), []
     if hubs:
@@ -130,19 +131,19 @@ def count_examples(network: Network) -> DataFrame:
         hub_paths = materialize(hubs.paths_between(listed))
         paths, in_bulk = paths.unionByName(hub_paths), [_unlisted_examples(network, hubs, hub_paths)]
     labelled = flag_matching(_features(visible, paths), network.friends.where(is_hidden), ENDS, "label", unique=True)
-    examples = union_all([labelled.withColumns({"is_test": is_test, "copies": F.lit(1.0)}), *in_bulk])
-    by_kind = examples.groupBy(*FEATURES, F.col("label").cast("double").alias("label"), "is_test")
-    return by_kind.agg(F.sum("copies").alias("copies"))
+    examples = union_all([labelled.withColumns({"is_test": is_test, "pairs": F.lit(1)}), *in_bulk])
+    tested = f"IF(label, IF(is_test, pairs, 0), pairs / {HOLD_OUT_ONE_IN})"
+    split = f"stack(2, true, {tested}, false, pairs - {tested}) AS (is_test, copies)"
+    by_kind = examples.groupBy(*FEATURES, "label", "is_test").agg(F.sum("pairs").alias("pairs"))
+    return by_kind.selectExpr(*FEATURES, "double(label) AS label", split).where("copies > 0")
 
 
 def _unlisted_examples(network: Network, hubs: HubCircles, listed_paths: DataFrame) -> DataFrame:
     """The pairs that share hubs and nothing else: all pairs around hubs less the listed ones. None are friends."""
     listed = graph.with_both_ends(_evidence(listed_paths), network.grades, "from_grade", "to_grade")
     signed = union_all([hubs.with_pair_counts(_evidence(hubs.cell_paths)), listed.withColumn("pairs", F.lit(-1))])
-    alike = signed.withColumns({"same_grade": _same_grade(), "likes": F.lit(0)}).groupBy(*FEATURES)
-    tested = f"pairs / {HOLD_OUT_ONE_IN}"
-    split = f"stack(2, true, {tested}, false, pairs - {tested}) AS (is_test, copies)"
-    return alike.agg(F.sum("pairs").alias("pairs")).where("pairs > 0").selectExpr(*FEATURES, "false AS label", split)
+    strangers = {"same_grade": _same_grade(), "likes": F.lit(0), "label": F.lit(False), "is_test": F.lit(False)}
+    return signed.withColumns(strangers)
 
 
 def _paths(network: Network) -> tuple[DataFrame, HubCircles | None]:

@@ -114,6 +114,13 @@ def test_every_pair_around_a_hub_is_an_example_although_few_are_listed(frame):
     assert bag(found) == bag((*school.features(*pair), pair in hidden) for pair in pairs)
 
 
+def test_the_weights_do_not_depend_on_who_counts_as_a_hub(frame):
+    first, *others = (FriendModel.fit(School(frame, hub_degree).network) for hub_degree in (4, 50, 1_000))
+    assert first.is_learned
+    for model in others:
+        assert (*model.weights.values(), model.intercept) == pytest.approx((*first.weights.values(), first.intercept))
+
+
 def test_a_network_too_small_to_learn_from_says_so(spark, deliver, output_dir):
     students = [(number, "Ann", 9) for number in range(3)]
     input_dir = deliver(students=students, student_links=[(0, 1, "friend"), (1, 2, "friend")])
