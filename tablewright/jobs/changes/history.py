@@ -20,6 +20,7 @@ from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES, UNIT_ENDINGS
 from tablewright.operators.conflicts import lost_updates
 from tablewright.operators.cycles import strong_components
 from tablewright.operators.joins import union_all
+from tablewright.operators.locks import blocked_requests
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.operators.periods import daily_totals, state_periods
 from tablewright.plans.lineage import store
@@ -58,6 +59,30 @@ def lost_update_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return lost_updates(saves, openings, EMPLOYEES.key, "unit_id", "changed_at").drop("changed_at")
 
 
+@job
+def lock_contention_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the changes that row locks would have blocked, had each unit held its locks until it ended.
+
+    A read-only change asks for a shared lock on its employee, and any other for an exclusive one. The log is judged
+    as it happened, so nothing is delayed. Returns each blocked change with the number of units in its way, the one of
+    them that ends last, and the whole seconds until then, which are null if it never ends.
+    """
+    changes = read_table(spark, input_dir, EMPLOYEE_CHANGES).where("employee_id IS NOT NULL")
+    requests = changes.selectExpr(
+        "employee_id", "unit_id", "changed_at AS at", "change_id AS sequence", "read_only IS NOT TRUE AS is_exclusive"
+    )
+    endings = read_table(spark, input_dir, UNIT_ENDINGS).drop("ending")
+    return blocked_requests(store(requests.distinct()), endings, EMPLOYEES.key).selectExpr(
+        "sequence AS change_id",
+        "unit_id",
+        "employee_id",
+        "IF(is_exclusive, 'exclusive', 'shared') AS lock_mode",
+        "blockers",
+        "last_blocker_id",
+        "bigint(blocked_until - at) AS wait_seconds",
+    )
+
+
 @job
 def dirty_read_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the head count and average salary that a report would read at the end of each day, by isolation level.

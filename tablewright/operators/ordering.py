@@ -23,6 +23,9 @@ from tablewright.plans.skew import (
 # monotonically_increasing_id() counts a partition's rows in its lower bits and names the partition in the others.
 ROW_BITS = 33
 
+# The values that running figures are taken of, by the names of the new columns.
+Figures = Mapping[str, Column] | None
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Number all rows from 1 in the given order, without gaps. Tied rows take consecutive numbers.
@@ -103,43 +106,44 @@ class OrderedGroups:
         """Filter rows or add columns to them."""
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
-    def with_earlier(
-        self, totals: Mapping[str, Column] | None = None, nearest: Mapping[str, Column] | None = None
-    ) -> OrderedGroups:
-        """Add columns about a group's earlier rows: ``totals`` (0 if none), and their ``nearest`` non-null values."""
-        return self._scan(totals or {}, nearest or {}, F.asc, F.max_by)
+    def with_earlier(self, totals: Figures = None, nearest: Figures = None, highest: Figures = None) -> OrderedGroups:
+        """Add columns about a group's earlier rows: ``totals`` (0 if none), ``nearest`` and ``highest`` non-null values."""
+        return self._scan(totals or {}, nearest or {}, highest or {}, F.asc, F.max_by)
 
-    def with_later(
-        self, totals: Mapping[str, Column] | None = None, nearest: Mapping[str, Column] | None = None
-    ) -> OrderedGroups:
+    def with_later(self, totals: Figures = None, nearest: Figures = None, highest: Figures = None) -> OrderedGroups:
         """The same about a group's later rows."""
-        return self._scan(totals or {}, nearest or {}, F.desc, F.min_by)
+        return self._scan(totals or {}, nearest or {}, highest or {}, F.desc, F.min_by)
 
-    def _scan(self, totals: Mapping, nearest: Mapping, direction: Callable, last_by: Callable) -> OrderedGroups:
-        def figures(summed: Mapping, carried: Mapping, keys: Sequence[str], order: Sequence[str]) -> dict:
+    def _scan(
+        self, totals: Mapping, nearest: Mapping, highest: Mapping, direction: Callable, last_by: Callable
+    ) -> OrderedGroups:
+        def figures(values: Mapping, keys: Sequence[str], order: Sequence[str]) -> dict:
             window = earlier_rows(keys, [direction(column) for column in order])
-            return {name: F.zeroifnull(F.sum(value).over(window)) for name, value in summed.items()} | {
-                name: F.last(value, ignorenulls=True).over(window) for name, value in carried.items()
-            }
-
-        ordinary = self.ordinary.withColumns(figures(totals, nearest, self.keys, self.order))
+            return (
+                {name: F.zeroifnull(F.sum(values[name]).over(window)) for name in totals}
+                | {name: F.last(values[name], ignorenulls=True).over(window) for name in nearest}
+                | {name: F.max(values[name]).over(window) for name in highest}
+            )
+
+        wanted = {**totals, **nearest, **highest}
+        ordinary = self.ordinary.withColumns(figures(wanted, self.keys, self.order))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
 
         place = F.struct(*self.hot_order)
-        carry = {name: f"_carry_{name}" for name in (*totals, *nearest)}
+        carry = {name: f"_carry_{name}" for name in wanted}
         per_slice = self.hot.groupBy(*self.keys, SLICE).agg(
             *(F.sum(value).alias(carry[name]) for name, value in totals.items()),
             *(last_by(value, F.when(value.isNotNull(), place)).alias(carry[name]) for name, value in nearest.items()),
+            *(F.max(value).alias(carry[name]) for name, value in highest.items()),
         )
-        slice_totals = {carry[name]: carry[name] for name in totals}
-        slice_nearest = {carry[name]: carry[name] for name in nearest}
-        carried_in = per_slice.withColumns(figures(slice_totals, slice_nearest, self.keys, [SLICE])).drop(*self.keys)
-        within_slice = one_task_per_slice(self.hot).withColumns(figures(totals, nearest, [SLICE], self.hot_order))
+        earlier_slices = {carry[name]: figure for name, figure in figures(carry, self.keys, [SLICE]).items()}
+        within_slice = one_task_per_slice(self.hot).withColumns(figures(wanted, [SLICE], self.hot_order))
         hot = (
-            join_slices(within_slice, carried_in)
+            join_slices(within_slice, per_slice.withColumns(earlier_slices).drop(*self.keys))
             .withColumns({name: F.col(name) + F.col(carry[name]) for name in totals})
             .withColumns({name: F.coalesce(name, carry[name]) for name in nearest})
+            .withColumns({name: F.greatest(name, carry[name]) for name in highest})
             .drop(*carry.values())
         )
         return replace(self, ordinary=ordinary, hot=materialize(hot))

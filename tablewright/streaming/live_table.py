@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tablewright.operators.joins import matching
+from tablewright.plans.lineage import store
 from tablewright.sources.output import Draft, Edition, Output
 
 
@@ -12,7 +14,7 @@ from tablewright.sources.output import Draft, Edition, Output
 class LiveTable:
     """Most editions hold only their batch's updates; the first and every ``rewrite_every``-th hold the whole table.
 
-    ``combine`` reduces rows and updates, given in any order and with the same columns, to one row per key.
+    ``combine`` reduces rows and updates, given in any order and with the same columns, to those that make up the table.
     """
 
     output: Output
@@ -26,13 +28,21 @@ class LiveTable:
         parts = self._parts()
         return self.combine(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
+    def parts_for(self, keys: DataFrame) -> DataFrame:
+        """The rows and updates of some keys, not yet combined."""
+        return matching(self._rows(self._parts()), store(keys.distinct()), keys.columns, unique=True)
+
     def update(self, edition: Draft, updates: DataFrame, **other_tables: DataFrame) -> None:
         """Write a batch's updates to its edition, side by side with any other tables."""
+        edition.write(**self.staged(edition, updates), **other_tables)
+
+    def staged(self, edition: Draft, updates: DataFrame) -> dict[str, DataFrame]:
+        """What a batch has to write to its edition for these updates, under the table's name."""
         parts = self._parts()
         if not parts or len(parts) >= self.rewrite_every:
             updates = self._rows(parts).unionByName(updates)
             edition.report[self._whole_flag] = True
-        edition.write(**{self.name: self.combine(updates)}, **other_tables)
+        return {self.name: self.combine(updates)}
 
     @property
     def _whole_flag(self) -> str:
