@@ -57,7 +57,8 @@ class CurveSearch:
         Both tables need ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id. Ties
         go to the smaller id, and with fewer than ``k`` candidates all are returned. Rows take no part if their id is
         null, or their vector is null, empty, zero, or holds a null or non-finite component. Shorter vectors count as
-        padded with zeros. A repeated id is listed once, at its smallest distance.
+        padded with zeros. A repeated id is listed once, at its smallest distance. If either table is empty, so is the
+        result.
         """
         return store_outcome(rows.sparkSession, partial(self._search, _usable(rows, ROW), _usable(queries, QUERY)))
 
@@ -162,17 +163,17 @@ def _scan_all(
 def _rerank(
     queries: pa.Table, rows: pa.Table | pa.RecordBatch, windows: np.ndarray, k: int, dimensions: int
 ) -> pa.Table:
-    """The ``k`` nearest in each query's range of rows. A matrix product shortlists them, with room for its rounding."""
+    """The ``k`` nearest in each query's range of rows. Dot products shortlist them, with room for their rounding."""
     origins, vectors = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     squares = (vectors**2).sum(axis=1)
-    estimates = squares - 2 * origins @ vectors.T
     found = {"query_id": [], "vec_id": [], "score": []}
-    for query_id, origin, estimate, (start, end) in zip(query_ids, origins, estimates, windows):
+    for query_id, origin, (start, end) in zip(query_ids, origins, windows):
         candidates = start + np.flatnonzero(ids[start:end] != query_id)
         if len(candidates) > k:
-            limit = np.partition(estimate[candidates], k - 1)[k - 1] + 1e-12 * (squares.max() + origin @ origin)
-            candidates = candidates[~(estimate[candidates] > limit)]
+            estimates = (squares[start:end] - 2 * (vectors[start:end] @ origin))[candidates - start]
+            limit = np.partition(estimates, k - 1)[k - 1] + 1e-12 * (squares[start:end].max() + origin @ origin)
+            candidates = candidates[~(estimates > limit)]
         distances = np.sqrt(((vectors[candidates] - origin) ** 2).sum(axis=1))
         best = np.lexsort((ids[candidates], distances))[:k]
         found["query_id"] += [query_id] * len(best)
