@@ -60,6 +60,7 @@ class BpeTokenizer:
         """The token ids of a whole text of any length. A null or empty text has none.
 
         A special token's name in the text gives its id. Bytes that are not UTF-8 count as replacement characters.
+        Each row is encoded by its text alone, whatever its id and other columns, and an empty table stays empty.
         """
         return map_texts(F.make_valid_utf8(text), self.encode_block, "binary", ENCODING_BLOCK_BYTES)
 

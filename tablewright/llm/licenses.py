@@ -54,7 +54,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPL
     A span has ``first_word`` and ``last_word`` (from 0), ``template`` (its index), ``label`` and ``score``. K-grams
     have ``gram`` words, or all the words of a shorter template. Spans of different templates may overlap or tie. A
     null or empty text has no words and no spans, and a text of any length is read whole. Rows are scanned one by one,
-    also if their ids are null or repeated.
+    also if their ids are null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     widths = sorted({min(gram, len(template.words)) for template in templates} - {0}) or [gram]
     grams = _template_grams(docs.sparkSession, templates, gram)

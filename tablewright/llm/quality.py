@@ -104,7 +104,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1, from the whole text of any length. Null, empty and blank texts score 0."""
+        """The probability of label 1, from the whole text of any length. Null, empty and blank texts score 0.
+
+        Equal texts score alike, whatever their ids and other columns, and an empty table stays empty.
+        """
         return map_texts(text, self._score_block, "double")
 
     def _score_block(self, texts: list[bytes]) -> pa.Array:

@@ -43,6 +43,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, group_suffixes: int = 300_
     A window is ``window`` consecutive words of a document. It is repeated if the same words also start anywhere else,
     in the same document or another. Null, empty and shorter texts have none. Every row counts as a document, whatever
     its id, so repeated rows repeat each other. A task holds about ``group_suffixes`` suffixes at a time.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spans = store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_suffixes))
     with_spans = docs.select("doc_id", text_digest().alias("digest")).join(spans, "digest")

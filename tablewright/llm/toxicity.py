@@ -59,7 +59,10 @@ class ToxicityModel:
         return map_texts(F.make_valid_utf8(text), self._match_block, CLAUSES)
 
     def score(self, text: Column) -> Column:
-        """The probability that a text of any length is toxic. Null and empty texts score as any without a clause."""
+        """The probability that a text of any length is toxic. Null and empty texts score as any without a clause.
+
+        Equal texts score alike, whatever their ids and other columns, and an empty table stays empty.
+        """
         logit = sum(coefficient * feature for coefficient, feature in zip(self.coefficients, self.features(text)))
         return 1 / (1 + F.exp(-logit))
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -49,6 +50,39 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(corpus):
     }
 
 
+def notice_spans(words: list[str], notice: list[str]) -> list[tuple]:
+    """Where a notice stands, by comparing every three words of the text with every three of the notice."""
+    places = product(range(len(words) - 2), range(len(notice) - 2))
+    bands, spans = [], []
+    for diagonal, here, there in sorted((i - j, i, j) for i, j in places if words[i : i + 3] == notice[j : j + 3]):
+        if not bands or diagonal - bands[-1][-1][2] > len(notice) / 5:
+            bands.append([])
+        bands[-1].append((here, there, diagonal))
+    for band in bands:
+        aligned = [(-1, -1)]
+        for here, there, _ in sorted(band):
+            last_here, last_there = aligned[-1]
+            aligned += [(here + i, there + i) for i in range(3) if here + i > last_here and there + i > last_there]
+        first, last = aligned[1][0], aligned[-1][0]
+        spans.append((first, last, (len(aligned) - 1) / max(len(notice), last - first + 1)))
+    return [span for span in spans if span[2] >= 0.6]
+
+
+def test_randomly_edited_notices_match_brute_force(corpus):
+    rng, templates = random.Random(3), [Template(label, notice, 0.6) for label, notice in NOTICES.items()]
+
+    def garbled() -> list[str]:
+        kept = rng.choice([8, 20, 60])
+        return [new for word in rng.choice(templates).words for new in rng.choice([[], ["x"], [word, "y"], *[[word]] * kept])]
+
+    texts = [garbled() + prose(number, number % 9) + garbled() for number in range(120)]
+    found = scan_licenses(corpus(list(enumerate(map(" ".join, texts)))), templates).selectExpr("doc_id", "inline(spans)")
+    pairs = product(enumerate(texts), templates)
+    expected = [(doc_id, each.label, *span) for (doc_id, words), each in pairs for span in notice_spans(words, each.words)]
+    assert 100 < len(expected) < 240
+    assert bag(found.select("doc_id", "label", "first_word", "last_word", "score")) == bag(expected)
+
+
 def test_only_hits_are_shuffled_and_only_once(corpus):
     plan = scan_licenses(corpus([(1, "text")]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan

@@ -1,5 +1,6 @@
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import labelled_sample
 from tablewright.llm.quality import Ftrl, HashedNgrams, train_quality_model
+from tablewright.llm.words import Words, mix, rolling_hashes
 from tests.llm.texts import odd_rows, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, label int"
@@ -46,6 +48,41 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours_in_the_block():
         assert (features[start:end] == own_features).all() and (values[start:end] == own_values).all()
 
 
+def features_by_loop(text: str, ngrams: HashedNgrams) -> np.ndarray:
+    """One dense row, built a token at a time. Only the hash functions are the library's."""
+
+    def shape(byte: int) -> int:
+        classes = (rb"\n", rb"[^\x80-\xff0-9a-zA-Z]", rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[\x80-\xff]")
+        return next(kind for kind, pattern in enumerate(classes, start=1) if re.match(pattern, bytes([byte])))
+
+    tokens = re.findall(rb"\n+|[\x80-\xff0-9a-zA-Z]+|[^\s\x80-\xff0-9a-zA-Z]+", text.encode())
+    spellings = [Words([token], bytes(byte != 32 for byte in range(256))).hashes()[0] for token in tokens]
+    shapes = [16 * shape(token[0]) + 2 * shape(token[-1]) + (token == last) for token, last in zip(tokens, [b"", *tokens])]
+    counts = Counter(
+        int(rolling_hashes(symbols[at : at + length], length)[0]) >> (64 - ngrams.bits)
+        for symbols in (np.array(spellings), mix(np.array(shapes, np.uint64)))
+        for length in (1, 2)
+        for at in range(len(tokens) - length + 1)
+    )
+    return np.array([*(math.sqrt(counts[feature] / (counts.total() + 1)) for feature in range(ngrams.size - 1)), 1])
+
+
+def test_scores_equal_dense_features_and_shards_averaged_in_a_loop(corpus, frame):
+    ngrams, ftrl = HashedNgrams(bits=8), Ftrl()
+    docs = corpus([(doc_id, made_up_text(doc_id) + "\n\n7 Up") for doc_id in range(60)])
+    labels = frame(LABELS, [(doc_id, min(doc_id % 4, 1)) for doc_id in range(60)])
+    rows = docs.selectExpr("*", "xxhash64(doc_id, text) AS turn", "pmod(hash(turn), 3) AS shard").orderBy("turn").collect()
+    dense, sums = {row.doc_id: features_by_loop(row.text, ngrams) for row in rows}, np.zeros((2, ngrams.size))
+    for _ in range(2):
+        shards = [sums.copy() for _ in range(3)]
+        for row in rows:
+            ftrl.learn(shards[row.shard], np.arange(ngrams.size), dense[row.doc_id], min(row.doc_id % 4, 1))
+        sums = np.mean(shards, axis=0)
+    model = train_quality_model(docs, labels, shard_examples=20, passes=2, ngrams=ngrams)
+    expected = {doc_id: 1 / (1 + math.exp(-ftrl.weights(*sums) @ features)) for doc_id, features in dense.items()}
+    assert dict(docs.select("doc_id", model.score(F.col("text"))).collect()) == pytest.approx(expected, rel=1e-4)
+
+
 def test_held_out_texts_are_told_apart_and_odd_rows_are_scored(corpus, frame):
     docs = with_clashing_columns(corpus([*((doc_id, made_up_text(doc_id)) for doc_id in range(600)), *odd_rows()]))
     odd_labels = [(9000, 1), (9004, 1), (9004, 1), (9005, None), (None, 0), (9003, 7), (12345, 0)]
