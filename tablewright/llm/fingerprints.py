@@ -33,8 +33,8 @@ class OrderMinHash:
         """The signature of a whole text of any length, as binary. Equal texts have equal ones, in any table.
 
         A null text counts as empty. A text shorter than ``kmer`` is its own only k-mer, and one with fewer than
-        ``tuple_size`` k-mers uses all it has. Of k-mers that hash alike, the first in the text is selected. Ids, repeated
-        rows and other columns play no part, and an empty table stays empty.
+        ``tuple_size`` k-mers uses all it has. Of k-mers that hash alike, the first in the text is selected.
+        Ids, repeated rows and other columns play no part, and an empty table stays empty.
         """
         return map_texts(text, self._sign_block, "binary")
 

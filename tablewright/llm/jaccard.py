@@ -114,7 +114,8 @@ class JaccardJoin:
         if (tiled.measures["most_tiles"] or 0) > 2:
             rooted, unfinished = materialize(rooted), tiled.rows.where("tiles > 2")
             outsiders = _outside_largest_group(unfinished.join(rooted.where("is_stored"), ["block", "set_id"]))
-            met_by = unfinished.withColumn("is_anchor", F.expr("explode(IF(is_anchor, array(true, false), array(true)))"))
+            outsider_kinds = F.expr("explode(IF(is_anchor, array(true, false), array(true)))")
+            met_by = unfinished.withColumn("is_anchor", outsider_kinds)
             sides = (side.withColumn("block", F.xxhash64("block", "is_anchor")) for side in (outsiders, met_by))
             seats = _all_tile_pairs(*(store(per_core(self._tile(side))) for side in sides))
             rooted = rooted.union(self._join_tiles(seats, sets, _roots_in_task, ROOTS))

@@ -33,7 +33,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BOUNDARY = b" "
 # The same rule for the bytes of UTF-8: each becomes itself in lower case, or the boundary mark.
 FOLDED_BYTES = b"".join(
-    byte.lower() if byte.isalnum() or not byte.isascii() else BOUNDARY for byte in (bytes([code]) for code in range(256))
+    bytes([code]).lower() if code >= 0x80 or chr(code).isalnum() else BOUNDARY for code in range(256)
 )
 
 # A task scores at most this many pairs of a document and an item's term at once.
@@ -80,13 +80,14 @@ class TermAutomaton:
         return Matches(lengths, *np.divmod(pairs, self.terms), frequency)
 
     def sum_by_item(self, matches: Matches, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Credit each match's value to the items of its term. Yields a first text, and sums by text and item from it."""
+        """Credit each match's value to the items of its term. Yields runs of texts: the first, and sums by item."""
         at_once = max(SCORING_CELLS // self.pairs, 1)
         for first in range(0, len(matches.lengths), at_once):
             own = slice(*matches.text.searchsorted([first, first + at_once]))
             starts = self._first_holder[matches.term[own]]
             holders = self._first_holder[matches.term[own] + 1] - starts
-            cells = np.repeat((matches.text[own] - first) * self.items, holders) + self._holders[ranges(starts, holders)]
+            items = self._holders[ranges(starts, holders)]
+            cells = np.repeat((matches.text[own] - first) * self.items, holders) + items
             sums = np.zeros(min(at_once, len(matches.lengths) - first) * self.items, np.int64)
             np.add.at(sums, cells, np.repeat(values[own], holders))
             yield first, sums.reshape(-1, self.items)

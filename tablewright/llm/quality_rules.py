@@ -41,7 +41,8 @@ def _repeated_words(words: Column, run_keys: Column) -> Column:
     def spelled_out(bound: Column) -> Column:
         def entry(key: Column) -> Column:
             start = key.bitwiseAND((1 << START_BITS) - 1).cast("int")
-            return F.struct(F.array_join(F.slice(bound, start + 1, WINDOW_WORDS), " ").alias("run"), start.alias("start"))
+            run = F.array_join(F.slice(bound, start + 1, WINDOW_WORDS), " ")
+            return F.struct(run.alias("run"), start.alias("start"))
 
         return F.transform(_with_twin(run_keys, lambda key: F.shiftright(key, START_BITS)), entry)
 

@@ -25,7 +25,7 @@ class SlicedCodebook:
     """One codebook, with its entries sorted along each dimension.
 
     ``_before[d, i]`` has a bit for each of the ``i`` entries that are lowest in dimension ``d``. So the entries within
-    a range of one coordinate are the difference of two masks, and those within a cube the AND of one such per dimension.
+    a range of one coordinate are the difference of two masks, and those within a cube the AND of such differences.
     """
 
     def __init__(self, entries: np.ndarray):
@@ -109,7 +109,8 @@ class Codebooks:
             return pa.StructArray.from_arrays([codes, errors.sum(axis=0)], ["code", "error"])
 
         encoded = F.arrow_udf(encode_batch, "code binary, error bigint").asNondeterministic()("embedding")
-        return rows.where(self._fits()).select(F.struct("*").alias("row"), encoded.alias("coded")).select("row", "coded.*")
+        coded = rows.where(self._fits()).select(F.struct("*").alias("row"), encoded.alias("coded"))
+        return coded.select("row", "coded.*")
 
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, on the original scale; null for a null code."""

@@ -76,9 +76,7 @@ def templated(own_words: list[int], template: int = 1) -> list[tuple]:
 @pytest.mark.parametrize("further, components", [([], 1_200), ([0], 1), ([6] * 300, 1_201)])
 def test_pages_of_one_template_take_linear_work(corpus, monkeypatch, further, components):
     seated, join_tiles = [], JaccardJoin._join_tiles
-    monkeypatch.setattr(
-        JaccardJoin, "_join_tiles", lambda join, seats, *rest: seated.append(seats.count()) or join_tiles(join, seats, *rest)
-    )
+    monkeypatch.setattr(JaccardJoin, "_join_tiles", lambda *args: seated.append(args[1].count()) or join_tiles(*args))
     rows = templated([10] * 1_200 + further)
     found = JaccardJoin(width=4, threshold=0.85, tile_sets=32).components(corpus(rows))
     assert found.select("component_id").distinct().count() == components

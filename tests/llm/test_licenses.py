@@ -73,12 +73,14 @@ def test_randomly_edited_notices_match_brute_force(corpus):
 
     def garbled() -> list[str]:
         kept = rng.choice([8, 20, 60])
-        return [new for word in rng.choice(templates).words for new in rng.choice([[], ["x"], [word, "y"], *[[word]] * kept])]
+        words = rng.choice(templates).words
+        return [new for word in words for new in rng.choice([[], ["x"], [word, "y"], *[[word]] * kept])]
 
     texts = [garbled() + prose(number, number % 9) + garbled() for number in range(120)]
-    found = scan_licenses(corpus(list(enumerate(map(" ".join, texts)))), templates).selectExpr("doc_id", "inline(spans)")
+    docs = corpus(list(enumerate(map(" ".join, texts))))
+    found = scan_licenses(docs, templates).selectExpr("doc_id", "inline(spans)")
     pairs = product(enumerate(texts), templates)
-    expected = [(doc_id, each.label, *span) for (doc_id, words), each in pairs for span in notice_spans(words, each.words)]
+    expected = [(key, each.label, *span) for (key, words), each in pairs for span in notice_spans(words, each.words)]
     assert 100 < len(expected) < 240
     assert bag(found.select("doc_id", "label", "first_word", "last_word", "score")) == bag(expected)
 

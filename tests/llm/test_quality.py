@@ -57,7 +57,7 @@ def features_by_loop(text: str, ngrams: HashedNgrams) -> np.ndarray:
 
     tokens = re.findall(rb"\n+|[\x80-\xff0-9a-zA-Z]+|[^\s\x80-\xff0-9a-zA-Z]+", text.encode())
     spellings = [Words([token], bytes(byte != 32 for byte in range(256))).hashes()[0] for token in tokens]
-    shapes = [16 * shape(token[0]) + 2 * shape(token[-1]) + (token == last) for token, last in zip(tokens, [b"", *tokens])]
+    shapes = [16 * shape(one[0]) + 2 * shape(one[-1]) + (one == last) for one, last in zip(tokens, [b"", *tokens])]
     counts = Counter(
         int(rolling_hashes(symbols[at : at + length], length)[0]) >> (64 - ngrams.bits)
         for symbols in (np.array(spellings), mix(np.array(shapes, np.uint64)))
@@ -71,7 +71,8 @@ def test_scores_equal_dense_features_and_shards_averaged_in_a_loop(corpus, frame
     ngrams, ftrl = HashedNgrams(bits=8), Ftrl()
     docs = corpus([(doc_id, made_up_text(doc_id) + "\n\n7 Up") for doc_id in range(60)])
     labels = frame(LABELS, [(doc_id, min(doc_id % 4, 1)) for doc_id in range(60)])
-    rows = docs.selectExpr("*", "xxhash64(doc_id, text) AS turn", "pmod(hash(turn), 3) AS shard").orderBy("turn").collect()
+    dealt = docs.selectExpr("*", "xxhash64(doc_id, text) AS turn", "pmod(hash(turn), 3) AS shard")
+    rows = dealt.orderBy("turn").collect()
     dense, sums = {row.doc_id: features_by_loop(row.text, ngrams) for row in rows}, np.zeros((2, ngrams.size))
     for _ in range(2):
         shards = [sums.copy() for _ in range(3)]

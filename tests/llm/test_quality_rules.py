@@ -80,7 +80,8 @@ def test_measures_and_verdicts_equal_a_plain_loop_on_odd_rows(corpus):
 def test_no_step_runs_for_a_text_that_is_already_rejected(corpus):
     trap = Step("trap", lambda text: F.when(F.length(text) < 20, F.raise_error(text)).otherwise(1))
     cascade = Cascade((TOO_SHORT, Step("never", lambda value: value + value < 0, (trap,))))
-    assert [row.doc_id for row in cascade.keep(corpus([(1, "short"), (2, BREAKING[None])]).repartition(2)).collect()] == [2]
+    docs = corpus([(1, "short"), (2, BREAKING[None])]).repartition(2)
+    assert [row.doc_id for row in cascade.keep(docs).collect()] == [2]
 
 
 def test_the_order_heeds_overlapping_rules_and_shared_measures():

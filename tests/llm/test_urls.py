@@ -95,7 +95,8 @@ def test_the_forest_equals_a_plain_boosting_loop(frame):
 def test_a_hosts_own_labels_are_in_none_of_its_features(frame):
     labelled = frame(LABELLED, [(f"http://only.biz/{number}", 1) for number in range(50)] + [("http://a.org/", 0)] * 50)
     model = UrlModel.train(labelled, boosting=Boosting(trees=0))
-    assert {row[-4:] for row in _with_features(labelled, model.suffixes, model.blocked_share).collect()} == {(0, 0.5) * 2}
+    featured = _with_features(labelled, model.suffixes, model.blocked_share)
+    assert {row[-4:] for row in featured.collect()} == {(0, 0.5) * 2}
 
 
 def test_a_few_unwanted_hosts_do_not_get_their_whole_domain_blocked(spark, tmp_path):

@@ -38,7 +38,8 @@ def quantized_by_loop(vectors: list[list[float]], parts: int, size: int) -> tupl
 @pytest.mark.parametrize("size, width, spread", [(1, 1, 5), (16, 8, 2_000), (64, 3, 3), (256, 4, 50), (70, 2, 10**8)])
 def test_slicing_finds_the_nearest_entry_and_the_first_of_ties(size, width, spread):
     rng = np.random.default_rng(size)
-    entries, points = rng.integers(-spread, spread, (size, width)), rng.integers(-2 * spread, 2 * spread, (3_000, width))
+    entries = rng.integers(-spread, spread, (size, width))
+    points = rng.integers(-2 * spread, 2 * spread, (3_000, width))
     np.testing.assert_array_equal(SlicedCodebook(entries).nearest(points), nearest_of_all(points, entries))
 
 
@@ -65,7 +66,8 @@ def test_fewer_vectors_than_entries_are_restored_from_their_codes(frame):
     table = frame(VECTORS, [(1, [0.25, -3.0, 1.0]), (2, [7.5, 0.0, -0.125])])
     codebooks = Codebooks.train(table, parts=2)
     decoded = [codebooks.decode(code) for code in (F.col("code"), F.when(F.col("error") > 0, F.col("code")))]
-    for vector, error, restored, from_null in codebooks.encode(table).select("row.embedding", "error", *decoded).collect():
+    rows = codebooks.encode(table).select("row.embedding", "error", *decoded).collect()
+    for vector, error, restored, from_null in rows:
         assert (error, from_null) == (0, None) and restored == pytest.approx(vector, abs=1 / 4096)
 
 
