@@ -43,10 +43,11 @@ def _with_syllables_spelled_out(text: Column) -> Column:
     def letter(kind: range, index: Column) -> Column:
         return F.get(F.split(F.lit("".join(map(chr, kind))), ""), index.cast("int"))
 
-    def spelled(run: Column) -> Column:
-        number = F.ascii(run) - SYLLABLES.start
+    def spelled(character: Column) -> Column:
+        number = F.ascii(character) - SYLLABLES.start
         lead, vowel = letter(LEADS, number / (endings * len(VOWELS))), letter(VOWELS, number / endings % len(VOWELS))
-        return F.when(run.rlike(syllable), F.concat_ws("", lead, vowel, letter(TAILS, number % endings - 1))).otherwise(run)
+        tail = letter(TAILS, number % endings - 1)
+        return F.when(character.rlike(syllable), F.concat_ws("", lead, vowel, tail)).otherwise(character)
 
-    runs = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(text.rlike(syllable), F.array_join(F.transform(runs, spelled), "")).otherwise(text)
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return F.when(text.rlike(syllable), F.array_join(F.transform(characters, spelled), "")).otherwise(text)

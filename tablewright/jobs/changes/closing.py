@@ -52,7 +52,8 @@ def staff_daily_close(
         changes = by_day.rows.where(F.col("day") == day)
         raises = changes.where(F.col("op") == RAISE).selectExpr("employee_id", "salary_delta AS salary")
         buckets = Buckets.for_merging(employees, changes, EMPLOYEES.key)
-        closed = apply_log(employees, changes.where(F.col("op").isin(*ROW_OPS)), increments=raises, buckets=buckets.count)
+        edits = changes.where(F.col("op").isin(*ROW_OPS))
+        closed = apply_log(employees, edits, increments=raises, buckets=buckets.count)
         with books.closing(day) as edition:
             edition.write({"employees": buckets}, employees=closed, row_ids=changes.select("change_id"))
             previous, employees = employees, edition.read("employees")

@@ -31,10 +31,12 @@ def pairs_in_common(memberships: DataFrame) -> DataFrame:
     own = spread(blocks.toDF("set_id", "own_block", "own_bits"), "set_id", "own_block")
     tiles = own.join(blocks, "set_id").where("own_block <= block").drop("set_id").distinct()
     offers = _each_bit(spread(tiles, "own_bits", "bits", "own_block", "block"), "own_block", "own_bits", "one")
-    unions = offers.groupBy("one", "block").agg(F.array(*(F.bit_or(F.col("bits")[word]) for word in words)).alias("bits"))
+    union = F.array(*(F.bit_or(F.col("bits")[word]) for word in words))
+    unions = offers.groupBy("one", "block").agg(union.alias("bits"))
     pairs = _each_bit(spread(unions, "block", "one"), "block", "bits", "other").where("one < other")
     for end in ("one", "other"):
-        pairs = pairs.join(numbers, F.col(end) == F.col("number")).withColumn(end, F.col("member")).select("one", "other")
+        named = pairs.join(numbers, F.col(end) == F.col("number"))
+        pairs = named.withColumn(end, F.col("member")).select("one", "other")
     return pairs
 
 
@@ -42,5 +44,6 @@ def _each_bit(rows: DataFrame, block: str, bits: str, number: str) -> DataFrame:
     """Replace a block by the ``number`` of each member in it."""
     is_set = f"place -> getbit({bits}[int(place div {WORD_BITS})], place % {WORD_BITS}) = 1"
     places = F.expr(f"explode(filter(sequence(0, {WORD_BITS * BLOCK_WORDS - 1}), {is_set}))")
-    numbered = rows.withColumn(number, places).withColumn(number, F.col(block) * WORD_BITS * BLOCK_WORDS + F.col(number))
+    first = F.col(block) * WORD_BITS * BLOCK_WORDS
+    numbered = rows.withColumn(number, places).withColumn(number, first + F.col(number))
     return numbered.drop(block, bits)

@@ -1,7 +1,7 @@
 """Inserts, updates and deletes on related tables, with their constraints in force.
 
 A statement's effect on all tables is worked out first, referential actions included. Only the rows that it changes are
-stored and checked (see ``incremental``). If any row would break a rule, the statement is refused and no table is written.
+stored and checked (see ``incremental``). If any row would break a rule, the statement is refused and writes no table.
 
 As in a database whose constraints were added without validation, old faults are tolerated: a rule binds a row if the
 statement inserts it, assigns one of the rule's columns in it, or makes it break a rule that it kept before.
@@ -76,7 +76,8 @@ class Update:
 
     def plan(self, tables: Tables, spec: TableSpec, foreign_keys: Sequence[ForeignKey]) -> _Plan:
         start = unchanged(tables)
-        updated = _assign(flag_selected(start[self.table], self.where, "_selected"), self.assignments, F.col("_selected"))
+        selected = flag_selected(start[self.table], self.where, "_selected")
+        updated = _assign(selected, self.assignments, F.col("_selected"))
         effect = follow_changes(tables, start | {self.table: updated}, self.table, self.assignments, foreign_keys)
         marked = {name: rows for name, rows in effect.marked.items() if rows is not start[name]}
         # Checking the references finds the other blockers, but not those whose value another parent takes over.
@@ -146,7 +147,8 @@ class EnforcedTables:
             marked = {name: _with_all_marks(rows) for name, rows in plan.marked.items()}
             changes = self._for_each(marked, lambda name: _changes(marked[name], self.tables[name].columns))
             batch = Batch(self.tables, {name: each.rows for name, each in changes.items()})
-            figures = {name: _Figures(**changes[name].measures) if name in changes else _Figures() for name in self.tables}
+            figures = dict.fromkeys(self.tables, _Figures())
+            figures |= {name: _Figures(**each.measures) for name, each in changes.items()}
             found = self._for_each(self.tables, partial(self._offending, statement, batch, figures, plan.blockers))
             offending = {name: each for name, each in found.items() if each and each.measures["size"]}
             return self._refuse(offending) if offending else self._apply(marked, figures)
@@ -157,7 +159,8 @@ class EnforcedTables:
         spec, parts = self._specs[table], []
         assigned = statement.assignments if isinstance(statement, Update) and statement.table == table else {}
         strict = [name for name, rule in spec.rules.items() if _overlap(rule.columns, assigned)]
-        if rules := {name: rule for name, rule in spec.rules.items() if name in strict or _at_risk(rule, table, figures)}:
+        rules = {name: rule for name, rule in spec.rules.items() if name in strict or _at_risk(rule, table, figures)}
+        if rules:
             parts.append(batch.verdicts(table, rules, strict).where("is_broken").drop("is_broken"))
         if figures[table].unfit:
             parts.append(batch.changes[table].select("new.*", F.explode(UNFIT).alias("rule_name")))
@@ -218,7 +221,9 @@ def _changes(marked: DataFrame, columns: Sequence[str]) -> Snapshot:
         updated=F.count_if(F.expr("old != new")),
         deleted=F.count_if(F.isnull("new")),
         unfit=F.count_if(F.size(UNFIT) > 0),
-        altered=all_labels({name: F.expr(f"any(old != new AND NOT old.`{name}` <=> new.`{name}`)") for name in columns}),
+        altered=all_labels(
+            {name: F.expr(f"any(old != new AND NOT old.`{name}` <=> new.`{name}`)") for name in columns}
+        ),
     )
 
 

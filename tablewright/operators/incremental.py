@@ -92,7 +92,8 @@ class Batch:
         if not values or not values.measures["size"]:
             return named.limit(0).selectExpr("_value", "false AS _was_bad", "false AS _is_bad"), False
 
-        holders = self.tables[holder].select(_value(rule, held).alias("_value")).join(values.rows, "_value", "left_semi")
+        all_held = self.tables[holder].select(_value(rule, held).alias("_value"))
+        holders = all_held.join(values.rows, "_value", "left_semi")
         counted = values.rows.join(holders.groupBy("_value").count(), "_value", "left").fillna(0, ["count"])
         is_bad = "= 0" if is_reference else "> 1"
         states = counted.selectExpr("_value", f"count {is_bad} AS _was_bad", f"count + _shift {is_bad} AS _is_bad")

@@ -54,8 +54,12 @@ def _with_partners(rows: DataFrame, cell: Sequence[str], ranks: Sequence[str]) -
         f"_range{rank}": F.struct(F.min(F.when(_is_left(), F.col(rank))), F.max(F.when(~_is_left(), F.col(rank))))
         for rank in ranks
     }
-    by_cell = rows.groupBy(*cell).agg(*(pair.cast("struct<low: bigint, high: bigint>").alias(name) for name, pair in bounds.items()))
-    possible = all_of(F.expr(f"IF(_left IS NULL, {rank} > _range{rank}.low, {rank} < _range{rank}.high)") for rank in ranks)
+    by_cell = rows.groupBy(*cell).agg(
+        *(pair.cast("struct<low: bigint, high: bigint>").alias(name) for name, pair in bounds.items())
+    )
+    possible = all_of(
+        F.expr(f"IF(_left IS NULL, {rank} > _range{rank}.low, {rank} < _range{rank}.high)") for rank in ranks
+    )
     bounded = rows.join(splittable(by_cell, cell), list(cell)).where(possible)
     return bounded.select(*rows.columns, F.col(f"_range{ranks[0]}").alias("_range"))
 
@@ -70,14 +74,17 @@ def _file_by_prefix(rows: DataFrame, rank: str) -> DataFrame:
 
 
 def _pair_up(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Each side of a cell is dealt into lanes, and each pair of lanes is a join key, so all tasks share a large cell."""
+    """A cell's sides are dealt into lanes, and each pair of lanes is a join key, so all tasks share a large cell."""
     sizes = {f"{side}_lanes": F.ceil(F.count(side) / ROWS_PER_LANE) for side in ("_left", "_right")}
     by_cell = rows.groupBy(*cell).agg(*(size.alias(name) for name, size in sizes.items()))
     sized = rows.join(store(by_cell.where("_left_lanes > 0 AND _right_lanes > 0")), list(cell))
     meeting = [*cell, "_left_lane", "_right_lane"]
 
     def dealt(side: str, other: str) -> DataFrame:
-        lanes = f"pmod(xxhash64({side}), {side}_lanes) AS {side}_lane", f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane"
+        lanes = (
+            f"pmod(xxhash64({side}), {side}_lanes) AS {side}_lane",
+            f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane",
+        )
         return spread(sized.where(F.isnotnull(side)).select(*cell, side, *map(F.expr, lanes)), *meeting)
 
     return dealt("_left", "_right").join(dealt("_right", "_left"), meeting)

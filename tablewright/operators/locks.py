@@ -19,7 +19,7 @@ def blocked_requests(requests: DataFrame, endings: DataFrame, key: Sequence[str]
 
     Requests are never paired. Each key has two timelines: that of all locks, which exclusive requests are held against,
     and that of the exclusive locks, for shared requests. A unit enters a timeline once and leaves it when it ends, so a
-    running sum counts the holders. The two that end last are running maxima; the second serves the first's own requests.
+    running sum counts the holders. The two that end last are running maxima; the second is for the first's requests.
     """
     line, moment = [*key, "is_exclusive"], F.struct("at", "sequence")
     met_by = F.expr("explode(IF(is_exclusive, array(true, false), array(true)))")

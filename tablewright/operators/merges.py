@@ -1,6 +1,6 @@
 """Merging rows and change logs into a table with a unique key, and comparing two states of such a table.
 
-Given the number of ``buckets`` in which the table is stored (see ``sources.buckets``), a merge shuffles only the changes
+Given the number of ``buckets`` that the table is stored in (see ``sources.buckets``), a merge shuffles only the changes
 and leaves each row in its bucket's partition, ready to be stored in the same way.
 """
 

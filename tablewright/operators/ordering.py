@@ -107,7 +107,7 @@ class OrderedGroups:
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
     def with_earlier(self, totals: Figures = None, nearest: Figures = None, highest: Figures = None) -> OrderedGroups:
-        """Add columns about a group's earlier rows: ``totals`` (0 if none), ``nearest`` and ``highest`` non-null values."""
+        """Add figures of a group's earlier rows: ``totals`` (0 if none), ``nearest`` and ``highest`` known values."""
         return self._scan(totals or {}, nearest or {}, highest or {}, F.asc, F.max_by)
 
     def with_later(self, totals: Figures = None, nearest: Figures = None, highest: Figures = None) -> OrderedGroups:

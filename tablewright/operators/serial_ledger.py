@@ -50,7 +50,7 @@ def execute_serially(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def _in_doubt(at_risk: DataFrame, guess: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accounts of the unsettled groups with their last certain balances, and the later transfers of each ``_group``.
+    """The accounts of each unsettled ``_group`` with their last certain balances, and their later transfers.
 
     Those include the money that comes in from settled accounts, as transfers without a source.
     """
@@ -89,7 +89,7 @@ def _period_count(spark: SparkSession, transfers: int) -> int:
 
 
 def _refusals_by_account(at_risk: DataFrame, transfers: DataFrame) -> Snapshot:
-    """The transfers believed to be ``refused``, and those that the last pass ``changed``. Without any, that is final."""
+    """The transfers believed ``refused``, and those that the last pass ``changed``. Without any, that is final."""
     entries = Snapshot(_entries(at_risk, transfers), size=F.count("*"))
     statements = OrderedGroups.of(entries.rows, ["iban"], TRANSFER_ORDER, at_most=entries.measures["size"])
     state = None

@@ -55,7 +55,8 @@ class Buckets:
         stored = cls.noted_in(spark, unquote(parts[0].rpartition("/")[0])) if parts else None
         if stored and stored.key == tuple(key) and needed <= TOLERATED_GROWTH * stored.count:
             return stored
-        return cls(tuple(key), max(needed, min(size // SMALLEST_BUCKET_BYTES, spark.sparkContext.defaultParallelism), 2))
+        for_cores = min(size // SMALLEST_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+        return cls(tuple(key), max(needed, for_cores, 2))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """One partition for each bucket. Spark leaves out the shuffle for rows that are read from such buckets."""

@@ -129,7 +129,9 @@ class Output:
         files.create_text(self._spark, self._manifest_path(label), manifest, staging=folder)
         log.info("Published %s in %s: %s", ", ".join(draft.table_names), folder.path, draft.report)
 
-    def publish(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Buckets] | None = None, **report) -> Edition:
+    def publish(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Buckets] | None = None, **report
+    ) -> Edition:
         """Write and publish tables in one step."""
         with self.drafting() as draft:
             draft.write(layouts, **tables)

@@ -86,13 +86,16 @@ class LoadedScript:
 
         # Only faulty and very long statements get a remark, so the rows need not be brought together by statement.
         further = inserts.where("continues").select(*STATEMENT_KEY, F.size("rows").alias("more_rows"))
-        faulty = [part.where("fault IS NOT NULL").select(*STATEMENT_KEY, "fault") for part in (inserts, *typed.values())]
+        faulty = [part.select(*STATEMENT_KEY, "fault").dropna() for part in (inserts, *typed.values())]
         by_statement = union_all([further, *faulty]).groupBy(*STATEMENT_KEY)
         remarks = store(by_statement.agg(F.max("fault").alias("status"), F.sum("more_rows").alias("more_rows")))
         outcome = ["first_rows + zeroifnull(more_rows) AS statement_rows", f"coalesce(status, '{LOADED}') AS status"]
         set_aside = inserts.join(remarks.where("status IS NOT NULL"), STATEMENT_KEY)
         return cls(
-            {name: rows.join(remarks, STATEMENT_KEY, "left").selectExpr("row.*", *outcome) for name, rows in typed.items()},
+            {
+                name: rows.join(remarks, STATEMENT_KEY, "left").selectExpr("row.*", *outcome)
+                for name, rows in typed.items()
+            },
             set_aside.select(*STATEMENT_KEY, "portion", "status", "statement"),
         )
 

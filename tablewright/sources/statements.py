@@ -58,7 +58,11 @@ def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     )
     inner = "transform(slice(cuts, 2, size(cuts)), (cut, index) -> substr(text, cuts[index] + 1, cut - cuts[index]))"
     whole = decided.selectExpr("script", "statement_no", "portion", f"posexplode({inner}) AS (index, text)").selectExpr(
-        "script", "statement_no + index + 1 AS statement_no", "portion + index + 1 AS portion", "false AS continues", "text"
+        "script",
+        "statement_no + index + 1 AS statement_no",
+        "portion + index + 1 AS portion",
+        "false AS continues",
+        "text",
     )
     borders = """stack(2,
         statement_no, portion, false, substr(text, 1, zeroifnull(get(cuts, 0))),
@@ -92,7 +96,7 @@ def _scan(records: DataFrame) -> DataFrame:
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
         for batch in batches:
             first, filled = 0, pc.divide(pc.cumulative_sum(pc.binary_length(batch["value"])), stretch_bytes)
-            runs = (pc.run_end_encode(column).run_ends.to_pylist() for column in (batch["file"], batch["split"], filled))
+            runs = (pc.run_end_encode(each).run_ends.to_pylist() for each in (batch["file"], batch["split"], filled))
             for end in sorted(set().union(*runs)):
                 split = batch["file"][first].as_py(), batch["split"][first].as_py()
                 yield split, b"".join(batch["value"][first:end].to_pylist())
@@ -117,7 +121,7 @@ def _scan(records: DataFrame) -> DataFrame:
         | {"cuts": pa.list_(pa.list_(pa.int32())), "before": progress, "after": progress}
     )
     marked = F.concat(F.lit(SPLIT_MARK), "value").cast("binary").alias("value")
-    located = records.select(F.expr("_metadata.file_path AS file"), F.expr("_metadata.file_block_start AS split"), marked)
+    located = records.select(F.expr("_metadata.file_path file"), F.expr("_metadata.file_block_start split"), marked)
     return located.mapInArrow(scan, from_arrow_schema(schema))
 
 

@@ -35,7 +35,8 @@ def stream_committed_replica(
     output folder goes on from there. Returns the current employees, each with the unit that last changed them.
     """
     replica = Replica(Output(spark, output_dir), read_editable_employees(spark, input_dir, RAISED_SALARY))
-    changes, endings = (stream_table(spark, input_dir, spec, files_per_batch) for spec in (EMPLOYEE_CHANGES, UNIT_ENDINGS))
+    changes = stream_table(spark, input_dir, EMPLOYEE_CHANGES, files_per_batch)
+    endings = stream_table(spark, input_dir, UNIT_ENDINGS, files_per_batch)
     run_available(union_all([changes.select(*CHANGE), endings]), replica.output, replica.take_batch)
     return replica.read()
 
@@ -56,7 +57,8 @@ class Replica:
         rows = stored.selectExpr(*ENTITY, "bigint(NULL) AS last_unit_id", "false AS removed", "0L AS edition_no")
         self._endings = LiveTable(output, "endings", no_endings, lambda endings: endings.distinct())
         self._journal = LiveTable(output, "journal", entries, _entries_that_matter)
-        self._employees = LiveTable(output, "employees", rows, partial(latest_per_key, key=EMPLOYEES.key, sequence="edition_no"))
+        latest = partial(latest_per_key, key=EMPLOYEES.key, sequence="edition_no")
+        self._employees = LiveTable(output, "employees", rows, latest)
 
     def read(self) -> DataFrame:
         """The employees as of the latest edition."""
@@ -100,7 +102,8 @@ def _entries_that_matter(entries: DataFrame) -> DataFrame:
 def _replay(entries: DataFrame) -> DataFrame:
     """One row for each employee with entries. Raises apply only if there is a salary to raise."""
     is_raise = F.col("op").eqNullSafe(RAISE)
-    row = F.struct(*ENTITY_FIELDS, F.col("unit_id").alias("last_unit_id"), F.col("op").eqNullSafe(REMOVE).alias("removed"))
+    removed = F.col("op").eqNullSafe(REMOVE).alias("removed")
+    row = F.struct(*ENTITY_FIELDS, F.col("unit_id").alias("last_unit_id"), removed)
     summed = _entries_that_matter(entries).groupBy("employee_id").agg(
         F.max(F.when(~is_raise, row)).alias("row"),
         F.sum(F.when(is_raise, F.col("salary_delta"))).alias("raised_by"),

@@ -29,7 +29,7 @@ _PERSON = {
     "salary": [None, 0, 900, 5000, 5000, 8000, 8500, 9500],
 }
 
-JOBS = _table("jobs", ["SW_DEV", "BK_AUDIT", "TX_OPER"], job_title="AB", min_salary=[None, 900], max_salary=[None, 8000])
+JOBS = _table("jobs", _CODES[1:4], job_title="AB", min_salary=[None, 900], max_salary=[None, 8000])
 LOCATIONS = _table("locations", range(8), city="AB", country_id=[None, *"XYZ"], region_name=[None, "North", "north"])
 DEPARTMENTS = _table(
     "departments", range(30), department_name="AaBCD", manager_id=[None, 1, 2, 3, 999], location_id=[None, *range(1, 9)]
@@ -45,12 +45,21 @@ EMPLOYEES = _table(
 EMPLOYEES[1:4] = [row._replace(department_id=4, manager_id=max(row.employee_id - 1, 1)) for row in EMPLOYEES[1:4]]
 EMPLOYEES[9] = EMPLOYEES[9]._replace(salary=-1)
 HISTORY = _table(
-    "job_history", [None, 1, 2, 999] * 10, start_date=_DAYS, end_date=_DAYS, job_id=[None, *_CODES], department_id=[None, 1, 77]
+    "job_history",
+    [None, 1, 2, 999] * 10,
+    start_date=_DAYS,
+    end_date=_DAYS,
+    job_id=[None, *_CODES],
+    department_id=[None, 1, 77],
 )
 CHANGES = _table(
     "employee_changes",
     range(150),
-    **_PERSON | {"last_name": [None, "Doe", "D" * 26], "job_id": [None, "ELEVEN_LONG", *_CODES], "salary": [None, 0, 5000, 10**6]},
+    first_name=_PERSON["first_name"],
+    last_name=[None, "Doe", "D" * 26],
+    hire_date=_PERSON["hire_date"],
+    job_id=[None, "ELEVEN_LONG", *_CODES],
+    salary=[None, 0, 5000, 10**6],
     unit_id=range(25),
     op=["merge", "merge", "persist", "raise", "MERGE"],
     changed_at=[START + timedelta(hours=hour) for hour in range(20)],

@@ -72,7 +72,9 @@ def test_the_fallback_is_exact_after_a_single_pass(spark, deliver, monkeypatch,
 def test_only_the_rest_of_an_unsettled_relay_reaches_the_fallback(spark, deliver, monkeypatch):
     monkeypatch.setattr(serial_ledger, "MAX_PASSES_BY_ACCOUNT", 3)
     replayed, settle = [], serial_ledger._settle_groups
-    monkeypatch.setattr(serial_ledger, "_settle_groups", lambda *given: replayed.extend(given[1].collect()) or settle(*given))
+    monkeypatch.setattr(
+        serial_ledger, "_settle_groups", lambda *given: replayed.extend(given[1].collect()) or settle(*given)
+    )
     accounts = [("RICH", "Roe", 10_000), *((f"{kind}{number}", "Doe", 0) for kind in "RS" for number in range(31))]
     requests = [(f"R{step}", f"R{step + 1}", 5) for step in range(30)]
     requests.insert(20, ("RICH", "R25", 5))

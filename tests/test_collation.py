@@ -26,7 +26,8 @@ def test_every_letter_folds_like_its_decomposition_and_its_other_cases(frame):
 
 
 def test_keys_and_references_can_disregard_spelling(frame):
-    rows = frame("mail string, team string", [("zoë", "Réd "), ("ZOE ", " red"), ("zoey", None), (None, "RED"), (None, "ø")])
+    people = [("zoë", "Réd "), ("ZOE ", " red"), ("zoey", None), (None, "RED"), (None, "ø")]
+    rows = frame("mail string, team string", people)
     tables = {"people": rows, "teams": frame("name string", [("red",), ("Red",), ("o",)])}
     team = ForeignKey("people", ("team",), "teams", ("name",), to_key=True, folded=True)
     rules = {"mail": Unique(("mail",), folded=True), "exact": Unique(("mail",)), "team": team}

@@ -63,7 +63,8 @@ def test_each_statement_sees_the_actions_of_the_earlier_ones(spark, company, out
         (7, "job_history"): (0, 2, 0),
     }
     edition = Output(spark, output_dir).latest()
-    assert bag(edition.read("employees").select("employee_id", "job_id", "salary", "manager_id", "department_id")) == bag(
+    staff = edition.read("employees").select("employee_id", "job_id", "salary", "manager_id", "department_id")
+    assert bag(staff) == bag(
         [(2, "WH_PICK", 500, None, None), (3, "SW_TEST", -5, 99, 30), (4, "WH_PICK", None, None, 77)]
     )
     assert bag(edition.read("job_history")) == bag([(3, None, None, "SW_ENG", None)] * 2 + [(None,) * 5])
@@ -100,7 +101,8 @@ def test_inserts_get_defaults_and_one_bad_row_refuses_all(spark, company, output
         [(1, 2, 0, 4), (2, 0, 1, 5), (3, 0, 2, 6), (4, 1, 0, 1)]
     )
     broken = ["last_name_required", "email_unique", "job_id", "salary_positive"]
-    assert offences(edition, "employees", "employee_id") == bag([(1, 1, "email_unique"), *((1, 6, rule) for rule in broken)])
+    offending = [(1, 1, "email_unique"), *((1, 6, rule) for rule in broken)]
+    assert offences(edition, "employees", "employee_id") == bag(offending)
     assert offences(edition, "jobs", "job_id") == bag([(4, "RICH", "min_salary_fits")])
     assert edition.read("employees").where("employee_id > 4").collect() == [
         (5, None, "Roe", "roe", None, date(2024, 4, 1), "SW_DEV", Decimal("1.01"), None, None, None, 0)
@@ -121,7 +123,8 @@ def test_actions_are_chosen_for_each_reference_and_event(spark, company, output_
         "departments_manager_id": {"on_update": "set_null"},
         "job_history_employee_id": {"on_update": "cascade"},
     }
-    result = hr_enforced_script(spark, company("SW_DEV"), output_dir, script={"statements": statements}, actions=actions)
+    script = {"statements": statements}
+    result = hr_enforced_script(spark, company("SW_DEV"), output_dir, script=script, actions=actions)
     assert effects(result) == {
         (1, "job_history"): (3, 0, 0),
         (2, "departments"): (0, 2, 0),

@@ -12,7 +12,10 @@ from tablewright.operators.incremental import Batch
 from tablewright.plans.lineage import store
 from tests.support import bag
 
-SCHEMAS = {"desks": "id int, floor int, number int", "people": "id int, badge int, mail string, boss int, floor int, desk int"}
+SCHEMAS = {
+    "desks": "id int, floor int, number int",
+    "people": "id int, badge int, mail string, boss int, floor int, desk int",
+}
 RULES = {
     "badge": PrimaryKey(("badge",)),
     "mail": Unique(("mail",), folded=True),
@@ -30,7 +33,9 @@ def random_row(rng: random.Random, table: str, row_id: int) -> tuple:
 
     mail = rng.choice([None, *(f"{name}{rng.randrange(40)}" for name in ("zoe", "ZOË", "zoé"))])
     desk = number(4), number(8)
-    return (row_id, *desk) if table == "desks" else (row_id, rng.choice([None, *[number(60)] * 9]), mail, number(60), *desk)
+    if table == "desks":
+        return row_id, *desk
+    return row_id, rng.choice([None, *[number(60)] * 9]), mail, number(60), *desk
 
 
 def as_changes(frame, table: str, pairs: list[tuple]):
@@ -77,7 +82,9 @@ def test_a_small_batch_shuffles_next_to_nothing_of_a_large_table(spark, frame, r
     setting("spark.sql.autoBroadcastJoinThreshold", "20k")
     numbers = spark.range(100_000).selectExpr("int(id) AS id")
     tables = {
-        "people": store(numbers.selectExpr("id", "id badge", "'m' || id mail", "int(id / 2) boss", "1 floor", "id desk")),
+        "people": store(
+            numbers.selectExpr("id", "id badge", "'m' || id mail", "int(id / 2) boss", "1 floor", "id desk")
+        ),
         "desks": store(numbers.selectExpr("id", "1 floor", "id number")),
     }
     changes = as_changes(frame, "people", [((5, 5, "m5", 2, 1, 5), None), (None, (-1, -1, "M7", 0, 1, 5))])

@@ -27,7 +27,9 @@ from tests.company import (
 )
 from tests.support import bag
 
-JOB, LOCATION, DEPARTMENT, EMPLOYEE = ({row[0]: row for row in rows} for rows in (JOBS, LOCATIONS, DEPARTMENTS, EMPLOYEES))
+JOB, LOCATION, DEPARTMENT, EMPLOYEE = (
+    {row[0]: row for row in rows} for rows in (JOBS, LOCATIONS, DEPARTMENTS, EMPLOYEES)
+)
 STAFFED = [(e, DEPARTMENT[e.department_id]) for e in EMPLOYEES if e.department_id in DEPARTMENT]
 LOCATED = [(e, d, LOCATION[d.location_id]) for e, d in STAFFED if d.location_id in LOCATION]
 PAY = {d: [e.salary for e, own in STAFFED if own == d] for d in DEPARTMENTS}
@@ -63,7 +65,8 @@ def day(text: str | None) -> datetime | None:
 def full_join(left: list[dict], right: list[dict]) -> list[dict]:
     shared, blank = left[0].keys() & right[0].keys(), dict.fromkeys([*left[0], *right[0]])
     pairs = [(a, b) for a, b in product(left, right) if all(a[name] == b[name] is not None for name in shared)]
-    alone = [row for side, rows in enumerate((left, right)) for row in rows if all(pair[side] is not row for pair in pairs)]
+    matched = {id(row) for pair in pairs for row in pair}
+    alone = [row for row in left + right if id(row) not in matched]
     return [a | b for a, b in pairs] + [blank | row for row in alone]
 
 
@@ -72,7 +75,8 @@ def columns(rows: list, *names: str) -> list[dict]:
 
 
 def ranked_departments(tops: dict) -> Iterable[tuple]:
-    return ((*d[:2], top, 1 + sum(top is None or other > top for other in known(tops.values()))) for d, top in tops.items())
+    for d, top in tops.items():
+        yield *d[:2], top, 1 + sum(top is None or other > top for other in known(tops.values()))
 
 
 def named_ratings() -> Iterable[tuple[tuple, list]]:
@@ -110,7 +114,8 @@ def change_row_violations():
         for name, value in c._asdict().items():
             broken = {"required": name in ("last_name", "email", "hire_date", "job_id")}
             if value is not None:
-                in_range = 0 < value < 10**6 if name == "salary" else name not in ("employee_id", "version") or value >= 0
+                is_negative = name in ("employee_id", "version") and value < 0
+                in_range = 0 < value < 10**6 if name == "salary" else not is_negative
                 broken = {"too_long": name in limits and len(value) > limits[name], "out_of_range": not in_range}
                 broken["not_allowed"] = name == "job_id" and value not in JOB
                 broken["job_floor"] = name == "salary" and c.job_id == "SW_DEV" and value <= 5000
@@ -119,12 +124,14 @@ def change_row_violations():
 
 @loop
 def duplicate_key_report():
-    keys = {"movies": [m[:1] for m in MOVIES], "students": [s[:1] for s in STUDENTS], "ratings": [r[:2] for r in RATINGS]}
+    keys = {"movies": [m[:1] for m in MOVIES], "students": [s[:1] for s in STUDENTS]}
+    keys["ratings"] = [r[:2] for r in RATINGS]
     keys |= {"employees": zip(e.email for e in EMPLOYEES), "departments": zip(known(d.manager_id for d in DEPARTMENTS))}
     for table, values in keys.items():
         for key, count in Counter(values).items():
             if None in key or count > 1:
-                yield table, "|".join(map(str, key)).replace("None", ""), "null_key" if None in key else "duplicate", count
+                text = "|".join("" if part is None else str(part) for part in key)
+                yield table, text, "null_key" if None in key else "duplicate", count
 
 
 @loop
@@ -192,7 +199,8 @@ def staffing_full_outer_chain():
 
 @loop
 def full_join_nesting():
-    sites, staff = columns(DEPARTMENTS, "department_id", "location_id"), columns(EMPLOYEES, "employee_id", "department_id")
+    sites = columns(DEPARTMENTS, "department_id", "location_id")
+    staff = columns(EMPLOYEES, "employee_id", "department_id")
     heads = [{"employee_id": d.manager_id, "location_id": d.location_id} for d in DEPARTMENTS]
     nestings = {"left": full_join(full_join(sites, staff), heads), "right": full_join(sites, full_join(staff, heads))}
     for nesting, rows in nestings.items():
@@ -282,7 +290,8 @@ def employee_state_history():
             steps.append((c.employee_id, (None if c.op == "remove" else (c.job_id, c.salary), c.changed_at)))
     for key, own in grouped(steps).items():
         firsts = [next(run) for _, run in groupby(own, key=lambda step: step[0])]
-        periods = [(*state, start, end) for (state, start), (_, end) in zip(firsts, [*firsts[1:], (None, None)]) if state]
+        ends = [*(start for _, start in firsts[1:]), None]
+        periods = [(*state, start, end) for (state, start), end in zip(firsts, ends) if state]
         yield from ((key, number, *period) for number, period in enumerate(periods, start=1))
 
 
@@ -300,7 +309,8 @@ def team_delete_cascade_recursive():
     depths = {EMPLOYEE[c.employee_id]: 0 for c in CHANGES if c.op == "remove" and c.employee_id in EMPLOYEE}
     for lead in (queue := list(depths)):
         for e in EMPLOYEES:
-            if e not in depths and e.manager_id == lead.employee_id and e.department_id == lead.department_id is not None:
+            in_team = e.manager_id == lead.employee_id and e.department_id == lead.department_id is not None
+            if in_team and e not in depths:
                 depths[e] = depths[lead] + 1
                 queue.append(e)
     return ((e.employee_id, depth) for e, depth in depths.items())
@@ -315,7 +325,8 @@ def movie_average_stars():
 @loop
 def rating_era_gap():
     movies = {(key, year, average) for key, _, year, _, _, average in movie_average_stars()}
-    after, before = (of_known(fmean, (mean for _, year, mean in movies if (year - 1980) * side > 0)) for side in (1, -1))
+    after = of_known(fmean, (average for _, year, average in movies if year > 1980))
+    before = of_known(fmean, (average for _, year, average in movies if year < 1980))
     yield after, before, after - before
 
 

@@ -33,7 +33,8 @@ def random_units(seed: int, ops: list[str]) -> tuple[list[dict], list[tuple]]:
 def replica_by_loop(log: list[dict], endings: list[tuple]) -> list[tuple]:
     commits = {unit: ended_at for unit, ended_at, ending in endings if ending == "commit"}
     table = {row["employee_id"]: row for row in STAFF}
-    turns = {(commits[row["unit_id"]], row["unit_id"], row["change_id"]): row for row in log if row["unit_id"] in commits}
+    committed = (row for row in log if row["unit_id"] in commits)
+    turns = {(commits[row["unit_id"]], row["unit_id"], row["change_id"]): row for row in committed}
     for _, row in sorted(turns.items()):
         key, stored = row["employee_id"], table.get(row["employee_id"]) or {}
         if row["op"] in ROW_OPS:
@@ -61,7 +62,7 @@ def test_blocked_requests_equal_comparing_every_pair(spark, deliver, any_task_si
 def test_the_replica_holds_what_is_committed_after_every_delivery(spark, deliver, output_dir):
     log, endings = random_units(2, ["raise"] * 8 + ["merge", "merge", "persist", "remove", "MERGE"])
     deliver(employees=STAFF)
-    for changes, ended in ((slice(0, 70), slice(0, 0)), (slice(70, 120), slice(0, 12)), (slice(120, 200), slice(12, 23))):
+    for changes, ended in zip(map(slice, (0, 70, 120), (70, 120, 200)), map(slice, (0, 0, 12), (0, 12, 23))):
         input_dir = deliver(employee_changes=log[changes], unit_endings=endings[ended])
         seen, known = log[: changes.stop], endings[: ended.stop]
         assert bag(stream_committed_replica(spark, input_dir, output_dir)) == bag(replica_by_loop(seen, known))
@@ -71,7 +72,8 @@ def test_the_replica_holds_what_is_committed_after_every_delivery(spark, deliver
 
 
 def test_a_stop_within_a_batch_adds_no_raise_twice(spark, deliver, output_dir, monkeypatch):
-    log = [change(1, "raise", 1, salary_delta=1), change(3, "raise", 1, salary_delta=4), change(2, "merge", 1, salary=20)]
+    log = [change(1, "raise", 1, salary_delta=1), change(3, "raise", 1, salary_delta=4)]
+    log.append(change(2, "merge", 1, salary=20))
     endings = [(unit, START + timedelta(hours=unit), "commit") for unit in (1, 2, 3)]
     deliver(employees=STAFF[1:2], employee_changes=log[:2], unit_endings=endings[:2])
     input_dir, take_batch = deliver(employee_changes=log, unit_endings=endings[2:]), Replica.take_batch
