@@ -1,5 +1,7 @@
 """Handling all transfers in one go."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,11 +13,14 @@ from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import ledger
 from tablewright.operators.joins import union_all
 from tablewright.operators.serial_ledger import execute_serially
-from tablewright.plans.concurrency import concurrently
-from tablewright.plans.lineage import Snapshot, materialize, store
+from tablewright.plans.concurrency import concurrently, meanwhile
+from tablewright.plans.lineage import Snapshot, materialize
 from tablewright.sources.output import Draft, Output
 from tablewright.sources.tables import read_table
 
+# Up to this many transfer ids, eight megabytes, are sent to all tasks. More are joined by a shuffle.
+MOST_BROADCAST_IDS = 1_000_000
+
 
 @job
 def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,8 +29,9 @@ def bank_post_transfers(spark: SparkSession, input_dir: str, output_dir: str | N
     Publishes ``accounts`` and ``transfers_invalid``. Returns each account's turnover and closing balance.
     """
     batch = _Batch(spark, input_dir)
-    posted = materialize(ledger.post(batch.accounts, batch.valid))
-    batch.publish(Output(spark, output_dir), posted)
+    with batch.publishing(Output(spark, output_dir)) as write:
+        posted = materialize(ledger.post(batch.accounts, batch.valid))
+        write(posted)
     return posted.selectExpr("iban", "debited", "credited", "balance AS closing_balance")
 
 
@@ -37,11 +43,12 @@ def bank_guarded_batch(spark: SparkSession, input_dir: str, output_dir: str | No
     ``transfers_invalid``. Returns each transfer's status and the money that its source has left.
     """
     batch = _Batch(spark, input_dir)
-    decided = store(ledger.authorize(batch.valid, at_most=batch.size))
-    posted = ledger.post(batch.accounts, decided.where("accepted"))
-    batch.publish(Output(spark, output_dir), posted, transfers_refused=refused_transfers(decided, batch.delivered))
+    with batch.publishing(Output(spark, output_dir)) as write:
+        decided = Snapshot(ledger.authorize(batch.valid, at_most=batch.size), refused=F.count_if(~F.col("accepted")))
+        refused = refused_transfers(decided.rows, batch.delivered, decided.measures["refused"])
+        write(ledger.post(batch.accounts, decided.rows.where("accepted")), transfers_refused=refused)
     status = first_label({"invalid": F.isnull("accepted"), "accepted": F.col("accepted")}, "refused")
-    outcomes = union_all([decided, batch.screened.where("NOT is_valid")])
+    outcomes = union_all([decided.rows, batch.screened.where("NOT is_valid")])
     return outcomes.select("transfer_id", status.alias("status"), "available_after")
 
 
@@ -53,9 +60,10 @@ def bank_serial_transfers(spark: SparkSession, input_dir: str, output_dir: str |
     Returns each account's closing balance and how many of its transfers were accepted and refused.
     """
     batch = _Batch(spark, input_dir)
-    decided = execute_serially(batch.accounts, batch.valid.select(*ledger.TRANSFER_COLUMNS))
-    posted = materialize(ledger.post(batch.accounts, decided, accepted=F.col("accepted")))
-    batch.publish(Output(spark, output_dir), posted, transfer_outcomes=decided)
+    with batch.publishing(Output(spark, output_dir)) as write:
+        decided = execute_serially(batch.accounts, batch.valid.select(*ledger.TRANSFER_COLUMNS))
+        posted = materialize(ledger.post(batch.accounts, decided, accepted=F.col("accepted")))
+        write(posted, transfer_outcomes=decided)
     return posted.selectExpr("iban", "balance AS closing_balance", "sent AS accepted", "refused")
 
 
@@ -76,15 +84,20 @@ def invalid_transfers(screened: DataFrame) -> DataFrame:
     return screened.where("NOT is_valid").select(*TRANSFERS.columns)
 
 
-def refused_transfers(decided: DataFrame, delivered: DataFrame) -> DataFrame:
-    refused = with_memos(decided.where("NOT accepted"), delivered)
+def refused_transfers(decided: DataFrame, delivered: DataFrame, count: int | None = None) -> DataFrame:
+    refused = with_memos(decided.where("NOT accepted"), delivered, count)
     return refused.select(*TRANSFERS.columns, F.col("available_after").alias("available"))
 
 
-def with_memos(transfers: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Fetch the memos, which no decision needs, for the transfers that are published whole."""
-    memos = delivered.where("memo IS NOT NULL").select("transfer_id", "memo").distinct()
-    return transfers.join(memos, "transfer_id", "left")
+def with_memos(transfers: DataFrame, delivered: DataFrame, count: int | None = None) -> DataFrame:
+    """Fetch the memos, which no decision needs, for the transfers that are published whole.
+
+    If their ``count`` is known to be small, no other memo leaves the task that reads it.
+    """
+    wanted = transfers.select("transfer_id")
+    wanted = F.broadcast(wanted) if count is not None and count <= MOST_BROADCAST_IDS else wanted
+    memos = delivered.where("memo IS NOT NULL").select("transfer_id", "memo").join(wanted, "transfer_id", "left_semi")
+    return transfers.join(memos.distinct(), "transfer_id", "left")
 
 
 class _Batch:
@@ -94,11 +107,22 @@ class _Batch:
         self.accounts = read_table(spark, input_dir, ACCOUNTS)
         self.delivered = read_table(spark, input_dir, TRANSFERS)
         screened = ledger.screen(self.accounts, self.delivered.select(*ledger.TRANSFER_COLUMNS))
-        steps = [partial(Snapshot, screened, size=F.count("*")), partial(total_of, self.accounts)]
+        counts = {"valid": F.count_if("is_valid"), "invalid": F.count_if(~F.col("is_valid"))}
+        steps = [partial(Snapshot, screened, **counts), partial(total_of, self.accounts)]
         stored, self._total = concurrently(spark, steps)
-        self.screened, self.valid, self.size = stored.rows, stored.rows.where("is_valid"), stored.measures["size"]
+        self.screened, self.valid = stored.rows, stored.rows.where("is_valid")
+        self.size, self._invalid = stored.measures["valid"], stored.measures["invalid"]
+
+    @contextmanager
+    def publishing(self, output: Output) -> Iterator[Callable]:
+        """Set the invalid transfers aside while the block decides. It gets a function to write what it has posted."""
+
+        def write_invalid() -> None:
+            invalid = with_memos(self.screened.where("NOT is_valid"), self.delivered, self._invalid)
+            edition.write(transfers_invalid=invalid_transfers(invalid))
+
+        def write_posted(posted: DataFrame, **tables: DataFrame) -> None:
+            write_balanced(edition, self._total, posted.select(*ACCOUNTS.columns), **tables)
 
-    def publish(self, output: Output, posted: DataFrame, **tables: DataFrame) -> None:
-        invalid = invalid_transfers(with_memos(self.screened, self.delivered))
-        with output.drafting() as edition:
-            write_balanced(edition, self._total, posted.select(*ACCOUNTS.columns), transfers_invalid=invalid, **tables)
+        with output.drafting() as edition, meanwhile(self.accounts.sparkSession, write_invalid):
+            yield write_posted

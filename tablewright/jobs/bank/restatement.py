@@ -57,7 +57,7 @@ def bank_late_restatement(spark: SparkSession, input_dir: str, output_dir: str |
     value_days = sorted(row[0] for row in journal.select("value_day").distinct().collect())
     restatement = {
         "balances_restated": _restate(stored, journal, value_days),
-        "transfers_invalid": invalid_transfers(with_memos(screened, delivered)),
+        "transfers_invalid": invalid_transfers(with_memos(screened.where("NOT is_valid"), delivered)),
     }
     return Output(spark, f"{output.folder}/restatements").publish(restatement).read("balances_restated")
 

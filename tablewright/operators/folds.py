@@ -78,31 +78,34 @@ def _replay(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
         return F.first(F.when(condition & (delta != 0), value), ignorenulls=True).over(earlier)
 
     earlier, delta, hoped, stuck = earlier_rows(keys, order), F.col("_delta"), F.col("_hoped"), F.col("_stuck")
-    marked = (
+    marked = materialize(
         rows.withColumn("_hoped", F.try_add(F.zeroifnull("_opening"), F.zeroifnull(F.try_sum(delta).over(earlier))))
         .withColumn("_stuck", first_earlier(~passes(hoped), hoped))
         .withColumn("_resumed", first_earlier(passes(stuck), stuck + delta))
+        .withColumn("_place", F.monotonically_increasing_id())
     )
     total = F.coalesce(stuck, hoped)
     total_after = F.when(F.isnotnull("_opening"), total + F.when(passes(total), delta).otherwise(0))
     settled = marked.where("_resumed IS NULL").select(*rows.columns, passes(total), total_after)
-    undecided = marked.where("_resumed IS NOT NULL").select(*rows.columns, "_resumed")
-    return _replay_one_by_one(undecided, keys, order, accept_between).union(settled)
+    undecided = marked.where("_resumed IS NOT NULL").select(*rows.columns, "_place", "_resumed")
+    return _replay_one_by_one(undecided, accept_between).union(settled)
 
 
-def _replay_one_by_one(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], accept_between: bool
-) -> DataFrame:
-    """Go on from the total at which each group ``_resumed``, holding one Arrow batch and one total at a time."""
+def _replay_one_by_one(rows: DataFrame, accept_between: bool) -> DataFrame:
+    """Go on from the total at which each group ``_resumed``, holding one Arrow batch and one total at a time.
+
+    The rows lie in order. No group's first row is among them, so a gap in ``_place`` means that another has begun.
+    """
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total, next_place = 0, None
         for batch in batches:
             decisions, totals = [], []
-            columns = (batch[name].to_numpy().tolist() for name in ("_turn", "_resumed", "_delta", "_low", "_high"))
-            for turn, resumed, delta, low, high in zip(*columns, strict=True):
-                if turn == 1:
+            columns = (batch[name].to_numpy().tolist() for name in ("_place", "_resumed", "_delta", "_low", "_high"))
+            for place, resumed, delta, low, high in zip(*columns, strict=True):
+                if place != next_place:
                     total = resumed
+                next_place = place + 1
                 accepted = (low <= total <= high) == accept_between
                 if accepted:
                     total += delta
@@ -111,10 +114,8 @@ def _replay_one_by_one(
             decided = batch.append_column("accepted", pa.array(decisions, pa.bool_()))
             yield decided.append_column("total_after", pa.array(totals, pa.int64()))
 
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ordered = rows.withColumn("_turn", turn).sortWithinPartitions(*keys, *order)
-    schema = StructType(list(ordered.schema)).add("accepted", "boolean").add("total_after", "long")
-    return ordered.mapInArrow(decide, schema).drop("_turn", "_resumed")
+    schema = StructType(list(rows.schema)).add("accepted", "boolean").add("total_after", "long")
+    return rows.mapInArrow(decide, schema).drop("_place", "_resumed")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,8 @@
 """Running independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -20,3 +21,12 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run an action beside the block, which ends only once both have. The block's own error goes first."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield
+    future.result()

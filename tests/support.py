@@ -29,6 +29,10 @@ class Work:
     def rows_shuffled(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self._tasks)
+
     @property
     def plans(self) -> list[dict]:
         """The last form of each query's plan."""

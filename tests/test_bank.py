@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import accumulate, groupby, product
+from secrets import token_hex
 
 import pytest
 
@@ -97,6 +98,18 @@ def test_money_received_in_a_guarded_batch_cannot_be_spent_in_it(spark, deliver,
     assert (edition.row_count("transfers_refused"), edition.row_count("transfers_invalid")) == (2, 1)
 
 
+def test_a_guarded_batch_sorts_once_and_moves_only_the_memos_that_it_publishes(spark, deliver, output_dir, recording):
+    requests = [("A", "B", 1)] * 400 + [("A", "B", 999), ("A", "b", 1)]
+    transfers = [(*transfer(number, *request)[:-1], token_hex(2_000)) for number, request in enumerate(requests)]
+    input_dir = deliver(accounts=[("A", "Doe", 500), ("B", "Roe", 0)], transfers=transfers + transfers[-2:])
+    with recording() as work:
+        posting.bank_guarded_batch(spark, input_dir, output_dir)
+    edition = Output(spark, output_dir).latest()
+    assert edition.read("transfers_refused").collect() == [(*transfers[-2], 100)]
+    assert edition.read("transfers_invalid").collect() == transfers[-1:]
+    assert work.bytes_shuffled < 100_000 and str(work.plans).count("'nodeName': 'Sort'") == 1
+
+
 def test_a_changed_total_is_never_published(spark, frame, output_dir):
     output = Output(spark, output_dir)
     with pytest.raises(LedgerError), output.drafting() as edition:
