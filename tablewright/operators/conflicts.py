@@ -37,7 +37,7 @@ def judge_versions(table: DataFrame, edits: DataFrame, key: Sequence[str], seque
     decided = version_chain(paired, F.col("_stored_version"), F.col(version))
     status = first_label({"missing": F.isnull("_is_stored"), "applied": F.col("accepted")}, "stale")
     verdicts = decided.select(sequence, status.alias("status"), F.col("total_after").cast("int").alias("version_after"))
-    return edits.distinct().join(verdicts, sequence)
+    return edits.dropDuplicates([sequence]).join(verdicts, sequence)
 
 
 def judge_units(

@@ -69,7 +69,8 @@ def offending_keys(rows: DataFrame, rule: Unique) -> DataFrame:
     if not isinstance(rule, PrimaryKey):
         rows = rows.where(~has_null)
     problem = first_label({"null_key": has_null, "duplicate": F.col("row_count") > 1})
-    counted = _compared(rows, rule, rule.columns).groupBy(*rule.columns).agg(F.count("*").alias("row_count"))
+    values = (rule.compared(F.col(name)).alias(name) for name in rule.columns)
+    counted = rows.groupBy(*values).agg(F.count("*").alias("row_count"))
     return counted.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
@@ -143,12 +144,14 @@ def checked_write(
 
 def _compared(rows: DataFrame, rule: Unique | ForeignKey, columns: Sequence[str]) -> DataFrame:
     """Some columns as the rule compares them, under the names of its own."""
-    return rows.select(*(rule.compared(F.col(name)) for name in columns)).toDF(*rule.columns)
+    return rows.select(*(rule.compared(F.col(name)).alias(own) for name, own in zip(columns, rule.columns)))
 
 
 def _flag_values(
     rows: DataFrame, rule: Unique | ForeignKey, values: DataFrame, flag: str, unique: bool = False
 ) -> DataFrame:
+    if not rule.folded:
+        return flag_matching(rows, values, rule.columns, flag, unique)
     own = {f"_compared_{name}": name for name in rule.columns}
     keyed = rows.withColumns({ours: rule.compared(F.col(name)) for ours, name in own.items()})
     return flag_matching(keyed, values, own, flag, unique).drop(*own)

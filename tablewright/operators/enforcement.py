@@ -5,6 +5,7 @@ stored and checked (see ``incremental``). If any row would break a rule, the sta
 
 As in a database whose constraints were added without validation, old faults are tolerated: a rule binds a row if the
 statement inserts it, assigns one of the rule's columns in it, or makes it break a rule that it kept before.
+Conditions and values are computed for the check and again for the write, so they must be deterministic.
 """
 
 from __future__ import annotations

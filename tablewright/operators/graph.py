@@ -1,12 +1,12 @@
 """Patterns in graphs. Edges are rows of ``from_id`` and ``to_id``; they may repeat unless a function says otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import count_copies
 from tablewright.operators.bitmaps import pairs_in_common
 from tablewright.operators.joins import matching, not_matching
-from tablewright.plans.lineage import Snapshot, materialize
+from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import splittable, spread
 
 ENDS = ("from_id", "to_id")
@@ -100,11 +100,20 @@ def two_step_paths(adjacency: DataFrame) -> DataFrame:
     ``adjacency`` holds distinct edges ``with_degree``. Neighbours are packed into blocks of a fixed size and the
     pairs of blocks are shared out, so the pairs around a hub are produced by all tasks together.
     """
-    block_count = F.ceil(F.col("degree") / NEIGHBOURS_PER_BLOCK)
-    placed = splittable(adjacency.withColumn("_block", F.pmod(F.xxhash64("to_id"), block_count)), ["from_id"])
-    blocks = materialize(placed.groupBy("from_id", "degree", "_block").agg(F.collect_list("to_id").alias("_ids")))
+    return _paths_within(materialize(_neighbour_blocks(adjacency)))
 
-    partnered = blocks.withColumn("_partner", F.explode(F.sequence(F.lit(0), block_count - 1)))
+
+def _block_count() -> Column:
+    return F.ceil(F.col("degree") / NEIGHBOURS_PER_BLOCK)
+
+
+def _neighbour_blocks(adjacency: DataFrame) -> DataFrame:
+    placed = splittable(adjacency.withColumn("_block", F.pmod(F.xxhash64("to_id"), _block_count())), ["from_id"])
+    return placed.groupBy("from_id", "degree", "_block").agg(F.collect_list("to_id").alias("_ids"))
+
+
+def _paths_within(blocks: DataFrame) -> DataFrame:
+    partnered = blocks.withColumn("_partner", F.explode(F.sequence(F.lit(0), _block_count() - 1)))
     left = partnered.selectExpr("from_id AS _via", "_block", "_partner", "_ids AS _lower_ids", "degree AS via_degree")
     right = partnered.selectExpr("from_id AS _via", "_partner AS _block", "_block AS _partner", "_ids AS _higher_ids")
     cell = ["_via", "_block", "_partner"]
@@ -124,14 +133,15 @@ def at_distance_two(pairs: DataFrame) -> DataFrame:
     At most ``PATHS_PER_EDGE`` paths for each edge are listed. If there are more, the neighbours of the vertices that
     have more than so many are joined as bitmaps instead, whose cost hardly depends on how many paths join a pair.
     """
-    pairs, is_busy = materialize(pairs), F.col("degree") > PATHS_PER_EDGE
-    adjacency = Snapshot(with_degree(both_ways(pairs)), paths_per_edge=F.zeroifnull(F.avg("degree")))
-    if adjacency.measures["paths_per_edge"] <= PATHS_PER_EDGE:
-        candidates = two_step_paths(adjacency.rows).select(*ENDS)
+    pairs, measured, is_busy = materialize(pairs), Observation(), F.col("degree") > PATHS_PER_EDGE
+    excess = F.expr(f"zeroifnull(sum(double(degree - {PATHS_PER_EDGE}) * size(_ids))) AS excess_paths")
+    blocks = materialize(_neighbour_blocks(with_degree(both_ways(pairs))).observe(measured, excess))
+    if measured.get["excess_paths"] <= 0:
+        candidates = _paths_within(blocks).select(*ENDS)
     else:
-        circles = adjacency.rows.where(is_busy).selectExpr("from_id AS set_id", "to_id AS member", "degree AS size")
+        circles = blocks.where(is_busy).selectExpr("from_id AS set_id", "explode(_ids) AS member", "degree AS size")
         around_busy = lower_id_first(pairs_in_common(circles).toDF(*ENDS))
-        candidates = two_step_paths(adjacency.rows.where(~is_busy)).select(*ENDS).union(around_busy)
+        candidates = _paths_within(blocks.where(~is_busy)).select(*ENDS).union(around_busy)
     return both_ways(candidates.distinct().join(pairs, list(ENDS), "left_anti"))
 
 

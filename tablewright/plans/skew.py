@@ -32,6 +32,11 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else configured
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which follows the size of the files read. After an inner join it is far too high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare rows that were just grouped by ``keys`` for a join on them, so that the join's hot keys can be split.
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes the whole plan anew after every stage, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops run the same generated code again and again, and more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -18,6 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.plans.skew import estimated_bytes
 from tablewright.sources import files
 
 LAYOUT_FILE = "_buckets.json"
@@ -49,7 +50,7 @@ class Buckets:
         Both must come from files without a join, so that Spark knows their sizes.
         """
         spark = table.sparkSession
-        size = sum(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) for rows in (table, changes))
+        size = estimated_bytes(table) + estimated_bytes(changes)
         needed = math.ceil(size / BUCKET_BYTES)
         parts = table.inputFiles()
         stored = cls.noted_in(spark, unquote(parts[0].rpartition("/")[0])) if parts else None
@@ -68,17 +69,18 @@ class Buckets:
             rows.write.insertInto(name)
         files.write_text(rows.sparkSession, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(self)))
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
         with self._named(spark, folder, schema) as name:
             return spark.table(name)
 
     @contextmanager
-    def _named(self, spark: SparkSession, folder: str, schema: StructType) -> Iterator[str]:
+    def _named(self, spark: SparkSession, folder: str, schema: StructType | str) -> Iterator[str]:
         """The table is external, so dropping its name touches no file."""
         name, key = f"tablewright_{uuid.uuid4().hex}", ", ".join(f"`{column}`" for column in self.key)
+        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS"
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :folder",
+            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder",
             args={"folder": files.qualified(spark, folder)},
         )
         try:
@@ -87,7 +89,7 @@ class Buckets:
             spark.sql(f"DROP TABLE {name}")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a file or a folder, by its buckets if it has any."""
     buckets = Buckets.noted_in(spark, path)
     return buckets.read(spark, path, schema) if buckets else spark.read.schema(schema).parquet(path)

@@ -47,7 +47,7 @@ def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     marked ``continues``. So no row of the result grows with a statement.
     """
     stretches = store(_scan(spark.read.text(list(locations), lineSep=SPLIT_MARK)))
-    decided = stretches.join(_openings(stretches), ["file", "split"]).selectExpr(
+    decided = stretches.join(store(_openings(stretches)), ["file", "split"]).selectExpr(
         "script",
         "struct(split_no, stretch) AS place",
         "text",

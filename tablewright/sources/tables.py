@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.model.table import TableSpec
 from tablewright.sources import files
@@ -25,10 +24,10 @@ def folder_of(spark: SparkSession, folders: str | Sequence[str], table: str) ->
 def read_table(spark: SparkSession, folder: str | Sequence[str], spec: TableSpec) -> DataFrame:
     """Read a table with its declared types. It keeps the buckets, and a growing column the type, that a job gave it."""
     path = table_path(folder_of(spark, folder, spec.name), spec.name)
-    rows = read_parquet(spark, path, StructType.fromDDL(spec.schema))
+    rows = read_parquet(spark, path, spec.schema)
     if spec.growing and (parts := rows.inputFiles()) and (written := files.written_schema(spark, parts[0])):
         grown = {field.name: field.dataType.simpleString() for field in written if field.name in spec.growing}
-        return read_parquet(spark, path, StructType.fromDDL(spec.with_types(grown).schema))
+        return read_parquet(spark, path, spec.with_types(grown).schema)
     return rows
 
 
