@@ -5,6 +5,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.plans.skew import estimated_bytes, shuffle_partitions
+
+MOST_HASHED_BYTES = 32 << 20
+
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -26,8 +30,12 @@ def document_key() -> Column:
 
 
 def attach(texts: DataFrame, notes: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join narrow rows, one for each key, to rows with whole texts. Hashing the former spares sorting the latter."""
-    return texts.join(notes.hint("shuffle_hash"), key, how)
+    """Join narrow rows, one for each key, to rows with whole texts. Hashing the former spares sorting the latter.
+
+    A hash table cannot spill, so it is asked for only while each partition's share of the narrow rows is small.
+    """
+    fits = estimated_bytes(notes) <= MOST_HASHED_BYTES * shuffle_partitions(notes.sparkSession)
+    return texts.join(notes.hint("shuffle_hash") if fits else notes, key, how)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -38,6 +38,8 @@ FOLDED_BYTES = b"".join(
 
 # A task scores at most this many pairs of a document and an item's term at once.
 SCORING_CELLS = 1 << 21
+# An item's terms must share an automaton. This many bytes of them are a few million different words.
+MOST_ITEM_BYTES = 20_000_000
 HIT = np.dtype([("item", np.int64), ("score", np.int64), ("unnamed", np.bool_), ("doc_id", np.int64)])
 # Among the counts per term, these two stand for the documents that have terms and for all their terms.
 DOCUMENTS, ALL_TERMS = -2, -1
@@ -110,7 +112,7 @@ class LexicalSearch:
     holds tf times, it scores the weight times 10^9 tf div (1000 tf + k1_tenths m).
 
     One automaton takes items with ``batch_bytes`` of terms in all, and one item more at most. That bounds what is
-    collected and broadcast; further items get further scans.
+    collected and broadcast; further items get further scans. An item beyond ``MOST_ITEM_BYTES`` is an error.
     """
 
     k: int = 10
@@ -128,7 +130,6 @@ class LexicalSearch:
 
         def steps() -> DataFrame:
             texts, batched = docs.select(F.col("doc_id").cast("bigint"), utf8(F.col("text"))), self._batched(items)
-            # A long item can span several batches, of which only the first has rows.
             batches = [batched.rows.where(F.col("batch") == number) for number in sorted(batched.measures["batches"])]
             no_hits = docs.sparkSession.range(0).selectExpr("id AS item", "id AS doc_id", "id AS score")
             hits = union_all([no_hits, *(self._hits(texts.toDF("doc_id", "text"), batch) for batch in batches)])
@@ -143,9 +144,12 @@ class LexicalSearch:
         terms = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), 0)
         by_id = items.select("item_id", F.explode(terms).alias("term")).groupBy("item_id")
         listed = by_id.agg(F.collect_set("term").alias("terms"))
-        placed = total_before(listed, ["item_id"], F.octet_length(F.array_join("terms", " ")), "item")
-        batched = placed.withColumn("batch", F.expr(f"item div {self.batch_bytes}"))
-        return Snapshot(batched, batches=F.collect_set("batch"))
+        size, batch = F.octet_length(F.array_join("terms", " ")), F.expr(f"item div {self.batch_bytes}")
+        placed = total_before(listed, ["item_id"], size, "item").withColumn("batch", batch)
+        batched = Snapshot(placed, batches=F.collect_set("batch"), too_large=F.count_if(size > MOST_ITEM_BYTES))
+        if batched.measures["too_large"]:
+            raise ValueError(f"The different terms of one item may have {MOST_ITEM_BYTES} bytes at most")
+        return batched
 
     def _hits(self, texts: DataFrame, batch: DataFrame) -> DataFrame:
         """The best documents of each task for one batch of items."""

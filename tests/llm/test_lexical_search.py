@@ -64,3 +64,9 @@ def test_a_term_that_all_of_many_documents_hold_scores_nothing(corpus, frame):
 @pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_is_found_without_documents_or_items(corpus, frame, docs, items):
     assert LexicalSearch().rank(corpus(docs), frame(ITEMS, items)).collect() == []
+
+
+def test_an_item_too_large_to_broadcast_is_refused(corpus, frame, monkeypatch):
+    monkeypatch.setattr(lexical_search, "MOST_ITEM_BYTES", 5)
+    with pytest.raises(ValueError, match="one item"):
+        LexicalSearch().rank(corpus([]), frame(ITEMS, [(1, "one two")]))
