@@ -12,38 +12,44 @@ from tablewright.plans.lineage import store
 from tablewright.plans.skew import spread
 
 WORD_BITS, BLOCK_WORDS = 64, 8
-
-
-def pairs_in_common(memberships: DataFrame) -> DataFrame:
-    """Each pair of different members with a set in common, once, as ``one`` and ``other`` in either order.
-
-    ``memberships`` has distinct rows of ``set_id`` and ``member``, with the ``size`` of the set.
-    """
-    block_bits, words = WORD_BITS * BLOCK_WORDS, range(BLOCK_WORDS)
-    homes = memberships.groupBy("member").agg(F.max(F.struct("size", "set_id")).alias("largest_set"))
-    numbers = number_rows(homes, ["largest_set", "member"], "number").select("member", "number")
-    bit = f"shiftleft(1L, int(number % {WORD_BITS}))"
-    bits = [f"bit_or(IF(number % {block_bits} div {WORD_BITS} = {word}, {bit}, 0))" for word in words]
-    by_block = memberships.join(numbers, "member").groupBy("set_id", F.expr(f"number div {block_bits} AS block"))
-    blocks = store(by_block.agg(F.expr(f"array({', '.join(bits)}) AS bits")))
-
-    # Sets that agree within two blocks give the same pairs there, so one stands for them all.
-    own = spread(blocks.toDF("set_id", "own_block", "own_bits"), "set_id", "own_block")
-    tiles = own.join(blocks, "set_id").where("own_block <= block").drop("set_id").distinct()
-    offers = _each_bit(spread(tiles, "own_bits", "bits", "own_block", "block"), "own_block", "own_bits", "one")
-    union = F.array(*(F.bit_or(F.col("bits")[word]) for word in words))
-    unions = offers.groupBy("one", "block").agg(union.alias("bits"))
-    pairs = _each_bit(spread(unions, "block", "one"), "block", "bits", "other").where("one < other")
-    for end in ("one", "other"):
-        named = pairs.join(numbers, F.col(end) == F.col("number"))
-        pairs = named.withColumn(end, F.col("member")).select("one", "other")
-    return pairs
-
-
-def _each_bit(rows: DataFrame, block: str, bits: str, number: str) -> DataFrame:
-    """Replace a block by the ``number`` of each member in it."""
-    is_set = f"place -> getbit({bits}[int(place div {WORD_BITS})], place % {WORD_BITS}) = 1"
-    places = F.expr(f"explode(filter(sequence(0, {WORD_BITS * BLOCK_WORDS - 1}), {is_set}))")
-    first = F.col(block) * WORD_BITS * BLOCK_WORDS
-    numbered = rows.withColumn(number, places).withColumn(number, first + F.col(number))
-    return numbered.drop(block, bits)
+# A set that is more scattered than this is cheaper to pair up member by member.
+LEAST_MEMBERS_PER_BLOCK = 4
+
+
+class BitmapSets:
+    """Those sets that pack well, listed in ``set_ids``. Takes distinct ``set_id`` and ``member``, with the ``size``."""
+
+    def __init__(self, memberships: DataFrame):
+        homes = memberships.groupBy("member").agg(F.max(F.struct("size", "set_id")).alias("largest_set"))
+        self._numbers = number_rows(homes, ["largest_set", "member"], "number").select("member", "number")
+        word, bit = f"number div {WORD_BITS}", f"shiftleft(1L, int(number % {WORD_BITS}))"
+        words = [F.expr(f"bit_or(IF({word} % {BLOCK_WORDS} = {place}, {bit}, 0))") for place in range(BLOCK_WORDS)]
+        numbered = memberships.join(self._numbers, "member").withColumn("block", F.expr(f"{word} div {BLOCK_WORDS}"))
+        blocks = store(numbered.groupBy("set_id", "size", "block").agg(F.array(*words).alias("bits")))
+
+        packs_well = F.col("size") >= LEAST_MEMBERS_PER_BLOCK * F.col("count")
+        self.set_ids = store(blocks.groupBy("set_id", "size").count().where(packs_well).select("set_id"))
+        self._blocks = blocks.join(self.set_ids, "set_id", "left_semi").drop("size")
+
+    def pairs(self) -> DataFrame:
+        """Each pair of different members with one of these sets in common, once, as ``one`` and ``other``."""
+        own = spread(self._blocks.toDF("set_id", "own_block", "own_bits"), "set_id", "own_block")
+        # Sets that agree within two blocks give the same pairs there, so one stands for them all.
+        tiles = own.join(self._blocks, "set_id").where("own_block <= block").drop("set_id").distinct()
+        offers = _each_member(spread(tiles, "bits", "own_bits", "own_block", "block"), "own_block", "own_bits", "one")
+        union = F.array(*(F.bit_or(F.col("bits")[place]) for place in range(BLOCK_WORDS)))
+        unions = offers.groupBy("one", "block").agg(union.alias("bits"))
+        pairs = _each_member(spread(unions, "block", "one"), "block", "bits", "other").where("one < other")
+        for end in ("one", "other"):
+            named = pairs.join(self._numbers, F.col(end) == F.col("number"))
+            pairs = named.withColumn(end, F.col("member")).select("one", "other")
+        return pairs
+
+
+def _each_member(rows: DataFrame, block: str, bits: str, number: str) -> DataFrame:
+    """Replace a block by the ``number`` of each member in it. Only the bits between a word's outer ones are tried."""
+    words = rows.select("*", F.posexplode(bits).alias("place", "word")).where("word != 0")
+    lowest, highest = "length(bin(word)) - length(trim(TRAILING '0' FROM bin(word)))", "length(bin(word)) - 1"
+    members = words.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS bit").where("getbit(word, bit) = 1")
+    numbers = f"({block} * {BLOCK_WORDS} + place) * {WORD_BITS} + bit AS {number}"
+    return members.selectExpr(*rows.drop(block, bits).columns, numbers)

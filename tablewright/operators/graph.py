@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import count_copies
-from tablewright.operators.bitmaps import pairs_in_common
+from tablewright.operators.bitmaps import BitmapSets
 from tablewright.operators.joins import matching, not_matching
 from tablewright.plans.lineage import materialize
 from tablewright.plans.skew import splittable, spread
@@ -130,8 +130,8 @@ def _paths_within(blocks: DataFrame) -> DataFrame:
 def at_distance_two(pairs: DataFrame) -> DataFrame:
     """The distinct pairs, in both orders, that share a neighbour but are not linked. Takes ``simple_pairs``.
 
-    At most ``PATHS_PER_EDGE`` paths for each edge are listed. If there are more, the neighbours of the vertices that
-    have more than so many are joined as bitmaps instead, whose cost hardly depends on how many paths join a pair.
+    With up to ``PATHS_PER_EDGE`` paths for each edge, the paths are listed. Otherwise the vertices with more than so
+    many neighbours have them joined as bitmaps where they pack well, whose cost hardly depends on the number of paths.
     """
     pairs, measured, is_busy = materialize(pairs), Observation(), F.col("degree") > PATHS_PER_EDGE
     excess = F.expr(f"zeroifnull(sum(double(degree - {PATHS_PER_EDGE}) * size(_ids))) AS excess_paths")
@@ -140,8 +140,9 @@ def at_distance_two(pairs: DataFrame) -> DataFrame:
         candidates = _paths_within(blocks).select(*ENDS)
     else:
         circles = blocks.where(is_busy).selectExpr("from_id AS set_id", "explode(_ids) AS member", "degree AS size")
-        around_busy = lower_id_first(pairs_in_common(circles).toDF(*ENDS))
-        candidates = _paths_within(blocks.where(~is_busy)).select(*ENDS).union(around_busy)
+        packed = BitmapSets(circles)
+        listed = _paths_within(not_matching(blocks, packed.set_ids, {"from_id": "set_id"}, unique=True))
+        candidates = listed.select(*ENDS).union(lower_id_first(packed.pairs().toDF(*ENDS)))
     return both_ways(candidates.distinct().join(pairs, list(ENDS), "left_anti"))
 
 
