@@ -42,7 +42,7 @@ def staff_daily_close(
     """
     output = Output(spark, output_dir)
     last_closed = output.latest()
-    employees = last_closed.read("employees") if last_closed else read_editable_employees(spark, input_dir, MONEY)
+    employees = read_editable_employees(spark, last_closed.folder if last_closed else input_dir, MONEY, by_bucket=True)
     books = DailyBooks(output, read_table(spark, input_dir, EMPLOYEE_CHANGES), "change_id", "changed_at", through)
     books.publish_late_rows("changes_late")
     due = books.open_rows.select("change_id", "op", *ENTITY, "salary_delta", "day").distinct()

@@ -28,6 +28,8 @@ def read_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_changes(spark, input_dir, REMOVE).select("employee_id")
 
 
-def read_editable_employees(spark: SparkSession, input_dir: str, salary_type: str = "decimal(12,2)") -> DataFrame:
+def read_editable_employees(
+    spark: SparkSession, input_dir: str, salary_type: str = "decimal(12,2)", by_bucket: bool = False
+) -> DataFrame:
     """The employees, with room for any salary in the log and for versions beyond the stored type's limit."""
-    return dml.widen(read_table(spark, input_dir, EMPLOYEES), salary=salary_type, version="int")
+    return dml.widen(read_table(spark, input_dir, EMPLOYEES, by_bucket), salary=salary_type, version="int")

@@ -32,7 +32,7 @@ def employee_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     edits = read_changes(spark, input_dir, MERGE).select("change_id", *ENTITY)
     latest = merges.latest_per_key(edits, EMPLOYEES.key, "change_id")
-    employees = read_editable_employees(spark, input_dir)
+    employees = read_editable_employees(spark, input_dir, by_bucket=True)
     buckets = Buckets.for_merging(employees, edits, EMPLOYEES.key)
     merged = materialize(merges.upsert(employees, latest, EMPLOYEES.key, EMPLOYEES.defaults, "action", buckets.count))
     Output(spark, output_dir).publish({"employees": merged.drop("action")}, {"employees": buckets})
@@ -59,7 +59,7 @@ def employee_change_flush(
         known = union_in_place(earlier.read("employees").withColumn("removed", F.lit(False)), markers)
     else:
         untouched = {"last_change_id": F.lit(None).cast("bigint"), "removed": F.lit(False)}
-        known = read_editable_employees(spark, input_dir).withColumns(untouched)
+        known = read_editable_employees(spark, input_dir, by_bucket=True).withColumns(untouched)
 
     changes = read_changes(spark, input_dir, *ROW_OPS)
     if cutoff is not None:

@@ -49,10 +49,11 @@ def employee_lookup_by_key(
 ) -> DataFrame:
     """Fetch the stored employees that the change log names.
 
-    Publishes ``missing_keys``, the ids that were not found. In strict mode such an id is an error instead.
+    Publishes ``missing_keys``, the ids that were not found. In strict mode such an id is an error instead. Of
+    employees that were published in buckets, a few ids open only a few files, and many ids shuffle none of the table.
     """
     wanted = read_table(spark, input_dir, EMPLOYEE_CHANGES)
-    found, missing = lookup(read_table(spark, input_dir, EMPLOYEES), wanted, EMPLOYEES.key, strict)
+    found, missing = lookup(read_table(spark, input_dir, EMPLOYEES, by_bucket=True), wanted, EMPLOYEES.key, strict)
     Output(spark, output_dir).publish({"missing_keys": missing})
     return found
 

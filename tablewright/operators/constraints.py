@@ -11,7 +11,7 @@ from tablewright.model.rules import Action, ForeignKey, PrimaryKey, Rule, Unique
 from tablewright.model.table import TableSpec
 from tablewright.operators import dml
 from tablewright.operators.incremental import Batch
-from tablewright.operators.joins import flag_matching, not_matching, union_all
+from tablewright.operators.joins import flag_matching, matching, not_matching
 from tablewright.operators.merges import snapshot_diff
 from tablewright.plans.lineage import materialize, store
 
@@ -27,7 +27,8 @@ def flag_violations(
     """Add ``broken_rules``, the names of the rules that each row breaks, in the order given.
 
     ``parents`` holds the tables that foreign keys refer to. If the rows are about to be added to a ``stored`` table,
-    their unique values must be free there too. All rows that share a unique value break the rule.
+    their unique values must be free there too, and it is scanned for just those. All rows that share a unique value
+    break the rule.
     """
     flagged, broken = rows, {}
     for index, (name, rule) in enumerate(rules.items()):
@@ -37,7 +38,10 @@ def flag_violations(
             flagged = _flag_values(flagged, rule, known, found, unique=rule.to_key and not rule.folded)
             broken[name] = ~(any_null(rule.columns) | F.col(found))
         elif isinstance(rule, Unique):
-            values = union_all(_compared(part, rule, rule.columns) for part in (rows, stored) if part is not None)
+            values = _compared(rows, rule, rule.columns)
+            if stored is not None:
+                held, wanted = _compared(stored, rule, rule.columns), store(values.distinct())
+                values = values.union(matching(held, wanted, rule.columns, unique=True))
             flagged = _flag_values(flagged, rule, offending_keys(values, replace(rule, folded=False)), found)
             broken[name] = F.col(found) | any_null(rule.columns) if isinstance(rule, PrimaryKey) else F.col(found)
         else:

@@ -56,7 +56,10 @@ def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
         "portions_before + before[state].portions AS portion",
         "after[state].statements - before[state].statements AS ended",
     )
-    inner = "transform(slice(cuts, 2, size(cuts)), (cut, index) -> substr(text, cuts[index] + 1, cut - cuts[index]))"
+    # Each read of a binary column copies it, so the text is bound to a variable once.
+    inner = """transform(array(text), bound ->
+        transform(slice(cuts, 2, size(cuts)), (cut, index) -> substr(bound, cuts[index] + 1, cut - cuts[index]))
+    )[0]"""
     whole = decided.selectExpr("script", "statement_no", "portion", f"posexplode({inner}) AS (index, text)").selectExpr(
         "script",
         "statement_no + index + 1 AS statement_no",

@@ -21,13 +21,21 @@ def folder_of(spark: SparkSession, folders: str | Sequence[str], table: str) ->
     return next((folder for folder in overlays if files.exists(spark, table_path(folder, table))), base)
 
 
-def read_table(spark: SparkSession, folder: str | Sequence[str], spec: TableSpec) -> DataFrame:
-    """Read a table with its declared types. It keeps the buckets, and a growing column the type, that a job gave it."""
+def read_table(spark: SparkSession, folder: str | Sequence[str], spec: TableSpec, by_bucket: bool = False) -> DataFrame:
+    """Read a table with its declared types. A growing column keeps the type in which a job published it.
+
+    ``by_bucket`` uses the table's buckets if it has any. Ask for that only to join rows whose keys do not repeat, since
+    Spark cannot split a hot key in a join that it does not shuffle.
+    """
     path = table_path(folder_of(spark, folder, spec.name), spec.name)
-    rows = read_parquet(spark, path, spec.schema)
+
+    def read(schema: str) -> DataFrame:
+        return read_parquet(spark, path, schema) if by_bucket else spark.read.schema(schema).parquet(path)
+
+    rows = read(spec.schema)
     if spec.growing and (parts := rows.inputFiles()) and (written := files.written_schema(spark, parts[0])):
         grown = {field.name: field.dataType.simpleString() for field in written if field.name in spec.growing}
-        return read_parquet(spark, path, spec.with_types(grown).schema)
+        return read(spec.with_types(grown).schema)
     return rows
 
 
