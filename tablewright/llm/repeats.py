@@ -1,18 +1,17 @@
 """Finding and removing repeated passages with prefix-partitioned suffix trees.
 
-The suffix tree of a corpus is never built whole. Prefixes of varying length split its suffixes into groups that fit
-a task's memory, and each task builds the subtrees under its prefixes (Mansour, Allam, Skiadopoulos and Kalnis, VLDB
-2011). Only repeats of ``window`` words or more matter, so the tree is cut off at that depth. The internal nodes that
-deep are the repeated windows, and their leaves, chained along a text, are its maximal repeats.
+A maximal repeat is an internal node of the corpus's suffix tree whose leaves do not all follow the same word. Only
+repeats of ``window`` words or more matter, so two screens by hash leave out the suffixes that cannot begin one:
 
-A suffix's path in the tree has one letter for each word, a byte of its hash, and ends in a 64-bit seal of all these
-words, which parts different passages that happen to be spelled alike.
+1. Anchors find the stretches of each text that may hold a repeat at all.
+2. Within these, a suffix is an opening if its first window also stands somewhere else, after another word.
+
+The openings enter the tree with their words, and the deep internal nodes tell which passages repeat and how far.
 
 Words are the runs between ASCII white space, compared as they are.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,36 +21,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import attach, document_key, text_digest
-from tablewright.llm.words import Words, blocks, map_texts, ranges, rolling_hashes, utf8
+from tablewright.llm.suffix_tree import LEAVES, deep_nodes
+from tablewright.llm.words import Words, blocks, map_texts, offsets, ranges, rolling_hashes, utf8
 from tablewright.plans.lineage import Snapshot, store, store_outcome
-from tablewright.plans.skew import fixed_partitions, shuffle_partitions, splittable
+from tablewright.plans.skew import splittable
+
+GROUP_WORDS = 1_000_000
+# A leaf takes in the windows of this many openings, its own included, and leaves the rest to the next leaves of its
+# text. Whole suffixes would add up to the square of a text's length in a large group of near copies.
+OPENINGS_PER_LEAF = 4
+LEAVES_PER_BATCH = 100_000
+
+STRETCHES = "text_id bigint, first int, text binary, windows array<bigint>"
+
 
-SEAL_BYTES = 8
-# A prefix with at most this share of a group's suffixes is light enough to be hashed into a group with others.
-LIGHT_SHARE = 0.25
-# Splitting prefixes with fewer suffixes than this would cost more than it evens out.
-SMALLEST_HEAVY_PREFIX = 5_000
-# Up to this many heavy prefixes of one length are sent to every task. More are joined as a table.
-MOST_LISTED_PREFIXES = 10_000
+def maximal_repeats(docs: DataFrame, window: int = 35, group_words: int = GROUP_WORDS) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of each repeated passage that lies within no longer one. They may overlap.
 
-LEAVES = "text_id bigint, starts array<int>"
+    Each is a node of the tree: ``window`` words or more that also start, all together, somewhere else. A passage
+    inside which ``OPENINGS_PER_LEAF`` or more other repeats begin comes as overlapping parts. Positions, odd rows and
+    empty tables are as in ``repeated_spans``.
+    """
+    return _by_document(docs, store_outcome(docs.sparkSession, partial(_repeats_by_text, docs, window, group_words)))
 
 
-def repeated_spans(docs: DataFrame, window: int = 35, group_suffixes: int = 300_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 35, group_words: int = GROUP_WORDS) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (in words from 0, end excluded) of each maximal stretch of repeated windows.
 
     A window is ``window`` consecutive words of a document. It is repeated if the same words also start anywhere else,
     in the same document or another. Null, empty and shorter texts have none. Every row counts as a document, whatever
-    its id, so repeated rows repeat each other. A task holds about ``group_suffixes`` suffixes at a time.
+    its id, so repeated rows repeat each other. A task holds subtrees of about ``group_words`` words at a time.
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    spans = store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_suffixes))
-    with_spans = docs.select("doc_id", text_digest().alias("digest")).join(spans, "digest")
-    return with_spans.select("doc_id", F.inline("spans"))
+    return _by_document(docs, store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_words)))
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 35, group_suffixes: int = 300_000, keep_layout: bool = True
+    docs: DataFrame, window: int = 35, group_words: int = GROUP_WORDS, keep_layout: bool = True
 ) -> DataFrame:
     """Remove every occurrence of all ``repeated_spans``. Windows are judged on the input, not on what is left.
 
@@ -59,7 +65,7 @@ def remove_repeats(
     ``kept_text``. With ``keep_layout`` a span takes only the white space after it along, and a text without repeats,
     null included, stays as it is. Otherwise the kept words are joined by single spaces, and null becomes empty.
     """
-    spans = store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_suffixes))
+    spans = store_outcome(docs.sparkSession, partial(_spans_by_text, docs, window, group_words))
 
     def cut(texts: pa.Array, their_spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[block], their_spans[block], keep_layout) for block in blocks(texts)])
@@ -72,7 +78,16 @@ def remove_repeats(
     return marked.select("document", "cut.n_words", "cut.n_removed", kept_text)
 
 
-def _spans_by_text(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+def _by_document(docs: DataFrame, by_text: DataFrame) -> DataFrame:
+    with_spans = docs.select("doc_id", text_digest().alias("digest")).join(by_text, "digest")
+    return with_spans.select("doc_id", F.inline("spans"))
+
+
+def _spans_by_text(docs: DataFrame, window: int, group_words: int) -> DataFrame:
+    return _repeats_by_text(docs, window, group_words).withColumn("spans", _merged(F.col("spans")))
+
+
+def _repeats_by_text(docs: DataFrame, window: int, group_words: int) -> DataFrame:
     """``digest`` and ``spans`` of each distinct text with repeats. One text stands for all its copies in the tree."""
     runs = "n_words int, runs array<struct<anchor: bigint, places: int, first: int, count: int>>"
     anchored = Snapshot(
@@ -89,16 +104,18 @@ def _spans_by_text(docs: DataFrame, window: int, group_suffixes: int) -> DataFra
     anchored.discard()
 
     wanted = attach(docs.select(document_key().alias("key"), utf8(F.col("text")).alias("text")), candidates, "key")
-    spelled = wanted.select("text_id", "text", "runs.first", "runs.count").mapInArrow(
-        partial(_spell_suffixes, window=window), f"{LEAVES}, path binary"
+    cut_out = wanted.select("text_id", "text", "runs.first", "runs.count").mapInArrow(
+        partial(_stretches, window=window), STRETCHES
     )
-    suffixes = Snapshot(spelled, size=F.count("*"))
-    leaves = _deep_leaves(suffixes.rows, suffixes.measures["size"], window + SEAL_BYTES, group_suffixes)
-    starts = leaves.groupBy("text_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    stretches = store(cut_out.withColumn("stretch_id", F.monotonically_increasing_id()))
+    opened = attach(stretches.drop("windows"), store(_openings(stretches)), "stretch_id")
+    nodes = deep_nodes(opened.mapInArrow(partial(_leaves, window=window), LEAVES), window, group_words)
+    passage = F.struct("start", (F.col("start") + F.col("depth")).alias("end"))
+    passages = nodes.groupBy("text_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
     whole_text = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
-    spans = F.when(F.col("copies") > 1, whole_text).otherwise(_chain(F.col("starts"), window))
-    with_repeats = texts.join(starts, "text_id", "left").where("copies > 1 OR starts IS NOT NULL")
+    spans = F.when(F.col("copies") > 1, whole_text).otherwise(_outermost(F.col("passages")))
+    with_repeats = texts.join(passages, "text_id", "left").where("copies > 1 OR passages IS NOT NULL")
     return with_repeats.select("digest", spans.alias("spans"))
 
 
@@ -134,113 +151,89 @@ def _anchor_runs(texts: list[bytes], window: int) -> pa.Array:
 
 
 def _candidate_runs(anchored: DataFrame) -> DataFrame:
-    """The ``runs`` of each text that may hold repeats. A suffix whose anchor is unique is a leaf above the cut-off."""
+    """The ``runs`` of each text that may hold repeats. A window whose anchor is unique is unique itself."""
     runs = anchored.select("text_id", F.inline("runs"))
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
     candidates = attach(runs, splittable(shared, ["anchor"]), "anchor", "semi")
     return candidates.groupBy("text_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
 
 
-def _spell_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    return (_spell_block(batch[block], window) for batch in batches for block in blocks(batch["text"]))
-
-
-def _spell_block(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The ``path`` of each candidate suffix. A text's suffixes with one path travel as one row with all ``starts``."""
-    words, counts = Words(texts["text"].to_pylist()), texts["count"].flatten().to_numpy()
-    starts = ranges(texts["first"].flatten().to_numpy(), counts)
-    owners = np.repeat(np.repeat(np.arange(len(texts)), pc.list_value_length(texts["count"])), counts)
-    hashes, places = words.hashes(), words.bounds[owners] + starts
-    seals = rolling_hashes(hashes, window)[places]
-
-    order = np.lexsort((seals, owners))
-    letters = np.lib.stride_tricks.sliding_window_view(hashes.astype(np.uint8), window)[places[order]]
-    owners, paths = owners[order], np.hstack([letters, seals[order, None].view(np.uint8)])
-    firsts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (paths[1:] != paths[:-1]).any(axis=1)))
-    spelled = pa.Array.from_buffers(pa.binary(paths.shape[1]), len(firsts), [None, pa.py_buffer(paths[firsts].ravel())])
-    bundles = pa.ListArray.from_arrays(np.append(firsts, len(order)), starts[order].astype(np.int32))
-    columns = [texts["text_id"].take(owners[firsts]), bundles, spelled.cast("binary")]
-    return pa.record_batch(columns, ["text_id", "starts", "path"])
-
-
-def _deep_leaves(suffixes: DataFrame, size: int, path_length: int, group_suffixes: int) -> DataFrame:
-    """``text_id`` and some ``starts`` of the leaves under the deep internal nodes, a group of subtrees at a time."""
-    spark = suffixes.sparkSession
-    groups = max(math.ceil(size / group_suffixes), fixed_partitions(spark))
-    light = max(LIGHT_SHARE * size / groups, min(LIGHT_SHARE * group_suffixes, SMALLEST_HEAVY_PREFIX), 1)
-    prefixed = _with_light_prefix(suffixes, path_length, light)
-
-    # A whole path that is still heavy is one deep node by itself, so its leaves may go to any group.
-    is_heavy = F.col("prefix").isNull()
-    group = F.when(is_heavy, F.xxhash64("text_id")).otherwise(F.xxhash64("prefix"))
-    grouped = prefixed.select(
-        F.pmod(group, F.lit(groups)).cast("int").alias("group"), "text_id", "starts", "path", is_heavy.alias("is_heavy")
-    )
-    by_group = grouped.repartitionById(min(groups, shuffle_partitions(spark)), "group").groupBy("group")
-    return by_group.applyInArrow(lambda rows: _leaves_under_deep_nodes(rows, path_length), LEAVES)
+def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each stretch of adjoining runs: where its ``first`` word stands, its ``text`` and hashes of its ``windows``."""
+    for texts in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        words, counts = Words(texts["text"].to_pylist()), texts["count"].flatten().to_numpy()
+        owners = np.repeat(np.repeat(np.arange(len(texts)), pc.list_value_length(texts["count"])), counts)
+        places = np.sort(words.bounds[owners] + ranges(texts["first"].flatten().to_numpy(), counts))
+        bounds = np.flatnonzero(np.pad((np.diff(places) > 1) | (np.diff(owners) > 0), 1, constant_values=True))
+        owners, firsts, lasts = owners[bounds[:-1]], places[bounds[:-1]], places[bounds[1:] - 1] + window - 1
+        extents = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist())
+        columns = {
+            "text_id": texts["text_id"].take(owners),
+            "first": (firsts - words.bounds[owners]).astype(np.int32),
+            "text": pa.array([b" ".join(words.data[start:end].split()) for start, end in extents], pa.binary()),
+            "windows": pa.ListArray.from_arrays(bounds, rolling_hashes(words.hashes(), window)[places].view(np.int64)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _openings(stretches: DataFrame) -> DataFrame:
+    """The sorted ``openings`` of each stretch. What precedes a stretch is unique, or the start of a text."""
+    previous = F.slice(F.array_prepend("windows", F.lit(None).cast("bigint")), 1, F.size("windows"))
+    steps = stretches.select(F.inline(F.arrays_zip(F.col("windows").alias("window"), previous.alias("previous"))))
+    opens = F.expr("count(*) > 1 AND (count(previous) < count(*) OR min(previous) != max(previous))")
+    opening = store(steps.groupBy("window").agg(opens.alias("opens")).where("opens").select("window"))
+    windows = stretches.select("stretch_id", F.posexplode("windows").alias("offset", "window"))
+    found = attach(windows, opening, "window", "semi")
+    return found.groupBy("stretch_id").agg(F.sort_array(F.collect_list("offset")).alias("openings"))
+
+
+def _leaves(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The suffixes at the openings of some stretches, as leaves of the tree.
+
+    All occurrences of a window that is no opening follow the same word. So they all lie equally far behind the same
+    opening, and meet in its subtree.
+    """
+    for stretches in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        words, within = Words(stretches["text"].to_pylist()), stretches["openings"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(stretches)), pc.list_value_length(stretches["openings"]))
+        firsts = words.bounds[owners] + within
+        handovers = np.pad(firsts, (0, OPENINGS_PER_LEAF), constant_values=words.bounds[-1])[OPENINGS_PER_LEAF:]
+        ends = np.minimum(handovers + window - 1, words.bounds[owners + 1])
+        starts = stretches["first"].to_numpy()[owners] + within
+        places = pa.record_batch({"text_id": stretches["text_id"].take(owners), "start": starts}).to_struct_array()
+        for skipped in range(0, len(firsts), LEAVES_PER_BATCH):
+            part = slice(skipped, skipped + LEAVES_PER_BATCH)
+            yield _bundled(words, firsts[part], ends[part], places[part])
+
+
+def _bundled(words: Words, firsts: np.ndarray, ends: np.ndarray, places: pa.Array) -> pa.RecordBatch:
+    """Leaves for some ranges of words. Equal ones travel as one leaf with all their places."""
+    extents = zip(words.starts[firsts].tolist(), (words.ends[ends - 1] + 1).tolist())
+    paths = pa.array([words.data[start:end] for start, end in extents], pa.binary()).dictionary_encode()
+    leaf = paths.indices.to_numpy()
+    order, bounds = np.argsort(leaf, kind="stable"), offsets(np.bincount(leaf))
+    columns = {
+        "path": paths.dictionary,
+        "n_words": (ends - firsts)[order[bounds[:-1]]].astype(np.int32),
+        "places": pa.ListArray.from_arrays(bounds, places.take(order)),
+    }
+    return pa.record_batch(columns)
 
 
-def _with_light_prefix(suffixes: DataFrame, path_length: int, light: float) -> DataFrame:
-    """Add the first ``prefix`` of 1, 2, 4... letters that at most ``light`` suffixes have; null if there is none.
+def _outermost(passages: Column) -> Column:
+    """Drop the passages that lie within the one before. In the order of their starts, their ends never fall."""
+    return F.filter(passages, lambda passage, index: passage["end"] > F.zeroifnull(F.get(passages, index - 1)["end"]))
 
-    Each pass counts only the extensions of the prefixes that were too heavy. The start of a heavy prefix is heavy too,
-    so the previous pass alone tells which suffixes those are.
-    """
 
-    def cut_at(length: int) -> DataFrame:
-        return suffixes.withColumn("prefix", F.substring("path", 1, length))
-
-    length = 1
-    prefixed = undecided = cut_at(length)
-    while True:
-        counts = undecided.groupBy("prefix").count()
-        heavy = Snapshot(counts.where(F.col("count") > light).select("prefix"), size=F.count("*"))
-        if not heavy.measures["size"]:
-            return prefixed
-        mark = _heavy_marker(heavy)
-        longer = F.substring("path", 1, 2 * length) if length < path_length else F.lit(None)
-        extended = F.when(F.col("is_heavy"), longer).otherwise(F.col("prefix"))
-        prefixed = mark(prefixed).withColumn("prefix", extended).drop("is_heavy")
-        if length == path_length:
-            return prefixed
-        undecided = mark(cut_at(length)).where("is_heavy").withColumn("prefix", longer)
-        length = min(2 * length, path_length)
-
-
-def _heavy_marker(heavy: Snapshot) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds whether a suffix's prefix ``is_heavy``. A short list is looked up where the suffixes lie."""
-    if heavy.measures["size"] > MOST_LISTED_PREFIXES:
-        return lambda suffixes: suffixes.join(heavy.rows.withColumn("is_heavy", F.lit(True)), "prefix", "left")
-    listed = ", ".join(f"X'{prefix.hex()}'" for (prefix,) in heavy.rows.collect())
-    return lambda suffixes: suffixes.withColumn("is_heavy", F.expr(f"prefix IN ({listed})"))
-
-
-def _leaves_under_deep_nodes(suffixes: pa.Table, path_length: int) -> pa.Table:
-    spelled = suffixes["path"].combine_chunks().cast(pa.binary(path_length))
-    paths = np.frombuffer(spelled.buffers()[1], np.uint8, len(spelled) * path_length).reshape(-1, path_length)
-    leaves, fork_depths = _build_subtrees(paths)
-    deep = np.flatnonzero(fork_depths == path_length)
-    repeated = suffixes["is_heavy"].to_numpy() | (pc.list_value_length(suffixes["starts"]).to_numpy() > 1)
-    repeated[leaves[deep]] = repeated[leaves[deep + 1]] = True
-    return suffixes.select(["text_id", "starts"]).filter(repeated)
-
-
-def _build_subtrees(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The subtrees in array form: their leaves from left to right, and the depth at which each forks from the next.
-
-    An internal node of depth ``d`` is a run of forks no shallower than ``d``; its leaves are those beside them.
-    """
-    leaves = np.argsort(paths.view(f"S{paths.shape[1]}").ravel(), kind="stable")
-    ordered = paths[leaves]
-    differs = ordered[1:] != ordered[:-1]
-    return leaves, np.where(differs.any(axis=1), differs.argmax(axis=1), paths.shape[1])
+def _merged(passages: Column) -> Column:
+    """The spans that passages in ascending order cover together."""
 
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later["start"] > earlier["end"], F.lit(True))
 
-def _chain(starts: Column, window: int) -> Column:
-    """The spans that windows at these sorted starts cover together."""
-    opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(starts, index - 1) + window, F.lit(True)))
-    closing = F.filter(starts, lambda start, index: F.coalesce(F.get(starts, index + 1) > start + window, F.lit(True)))
-    return F.arrays_zip(opening.alias("start"), F.transform(closing, lambda start: start + window).alias("end"))
+    opening = F.filter(passages, lambda passage, index: apart(F.get(passages, index - 1), passage))
+    closing = F.filter(passages, lambda passage, index: apart(passage, F.get(passages, index + 1)))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
 def _cut(texts: pa.Array, spans: pa.Array, keep_layout: bool) -> pa.Array:

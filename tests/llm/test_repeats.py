@@ -1,10 +1,12 @@
+import os.path
 import random
 from collections import Counter
 
 import pytest
 
 from tablewright.llm import repeats
-from tablewright.llm.repeats import _with_light_prefix, remove_repeats, repeated_spans
+from tablewright.llm.repeats import maximal_repeats, remove_repeats, repeated_spans
+from tablewright.llm.suffix_tree import LEAVES, deep_nodes, with_trunk_depth
 from tests.llm.texts import CLASHING_NAMES, edited, odd_rows, prose, with_clashing_columns
 from tests.support import bag
 
@@ -48,26 +50,38 @@ def test_tiny_groups_and_a_passage_in_a_third_of_the_texts_match_brute_force(cor
     rng = random.Random(window)
     texts = [[f"w{rng.randrange(vocabulary)}" for _ in range(rng.randrange(30))] for _ in range(240)]
     rows = [(doc_id, " ".join(words + prose(1, 15) * (doc_id % 3 == 0))) for doc_id, words in enumerate(texts)]
-    assert cleaned(corpus(rows), window, group_suffixes=120) == bag(brute_force(rows, window))
+    assert cleaned(corpus(rows), window, group_words=120) == bag(brute_force(rows, window))
 
 
-@pytest.mark.parametrize("most_listed", [0, repeats.MOST_LISTED_PREFIXES], ids=["joined", "listed"])
-def test_prefixes_grow_only_where_they_are_heavy(frame, monkeypatch, most_listed):
-    monkeypatch.setattr(repeats, "MOST_LISTED_PREFIXES", most_listed)
-    paths = [b"aaaa"] * 5 + [b"aabc", b"aabd", b"acxx", b"bxxx", b"byyy"]
-    prefixed = _with_light_prefix(frame("path binary", [(path,) for path in paths]), path_length=4, light=2)
-    expected = [None] * 5 + [b"aabc", b"aabd", b"ac", b"b", b"b"]
-    assert bag(prefixed.select("path", "prefix")) == bag(zip(paths, expected))
+def test_prefixes_grow_only_where_they_are_heavy(frame):
+    paths = [b"a a a a "] * 5 + [b"a a b c ", b"a a b d ", b"a c x x ", b"b x x x ", b"b y y y "]
+    leaves = frame("leaf_id bigint, path binary, weight int", [(*leaf, 1) for leaf in enumerate(paths)])
+    rooted = with_trunk_depth(leaves, least_depth=1, light=2)
+    assert bag(rooted.select("path", "trunk")) == bag(zip(paths, [4] * 5 + [2, 2, 1, 0, 0]))
 
 
-def test_passages_that_are_heavy_to_their_end_are_found_without_moving_the_suffixes(frame):
+@pytest.mark.parametrize("group_words", [60, repeats.GROUP_WORDS], ids=["long trunk", "no trunk"])
+def test_each_leaf_hangs_as_deep_as_its_longest_match(frame, group_words):
     rng = random.Random(1)
-    heavy = [rng.randbytes(43) for _ in range(20)]
-    forked = [path[:-1] + bytes([path[-1] ^ 1]) for path in heavy]
-    prefixed = _with_light_prefix(frame("path binary", zip(heavy * 3 + forked)), path_length=43, light=2)
-    assert bag(prefixed.select("path", "prefix")) == bag([*((path, None) for path in heavy * 3), *zip(forked, forked)])
-    plan = prefixed._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan and "Exchange" not in plan
+    paths = [rng.choices(["a", "ab", "a\x01", "é"], [6, 1, 1, 1], k=rng.randrange(3, 12)) for _ in range(80)]
+    rows = [(f"{' '.join(path)} ".encode(), len(path), [(text_id, 0)]) for text_id, path in enumerate(paths)]
+    depths = [max(len(os.path.commonprefix([path, other])) for other in paths if other is not path) for path in paths]
+    expected = [(text_id, 0, depth) for text_id, depth in enumerate(depths) if depth >= 3]
+    assert bag(deep_nodes(frame(LEAVES, rows), 3, group_words)) == bag(expected)
+
+
+def test_a_long_shared_passage_is_one_maximal_repeat(corpus):
+    passage, other = prose(1, 200), prose(2, 90)
+    texts = [["x", "y", *passage, "z"], passage, ["u", *passage[50:120], "v"], other, other[:60], other[20:]]
+    rows = [*enumerate(" ".join(words) for words in texts), (6, None), (7, "")]
+    expected = [(0, 2, 202), (1, 0, 200), (2, 1, 71), (3, 0, 60), (3, 20, 90), (4, 0, 60), (5, 0, 70)]
+    assert bag(maximal_repeats(with_clashing_columns(corpus(rows)))) == bag(expected)
+
+
+def test_a_large_group_of_near_copies_matches_brute_force(corpus):
+    article = prose(1, 300)
+    rows = [(doc_id, " ".join(edited(article, 4, doc_id))) for doc_id in range(150)]
+    assert cleaned(corpus(rows), 35) == bag(brute_force(rows, 35))
 
 
 def test_spans_are_maximal_and_the_layout_around_them_is_kept(corpus):
