@@ -85,8 +85,7 @@ def employee_checked_flush(spark: SparkSession, input_dir: str, output_dir: str
     """
     tables = read_tables(spark, input_dir, EMPLOYEES, JOBS, DEPARTMENTS)
     editable, log = read_editable_employees(spark, input_dir), read_changes(spark, input_dir, *ROW_OPS)
-    named = store(matching(editable, store(log.select(*EMPLOYEES.key).distinct()), EMPLOYEES.key, unique=True))
-    changes = merges.snapshot_diff(named, apply_log(named, log), EMPLOYEES.key, named.drop(*EMPLOYEES.key).columns)
+    changes = log_effects(editable, log)
     employees, violations = checked_write(tables, EMPLOYEES, apply_log(editable, log), STORAGE_RULES, changes)
     results = {"employees": conform(employees, dict(tables[EMPLOYEES.name].dtypes)), "violations": violations}
     Output(spark, output_dir).publish(results, committed=violations.isEmpty())
@@ -132,6 +131,13 @@ def employee_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def log_effects(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` row of each employee whom some changes alter. Only those that they name are compared."""
+    named = store(matching(employees, store(changes.select(*EMPLOYEES.key).distinct()), EMPLOYEES.key, unique=True))
+    compared = named.drop(*EMPLOYEES.key).columns
+    return merges.snapshot_diff(named, apply_log(named, changes), EMPLOYEES.key, compared).select("old", "new")
+
+
 def apply_log(employees: DataFrame, changes: DataFrame, **options) -> DataFrame:
     """The employees after some inserts, edits and removals. The options are those of ``merges.apply_changes``."""
     rows, removal = changes.select(*ENTITY, "op", "change_id"), F.col("op") == REMOVE
