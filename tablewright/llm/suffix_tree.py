@@ -26,6 +26,7 @@ LEAVES = f"path binary, n_words int, {PLACES}"
 
 # A prefix with at most this share of a group's words is light enough to be hashed into a group with others.
 LIGHT_SHARE = 0.25
+BYTES_PER_WORD = 16
 
 
 def deep_nodes(leaves: DataFrame, least_depth: int, group_words: int) -> DataFrame:
@@ -66,7 +67,8 @@ def with_trunk_depth(leaves: DataFrame, least_depth: int, light: float) -> DataF
 
 
 def _weight() -> Column:
-    return F.col("n_words") + F.size("places")
+    """A leaf's share of a task's memory, in words. Very long words count by their bytes."""
+    return F.greatest("n_words", F.floor(F.length("path") / BYTES_PER_WORD)) + F.size("places")
 
 
 def _prefix_hash(words: str) -> Column:
