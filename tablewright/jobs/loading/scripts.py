@@ -1,6 +1,6 @@
-"""Saving the staff tables as a SQL seed script, and loading them from one."""
+"""Saving the staff tables as a SQL seed script, and loading them or any other tables from one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +13,34 @@ from tablewright.operators.bags import same_rows
 from tablewright.operators.joins import union_all
 from tablewright.plans.concurrency import concurrently
 from tablewright.sources import sql_script
-from tablewright.sources.output import Draft, Output
-from tablewright.sources.tables import read_tables
+from tablewright.sources.output import Draft, Edition, Output
+from tablewright.sources.quoting import STANDARD, Quoting
+from tablewright.sources.tables import literal_table, read_tables
 
 LOAD_ORDER = (LOCATIONS, DEPARTMENTS, JOBS, EMPLOYEES, JOB_HISTORY)
 TYPED_TABLES = (*LOAD_ORDER[:-1], JOB_HISTORY.with_types({"start_date": "date", "end_date": "date"}))
+SKIPPED_TABLE, QUARANTINE_TABLE = "statements_skipped", "statements_quarantined"
 
 
 @job
-def hr_dump_and_restore(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def hr_dump_and_restore(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, backslash_escapes: bool = False
+) -> DataFrame:
     """Write the staff tables as a script of positional inserts, and prove it by restoring them from it alone.
 
     The script lies in the edition's folder, as text files in ``script/<load order>_<table>``. Publishes the five
     restored tables and ``statements_unreadable``, but nothing if a restored table differs from its input. Returns
     every statement with its table and that table's place in the load order.
+
+    Ask for ``backslash_escapes`` if the script is meant for MySQL, which would otherwise misread a backslash in a text.
     """
-    tables = read_tables(spark, input_dir, *LOAD_ORDER)
+    tables, quoting = read_tables(spark, input_dir, *LOAD_ORDER), Quoting(backslash_escapes)
     specs = [spec.with_types(dict(tables[spec.name].dtypes)) for spec in LOAD_ORDER]
     statements = [
         tables[spec.name].select(
             F.lit(place).alias("load_order"),
             F.lit(spec.name).alias("table_name"),
-            sql_script.insert_statement(spec).alias("statement"),
+            sql_script.insert_statement(spec, quoting).alias("statement"),
         )
         for place, spec in enumerate(specs, start=1)
     ]
@@ -42,7 +48,7 @@ def hr_dump_and_restore(spark: SparkSession, input_dir: str, output_dir: str | N
         folders = [f"{edition.folder}/script/{place}_{name}" for place, name in enumerate(tables, start=1)]
         parts = zip(statements, folders, strict=True)
         concurrently(spark, [partial(sql_script.write_script, rows.select("statement"), to) for rows, to in parts])
-        restore_script(spark, folders, specs, edition)
+        restore_script(spark, folders, specs, edition, quoting)
         equal = concurrently(spark, [partial(same_rows, rows, edition.read(name)) for name, rows in tables.items()])
         if differing := [name for name, is_equal in zip(tables, equal, strict=True) if not is_equal]:
             raise RuntimeError(f"The script does not restore {', '.join(differing)}")
@@ -50,25 +56,62 @@ def hr_dump_and_restore(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 @job
-def load_seed_script(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_seed_script(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, backslash_escapes: bool = False
+) -> DataFrame:
     """Load the staff tables from SQL seed scripts. The input is a script file, or a folder of them.
 
     Inserts may list their columns in any order, hold many rows, name a schema, and convert dates as PostgreSQL, MySQL
     and H2 do. A day that does not exist refuses its whole statement, but no constraint is checked. Publishes the five
     typed tables, ``statements_skipped``, which are no inserts, and ``statements_quarantined``, the refused and the
     unreadable ones. Returns every inserted row with its table, the size of its statement and that statement's status.
+
+    A dump that MySQL wrote needs ``backslash_escapes``.
     """
+    script, _ = _load(spark, input_dir, output_dir, TYPED_TABLES, Quoting(backslash_escapes))
+    listed = ("row.*", "statement_rows", "status")
+    return union_all(rows.select(F.lit(name).alias("table_name"), *listed) for name, rows in script.rows.items())
+
+
+@job
+def load_script_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    tables: Mapping[str, str],
+    backslash_escapes: bool = False,
+) -> DataFrame:
+    """Load tables of your own from SQL scripts or dumps. The input is a script file, or a folder of them.
+
+    ``tables`` gives each table's columns in order, such as ``{"films": "id int, title string, seen timestamp"}``.
+    Scripts are read as by ``load_seed_script``, and inserts into any other table are quarantined. Publishes the typed
+    tables, ``statements_skipped`` and ``statements_quarantined``, and returns the number of rows of each.
+    """
+    specs = [sql_script.declare(*table) for table in tables.items()]
+    if not specs or len({spec.name for spec in specs} - {SKIPPED_TABLE, QUARANTINE_TABLE}) < len(specs):
+        raise ValueError(f"Name one or more different tables, other than {SKIPPED_TABLE} and {QUARANTINE_TABLE}")
+    _, edition = _load(spark, input_dir, output_dir, specs, Quoting(backslash_escapes))
+    counts = [(name, edition.row_count(name)) for name in edition.table_names]
+    return literal_table(spark, {"table_name": "string", "row_count": "bigint"}, counts)
+
+
+def restore_script(
+    spark: SparkSession, folders: Iterable[str], specs: Sequence[TableSpec], edition: Draft, quoting: Quoting = STANDARD
+) -> None:
+    """Write the typed tables that a script fills, and its other statements as ``statements_unreadable``."""
+    script = sql_script.LoadedScript.read(spark, folders, specs, quoting)
+    edition.write(**script.tables, statements_unreadable=script.set_aside.select("statement"))
+
+
+def _load(
+    spark: SparkSession, input_dir: str, output_dir: str | None, specs: Sequence[TableSpec], quoting: Quoting
+) -> tuple[sql_script.LoadedScript, Edition]:
     locations = input_dir if isinstance(input_dir, list | tuple) else [input_dir]
-    script = sql_script.LoadedScript.read(spark, locations, TYPED_TABLES)
+    script = sql_script.LoadedScript.read(spark, locations, specs, quoting)
     is_skipped = F.col("status") == sql_script.SKIPPED
     with Output(spark, output_dir).drafting() as edition:
-        set_aside = {"statements_skipped": is_skipped, "statements_quarantined": ~is_skipped}
+        set_aside = {SKIPPED_TABLE: is_skipped, QUARANTINE_TABLE: ~is_skipped}
         edition.write(**script.tables, **{name: script.set_aside.where(which) for name, which in set_aside.items()})
         edition.report.update({name: edition.row_count(name) for name in set_aside})
-    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in script.rows.items())
-
-
-def restore_script(spark: SparkSession, folders: Iterable[str], specs: Sequence[TableSpec], edition: Draft) -> None:
-    """Write the typed tables that a script fills, and its other statements as ``statements_unreadable``."""
-    script = sql_script.LoadedScript.read(spark, folders, specs)
-    edition.write(**script.tables, statements_unreadable=script.set_aside.select("statement"))
+    return script, edition

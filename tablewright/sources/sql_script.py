@@ -6,12 +6,14 @@ and dates. A statement is loaded whole or not at all, and one that is not has a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.dates import DAY_FORMAT, parse_day, parse_iso_day
 from tablewright.functions.logic import any_of, first_label
@@ -19,7 +21,8 @@ from tablewright.model.table import TableSpec
 from tablewright.operators.joins import union_all
 from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import Snapshot, store
-from tablewright.sources.statements import CLOSED_TEXT, COMMENT, UNCOMMENTED, read_statements
+from tablewright.sources.quoting import COMMENT, STANDARD, Quoting
+from tablewright.sources.statements import read_statements
 
 STATEMENT_END = "\n"
 STATEMENT_KEY = ["script", "statement_no"]
@@ -33,32 +36,41 @@ DATE_FUNCTIONS = "(?i:TO_DATE|STR_TO_DATE|PARSEDATETIME)"
 NAMED_MONTH_FORMATS = "(?i:dd-MON-yyyy)|%d-%[Mb]-%Y|dd-MMM-yyyy"
 ISO_FORMATS = "(?i:yyyy-mm-dd)|%Y-%m-%d"
 
-TEXT = r"(?:'[^']*+')++"
+WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+# Types that take whatever Spark can cast to them.
+CAST_TYPES = ("boolean", "float", "double")
+TIME_TYPES = ("timestamp", "timestamp_ntz")
+LOADABLE_TYPES = ("string", "date", "decimal", *WHOLE_TYPES, *CAST_TYPES, *TIME_TYPES)
+
 NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]{1,3})?"
-DATE = rf"{DATE_FUNCTIONS}\s*+\(\s*+(?:{TEXT}|(?i:NULL))\s*+,\s*+'(?:{NAMED_MONTH_FORMATS}|{ISO_FORMATS})'\s*+\)"
-VALUE = rf"{TEXT}|{NUMBER}|{DATE}|(?i:NULL|DEFAULT|DATE\s*+{TEXT})"
-ROW = rf"\(\s*+(?:{VALUE})(?:\s*+,\s*+(?:{VALUE}))*+\s*+\)"
 NAME = r"""(?:\w++|"[^"]++"|`[^`]++`)"""
 HEADER = (
     rf"(?i)\AINSERT\s++INTO\b\s*+(?:{NAME}\s*+\.\s*+)*+({NAME})\s*+"
     rf"(\(\s*+{NAME}(?:\s*+,\s*+{NAME})*+\s*+\))?\s*+VALUES\b"
 )
-UP_TO_COMMENT = rf"(?s)\G((?:{UNCOMMENTED})*+)(?:{COMMENT})"
-WHOLE_STATEMENT = rf"(?s)\A{CLOSED_TEXT}(?:;|\\|\z)"
 
 
-def literal(name: str, sql_type: str) -> Column:
+def declare(name: str, schema: str) -> TableSpec:
+    """A table to load, from columns such as ``id int, title string``. Names are lower-cased, as in a script."""
+    fields = StructType.fromDDL(schema).fields
+    columns = {field.name.lower(): field.dataType.simpleString() for field in fields}
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) or len(columns) < len(fields):
+        raise ValueError(f"Table {name!r} needs a plain name, and different names for its columns")
+    if unknown := [sql_type for sql_type in columns.values() if sql_type.partition("(")[0] not in LOADABLE_TYPES]:
+        raise ValueError(f"A script cannot fill {', '.join(unknown)} in {name}; use {', '.join(LOADABLE_TYPES)}")
+    return TableSpec(name.lower(), columns)
+
+
+def literal(name: str, sql_type: str, quoting: Quoting = STANDARD) -> Column:
     """A column's value as SQL writes it, with dates like '07-MAR-1994'; null if it is null."""
     text = F.upper(F.date_format(name, DAY_FORMAT)) if sql_type == "date" else F.col(name).cast("string")
-    if sql_type not in ("string", "date"):
-        return text
-    return F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
+    return quoting.quote(text) if sql_type in ("string", "date") else text
 
 
-def insert_statement(spec: TableSpec) -> Column:
+def insert_statement(spec: TableSpec, quoting: Quoting = STANDARD) -> Column:
     """A row as ``INSERT INTO jobs VALUES ('AB_CD', 'Clerk''s Aide', 1900, NULL);``."""
-    values = F.concat_ws(", ", *(F.coalesce(literal(*column), F.lit("NULL")) for column in spec.columns.items()))
-    return F.concat(F.lit(f"INSERT INTO {spec.name} VALUES ("), values, F.lit(");"))
+    values = (F.coalesce(literal(*column, quoting), F.lit("NULL")) for column in spec.columns.items())
+    return F.concat(F.lit(f"INSERT INTO {spec.name} VALUES ("), F.concat_ws(", ", *values), F.lit(");"))
 
 
 def write_script(statements: DataFrame, folder: str) -> None:
@@ -68,7 +80,7 @@ def write_script(statements: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class LoadedScript:
-    """The typed ``rows`` of each table, with their statement's ``status`` and its number of ``statement_rows``.
+    """For each table, every typed ``row`` with its statement's ``status`` and number of ``statement_rows``.
 
     ``set_aside`` has the text of each ``statement`` that is not loaded, without comments, and where it stands.
     """
@@ -77,10 +89,12 @@ class LoadedScript:
     set_aside: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, locations: Iterable[str], specs: Sequence[TableSpec]) -> LoadedScript:
+    def read(
+        cls, spark: SparkSession, locations: Iterable[str], specs: Sequence[TableSpec], quoting: Quoting = STANDARD
+    ) -> LoadedScript:
         """Load files, or folders of them. Names may be quoted and have any case; an omitted column gets its default."""
-        inserts, named = _inserts(read_statements(spark, locations), specs)
-        typed = {spec.name: _typed_rows(inserts, spec) for spec in specs}
+        inserts, named = _inserts(read_statements(spark, locations, quoting), specs, quoting)
+        typed = {spec.name: _typed_rows(inserts, spec, quoting) for spec in specs}
         stored = concurrently(spark, [partial(store, typed[name]) for name in named])
         typed = {name: rows.limit(0) for name, rows in typed.items()} | dict(zip(named, stored, strict=True))
 
@@ -93,7 +107,7 @@ class LoadedScript:
         set_aside = inserts.join(remarks.where("status IS NOT NULL"), STATEMENT_KEY)
         return cls(
             {
-                name: rows.join(remarks, STATEMENT_KEY, "left").selectExpr("row.*", *outcome)
+                name: rows.join(remarks, STATEMENT_KEY, "left").selectExpr("row", *outcome)
                 for name, rows in typed.items()
             },
             set_aside.select(*STATEMENT_KEY, "portion", "status", "statement"),
@@ -103,10 +117,16 @@ class LoadedScript:
     def tables(self) -> dict[str, DataFrame]:
         """The rows that are loaded."""
         is_loaded = F.col("status") == LOADED
-        return {name: rows.where(is_loaded).drop("statement_rows", "status") for name, rows in self.rows.items()}
+        return {name: rows.where(is_loaded).select("row.*") for name, rows in self.rows.items()}
+
+
+def _value_pattern(quoting: Quoting) -> str:
+    text, formats = quoting.text, f"'(?:{NAMED_MONTH_FORMATS}|{ISO_FORMATS})'"
+    converted = rf"{DATE_FUNCTIONS}\s*+\(\s*+(?:{text}|(?i:NULL))\s*+,\s*+{formats}\s*+\)"
+    return rf"{text}|{NUMBER}|{converted}|(?i:NULL|DEFAULT|TRUE|FALSE|(?:DATE|TIMESTAMP)\s*+{text})"
 
 
-def _inserts(statements: DataFrame, specs: Sequence[TableSpec]) -> tuple[DataFrame, list[str]]:
+def _inserts(statements: DataFrame, specs: Sequence[TableSpec], quoting: Quoting) -> tuple[DataFrame, list[str]]:
     """Each portion's ``table_name``, listed ``columns`` and ``rows``, or its ``fault``; and the tables that occur."""
 
     def names_in(group: int) -> Column:
@@ -114,20 +134,24 @@ def _inserts(statements: DataFrame, specs: Sequence[TableSpec]) -> tuple[DataFra
         return F.transform(names, lambda name: F.btrim(name, F.lit('"`')))
 
     statement, table_name, rest = F.col("statement"), F.col("table_name"), F.col("rest")
-    uncommented = F.regexp_replace(F.concat("text", F.lit("\n")), UP_TO_COMMENT, "$1 ")
+    value = _value_pattern(quoting)
+    row = rf"\(\s*+(?:{value})(?:\s*+,\s*+(?:{value}))*+\s*+\)"
+    up_to_comment = rf"(?s)\G((?:{quoting.uncommented})*+)(?:{COMMENT})"
+    is_whole = statement.rlike(rf"(?s)\A{quoting.closed_text}(?:;|\\|\z)")
+    uncommented = F.regexp_replace(F.concat("text", F.lit("\n")), up_to_comment, "$1 ")
     # A filter would be pushed below the search for comments and repeat it, so a blank statement is an empty list.
     unless_blank = F.array_except(F.array(F.btrim(uncommented, F.lit(" \t\r\n"))), F.lit(["", ";"]))
     after_header = F.concat(F.lit(","), F.substr(statement, F.length("header") + 1))
     faults = {
-        SKIPPED: ~F.col("continues") & ~statement.rlike(r"(?i)\AINSERT\b") & statement.rlike(WHOLE_STATEMENT),
-        UNREADABLE: ~(F.col("continues") | table_name.isNotNull()) | ~rest.rlike(rf"\A(?:,\s*+{ROW}\s*+)*+;?\z"),
+        SKIPPED: ~F.col("continues") & ~statement.rlike(r"(?i)\AINSERT\b") & is_whole,
+        UNREADABLE: ~(F.col("continues") | table_name.isNotNull()) | ~rest.rlike(rf"\A(?:,\s*+{row}\s*+)*+;?\z"),
     }
     parsed = (
         statements.withColumn("statement", F.explode(unless_blank))
         .withColumn("header", F.regexp_extract(statement, HEADER, 0))
         .withColumn("table_name", F.get(F.array_intersect(names_in(1), F.lit([spec.name for spec in specs])), 0))
         .withColumn("rest", F.when(F.col("continues"), statement).otherwise(after_header))
-        .withColumns({"columns": names_in(2), "rows": F.regexp_extract_all(rest, F.lit(ROW), 0)})
+        .withColumns({"columns": names_in(2), "rows": F.regexp_extract_all(rest, F.lit(row), 0)})
         .withColumns({"fault": first_label(faults), "first_rows": F.size("rows")})
         .drop("text", "header", "rest")
     )
@@ -140,7 +164,7 @@ def _inserts(statements: DataFrame, specs: Sequence[TableSpec]) -> tuple[DataFra
     return portions, stored.measures["tables"]
 
 
-def _typed_rows(inserts: DataFrame, spec: TableSpec) -> DataFrame:
+def _typed_rows(inserts: DataFrame, spec: TableSpec, quoting: Quoting) -> DataFrame:
     """Each ``row`` that is inserted into a table, with its ``fault`` if it has one."""
     own = inserts.where(F.col("table_name") == spec.name).withColumn("row", F.explode("rows"))
     listed, given = F.size("columns"), F.size("values")
@@ -151,25 +175,40 @@ def _typed_rows(inserts: DataFrame, spec: TableSpec) -> DataFrame:
         index = F.when(listed == 0, place).otherwise(F.array_position("columns", name) - 1)
         literals[f"literal_{place}"] = F.coalesce(F.get("values", index.cast("int")), F.lit("DEFAULT"))
         written = F.col(f"literal_{place}")
-        value, default = _parse(written, sql_type), F.expr(spec.defaults.get(name, "NULL")).cast(sql_type)
+        value, default = _parse(written, sql_type, quoting), F.expr(spec.defaults.get(name, "NULL")).cast(sql_type)
         values.append(F.when(written.rlike(r"(?i)\ADEFAULT"), default).otherwise(value).alias(name))
         is_lost = F.col("row")[name].isNull() & ~written.rlike(rf"(?i)\A(?:DEFAULT|(?:{DATE_FUNCTIONS}[\s(]++)?NULL)")
-        (bad_days if sql_type == "date" else misfits).append(is_lost)
+        (bad_days if sql_type in ("date", *TIME_TYPES) else misfits).append(is_lost)
     fault = first_label({UNREADABLE: any_of(misfits), REFUSED: any_of(bad_days)}).alias("fault")
-    split = own.withColumn("values", F.regexp_extract_all("row", F.lit(VALUE), 0)).withColumns(literals)
-    return split.withColumn("row", F.struct(*values)).select(*STATEMENT_KEY, "first_rows", "row", fault)
+    split = own.withColumn("values", F.regexp_extract_all("row", F.lit(_value_pattern(quoting)), 0))
+    return split.withColumns(literals).withColumn("row", F.struct(*values)).select(*STATEMENT_KEY, "first_rows", "row", fault)
 
 
-def _parse(written: Column, sql_type: str) -> Column:
+def _parse(written: Column, sql_type: str, quoting: Quoting) -> Column:
     """The value of a literal, or null if this type cannot hold it exactly. A number may stand in quotes."""
     if sql_type == "string":
-        quoted = F.substring(written, 2, F.length(written) - 2)
-        return F.when(written.startswith("'"), F.replace(quoted, F.lit("''"), F.lit("'")))
+        return F.when(written.startswith("'"), quoting.unquote(written))
+    if sql_type in CAST_TYPES:
+        return F.btrim(written, F.lit("'")).try_cast(sql_type)
+    if sql_type in TIME_TYPES:
+        # Spark would complete a bare year or time of day, so a whole day has to come first.
+        moment = F.regexp_extract(written, r"\A[^']*+'([0-9]{4}-[0-9]{2}-[0-9]{2}[^']*+)'\z", 1).try_cast(sql_type)
+        return F.coalesce(moment, _parse(written, "date", quoting).cast(sql_type))
     if sql_type == "date":
 
         def text_for(formats: str) -> Column:
             return F.regexp_extract(written, rf"\A[^']*+'([^']*+)'(?:\s*+,\s*+'(?:{formats})'\s*+\))?\z", 1)
 
         return F.coalesce(parse_day(text_for(NAMED_MONTH_FORMATS)), parse_iso_day(text_for(ISO_FORMATS)))
-    exact = F.btrim(written, F.lit("'")).try_cast("decimal(38,12)")
-    return F.when(exact.try_cast(sql_type) == exact, exact.try_cast(sql_type))
+    number = F.btrim(written, F.lit("'"))
+    scale = 0 if sql_type in WHOLE_TYPES else int(sql_type.rstrip(")").rpartition(",")[2])
+    return F.when(_decimal_places(number) <= scale, number.try_cast(f"decimal(38,{scale})").try_cast(sql_type))
+
+
+def _decimal_places(number: Column) -> Column:
+    """How many digits a written number needs after its point, or less than 0 if it is a multiple of ten."""
+    mantissa, exponent = (F.split_part(F.lower(F.trim(number)), F.lit("e"), F.lit(part)) for part in (1, 2))
+    digits = F.translate(mantissa, "+-.", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    places = F.length(F.split_part(mantissa, F.lit("."), F.lit(2))) - F.length(digits) + F.length(significant)
+    return F.when(significant == "", 0).when(exponent == "", places).otherwise(places - exponent.try_cast("smallint"))

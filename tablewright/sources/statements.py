@@ -5,7 +5,7 @@ begins. So it finds the cuts for every state in which it could, and the state in
 Chaining these summaries gives each split's true state, which picks the true cuts (Ge et al., SIGMOD 2019). Of the text
 itself, only the statements that lie across a border are shuffled.
 
-Quotes are escaped by doubling them, never by backslashes, and block comments do not nest.
+Quotes are escaped as the given ``Quoting`` says, and block comments do not nest.
 """
 
 import re
@@ -19,25 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.plans.lineage import store
+from tablewright.sources.quoting import COMMENT, STANDARD, Quoting
 
-QUOTED = r"""(?:'[^']*+')++|(?:"[^"]*+")++|`[^`]*+`|\$\$.*?\$\$"""
-COMMENT = r"/\*.*?\*/|(?:--|#(?!>))[^\r\n]*+[\r\n]"
-UNCOMMENTED = rf"""[^;'"`$/#\\-]++|{QUOTED}|#>|(?!\$\$|/\*|--)[$/-]"""
-CLOSED_TEXT = f"(?:{UNCOMMENTED}|{COMMENT})*+"
 # A command to the database's client, such as \connect. It is a statement that ends with its line.
 CLIENT_COMMAND = r"\\[^\r\n]*+[\r\n]"
 # What a text can leave open. A state is an index into these.
 OPENERS = (b"", b"'", b'"', b"`", b"$$", b"/*", b"--", b"#", b"\\")
 
-_STATEMENT = re.compile(f"{CLOSED_TEXT}(;|{CLIENT_COMMAND})?".encode(), re.DOTALL)
-_ROW_BREAK = re.compile(rf"(\))(?:\s|{COMMENT})*+,(?:\s|{COMMENT})*+\(|{QUOTED}|{COMMENT}".encode(), re.DOTALL)
-
 # Files are split before an opening bracket. Every inserted row has one, whatever the layout, and no token lies across.
+# A backslash may stand before it, but within quotes an escaped bracket leaves the same state as a plain one.
 SPLIT_MARK = "("
 STRETCH_BYTES = 1 << 18
 
 
-def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+def read_statements(spark: SparkSession, locations: Iterable[str], quoting: Quoting = STANDARD) -> DataFrame:
     """The ``text`` of each statement with the comments before it, its ``script``, and its ``statement_no`` there.
 
     Each file is a script, except that the ``part-*`` files of a folder are one together, in the order of their names.
@@ -46,7 +41,7 @@ def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     An insert of very many rows is cut between them and comes as several ``portion``s, of which all but the first are
     marked ``continues``. So no row of the result grows with a statement.
     """
-    stretches = store(_scan(spark.read.text(list(locations), lineSep=SPLIT_MARK)))
+    stretches = store(_scan(spark.read.text(list(locations), lineSep=SPLIT_MARK), quoting))
     decided = stretches.join(store(_openings(stretches)), ["file", "split"]).selectExpr(
         "script",
         "struct(split_no, stretch) AS place",
@@ -79,20 +74,22 @@ def read_statements(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     return whole.withColumn("text", F.col("text").cast("string")).unionByName(stitched)
 
 
-def _scan(records: DataFrame) -> DataFrame:
+def _scan(records: DataFrame, quoting: Quoting) -> DataFrame:
     """Each split as stretches of ``text``, with lists that have an entry for each state in which the split could begin.
 
     ``cuts`` are byte offsets. ``before`` and ``after`` give the state, and the statements and portions ended so far.
     """
-    stretch_bytes = STRETCH_BYTES
+    stretch_bytes, gap = STRETCH_BYTES, rf"(?:\s|{COMMENT})*+"
+    statement = re.compile(f"{quoting.closed_text}(;|{CLIENT_COMMAND})?".encode(), re.DOTALL)
+    row_break = re.compile(rf"(\)){gap},{gap}\(|{quoting.quoted}|{COMMENT}".encode(), re.DOTALL)
 
     def find_cuts(text: bytes, state: int) -> tuple[list[int], int, int]:
         """The ends of statements or, if there is none, one end of a row; how many of the former; and the next state."""
         lead = OPENERS[state] + b" "
         text, ends = lead + text, []
-        while (match := _STATEMENT.match(text, ends[-1] if ends else 0))[1]:
+        while (match := statement.match(text, ends[-1] if ends else 0))[1]:
             ends.append(match.end())
-        row_ends = (found.end(1) for found in _ROW_BREAK.finditer(text, 0, match.end()) if found[1])
+        row_ends = (found.end(1) for found in row_break.finditer(text, 0, match.end()) if found[1])
         left_open = max(index for index, opener in enumerate(OPENERS) if text.startswith(opener, match.end()))
         return [cut - len(lead) for cut in ends or islice(row_ends, 1)], len(ends), left_open
 

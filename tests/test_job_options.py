@@ -132,6 +132,7 @@ def test_every_job_can_be_named_on_the_command_line():
     needed = {
         "import_employees": ["--url", "jdbc:none"],
         "compare_employee_snapshots": ["--newer-dir", "newer"],
+        "load_script_tables": ["--tables", '{"films": "id int"}'],
         "sql_search": ["--query", "SELECT :n", "--parameters", '{"n": 1}'],
     }
     assert all(parser.parse_args([name, "tables", *needed.get(name, [])]).job == name for name in JOBS)
