@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import union_all
 from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import Snapshot, store
+from tablewright.plans.skew import fixed_partitions, splittable, task_rows
 
 HOPS_PER_PASS = 4
 # Most searches end within these passes. Longer ones pay for building shortcuts.
@@ -25,14 +26,15 @@ def depths(links: DataFrame, seeds: DataFrame) -> DataFrame:
     If that goes on for long, shortcuts that double in length with every pass are taken from all such nodes, so that a
     chain of n links needs about log n passes.
     """
-    store_links = partial(Snapshot, links.withColumn("hops", F.lit(1).cast("bigint")), last_lane=F.max("lane"))
+    measures = {"last_lane": F.max("lane"), "size": F.count("*")}
+    store_links = partial(Snapshot, links.withColumn("hops", F.lit(1).cast("bigint")), **measures)
     store_seeds = partial(Snapshot, seeds.groupBy("node").agg(F.min("depth").cast("bigint").alias("depth")))
     stored_links, stored_seeds = concurrently(links.sparkSession, [store_links, store_seeds])
     reached = frontier = stored_seeds.rows
     shortcuts: list[Snapshot] = []
     for passes in count(1):
         first_hops = union_all([stored_links.rows, *(each.rows for each in shortcuts)])
-        added = Snapshot(_expand(reached, frontier, first_hops, stored_links.rows), unexplored=F.count_if("at_edge"))
+        added = Snapshot(_expand(reached, frontier, first_hops, stored_links), unexplored=F.count_if("at_edge"))
         reached = reached.unionByName(added.rows.drop("at_edge"))
         if not added.measures["unexplored"]:
             break
@@ -45,19 +47,28 @@ def depths(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return store(reached.groupBy("node").agg(F.min("depth").cast("int").alias("depth")))
 
 
-def _expand(reached: DataFrame, frontier: DataFrame, first_hops: DataFrame, links: DataFrame) -> DataFrame:
+def _expand(reached: DataFrame, frontier: DataFrame, first_hops: DataFrame, links: Snapshot) -> DataFrame:
     """What a few hops from the frontier add or improve. ``at_edge`` marks the nodes whose links were not followed."""
-    offers = []
+    offers, merges_paths = [], _has_many_paths(links)
     for hop in range(1, HOPS_PER_PASS + 1):
-        followed = frontier.selectExpr("node AS parent", "depth").join(first_hops if hop == 1 else links, "parent")
-        frontier = followed.selectExpr("node", "depth + hops AS depth", f"{hop} AS hop")
-        offers.append(frontier)
+        followed = frontier.selectExpr("node AS parent", "depth").join(first_hops if hop == 1 else links.rows, "parent")
+        frontier = followed.selectExpr("node", "depth + hops AS depth")
+        if merges_paths and hop < HOPS_PER_PASS:
+            frontier = splittable(frontier.groupBy("node").agg(F.min("depth").alias("depth")), ["node"])
+        offers.append(frontier.withColumn("hop", F.lit(hop)))
     # Of offers with the least depth the earliest hop wins, since that one's links were followed.
     at_edge = F.min_by("hop", F.col("depth") * (HOPS_PER_PASS + 1) + F.col("hop")) == HOPS_PER_PASS
     best = union_all(offers).groupBy("node").agg(F.min("depth").alias("depth"), at_edge.alias("at_edge"))
     return best.join(reached.toDF("known", "known_depth"), F.expr("node = known AND depth >= known_depth"), "left_anti")
 
 
+def _has_many_paths(links: Snapshot) -> bool:
+    """Whether paths can meet, and be so many that it pays to reduce each hop to one row per node with a shuffle."""
+    spark, lanes = links.rows.sparkSession, (links.measures["last_lane"] or 0) + 1
+    most_paths = links.measures["size"] * lanes ** (HOPS_PER_PASS - 1)
+    return lanes > 1 and most_paths > task_rows(spark) * fixed_partitions(spark)
+
+
 def _routes(links: Snapshot) -> DataFrame:
     """For each lane, one parent per node: the one in that lane, or else another. Doubling these adds no rows."""
     lanes = F.explode(F.sequence(F.lit(0), F.lit(links.measures["last_lane"])))

@@ -58,7 +58,7 @@ def test_a_composite_self_reference_cascades_from_a_row_that_refers_to_itself(fr
     assert bag(effect.marked["t"].select("a", DEPTH)) == bag(expected)
 
 
-def test_tables_that_refer_to_each_other_cascade_by_the_shortest_way(frame):
+def test_tables_that_refer_to_each_other_cascade_by_the_shortest_way(frame, any_task_size):
     rng = random.Random(6)
     people = [(number, rng.choice([None, *range(130)]), rng.choice([None, *"abcdefghijk"])) for number in range(120)]
     teams = [(team, rng.choice([None, *range(130)])) for team in "abcdefghij"]
@@ -102,6 +102,19 @@ def test_a_long_loop_is_searched_in_few_passes(frame, monkeypatch):
     assert len(passes) < 20
 
 
+def test_paths_that_meet_go_on_as_one(frame, tiny_tasks, recording):
+    width, layers = 10, 8
+    children = range(width, width * layers)
+    links = [((node // width - 1) * width + lane, node, lane) for node in children for lane in range(width)]
+    seeds = frame("node int, depth int", [(node, 0) for node in range(width)] + [(35, 1), (55, 9)])
+    with recording() as work:
+        found = dict(reachability.depths(frame("parent int, node int, lane int", links), seeds).collect())
+    by_layer = [0, 1, 2, 3, 2, 3, 4, 5]
+    assert found == {node: by_layer[node // width] for node in range(width * layers)} | {35: 1}
+    # Four hops give 100,000 paths from the first layer alone.
+    assert work.most_rows_of_a_step <= len(links)
+
+
 def test_keys_can_swap_and_idle_entries_are_ignored(frame, library):
     key_map = frame("shelf string, new_shelf string", [("A", "B"), ("B", "A"), ("C", None), ("lost", "found")])
     effect = change_keys(library, "shelves", key_map, [BOOK_SHELF.when_updated(CASCADE)])
