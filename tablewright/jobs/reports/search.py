@@ -9,6 +9,7 @@ from tablewright.model import TABLES
 from tablewright.model.staff import EMPLOYEE_CHANGES, EMPLOYEES
 from tablewright.operators.joins import lookup
 from tablewright.operators.searches import SavedSearches, as_number, run_search, tables_named
+from tablewright.sources.buckets import only_buckets_of
 from tablewright.sources.output import Output
 from tablewright.sources.tables import read_table, read_tables
 
@@ -50,10 +51,11 @@ def employee_lookup_by_key(
     """Fetch the stored employees that the change log names.
 
     Publishes ``missing_keys``, the ids that were not found. In strict mode such an id is an error instead. Of
-    employees that were published in buckets, a few ids open only a few files, and many ids shuffle none of the table.
+    employees that were published in buckets, any number of ids open only their own, and none of the table is shuffled.
     """
     wanted = read_table(spark, input_dir, EMPLOYEE_CHANGES)
-    found, missing = lookup(read_table(spark, input_dir, EMPLOYEES, by_bucket=True), wanted, EMPLOYEES.key, strict)
+    employees = only_buckets_of(read_table(spark, input_dir, EMPLOYEES, by_bucket=True), wanted)
+    found, missing = lookup(employees, wanted, EMPLOYEES.key, strict)
     Output(spark, output_dir).publish({"missing_keys": missing})
     return found
 

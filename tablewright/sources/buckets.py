@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.plans.skew import estimated_bytes
@@ -26,6 +27,8 @@ LAYOUT_FILE = "_buckets.json"
 SMALLEST_BUCKET_BYTES, BUCKET_BYTES = 1 << 19, 1 << 27
 # A table keeps its layout until it would need this many times more buckets.
 TOLERATED_GROWTH = 4
+# Where Spark puts a bucket's number in the names of its files.
+NUMBER_IN_FILE_NAME = r"_([0-9]+)\."
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,12 @@ class Buckets:
         layout = json.loads(files.read_text(spark, f"{folder}/{LAYOUT_FILE}"))
         return cls(tuple(layout["key"]), layout["count"])
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Buckets | None:
+        """The layout of a table that was read from one folder, or None if it is not bucketed."""
+        parts = table.inputFiles()
+        return cls.noted_in(table.sparkSession, unquote(parts[0].rpartition("/")[0])) if parts else None
+
     @classmethod
     def for_merging(cls, table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Buckets:
         """The layout in which a table is stored, unless there is none or the table and its changes have outgrown it.
@@ -52,8 +61,7 @@ class Buckets:
         spark = table.sparkSession
         size = estimated_bytes(table) + estimated_bytes(changes)
         needed = math.ceil(size / BUCKET_BYTES)
-        parts = table.inputFiles()
-        stored = cls.noted_in(spark, unquote(parts[0].rpartition("/")[0])) if parts else None
+        stored = cls.of(table)
         if stored and stored.key == tuple(key) and needed <= TOLERATED_GROWTH * stored.count:
             return stored
         for_cores = min(size // SMALLEST_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
@@ -95,6 +103,23 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return buckets.read(spark, path, schema) if buckets else spark.read.schema(schema).parquet(path)
 
 
+def only_buckets_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow a table, as read from its folder, to the buckets that can hold a key of ``wanted``. No other is opened.
+
+    Spark does that only for listed values of a one-column key. This takes any number of keys with any columns, and
+    collects at most one number per bucket. The table stays whole if it has no buckets, or if ``wanted`` lacks one of
+    their columns or has it in another type, which would hash differently.
+    """
+    buckets, stored_types, wanted_types = Buckets.of(table), dict(table.dtypes), dict(wanted.dtypes)
+    if buckets is None or any(stored_types[name] != wanted_types.get(name) for name in buckets.key):
+        return table
+    numbers = wanted.select(F.pmod(F.hash(*(wanted[f"`{name}`"] for name in buckets.key)), buckets.count)).distinct()
+    needed = {number for (number,) in numbers.collect()}
+    flags = bytes(number in needed for number in range(buckets.count))
+    own_number = F.regexp_extract(table.metadataColumn("_metadata")["file_name"], NUMBER_IN_FILE_NAME, 1).cast("int")
+    return table.where(F.substring(F.lit(flags), own_number + 1, 1) == bytes([True]))
+
+
 def union_in_place(one: DataFrame, other: DataFrame) -> DataFrame:
     """The rows of two tables of one layout, still by bucket. Spark sees that only if their columns get new names."""
     placeholders = [f"column_{place}" for place in range(len(one.columns))]

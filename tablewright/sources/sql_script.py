@@ -181,7 +181,8 @@ def _typed_rows(inserts: DataFrame, spec: TableSpec, quoting: Quoting) -> DataFr
         (bad_days if sql_type in ("date", *TIME_TYPES) else misfits).append(is_lost)
     fault = first_label({UNREADABLE: any_of(misfits), REFUSED: any_of(bad_days)}).alias("fault")
     split = own.withColumn("values", F.regexp_extract_all("row", F.lit(_value_pattern(quoting)), 0))
-    return split.withColumns(literals).withColumn("row", F.struct(*values)).select(*STATEMENT_KEY, "first_rows", "row", fault)
+    typed = split.withColumns(literals).withColumn("row", F.struct(*values))
+    return typed.select(*STATEMENT_KEY, "first_rows", "row", fault)
 
 
 def _parse(written: Column, sql_type: str, quoting: Quoting) -> Column:

@@ -12,7 +12,7 @@ from tablewright.jobs.changes.merging import employee_change_flush, employee_ups
 from tablewright.jobs.reports.search import employee_lookup_by_key
 from tablewright.operators import joins
 from tablewright.sources import buckets
-from tablewright.sources.buckets import Buckets
+from tablewright.sources.buckets import Buckets, only_buckets_of
 from tablewright.sources.output import Output
 from tests.support import bag, change, employee
 
@@ -95,18 +95,32 @@ def test_a_later_flush_shuffles_only_the_log(spark, deliver, output_dir, recordi
     assert bag(continued) == bag(employee_change_flush(spark, input_dir))
 
 
-@pytest.mark.parametrize("listed_keys, is_pruned", [(1_000, True), (2, False)])
+@pytest.mark.parametrize("listed_keys, is_bucketed", [(1_000, True), (2, True), (2, False)])
 def test_a_few_keys_are_looked_up_in_a_few_files(
-    spark, deliver, output_dir, recording, setting, monkeypatch, listed_keys, is_pruned
+    spark, deliver, output_dir, recording, setting, monkeypatch, listed_keys, is_bucketed
 ):
     monkeypatch.setattr(joins, "MOST_LISTED_KEYS", listed_keys)
     # Without Parquet's own skipping, the rows read tell how many of the 32 files were opened.
     setting("spark.sql.parquet.filterPushdown", False)
     input_dir, layout = deliver(employees=STAFF, employee_changes=FIRST_DAY), Buckets(("employee_id",), 32)
     staff = layout.arrange(spark.read.parquet(f"{input_dir}/employees.parquet"))
-    published = Output(spark).publish({"employees": staff}, {"employees": layout})
+    published = Output(spark).publish({"employees": staff}, {"employees": layout} if is_bucketed else None)
     found = employee_lookup_by_key(spark, [published.folder, input_dir], output_dir)
     with recording() as work:
         assert bag(found.select("employee_id")) == bag([(1,), (2,)])
-    assert (work.rows_read < len(STAFF) * 4 / 32) == is_pruned
+    assert (work.rows_read < len(STAFF) * 4 / 32) == is_bucketed
     assert Output(spark, output_dir).latest().read("missing_keys").collect() == [(9_000,)]
+
+
+def test_keys_of_several_columns_open_only_their_buckets(spark, frame, output_dir, recording):
+    schema, layout = "`team.name` string, id int", Buckets(("team.name", "id"), 64)
+    rows = [(f"team {number % 7}" if number % 5 else None, number) for number in range(6_400)]
+    table = Output(spark, output_dir).publish({"t": frame(schema, rows).coalesce(1)}, {"t": layout}).read("t")
+    wanted = frame(schema, rows[:3] * 2 + [("nobody", -1)])
+    narrowed = only_buckets_of(table, wanted)
+    with recording() as work:
+        assert set(rows[:3]) <= set(map(tuple, narrowed.collect()))
+    assert work.rows_read < len(rows) * 6 / 64
+    assert only_buckets_of(table, wanted.limit(0)).isEmpty()
+    for unusable in (wanted.drop("id"), wanted.withColumn("id", wanted.id.cast("bigint"))):
+        assert only_buckets_of(table, unusable) is table
