@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MASK_BITS = 64
@@ -96,6 +96,20 @@ class Codebooks:
             books = cls(books._means(vectors), dimensions, scale)
         return books
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Codebooks:
+        """The codebooks that ``to_table`` gave, to decode stored codes or to encode further vectors alike."""
+        if len(rows := table.select("entries", "dimensions", "scale").take(2)) != 1:
+            raise ValueError("A table of codebooks has exactly one row")
+        entries, dimensions, scale = rows[0]
+        shape = len(entries), len(entries[0]), math.ceil(dimensions / len(entries))
+        return cls(np.array(entries, np.int64).reshape(shape), dimensions, scale)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store beside the codes, which mean nothing without it."""
+        schema = "entries array<array<array<bigint>>>, dimensions int, scale bigint"
+        return spark.createDataFrame([(self.entries.tolist(), self.dimensions, self.scale)], schema)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """For each row whose vector could take part in training: the whole ``row``, its ``code`` and its ``error``.
 
@@ -113,14 +127,23 @@ class Codebooks:
         return coded.select("row", "coded.*")
 
     def decode(self, code: Column) -> Column:
-        """The vector that a code stands for, on the original scale; null for a null code."""
+        """The vector that a code stands for, on the original scale.
+
+        It is null for a null code, and for one that cannot be of these codebooks, by its length or an index.
+        """
+        parts, size, _ = self.entries.shape
+        if not size:
+            return F.lit(None).cast("array<double>")
 
         def decode_batch(codes: pa.Array) -> pa.Array:
-            parts = len(self.entries)
-            indexes = np.frombuffer(b"".join(codes.fill_null(bytes(parts)).to_pylist()), np.uint8).reshape(-1, parts)
-            whole = self.entries[np.arange(parts), indexes].reshape(len(codes), -1)[:, : self.dimensions]
+            has_length = pc.equal(pc.binary_length(codes), parts).fill_null(False)
+            joined = b"".join(pc.if_else(has_length, codes, bytes(parts)).to_pylist())
+            indexes = np.frombuffer(joined, np.uint8).astype(np.int64).reshape(-1, parts)
+            is_foreign = ~np.asarray(has_length) | (indexes >= size).any(axis=1)
+            whole = np.hstack([book[chosen % size] for book, chosen in zip(self.entries, indexes.T, strict=True)])
+            components = (whole[:, : self.dimensions].ravel() + 0.5) / self.scale
             bounds = np.arange(len(codes) + 1) * self.dimensions
-            return pa.ListArray.from_arrays(bounds, (whole.ravel() + 0.5) / self.scale, mask=codes.is_null())
+            return pa.ListArray.from_arrays(bounds, components, mask=pa.array(is_foreign))
 
         return F.arrow_udf(decode_batch, "array<double>")(code)
 

@@ -71,6 +71,27 @@ def test_fewer_vectors_than_entries_are_restored_from_their_codes(frame):
         assert (error, from_null) == (0, None) and restored == pytest.approx(vector, abs=1 / 4096)
 
 
+@pytest.mark.parametrize("count", [0, 40])
+def test_stored_codebooks_encode_and_decode_as_the_trained_ones(spark, frame, tmp_path, count):
+    table = frame(VECTORS, list(enumerate(np.random.default_rng(2).normal(size=(count, 5)).tolist())))
+    trained = Codebooks.train(table, parts=2, size=4, passes=1, scale=100)
+    trained.to_table(spark).write.parquet(str(tmp_path / "codebooks"))
+    stored = spark.read.parquet(str(tmp_path / "codebooks"))
+    loaded = Codebooks.from_table(stored)
+    np.testing.assert_array_equal(loaded.entries, trained.entries, strict=True)
+    first, second = (books.encode(table).select("*", books.decode(F.col("code"))) for books in (trained, loaded))
+    assert first.collect() == second.collect()
+    with pytest.raises(ValueError, match="exactly one row"):
+        Codebooks.from_table(stored.union(stored))
+
+
+def test_codes_of_other_codebooks_decode_to_null_and_spoil_no_neighbour(frame):
+    codebooks = Codebooks(np.array([[[0], [2]], [[4], [6]]]), dimensions=2, scale=1)
+    codes = frame("code binary", [(code,) for code in (b"\0", b"\1\0", b"\0\0\0", b"\0\2", b"", None, b"\0\1")])
+    decoded = [vector for (vector,) in codes.coalesce(1).select(codebooks.decode(F.col("code"))).collect()]
+    assert decoded == [None, [2.5, 4.5], None, None, None, None, [0.5, 6.5]]
+
+
 def test_components_whose_distances_would_overflow_are_refused(frame):
     with pytest.raises(ValueError, match="smaller scale"):
         Codebooks.train(frame(VECTORS, [(1, [1e30] * 8)]))
