@@ -210,6 +210,6 @@ def _decimal_places(number: Column) -> Column:
     """How many digits a written number needs after its point, or less than 0 if it is a multiple of ten."""
     mantissa, exponent = (F.split_part(F.lower(F.trim(number)), F.lit("e"), F.lit(part)) for part in (1, 2))
     digits = F.translate(mantissa, "+-.", "")
-    significant = F.rtrim(digits, F.lit("0"))
+    significant = F.regexp_replace(digits, r"(?<!0)0++\z", "")
     places = F.length(F.split_part(mantissa, F.lit("."), F.lit(2))) - F.length(digits) + F.length(significant)
     return F.when(significant == "", 0).when(exponent == "", places).otherwise(places - exponent.try_cast("smallint"))
