@@ -133,10 +133,11 @@ def unit_serializability_audit(spark: SparkSession, input_dir: str) -> DataFrame
     writes = store(changes.select("unit_id", "employee_id", "change_id").join(committed, "unit_id", "left_semi"))
     # Linking neighbouring writes is enough, since any two writes to an employee are joined by those between them.
     in_order = OrderedGroups.of(writes, EMPLOYEES.key, ["change_id"]).with_earlier(nearest={"before": F.col("unit_id")})
-    edges = store(in_order.rows().selectExpr("nullif(before, unit_id) AS from_id", "unit_id AS to_id").distinct())
+    links = in_order.rows().selectExpr("nullif(before, unit_id) AS from_id", "unit_id AS to_id", "change_id")
+    edges = store(links.groupBy("from_id", "to_id").agg(F.min("change_id").alias("change_id")))
 
     units = edges.groupBy(F.col("to_id").alias("id")).agg(F.count("from_id").alias("follows"))
-    return units.join(strong_components(edges.dropna()), "id", "left").selectExpr(
+    return units.join(strong_components(edges.dropna(), order="change_id"), "id", "left").selectExpr(
         "id AS unit_id",
         "follows",
         "coalesce(lowest_id, id) AS group_id",

@@ -4,8 +4,12 @@ Each vertex is labelled with the vertex of lowest random priority that reaches i
 The vertices of one component agree in both labels, so edges between other vertices lie on no cycle and are dropped.
 Where the two labels are the same vertex, the component is found. A part is expected to shrink by a fixed share each
 time, as in quicksort (Fleischer, Hendrickson and Pinar, 2000, here with many pivots at once).
+
+Labels do not move one edge at a time. The edges are cut into blocks that fit a task, and in one pass a label gets as
+far as the edges of a block lead. So the passes follow the number of blocks that a path crosses, not its length.
 """
 
+import math
 from collections import defaultdict
 from functools import partial
 from itertools import count
@@ -20,45 +24,75 @@ from tablewright.plans.concurrency import concurrently
 from tablewright.plans.lineage import Snapshot, store, store_outcome
 from tablewright.plans.skew import splittable, task_rows
 
+# Dead ends are trimmed again as long as that removes this share of the edges.
+LEAST_TRIMMED_SHARE = 0.1
+
+
+def strong_components(edges: DataFrame, order: str = "from_id") -> DataFrame:
+    """Each ``id`` on a cycle of two or more vertices, with its component's ``lowest_id`` and ``size``.
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``id`` on a cycle of two or more vertices, with its component's ``lowest_id`` and ``size``."""
-    return store_outcome(edges.sparkSession, partial(_split_until_small, edges))
+    ``order`` names a column in which the edges of a long path tend to lie close together, such as the time at which
+    each arose. It affects only how many passes are needed.
+    """
+    placed = edges.select(*ENDS, F.col(order).alias("place"))
+    return store_outcome(edges.sparkSession, partial(_split_until_small, placed))
 
 
 def _split_until_small(edges: DataFrame) -> DataFrame:
     spark, found = edges.sparkSession, []
-    edges = edges.select(*ENDS, F.lit(0).cast("bigint").alias("part"))
+    edges = edges.withColumn("part", F.lit(0).cast("bigint"))
     for seed in count():
-        continued = store(matching(matching(edges, edges, {"from_id": "to_id"}), edges, {"to_id": "from_id"}))
+        continued = _without_dead_ends(edges)
         sizes = continued.groupBy("part").count()
-        large_parts = Snapshot(sizes.where(F.col("count") > task_rows(spark)), size=F.count("*"))
+        large_parts = Snapshot(sizes.where(F.col("count") > task_rows(spark)), size=F.sum("count"))
         found.append(_search_parts(continued.join(large_parts.rows, "part", "left_anti")))
         if not large_parts.measures["size"]:
             break
-        large = store(continued.join(large_parts.rows, "part", "left_semi").select(*ENDS))
-        sources, sinks = concurrently(spark, [partial(_lowest_reaching, way, seed) for way in (large, reverse(large))])
+        blocks = math.ceil(large_parts.measures["size"] / task_rows(spark))
+        ranged = continued.join(large_parts.rows, "part", "semi").repartitionByRange(blocks, "part", "place", *ENDS)
+        large = store(ranged.select(*ENDS, "place", F.spark_partition_id().alias("block")))
+        searches = [partial(_lowest_reaching, way, blocks, seed) for way in (large, reverse(large))]
+        sources, sinks = concurrently(spark, searches)
         labels = sources.toDF("id", "source").join(sinks.toDF("id", "sink"), "id")
         found.append(labels.where("source = sink").selectExpr("id", "source AS group"))
         parts = store(labels.where("source != sink").select("id", F.xxhash64("source", "sink").alias("part")))
-        edges = store(with_both_ends(large, parts, "part", "other").where("part = other").drop("other"))
+        edges = store(with_both_ends(large, parts, "part", "other").where("part = other").drop("other", "block"))
 
     members = store(union_all(found))
     summaries = members.groupBy("group").agg(F.min("id").alias("lowest_id"), F.count("*").alias("size"))
     return members.join(splittable(summaries.where("size > 1"), ["group"]), "group").drop("group")
 
 
-def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges that none leads to or none continues, until the rest fits a task or hardly shrinks any more."""
+
+    def trim(rows: DataFrame) -> Snapshot:
+        continued = matching(matching(rows, rows, {"from_id": "to_id"}), rows, {"to_id": "from_id"})
+        return Snapshot(continued, size=F.count("*"))
+
+    state = trim(edges)
+    while state.measures["size"] > task_rows(edges.sparkSession):
+        previous, state = state, trim(state.rows)
+        previous.discard()
+        if state.measures["size"] > (1 - LEAST_TRIMMED_SHARE) * previous.measures["size"]:
+            break
+    return state.rows
+
+
+def _lowest_reaching(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Each ``id`` with its ``label``. A vertex also takes over its label's label, which shortens long chains."""
+    priority = F.xxhash64(F.lit(seed), "label")
     state = Snapshot(endpoints(edges, "id").distinct().selectExpr("id", "id AS label", "true AS changed"))
     while state.measures.get("changes") != 0:
-        labels, news = state.rows.select("id", "label"), state.rows.where("changed").select("id", "label")
+        labels = state.rows.select("id", "label")
+        labelled = edges.join(labels.toDF("from_id", "label"), "from_id")
+        by_block = labelled.select(*ENDS, "block", "label", priority.alias("priority")).repartitionById(blocks, "block")
         offers = [
             labels.withColumn("before", F.col("label")),
-            edges.join(news.toDF("from_id", "label"), "from_id").selectExpr("to_id AS id", "label"),
+            by_block.groupBy("block").applyInArrow(_pass_labels_on, "id bigint, label bigint"),
             labels.toDF("id", "via").join(labels.toDF("via", "label"), "via").drop("via"),
         ]
-        lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+        lowest = F.min_by("label", priority)
         by_vertex = union_all(offers).groupBy("id")
         improved = by_vertex.agg(lowest.alias("label"), (lowest != F.max("before")).alias("changed"))
         previous, state = state, Snapshot(improved, changes=F.count_if("changed"))
@@ -66,6 +100,23 @@ def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
     return state.rows.drop("changed")
 
 
+def _pass_labels_on(block: pa.Table) -> pa.Table:
+    """Each ``id`` that a block's edges lead to, with the ``label`` of lowest priority on any path to it there."""
+    by_priority, onward = block.sort_by("priority"), defaultdict(list)
+    sources, targets, labels = (by_priority[name].to_numpy().tolist() for name in (*ENDS, "label"))
+    for source, target in zip(sources, targets, strict=True):
+        onward[source].append(target)
+
+    reached = {}
+    for source, label in zip(sources, labels, strict=True):
+        waiting = onward.pop(source, None)
+        while waiting:
+            if (vertex := waiting.pop()) not in reached:
+                reached[vertex] = label
+                waiting += onward.pop(vertex, ())
+    return pa.table({"id": pa.array(reached.keys(), pa.int64()), "label": pa.array(reached.values(), pa.int64())})
+
+
 def _search_parts(edges: DataFrame) -> DataFrame:
     """Kosaraju's two searches, in parts that are known to be small."""
 

@@ -12,6 +12,7 @@ from tablewright.jobs.changes.history import dirty_read_audit, unit_serializabil
 from tablewright.jobs.changes.merging import employee_change_flush, employee_checked_flush, employee_upsert
 from tablewright.jobs.changes.payroll import payroll_planned_raises
 from tablewright.jobs.reports.pay import salary_summary
+from tablewright.plans.skew import TASK_ROWS_SETTING
 from tablewright.sources.output import Output
 from tests.support import START, bag, change, employee
 
@@ -128,3 +129,16 @@ def test_units_that_overwrite_each_other_in_a_ring_are_not_serializable(spark, d
     audit = unit_serializability_audit(spark, deliver(employee_changes=log * 2, unit_endings=endings))
     expected = [(1, 1, 1, 3, False), (2, 1, 1, 3, False), (3, 1, 1, 3, False), (4, 1, 4, 1, True)]
     assert bag(audit) == bag([*expected, (5, 1, 5, 2, False), (6, 1, 5, 2, False)])
+
+
+def test_a_long_run_of_writes_to_one_employee_is_audited_in_few_passes(spark, deliver, recording, tiny_tasks):
+    spark.conf.set(TASK_ROWS_SETTING, 1000)
+    units = random.Random(1).sample(range(10**6), 2500)
+    ring, tail = units[:2200], units[2200:]
+    log = [change(number, "raise", 101, unit_id=unit) for number, unit in enumerate([*ring, ring[0], *tail])]
+    input_dir = deliver(employee_changes=log, unit_endings=[(unit, START, "commit") for unit in units])
+    with recording() as work:
+        audit = bag(unit_serializability_audit(spark, input_dir))
+    grouped = [(unit, 1, min(ring), len(ring), False) for unit in ring]
+    assert audit == bag([*grouped, *((unit, 1, unit, 1, True) for unit in tail)])
+    assert len(work.plans) < 42
