@@ -20,6 +20,8 @@ On = str | Sequence[str] | Mapping[str, str]
 
 # Up to this many wanted keys are collected and written into the scan's filter.
 MOST_LISTED_KEYS = 1_000
+# The most 64-bit words in a Bloom filter. This bounds its broadcast, however many keys it stands for.
+FILTER_WORDS = 2**19
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +45,21 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: On, flag: str, unique:
     return rows.join(keys, condition, "left").withColumn(flag, F.isnotnull(keys.columns[0])).drop(*keys.columns)
 
 
+def possibly_matching(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that have a partner in ``other``, and some that have none. ``rows`` are never shuffled.
+
+    Few of the latter get through unless ``other`` has many millions of keys.
+    """
+    return rows.join(*_bloom_filter(rows, other, key), "left_semi")
+
+
+def flag_rarely_matching(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """``flag_matching`` for a unique key that most rows lack. They are read twice, but only likely ones shuffled."""
+    words, passes = _bloom_filter(rows, other, key)
+    likely = flag_matching(rows.join(words, passes, "left_semi"), other, key, flag, unique=True)
+    return likely.unionByName(rows.join(words, passes, "left_anti").withColumn(flag, F.lit(False)))
+
+
 def count_matching(rows: DataFrame, other: DataFrame, on: On, count: str) -> DataFrame:
     """All rows, once each, with the number of their partners in ``other``."""
     keys, condition = _keys(other, on)
@@ -113,6 +130,17 @@ def left_join_on_any(rows: DataFrame, key: str, other: DataFrame, other_keys: Se
     return union_all([matched, not_matching(rows, by_each_key, {key: "_any"})])
 
 
+def _bloom_filter(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words in which each key of ``other`` sets three bits, and the condition that a row finds its own bits set."""
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in (46, 52, 58))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+
+
 def _keys(other: DataFrame, on: On) -> tuple[DataFrame, Column]:
     """The key columns of ``other`` under names of their own, and the condition that joins them."""
     pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}

@@ -15,6 +15,7 @@ the other groups, each small one is replayed in one go, and only the large ones
 """
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from tablewright.operators.components import connected_components
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
 from tablewright.operators.graph import simple_pairs
-from tablewright.operators.joins import flag_matching, matching, not_matching, union_all
+from tablewright.operators.joins import flag_rarely_matching, matching, not_matching, possibly_matching, union_all
 from tablewright.operators.ledger import TRANSFER_COLUMNS, TRANSFER_ORDER, legs, post
 from tablewright.operators.ordering import OrderedGroups, earlier_rows
-from tablewright.plans.lineage import Snapshot, store
+from tablewright.plans.lineage import Snapshot, store, temporary_snapshots
 from tablewright.plans.skew import splittable, task_rows
 
 MAX_PASSES_BY_ACCOUNT = 16
@@ -40,11 +41,13 @@ def execute_serially(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Add ``accepted`` to valid transfers: whether the source's balance covers the amount at that moment."""
     at_risk = store(_accounts_at_risk(accounts, transfers))
     beliefs = _refusals_by_account(at_risk, transfers)
-    flagged = flag_matching(transfers, beliefs.rows.where("refused"), "transfer_id", "_refused", unique=True)
+    flagged = flag_rarely_matching(transfers, beliefs.rows.where("refused"), ["transfer_id"], "_refused")
     guess = flagged.withColumn("accepted", ~F.col("_refused")).drop("_refused")
     if not beliefs.measures["changed"]:
         return guess
-    decided = _settle_groups(*_in_doubt(at_risk, guess, beliefs.rows.where("changed")))
+    changes = beliefs.rows.where("changed")
+    changed = matching(possibly_matching(transfers, changes, ["transfer_id"]), changes, "transfer_id", unique=True)
+    decided = _settle_groups(*_in_doubt(at_risk, guess, store(changed)))
     corrected = guess.join(decided.selectExpr("transfer_id", "accepted AS _decided"), "transfer_id", "left")
     return corrected.select(*transfers.columns, F.coalesce("_decided", "accepted").alias("accepted"))
 
@@ -64,7 +67,7 @@ def _in_doubt(at_risk: DataFrame, guess: DataFrame, changed: DataFrame) -> tuple
     relevant = ends.where("_from IS NOT NULL OR (_to IS NOT NULL AND accepted)").withColumns(
         {"_group": F.coalesce("_from", "_to"), "from_iban": F.when(F.isnotnull("_from"), F.col("from_iban"))}
     )
-    is_certain = turn <= matching(guess, changed, "transfer_id", unique=True).agg(F.min(turn)).scalar()
+    is_certain = turn <= changed.agg(F.min(turn)).scalar()
     moves = store(relevant.select(*TRANSFER_COLUMNS, "accepted", "_group", is_certain.alias("_is_certain")))
     balances = post(at_risk.join(unsettled, "iban"), moves.where("_is_certain AND accepted"))
     return store(balances.select("_group", "iban", "balance")), moves.where("NOT _is_certain").drop("_is_certain")
@@ -95,7 +98,9 @@ def _refusals_by_account(at_risk: DataFrame, transfers: DataFrame) -> Snapshot:
     state = None
     for _ in range(MAX_PASSES_BY_ACCOUNT):
         previous = state
-        state = Snapshot(_replay_accounts(statements, previous and previous.rows), changed=F.count_if("changed"))
+        with temporary_snapshots():
+            state = Snapshot(_replay_accounts(statements, previous and previous.rows), changed=F.count_if("changed"))
+            state.outlive_block()
         if previous:
             previous.discard()
         if not state.measures["changed"]:
@@ -111,37 +116,54 @@ def _accounts_at_risk(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def _entries(at_risk: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The debits and credits of the accounts at risk. A debit knows its ``receiver`` only by a hash."""
     # A transfer to the same account needs cover but moves nothing, so its debit stands for both legs.
-    sides = legs(transfers).where("side = 'debit' OR from_iban != to_iban")
+    sides = possibly_matching(legs(transfers).where("side = 'debit' OR from_iban != to_iban"), at_risk, ["iban"])
     return sides.join(splittable(at_risk, ["iban"]), "iban").selectExpr(
         "iban",
         "balance",
         *TRANSFER_ORDER,
-        "to_iban",
+        "IF(side = 'debit', hash(to_iban), NULL) AS receiver",
         "IF(from_iban = to_iban, 0, signed_amount) AS moves",
         "IF(side = 'debit', amount, NULL) AS needs",
     )
 
 
-def _replay_accounts(statements: OrderedGroups, beliefs: DataFrame | None) -> DataFrame:
-    """The transfers that are ``refused`` after one more pass, or whose decision that pass ``changed``."""
+def _as_believed(statements: OrderedGroups, beliefs: DataFrame | None) -> OrderedGroups:
+    """The entries to replay, without the credits believed refused, and with whether each debit ``was_refused``.
+
+    They are those of the receivers of changed decisions, and no others leave the task that reads them. Hashes may let
+    some more accounts through, each with all its entries, and those are decided as they were before.
+    """
+    if beliefs is None:
+        return statements.transform(lambda entries: entries.withColumn("was_refused", F.lit(False)))
+    receivers = beliefs.where("changed").selectExpr("receiver AS _account")
 
-    def as_believed(entries: DataFrame) -> DataFrame:
-        if beliefs is None:
-            return entries.withColumn("was_refused", F.lit(False))
-        affected = matching(entries, beliefs.where("changed"), {"iban": "to_iban"})
-        flagged = flag_matching(affected, beliefs.where("refused"), "transfer_id", "was_refused", unique=True)
+    def believed(entries: DataFrame) -> DataFrame:
+        affected = possibly_matching(entries.withColumn("_account", F.hash("iban")), receivers, ["_account"])
+        refused = beliefs.where("refused")
+        flagged = flag_rarely_matching(affected.drop("_account"), refused, ["transfer_id"], "was_refused")
         return flagged.where("needs IS NOT NULL OR NOT was_refused")
 
+    groups = statements.transform(believed)
+    if groups.hot is None:
+        return groups
+    # Slices are read again for each guess at their openings.
+    hot = Snapshot(groups.hot, size=F.count("*"))
+    return replace(groups, hot=hot.rows if hot.measures["size"] else None)
+
+
+def _replay_accounts(statements: OrderedGroups, beliefs: DataFrame | None) -> DataFrame:
+    """The transfers that are ``refused`` after one more pass, or whose decision that pass ``changed``."""
     uncovered = (F.lit(LOWEST_TOTAL), F.coalesce(F.col("needs") - 1, F.lit(LOWEST_TOTAL)))
-    decided = guarded_totals(statements.transform(as_believed), F.col("balance"), F.col("moves"), refuse=uncovered)
+    decided = guarded_totals(_as_believed(statements, beliefs), F.col("balance"), F.col("moves"), refuse=uncovered)
     changes = decided.where("accepted = was_refused").selectExpr(
-        "transfer_id", "to_iban", "NOT accepted AS refused", "true AS changed"
+        "transfer_id", "receiver", "NOT accepted AS refused", "true AS changed"
     )
     if beliefs is None:
         return changes
     merged = changes.unionByName(beliefs.where("refused").withColumn("changed", F.lit(False)))
-    return merged.groupBy("transfer_id", "to_iban").agg(
+    return merged.groupBy("transfer_id", "receiver").agg(
         F.bool_and("refused").alias("refused"), F.bool_or("changed").alias("changed")
     )
 

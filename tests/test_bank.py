@@ -6,6 +6,7 @@ from secrets import token_hex
 import pytest
 
 from tablewright.jobs.bank import posting, restatement, settlement, statements
+from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import serial_ledger
 from tablewright.operators.ledger import LedgerError
 from tablewright.sources.output import Output
@@ -86,6 +87,20 @@ def test_only_the_rest_of_an_unsettled_relay_reaches_the_fallback(spark, deliver
     assert sorted(row.transfer_id for row in replayed) == list(range(3, 31))
 
 
+def test_settled_accounts_are_not_shuffled_again_in_later_passes(frame, setting, recording):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    accounts = [("SINK", "Roe", 0), *((f"S{shop}", "Doe", 99) for shop in range(20))]
+    accounts += [(f"R{step}", "Doe", 0) for step in range(5)]
+    requests = [(f"S{shop}", "SINK", 1) for _ in range(100) for shop in range(20)]
+    requests += [(f"R{step}", f"R{step + 1}", 5) for step in range(4)]
+    transfers = frame(TRANSFERS.schema, [transfer(number, *request) for number, request in enumerate(requests)])
+    with recording() as work:
+        decided = serial_ledger.execute_serially(frame(ACCOUNTS.schema, accounts), transfers)
+        outcomes = bag(decided.select("transfer_id", "accepted"))
+    assert outcomes == bag((number, number < 99 * 20) for number in range(len(requests)))
+    assert work.rows_shuffled < 3 * len(requests)
+
+
 def test_money_received_in_a_guarded_batch_cannot_be_spent_in_it(spark, deliver, output_dir):
     requests = [(1, "A", "B", 10), (2, "A", "B", 10), (3, "B", "A", 1), (4, "A", "b", 1)]
     transfers = [transfer(*request) for request in requests]

@@ -46,3 +46,13 @@ def test_lookup_reports_missing_keys_or_fails_on_them(frame):
     assert (bag(found), bag(missing)) == (bag([(1, "a")]), bag([(9,)]))
     with pytest.raises(KeyError, match="9"):
         joins.lookup(table, wanted, ["id"], strict=True)
+
+
+@pytest.mark.parametrize("words, most_passing", [(1, 1003), (joins.FILTER_WORDS, 110)], ids=["full", "sparse"])
+def test_a_bloom_filter_loses_no_partner(frame, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys, wanted = [*range(1000), 0, 1, None], range(0, 1000, 10)
+    rows, other = frame("key bigint", zip(keys)), frame("key int", zip([*wanted, None]))
+    passing = bag(joins.possibly_matching(rows, other, ["key"]))
+    assert bag((key,) for key in keys if key in wanted) <= passing and passing.total() <= most_passing
+    assert bag(joins.flag_rarely_matching(rows, other, ["key"], "found")) == bag((key, key in wanted) for key in keys)
