@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import is_true
 from tablewright.operators.folds import LOWEST_TOTAL, guarded_totals
+from tablewright.operators.joins import possibly_matching
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.plans.lineage import materialize, store
 from tablewright.plans.skew import splittable
@@ -90,13 +91,16 @@ def racing_debits(accounts: DataFrame, decided: DataFrame) -> DataFrame:
     moments. ``requests`` and ``requested`` are the number and sum of the racing transfers. One that is too large even
     alone, or that goes to the same account, is in no race.
     """
-    sides = legs(decided.where("from_iban != to_iban"))
-    moments = sides.groupBy("iban", "requested_at").agg(
+    sides, moment = legs(decided.where("from_iban != to_iban")), ["iban", "requested_at"]
+    debits = sides.where("side = 'debit'")
+    # Only the accounts that ever send twice at once need their balances.
+    contested = store(debits.groupBy(*moment).count().where("count > 1").select(*moment))
+    by_moment = possibly_matching(sides, contested, ["iban"]).groupBy(*moment)
+    moments = by_moment.agg(
         F.expr("sum(IF(accepted, signed_amount, 0)) AS _net"), F.expr("count_if(side = 'debit') AS _debits")
     )
     opened = _with_balance_before(accounts, materialize(moments), ["requested_at"], F.col("_net")).where("_debits > 1")
-    moment = ["iban", "requested_at"]
-    passing = store(sides.where("side = 'debit'").join(opened, moment).where("amount <= balance_before"))
+    passing = store(possibly_matching(debits, contested, moment).join(opened, moment).where("amount <= balance_before"))
     totals = passing.groupBy(*moment).agg(F.count("*").alias("requests"), F.sum("amount").alias("requested"))
     races = passing.join(splittable(totals, moment), moment).where("requested > balance_before")
     return races.select("transfer_id", *moment, "amount", "balance_before", "requests", "requested")

@@ -8,7 +8,7 @@ import pytest
 from tablewright.jobs.bank import posting, restatement, settlement, statements
 from tablewright.model.bank import ACCOUNTS, TRANSFERS
 from tablewright.operators import serial_ledger
-from tablewright.operators.ledger import LedgerError
+from tablewright.operators.ledger import LedgerError, racing_debits
 from tablewright.sources.output import Output
 from tests.support import bag, random_bank, transfer, valid_in_order
 
@@ -216,6 +216,19 @@ def test_races_count_the_requests_that_pass_alone_against_the_true_balance(spark
     assert bag(races) == bag([*expected, *((transfer_id, 10, 40) for transfer_id in range(20, 28))])
 
 
+def test_only_accounts_that_send_twice_at_once_get_running_balances(frame, setting, recording):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    accounts = frame(ACCOUNTS.schema, [("CALM", "Doe", 5000), ("RACER", "Doe", 10), ("SINK", "Roe", 0)])
+    rows = [(*transfer(hour, "CALM", "SINK", 1, hour), True) for hour in range(2000)]
+    rows += [(*transfer(2000, "CALM", "RACER", 1, -1), True)]
+    rows += [(*transfer(number, "RACER", "SINK", 6), number == 2001) for number in (2001, 2002)]
+    with recording() as work:
+        races = racing_debits(accounts, frame(f"{TRANSFERS.schema}, accepted boolean", rows))
+        found = bag(races.select("transfer_id", "balance_before", "requested"))
+    assert found == bag([(2001, 11, 12), (2002, 11, 12)])
+    assert work.rows_shuffled < 2 * len(rows)
+
+
 def restated(accounts, transfers):
     valid = sorted(valid_in_order(accounts, transfers))
     value_days = [row[4].date() for row in valid]
