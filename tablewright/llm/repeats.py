@@ -8,6 +8,9 @@ repeats of ``window`` words or more matter, so two screens by hash leave out the
 
 The openings enter the tree with their words, and the deep internal nodes tell which passages repeat and how far.
 
+Each edit in one copy of a passage makes an opening in all its other copies. Where only the covered words are wanted,
+consecutive openings of a text whose leaves repeat whole therefore share one place in the tree.
+
 Words are the runs between ASCII white space, compared as they are.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import attach, document_key, text_digest
-from tablewright.llm.suffix_tree import LEAVES, deep_nodes
+from tablewright.llm.suffix_tree import deep_nodes
 from tablewright.llm.words import Words, blocks, map_texts, offsets, ranges, rolling_hashes, utf8
 from tablewright.plans.lineage import Snapshot, store, store_outcome
 from tablewright.plans.skew import splittable
@@ -33,6 +36,8 @@ OPENINGS_PER_LEAF = 4
 LEAVES_PER_BATCH = 100_000
 
 STRETCHES = "text_id bigint, first int, text binary, windows array<bigint>"
+# The words of a text ``since`` some position are known to repeat, up to the ``start`` of the place.
+PLACED_LEAVES = "path binary, n_words int, places array<struct<text_id: bigint, start: int, since: int>>"
 
 
 def maximal_repeats(docs: DataFrame, window: int = 35, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -84,11 +89,14 @@ def _by_document(docs: DataFrame, by_text: DataFrame) -> DataFrame:
 
 
 def _spans_by_text(docs: DataFrame, window: int, group_words: int) -> DataFrame:
-    return _repeats_by_text(docs, window, group_words).withColumn("spans", _merged(F.col("spans")))
+    return _repeats_by_text(docs, window, group_words, chained=True).withColumn("spans", _merged(F.col("spans")))
+
 
+def _repeats_by_text(docs: DataFrame, window: int, group_words: int, chained: bool = False) -> DataFrame:
+    """``digest`` and ``spans`` of each distinct text with repeats. One text stands for all its copies in the tree.
 
-def _repeats_by_text(docs: DataFrame, window: int, group_words: int) -> DataFrame:
-    """``digest`` and ``spans`` of each distinct text with repeats. One text stands for all its copies in the tree."""
+    If ``chained``, a span may consist of several repeats that overlap.
+    """
     runs = "n_words int, runs array<struct<anchor: bigint, places: int, first: int, count: int>>"
     anchored = Snapshot(
         docs.select(
@@ -109,8 +117,9 @@ def _repeats_by_text(docs: DataFrame, window: int, group_words: int) -> DataFram
     )
     stretches = store(cut_out.withColumn("stretch_id", F.monotonically_increasing_id()))
     opened = attach(stretches.drop("windows"), store(_openings(stretches)), "stretch_id")
-    nodes = deep_nodes(opened.mapInArrow(partial(_leaves, window=window), LEAVES), window, group_words)
-    passage = F.struct("start", (F.col("start") + F.col("depth")).alias("end"))
+    leaves = opened.mapInArrow(partial(_leaves, window=window, chained=chained), PLACED_LEAVES)
+    nodes = deep_nodes(leaves, window, group_words)
+    passage = F.struct(F.col("since").alias("start"), (F.col("start") + F.col("depth")).alias("end"))
     passages = nodes.groupBy("text_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
     whole_text = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
@@ -187,7 +196,7 @@ def _openings(stretches: DataFrame) -> DataFrame:
     return found.groupBy("stretch_id").agg(F.sort_array(F.collect_list("offset")).alias("openings"))
 
 
-def _leaves(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _leaves(batches: Iterator[pa.RecordBatch], window: int, chained: bool) -> Iterator[pa.RecordBatch]:
     """The suffixes at the openings of some stretches, as leaves of the tree.
 
     All occurrences of a window that is no opening follow the same word. So they all lie equally far behind the same
@@ -200,22 +209,34 @@ def _leaves(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         handovers = np.pad(firsts, (0, OPENINGS_PER_LEAF), constant_values=words.bounds[-1])[OPENINGS_PER_LEAF:]
         ends = np.minimum(handovers + window - 1, words.bounds[owners + 1])
         starts = stretches["first"].to_numpy()[owners] + within
-        places = pa.record_batch({"text_id": stretches["text_id"].take(owners), "start": starts}).to_struct_array()
+        places = pa.record_batch({"text_id": stretches["text_id"].take(owners), "start": starts})
+        goes_on = chained & (np.diff(owners, append=-1) == 0)
         for skipped in range(0, len(firsts), LEAVES_PER_BATCH):
             part = slice(skipped, skipped + LEAVES_PER_BATCH)
-            yield _bundled(words, firsts[part], ends[part], places[part])
+            yield _bundled(words, firsts[part], ends[part], places[part], goes_on[part])
 
 
-def _bundled(words: Words, firsts: np.ndarray, ends: np.ndarray, places: pa.Array) -> pa.RecordBatch:
-    """Leaves for some ranges of words. Equal ones travel as one leaf with all their places."""
+def _bundled(
+    words: Words, firsts: np.ndarray, ends: np.ndarray, places: pa.RecordBatch, goes_on: np.ndarray
+) -> pa.RecordBatch:
+    """Leaves for some ranges of words. Equal ones travel as one leaf with their places.
+
+    Two places show that a leaf repeats whole. Any further one that ``goes_on`` into the next range is left to the place
+    of that range, whose repeat overlaps it and ends no earlier.
+    """
     extents = zip(words.starts[firsts].tolist(), (words.ends[ends - 1] + 1).tolist())
     paths = pa.array([words.data[start:end] for start, end in extents], pa.binary()).dictionary_encode()
     leaf = paths.indices.to_numpy()
     order, bounds = np.argsort(leaf, kind="stable"), offsets(np.bincount(leaf))
+    stays = np.append(~goes_on[:-1], True)
+    stays[order[ranges(bounds[:-1], np.minimum(np.diff(bounds), 2))]] = True
+    chain_starts = np.flatnonzero(np.append(True, stays[:-1]))
+    kept = places.filter(stays).append_column("since", places["start"].take(chain_starts))
+    by_leaf = kept.take(np.argsort(leaf[stays], kind="stable")).to_struct_array()
     columns = {
         "path": paths.dictionary,
         "n_words": (ends - firsts)[order[bounds[:-1]]].astype(np.int32),
-        "places": pa.ListArray.from_arrays(bounds, places.take(order)),
+        "places": pa.ListArray.from_arrays(offsets(np.bincount(leaf[stays])), by_leaf),
     }
     return pa.record_batch(columns)
 

@@ -21,8 +21,7 @@ from tablewright.llm.words import GOLDEN, Words, map_texts, mix, offsets, ranges
 from tablewright.plans.lineage import Snapshot, store
 from tablewright.plans.skew import fixed_partitions
 
-PLACES = "places array<struct<text_id: bigint, start: int>>"
-LEAVES = f"path binary, n_words int, {PLACES}"
+LEAVES = "path binary, n_words int, places array<struct<text_id: bigint, start: int>>"
 
 # A prefix with at most this share of a group's words is light enough to be hashed into a group with others.
 LIGHT_SHARE = 0.25
@@ -33,7 +32,8 @@ def deep_nodes(leaves: DataFrame, least_depth: int, group_words: int) -> DataFra
     """``text_id``, ``start`` and ``depth`` of each place whose leaf hangs under a node at least ``least_depth`` deep.
 
     The depth is that of the deepest such node: the most words that the leaf has in common with any other place.
-    No leaf may be shorter than ``least_depth``. A task holds about ``group_words`` words at a time.
+    No leaf may be shorter than ``least_depth``. A task holds about ``group_words`` words at a time. Any further fields
+    of the places are returned too.
     """
     numbered = leaves.withColumns({"leaf_id": F.monotonically_increasing_id(), "weight": _weight()})
     stored = Snapshot(numbered, weight=F.zeroifnull(F.sum("weight")))
@@ -44,7 +44,7 @@ def deep_nodes(leaves: DataFrame, least_depth: int, group_words: int) -> DataFra
     subtree = F.when(F.expr("n_words > trunk"), _prefix_hash("trunk + 1")).otherwise(F.xxhash64("leaf_id"))
     grouped = rooted.select(F.pmod(subtree, F.lit(groups)).cast("int").alias("group"), "path", "places", "trunk")
     by_group = grouped.repartitionById(groups, "group").groupBy("group")
-    hung = by_group.applyInArrow(_parent_depths, f"{PLACES}, depth int")
+    hung = by_group.applyInArrow(_parent_depths, f"places {leaves.schema['places'].dataType.simpleString()}, depth int")
     return hung.where(F.col("depth") >= least_depth).select(F.inline("places"), "depth")
 
 

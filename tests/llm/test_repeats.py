@@ -84,6 +84,22 @@ def test_a_large_group_of_near_copies_matches_brute_force(corpus):
     assert cleaned(corpus(rows), 35) == bag(brute_force(rows, 35))
 
 
+def test_edits_in_some_copies_of_a_passage_add_no_places_for_all_other_copies(corpus, monkeypatch):
+    passage, places = prose(1, 200), []
+    texts = [[f"before{number}", *passage, f"after{number}"] for number in range(600)]
+    texts += [[*passage[:at], f"edit{at}", *passage[at + 1 :]] for at in range(40, 160, 2)]
+
+    def counted(*given):
+        nodes = deep_nodes(*given)
+        places.append(nodes.count())
+        return nodes
+
+    monkeypatch.setattr(repeats, "deep_nodes", counted)
+    rows = list(enumerate(" ".join(words) for words in texts))
+    assert cleaned(corpus(rows), 35) == bag(brute_force(rows, 35))
+    assert len(rows) <= sum(places) < 10 * len(rows)
+
+
 def test_spans_are_maximal_and_the_layout_around_them_is_kept(corpus):
     rows = [(1, " Title\n\na b\tc d  end.\n"), (2, "x a b c y\nb c d"), (3, None), (4, "left  alone\n")]
     docs = with_clashing_columns(corpus(rows))
