@@ -8,12 +8,13 @@ repeats of ``window`` words or more matter, so two screens by hash leave out the
 
 The openings enter the tree with their words, and the deep internal nodes tell which passages repeat and how far.
 
-Each edit in one copy of a passage makes an opening in all its other copies. Where only the covered words are wanted,
-consecutive openings of a text whose leaves repeat whole therefore share one place in the tree.
+Each edit in one copy of a passage would make an opening in all its other copies. Where only the covered words are
+wanted, common passages are therefore first cut into pieces, and two copies of each piece stand for all in the tree.
 
 Words are the runs between ASCII white space, compared as they are.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import attach, document_key, text_digest
-from tablewright.llm.suffix_tree import deep_nodes
+from tablewright.llm.suffix_tree import LEAVES, deep_nodes
 from tablewright.llm.words import Words, blocks, map_texts, offsets, ranges, rolling_hashes, utf8
 from tablewright.plans.lineage import Snapshot, store, store_outcome
 from tablewright.plans.skew import splittable
@@ -34,10 +35,11 @@ GROUP_WORDS = 1_000_000
 # text. Whole suffixes would add up to the square of a text's length in a large group of near copies.
 OPENINGS_PER_LEAF = 4
 LEAVES_PER_BATCH = 100_000
+# The mean number of windows in a piece of a common passage. An edit makes new pieces only of those beside it.
+PIECE_WINDOWS = 32
 
 STRETCHES = "text_id bigint, first int, text binary, windows array<bigint>"
-# The words of a text ``since`` some position are known to repeat, up to the ``start`` of the place.
-PLACED_LEAVES = "path binary, n_words int, places array<struct<text_id: bigint, start: int, since: int>>"
+PIECES = "stretch_id bigint, offset int, count int, text_id bigint, start int, digest binary"
 
 
 def maximal_repeats(docs: DataFrame, window: int = 35, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -89,13 +91,13 @@ def _by_document(docs: DataFrame, by_text: DataFrame) -> DataFrame:
 
 
 def _spans_by_text(docs: DataFrame, window: int, group_words: int) -> DataFrame:
-    return _repeats_by_text(docs, window, group_words, chained=True).withColumn("spans", _merged(F.col("spans")))
+    return _repeats_by_text(docs, window, group_words, in_pieces=True).withColumn("spans", _merged(F.col("spans")))
 
 
-def _repeats_by_text(docs: DataFrame, window: int, group_words: int, chained: bool = False) -> DataFrame:
+def _repeats_by_text(docs: DataFrame, window: int, group_words: int, in_pieces: bool = False) -> DataFrame:
     """``digest`` and ``spans`` of each distinct text with repeats. One text stands for all its copies in the tree.
 
-    If ``chained``, a span may consist of several repeats that overlap.
+    With ``in_pieces``, a passage with more than two copies may come as several spans that overlap.
     """
     runs = "n_words int, runs array<struct<anchor: bigint, places: int, first: int, count: int>>"
     anchored = Snapshot(
@@ -112,15 +114,13 @@ def _repeats_by_text(docs: DataFrame, window: int, group_words: int, chained: bo
     anchored.discard()
 
     wanted = attach(docs.select(document_key().alias("key"), utf8(F.col("text")).alias("text")), candidates, "key")
-    cut_out = wanted.select("text_id", "text", "runs.first", "runs.count").mapInArrow(
-        partial(_stretches, window=window), STRETCHES
-    )
-    stretches = store(cut_out.withColumn("stretch_id", F.monotonically_increasing_id()))
-    opened = attach(stretches.drop("windows"), store(_openings(stretches)), "stretch_id")
-    leaves = opened.mapInArrow(partial(_leaves, window=window, chained=chained), PLACED_LEAVES)
-    nodes = deep_nodes(leaves, window, group_words)
-    passage = F.struct(F.col("since").alias("start"), (F.col("start") + F.col("depth")).alias("end"))
-    passages = nodes.groupBy("text_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+    stretches = _cut_out(wanted.withColumn("origin", F.lit(0)), window)
+    if in_pieces:
+        repeats = _repeats_in_pieces(stretches, window, group_words)
+    else:
+        repeats = _repeats(stretches.rows, window, group_words)
+    passage = F.struct("start", (F.col("start") + F.col("depth")).alias("end"))
+    passages = repeats.groupBy("text_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
     whole_text = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
     spans = F.when(F.col("copies") > 1, whole_text).otherwise(_outermost(F.col("passages")))
@@ -167,6 +167,13 @@ def _candidate_runs(anchored: DataFrame) -> DataFrame:
     return candidates.groupBy("text_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
 
 
+def _cut_out(wanted: DataFrame, window: int) -> Snapshot:
+    """The stretches that the ``runs`` of each ``text`` form. That text begins ``origin`` words into its document."""
+    runs = wanted.select("text_id", "origin", "text", "runs.first", "runs.count")
+    stretches = runs.mapInArrow(partial(_stretches, window=window), STRETCHES)
+    return Snapshot(stretches.withColumn("stretch_id", F.monotonically_increasing_id()))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each stretch of adjoining runs: where its ``first`` word stands, its ``text`` and hashes of its ``windows``."""
     for texts in (batch[block] for batch in batches for block in blocks(batch["text"])):
@@ -178,17 +185,97 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         extents = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist())
         columns = {
             "text_id": texts["text_id"].take(owners),
-            "first": (firsts - words.bounds[owners]).astype(np.int32),
+            "first": (texts["origin"].to_numpy()[owners] + firsts - words.bounds[owners]).astype(np.int32),
             "text": pa.array([b" ".join(words.data[start:end].split()) for start, end in extents], pa.binary()),
             "windows": pa.ListArray.from_arrays(bounds, rolling_hashes(words.hashes(), window)[places].view(np.int64)),
         }
         yield pa.record_batch(columns)
 
 
+def _repeats_in_pieces(stretches: Snapshot, window: int, group_words: int) -> DataFrame:
+    """Rows that cover the same words as ``_repeats``. The stretches are discarded once they are no longer needed.
+
+    The first and last copy of each piece enter the tree. So it still holds every distinct window, and every repeated
+    one twice. The copies between these two repeat whole, as they do.
+    """
+    texts = stretches.rows.drop("windows").withColumnRenamed("first", "origin")
+    with_cuts = attach(texts, store(_cuts(stretches.rows)), "stretch_id", "left")
+    cut_up = with_cuts.mapInArrow(partial(_pieces, window=window), PIECES)
+    pieces = store(cut_up.withColumn("piece_id", F.monotonically_increasing_id()))
+    first_and_last = F.array_distinct(F.array(F.min("piece_id"), F.max("piece_id"))).alias("ids")
+    chosen = store(pieces.groupBy("digest").agg(first_and_last).select(F.explode("ids").alias("piece_id")))
+
+    runs = F.collect_list(F.struct(F.col("offset").alias("first"), "count")).alias("runs")
+    wanted = store(attach(pieces, chosen, "piece_id", "semi").groupBy("stretch_id").agg(runs))
+    in_tree = _cut_out(attach(texts, wanted, "stretch_id"), window)
+    stretches.discard()
+    whole = (F.col("count") + window - 1).alias("depth")
+    further_copies = attach(pieces, chosen, "piece_id", "anti").select("text_id", "start", whole)
+    return _repeats(in_tree.rows, window, group_words).unionByName(further_copies)
+
+
+def _steps(stretches: DataFrame) -> DataFrame:
+    """Each ``window`` with its ``stretch_id`` and ``offset``, and the ``previous`` and ``next`` one there, if any."""
+    nothing, size = F.lit(None).cast("bigint"), F.size("windows")
+    steps = F.arrays_zip(
+        F.col("windows").alias("window"),
+        F.slice(F.array_prepend("windows", nothing), 1, size).alias("previous"),
+        F.slice(F.array_append("windows", nothing), 2, size).alias("next"),
+    )
+    placed = stretches.select("stretch_id", F.posexplode(steps).alias("offset", "step"))
+    return placed.select("stretch_id", "offset", "step.*")
+
+
+def _cuts(stretches: DataFrame) -> DataFrame:
+    """The offsets, or ``cuts``, at which new pieces of a stretch begin. They decide the work, but never the result.
+
+    A copy of a common passage is cut where it joins or leaves the usual wording, and at windows chosen by their hash,
+    which are the same in all copies. What is usual beside a window is what stands beside one occurrence drawn by
+    hash, so that a rare wording is as rarely taken for it.
+    """
+    neighbours = {"previous": F.hash("previous"), "next": F.hash("next")}
+    steps = _steps(stretches).withColumns(neighbours)
+    usual = [F.min_by(side, F.hash("stretch_id", "offset")).alias(f"usual_{side}") for side in neighbours]
+    common = store(steps.groupBy("window").agg(F.count("*").alias("copies"), *usual).where("copies > 2").drop("copies"))
+    before = (F.col("previous") != F.col("usual_previous")) | (F.col("window") % PIECE_WINDOWS == 0)
+    after = F.col("next") != F.col("usual_next")
+    cuts = F.array_compact(F.array(F.when(before, F.col("offset")), F.when(after, F.col("offset") + 1)))
+    found = attach(steps, common, "window").where(before | after).select("stretch_id", F.explode(cuts).alias("cut"))
+    return found.groupBy("stretch_id").agg(F.collect_list("cut").alias("cuts"))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each piece of some stretches: ``count`` windows from an ``offset``, and a 128-bit ``digest`` of their words."""
+    for stretches in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        words, cuts = Words(stretches["text"].to_pylist()), stretches["cuts"]
+        bounds = offsets(words.counts - window + 1)
+        inner = np.repeat(bounds[:-1], pc.list_value_length(cuts).fill_null(0)) + cuts.flatten().to_numpy()
+        edges = np.union1d(bounds, inner)
+        owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
+        within, counts = edges[:-1] - bounds[owners], np.diff(edges)
+        firsts = words.bounds[owners] + within
+        extents = zip(words.starts[firsts].tolist(), words.ends[firsts + counts + window - 2].tolist())
+        digests = [hashlib.sha256(words.data[start:end]).digest()[:16] for start, end in extents]
+        columns = {
+            "stretch_id": stretches["stretch_id"].take(owners),
+            "offset": within.astype(np.int32),
+            "count": counts.astype(np.int32),
+            "text_id": stretches["text_id"].take(owners),
+            "start": (stretches["origin"].to_numpy()[owners] + within).astype(np.int32),
+            "digest": pa.array(digests, pa.binary()),
+        }
+        yield pa.record_batch(columns)
+
+
+def _repeats(stretches: DataFrame, window: int, group_words: int) -> DataFrame:
+    """``text_id``, ``start`` and ``depth`` of the repeat that the tree finds at each opening of some stretches."""
+    opened = attach(stretches.drop("windows"), store(_openings(stretches)), "stretch_id")
+    return deep_nodes(opened.mapInArrow(partial(_leaves, window=window), LEAVES), window, group_words)
+
+
 def _openings(stretches: DataFrame) -> DataFrame:
-    """The sorted ``openings`` of each stretch. What precedes a stretch is unique, or the start of a text."""
-    previous = F.slice(F.array_prepend("windows", F.lit(None).cast("bigint")), 1, F.size("windows"))
-    steps = stretches.select(F.inline(F.arrays_zip(F.col("windows").alias("window"), previous.alias("previous"))))
+    """The sorted ``openings`` of each stretch. Its first window counts as following a word of its own."""
+    steps = _steps(stretches)
     opens = F.expr("count(*) > 1 AND (count(previous) < count(*) OR min(previous) != max(previous))")
     opening = store(steps.groupBy("window").agg(opens.alias("opens")).where("opens").select("window"))
     windows = stretches.select("stretch_id", F.posexplode("windows").alias("offset", "window"))
@@ -196,7 +283,7 @@ def _openings(stretches: DataFrame) -> DataFrame:
     return found.groupBy("stretch_id").agg(F.sort_array(F.collect_list("offset")).alias("openings"))
 
 
-def _leaves(batches: Iterator[pa.RecordBatch], window: int, chained: bool) -> Iterator[pa.RecordBatch]:
+def _leaves(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The suffixes at the openings of some stretches, as leaves of the tree.
 
     All occurrences of a window that is no opening follow the same word. So they all lie equally far behind the same
@@ -210,33 +297,21 @@ def _leaves(batches: Iterator[pa.RecordBatch], window: int, chained: bool) -> It
         ends = np.minimum(handovers + window - 1, words.bounds[owners + 1])
         starts = stretches["first"].to_numpy()[owners] + within
         places = pa.record_batch({"text_id": stretches["text_id"].take(owners), "start": starts})
-        goes_on = chained & (np.diff(owners, append=-1) == 0)
         for skipped in range(0, len(firsts), LEAVES_PER_BATCH):
             part = slice(skipped, skipped + LEAVES_PER_BATCH)
-            yield _bundled(words, firsts[part], ends[part], places[part], goes_on[part])
+            yield _bundled(words, firsts[part], ends[part], places[part])
 
 
-def _bundled(
-    words: Words, firsts: np.ndarray, ends: np.ndarray, places: pa.RecordBatch, goes_on: np.ndarray
-) -> pa.RecordBatch:
-    """Leaves for some ranges of words. Equal ones travel as one leaf with their places.
-
-    Two places show that a leaf repeats whole. Any further one that ``goes_on`` into the next range is left to the place
-    of that range, whose repeat overlaps it and ends no earlier.
-    """
+def _bundled(words: Words, firsts: np.ndarray, ends: np.ndarray, places: pa.RecordBatch) -> pa.RecordBatch:
+    """Leaves for some ranges of words. Equal ones travel as one leaf with their places."""
     extents = zip(words.starts[firsts].tolist(), (words.ends[ends - 1] + 1).tolist())
     paths = pa.array([words.data[start:end] for start, end in extents], pa.binary()).dictionary_encode()
     leaf = paths.indices.to_numpy()
     order, bounds = np.argsort(leaf, kind="stable"), offsets(np.bincount(leaf))
-    stays = np.append(~goes_on[:-1], True)
-    stays[order[ranges(bounds[:-1], np.minimum(np.diff(bounds), 2))]] = True
-    chain_starts = np.flatnonzero(np.append(True, stays[:-1]))
-    kept = places.filter(stays).append_column("since", places["start"].take(chain_starts))
-    by_leaf = kept.take(np.argsort(leaf[stays], kind="stable")).to_struct_array()
     columns = {
         "path": paths.dictionary,
         "n_words": (ends - firsts)[order[bounds[:-1]]].astype(np.int32),
-        "places": pa.ListArray.from_arrays(offsets(np.bincount(leaf[stays])), by_leaf),
+        "places": pa.ListArray.from_arrays(bounds, places.take(order).to_struct_array()),
     }
     return pa.record_batch(columns)
 

@@ -100,6 +100,32 @@ def test_edits_in_some_copies_of_a_passage_add_no_places_for_all_other_copies(co
     assert len(rows) <= sum(places) < 10 * len(rows)
 
 
+def test_openings_grow_with_the_sum_of_copies_and_edits_and_not_their_product(corpus, monkeypatch):
+    passage, find_openings, openings = prose(1, 600), repeats._openings, []
+    copies = [passage] * 200 + [edited(passage, 1, seed) for seed in range(100)]
+    rows = [(at, " ".join([f"before{at // 2}", *words, f"after{at}"])) for at, words in enumerate(copies)]
+
+    def counted(stretches):
+        found = find_openings(stretches)
+        openings.extend(len(row.openings) for row in found.collect())
+        return found
+
+    monkeypatch.setattr(repeats, "_openings", counted)
+    assert cleaned(corpus(rows), 35) == bag(brute_force(rows, 35))
+    assert 0 < sum(openings) < 20 * len(rows)
+
+
+def test_many_excerpts_splices_and_loops_of_common_passages_match_brute_force(corpus):
+    rng, sources = random.Random(1), [prose(1, 120), prose(2, 120), ["la"] * 120, ["to", "and", "fro"] * 40]
+
+    def excerpt() -> list[str]:
+        start = rng.randrange(0, 100, 7)
+        return rng.choice(sources)[start : start + rng.randrange(3, 60)] + [f"w{rng.randrange(40)}"] * rng.randrange(3)
+
+    rows = [(doc_id, " ".join(word for _ in range(rng.randint(1, 4)) for word in excerpt())) for doc_id in range(200)]
+    assert cleaned(corpus(rows), 8) == bag(brute_force(rows, 8))
+
+
 def test_spans_are_maximal_and_the_layout_around_them_is_kept(corpus):
     rows = [(1, " Title\n\na b\tc d  end.\n"), (2, "x a b c y\nb c d"), (3, None), (4, "left  alone\n")]
     docs = with_clashing_columns(corpus(rows))
